@@ -21,7 +21,7 @@ def sql_rows(sql: str, data_dir: str | Path) -> list[Record]:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 files = path / "**" / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE TABLE {table} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 

@@ -10,4 +10,4 @@ SELECT record_id, 'HIGH_VOLUME', symbol, event_ms, volume
 FROM judged WHERE accepted AND volume > 100000
 UNION ALL
 SELECT record_id, 'WIDE_SPREAD', symbol, event_ms, spread
-FROM judged WHERE accepted AND spread > 1 AND NOT isnan(spread)
+FROM judged WHERE accepted AND spread > 1 AND (isfinite(spread) OR isinf(spread))

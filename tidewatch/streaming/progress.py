@@ -1,10 +1,10 @@
 """A table of what every trigger of every running query did."""
 
-import threading
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.storage import Folder
 
@@ -12,7 +12,6 @@ PROGRESS_FOLDER = "progress"
 # Query names are the flow's name, this mark, and an id of the run.
 RUN_MARK = "@"
 
-_LAST_REPORT_TIMEOUT_SECONDS = 30
 _REPORT_SCHEMA = """
     name string, batchId bigint, timestamp timestamp, numInputRows bigint,
     durationMs struct<triggerExecution: bigint>,
@@ -24,36 +23,27 @@ _REPORT_SCHEMA = """
 """
 
 
-class ProgressRecorder(StreamingQueryListener):
-    """Stores Spark's report on each trigger of one run's queries as a JSON file."""
+class ProgressRecorder:
+    """Stores Spark's report on each trigger of a query as a JSON file."""
 
-    def __init__(self, output: Folder, run_id: str):
-        self._folder = output / PROGRESS_FOLDER
-        self._run_id = run_id
-        self._ended: set[str] = set()
-        self._changed = threading.Condition()
+    def __init__(self, output: Folder, flow_name: str, query: StreamingQuery):
+        self._folder = output / PROGRESS_FOLDER / flow_name
+        # PySpark's own report objects take thousands of calls into the JVM each; the JSON takes one.
+        self._query = query._jsq
+        self._recorded_batch = -1
         self._folder.create()
 
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        report = event.progress
-        flow, _, run_id = (report.name or "").rpartition(RUN_MARK)
-        target = self._folder / flow / f"{report.batchId}.json"
-        if run_id == self._run_id and "addBatch" in report.durationMs and not target.exists():
-            target.write_text(report.json)
-
-    def onQueryTerminated(self, event) -> None:
-        with self._changed:
-            self._ended.add(str(event.runId))
-            self._changed.notify_all()
-
-    def await_last_reports(self, queries: list[StreamingQuery]) -> None:
-        """Reports arrive on another thread; wait for those of ``queries``, which have stopped."""
-        runs = {query.runId for query in queries}
-        with self._changed:
-            self._changed.wait_for(lambda: runs <= self._ended, _LAST_REPORT_TIMEOUT_SECONDS)
+    def record_new_reports(self) -> None:
+        reports = self._query.recentProgress()
+        newest_first = (reports[index] for index in reversed(range(len(reports))))
+        unrecorded = takewhile(lambda each: each.batchId() > self._recorded_batch, newest_first)
+        # An idle query reports too, on the batch it is waiting for.
+        worked = [report for report in unrecorded if report.durationMs().containsKey("addBatch")]
+        for report in reversed(worked):
+            self._recorded_batch = report.batchId()
+            target = self._folder / f"{self._recorded_batch}.json"
+            if not target.exists():
+                target.write_text(report.json())
 
 
 def read_progress(output: Folder) -> DataFrame:

@@ -32,25 +32,25 @@ def run_jobs(
     ``on_running`` is called once all of them have started. If one fails, or the caller is
     interrupted, the others are stopped and the error is raised.
     """
-    spark, run_id = deployment.spark, uuid.uuid4().hex
-    flows = [flow for job in jobs for flow in job(deployment)]
-    recorder = ProgressRecorder(deployment.output, run_id)
-    spark.streams.addListener(recorder)
-    queries: list[StreamingQuery] = []
+    run_id = uuid.uuid4().hex
+    running: dict[StreamingQuery, ProgressRecorder] = {}
     try:
-        for flow in flows:
-            queries.append(_start(deployment, flow, run_id))
-        _log.info("all jobs are running: %s", ", ".join(flow.name for flow in flows))
+        for job in jobs:
+            for flow in job(deployment):
+                query = _start(deployment, flow, run_id)
+                running[query] = ProgressRecorder(deployment.output, flow.name, query)
+        _log.info("all %d jobs are running, as %d queries", len(jobs), len(running))
         if on_running:
-            on_running(queries)
-        active = queries
-        while active:
-            active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]
+            on_running(list(running))
+        while running:
+            for query, recorder in list(running.items()):
+                has_ended = query.awaitTermination(_POLL_SECONDS)
+                recorder.record_new_reports()
+                if has_ended:
+                    del running[query]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
-        recorder.await_last_reports(queries)
-        spark.streams.removeListener(recorder)
 
 
 def _start(deployment: Deployment, flow: Flow, run_id: str) -> StreamingQuery:
