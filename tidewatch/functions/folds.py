@@ -28,15 +28,14 @@ class Fold:
 
     def total(self, groups: GroupedData) -> DataFrame:
         """One merged part for each group."""
-        merged = self._merged(lambda aggregate: aggregate)
-        return groups.agg(*(column.alias(name) for name, column in merged.items()))
+        return groups.agg(*(column.alias(name) for name, column in self._columns().items()))
 
     def scan(self, parts: DataFrame, frame: WindowSpec) -> DataFrame:
         """Replace each part with the merge of the parts in its window frame."""
-        return parts.withColumns(self._merged(lambda aggregate: aggregate.over(frame)))
+        return parts.withColumns({name: each.over(frame) for name, each in self._columns().items()})
 
-    def _merged(self, over: Callable[[Column], Column]) -> dict[str, Column]:
-        return {name: over(aggregate(name)) for name, aggregate in self.aggregates.items()}
+    def _columns(self) -> dict[str, Column]:
+        return {name: aggregate(name) for name, aggregate in self.aggregates.items()}
 
 
 class Moments(Fold):
@@ -56,23 +55,45 @@ class Moments(Fold):
         """The sample standard deviation of a part: exactly 0 for one value or equal values."""
         return or_zero(F.sqrt(F.try_divide("scatter", F.col("reading_count") - 1)))
 
-    def _merged(self, over: Callable[[Column], Column]) -> dict[str, Column]:
+    def total(self, groups: GroupedData) -> DataFrame:
+        # Merging partial aggregates can leave a trace of spread among equal values; rule that out.
+        lowest = F.min("mean_value")
+        only_value = F.when(lowest == F.max("mean_value"), lowest).alias("mean_value")
+        sums = groups.agg(only_value, *(each.alias(name) for name, each in self._columns().items()))
+        return self._finished(sums, all_equal=F.col("mean_value").isNotNull())
+
+    def scan(self, parts: DataFrame, frame: WindowSpec) -> DataFrame:
+        """As for any fold, but the frame must include the current row."""
+        return self._finished(super().scan(parts, frame), all_equal=self._between_parts() == 0)
+
+    def _columns(self) -> dict[str, Column]:
         weight, value = F.col("reading_count"), F.col("mean_value")
-        count, lowest = over(F.sum(weight)), over(F.min(value))
-        mean = over(F.sum(weight * value)) / count
-        all_equal = lowest == over(F.max(value))
-        # sum(weight * (value - mean)^2), written with covariances because Spark computes those
-        # from centred values. Plain sums of squares lose a small spread around a large mean.
-        between_parts = over(F.count(value)) * (
-            over(F.covar_pop(weight * value, value)) - mean * over(F.covar_pop(weight, value))
-        )
         return {
-            **super()._merged(over),
-            "reading_count": count,
-            "mean_value": F.when(all_equal, lowest).otherwise(mean),
-            "scatter": over(F.sum("scatter"))
-            + F.when(all_equal, 0.0).otherwise(F.greatest(between_parts, F.lit(0.0))),
+            **super()._columns(),
+            "reading_count": F.sum(weight),
+            "scatter": F.sum("scatter"),
+            "_sum": F.sum(weight * value),
+            "_sum_comoment": F.regr_sxy(weight * value, value),
+            "_weight_comoment": F.regr_sxy(weight, value),
+        }
+
+    @staticmethod
+    def _between_parts() -> Column:
+        """``sum(weight * (value - mean)^2)``, from co-moments, which Spark computes centred.
+
+        Plain sums of squares would lose a small spread around a large mean.
+        """
+        mean = F.col("_sum") / F.col("reading_count")
+        return F.col("_sum_comoment") - mean * F.col("_weight_comoment")
+
+    def _finished(self, sums: DataFrame, all_equal: Column) -> DataFrame:
+        mean = F.col("_sum") / F.col("reading_count")
+        spread = F.when(all_equal, 0.0).otherwise(F.greatest(self._between_parts(), F.lit(0.0)))
+        merged = {
+            "mean_value": F.when(all_equal, F.col("mean_value")).otherwise(mean),
+            "scatter": F.col("scatter") + spread,
         }
+        return sums.withColumns(merged).drop("_sum", "_sum_comoment", "_weight_comoment")
 
 
 MOMENTS = Moments()

@@ -1,6 +1,5 @@
 """Tests and arithmetic that stay well defined for null, NaN, infinity and zero."""
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -56,18 +55,3 @@ def map_pairs(entries: ColumnLike) -> Column:
         F.sort_array(F.map_entries(entries)),
         lambda entry: F.concat_ws("=", entry["key"], entry["value"]),
     )
-
-
-def cuts_passed(position: Sequence[ColumnLike], cuts: Sequence[Sequence[int]]) -> Column:
-    """How many of the sorted integer tuples ``cuts`` lie at or before ``position``.
-
-    A binary search in one constant array, so thousands of cuts cost a dozen comparisons a row.
-    """
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    here = F.array(*(as_column(part).cast("bigint") for part in position))
-    strides = [1 << power for power in reversed(range(max(len(cuts), 1).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) <= here, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidewatch.storage import Folder
+from tidewatch.storage import Folder, materialize
 
 _UNREADABLE = "_unreadable_line"
 
@@ -27,16 +27,12 @@ def export_json_lines(records: DataFrame, folder: Folder) -> None:
 def import_json_lines(folder: Folder, schema: StructType) -> JsonImport:
     """Read JSON lines with a declared schema. Unknown members and blank lines are ignored."""
     with_failures = StructType([*schema, StructField(_UNREADABLE, StringType())])
-    parsed = F.from_json("line", with_failures, {"columnNameOfCorruptRecord": _UNREADABLE})
-    lines = (
-        folder.spark.read.text(folder.path)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-        .where(F.trim("line") != "")
-        # Parsing in a generator makes Spark do it once a line, and with the whole schema.
-        .select("file", "line", F.explode(F.array(parsed)).alias("record"))
-    )
-    is_readable = F.col("record")[_UNREADABLE].isNull()
+    reader = folder.spark.read.schema(with_failures).option("columnNameOfCorruptRecord", _UNREADABLE)
+    # Spark parses only the members that a query uses, so whether a line is readable would depend on
+    # the query. Storing the parsed lines settles it once, with the whole schema.
+    lines = materialize(reader.json(folder.path).withColumn("_file", F.col("_metadata.file_path")))
+    line = F.col(_UNREADABLE)
     return JsonImport(
-        records=lines.where(is_readable).select("record.*").drop(_UNREADABLE),
-        unreadable=lines.where(~is_readable).select("file", "line"),
+        records=lines.where(line.isNull()).select(*schema.names),
+        unreadable=lines.where(line.isNotNull()).select("_file", line).toDF("file", "line"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.values import non_empty
+from tidewatch.operators.components import connected_components
 from tidewatch.operators.lookups import look_up
 from tidewatch.storage import materialize
 
@@ -37,50 +38,3 @@ def identity_clusters(events: DataFrame) -> DataFrame:
     return look_up(members, clusters, ["component"]).select(
         F.col("node").alias("user_id"), "cluster_id", "cluster_users", "cluster_sessions"
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected ``links`` (``node``, ``other``): a ``component`` label for linked nodes.
-
-    The label is one of the component's nodes; a node without a row is its own label. In each pass
-    every node moves to its lowest-ranking neighbour, nodes that moved to the same place become
-    one, and the links between them vanish. Ranks are drawn anew for each pass, so even a long
-    chain shrinks by a constant share and the number of passes is logarithmic (Lacki, Mirrokni and
-    Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
-    """
-    links = materialize(_simplified(links))
-    passes = []
-    while not links.isEmpty():
-        moves = materialize(_moves(links, seed=len(passes)))
-        passes.append(moves)
-        links = materialize(_simplified(_moved(_moved(links, "node", moves), "other", moves)))
-
-    # Later passes are smaller, so following the moves from the last pass back touches least data.
-    labels = links.select("node", F.col("other").alias("target"))
-    for moves in reversed(passes):
-        labels = _moved(moves, "target", labels)
-    return labels.withColumnRenamed("target", "component")
-
-
-def _simplified(links: DataFrame) -> DataFrame:
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
-
-
-def _moves(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked ``node``, the ``target`` of lowest rank among it and its neighbours."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
-        for end in ("node", "other")
-    ]
-    offers = links.select(
-        F.least(*ranked).alias("lowest"), F.explode(F.array("node", "other")).alias("node")
-    )
-    return offers.groupBy("node").agg(F.min("lowest")["id"].alias("target"))
-
-
-def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets, where they have one."""
-    targets = moves.select(F.col("node").alias(column), F.col("target").alias("_moved_to"))
-    joined = look_up(rows, targets, [column], "left")
-    return joined.withColumn(column, F.coalesce("_moved_to", column)).select(*rows.columns)

@@ -8,66 +8,55 @@ little it must know about the slices before it: a merged summary (``running``) o
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewatch.functions.folds import Fold
 from tidewatch.functions.millis import period_no
-from tidewatch.functions.values import cuts_passed
-from tidewatch.session import parallelism
+from tidewatch.operators.cuts import find_cuts, with_cuts_passed
 
 SLICE = "_slice"
 
-# Session setting: slices smaller than this are not worth a task of their own.
-MIN_SLICE_ROWS = "spark.tidewatch.minSliceRows"
-
-_DEFAULT_MIN_SLICE_ROWS = 100_000
-_SLICES_PER_TASK = 4
-_MAX_SLICES = 16_384
-_MARKS_PER_SLICE = 20
-
 
 @dataclass(frozen=True, eq=False)
 class Series:
     """Rows grouped by ``keys`` and totally ordered by the non-null integer columns ``order``.
 
-    ``heavy`` tells whether a row's key is cut and ``slice_no``, which never falls along the order
-    of a key, in which slice the row lies. Both are ``None`` when no key is cut.
+    ``heavy`` tells whether a row's key is cut. ``slicer`` adds the number of a row's slice, which
+    never falls along the order of a key and is 0 for the other keys. Both are ``None`` when no key
+    is cut.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     heavy: Column | None = None
-    slice_no: Column | None = None
+    slicer: Callable[[DataFrame], DataFrame] | None = None
     backwards: bool = False
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """Cut the heavy keys of ``rows`` into slices of about equal size. Scans ``rows`` once."""
-        return cls.cut_at(keys, order, _find_cuts(rows, keys, order))
-
-    @classmethod
-    def cut_at(
-        cls, keys: Sequence[str], order: Sequence[str], cuts: Sequence[Sequence[int]]
-    ) -> "Series":
-        """Start a new slice at each of the sorted positions ``(xxhash64 of the keys, *order)``."""
+        key_hash = F.xxhash64(*keys)
+        cuts = find_cuts(rows.select(*keys, *order), key_hash, order)
         if not cuts:
             return cls(tuple(keys), tuple(order))
-        key_hash = F.xxhash64(*keys)
         heavy = key_hash.isin(sorted({cut[0] for cut in cuts}))
-        slice_no = F.when(heavy, cuts_passed([key_hash, *order], cuts)).otherwise(0)
-        return cls(tuple(keys), tuple(order), heavy, slice_no)
+
+        def slicer(unsliced: DataFrame) -> DataFrame:
+            return with_cuts_passed(unsliced, SLICE, [key_hash, *order], cuts, only_if=heavy)
+
+        return cls(tuple(keys), tuple(order), heavy, slicer)
 
     @classmethod
     def by_period(cls, keys: Sequence[str], time: str, period_ms: int) -> "Series":
         """Cut every key by the calendar; for rows that are already one per key and time step."""
-        return cls(tuple(keys), (time,), F.lit(True), period_no(time, period_ms))
+        period = period_no(time, period_ms)
+        return cls(tuple(keys), (time,), F.lit(True), lambda rows: rows.withColumn(SLICE, period))
 
     @property
     def is_cut(self) -> bool:
-        return self.slice_no is not None
+        return self.slicer is not None
 
     @property
     def task_keys(self) -> tuple[str, ...]:
@@ -83,7 +72,7 @@ class Series:
         return replace(self, backwards=not self.backwards)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(SLICE, self.slice_no) if self.is_cut else rows
+        return self.slicer(rows) if self.is_cut else rows
 
     def within_slice(self) -> WindowSpec:
         """The rows of one slice in order, after any summaries, whose order columns are null."""
@@ -166,36 +155,3 @@ def first_rows(rows: DataFrame, window: WindowSpec, count: int) -> DataFrame:
     """
     ranked = rows.withColumn("_rank", F.row_number().over(window))
     return ranked.where(F.col("_rank") <= count).drop("_rank")
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple[int, ...]]:
-    """Estimate the positions that divide each heavy key evenly.
-
-    They are picked from randomly drawn positions, the marks. However large the input, only about
-    ``_MAX_SLICES * _MARKS_PER_SLICE`` of these integer tuples are collected.
-    """
-    spark = rows.sparkSession
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    marks_per_slice = min(_MARKS_PER_SLICE, min_slice_rows)
-    mark_budget = marks_per_slice * min(_SLICES_PER_TASK * parallelism(spark), _MAX_SLICES)
-    drawn = (
-        rows.select(*keys, *order)
-        .sample(fraction=marks_per_slice / min_slice_rows, seed=1)
-        .select(F.xxhash64(*keys), *order)
-        .persist()
-    )
-    try:
-        drawn_count = drawn.count()
-        if drawn_count < 2 * marks_per_slice:
-            return []
-        thinned = drawn.sample(fraction=min(1.0, mark_budget / drawn_count), seed=2)
-        marks = sorted(map(tuple, thinned.collect()))
-    finally:
-        drawn.unpersist()
-
-    cuts = []
-    for _, group in groupby(marks, key=lambda mark: mark[0]):
-        of_key = list(group)
-        slices = len(of_key) // marks_per_slice
-        cuts.extend(of_key[number * len(of_key) // slices] for number in range(1, slices))
-    return cuts

@@ -119,13 +119,14 @@ def volatility(ticks: DataFrame, series: Series, rules: Rules = DEFAULT_RULES) -
     steps = rules.volatility_prices - 1
 
     def score(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-        previous = F.lag("price").over(in_order)
+        previous = F.col("_previous")
         recent = in_order.rowsBetween(1 - steps, 0)
+        known_prices = F.least(F.row_number().over(in_order), F.lit(rules.volatility_prices))
+        mean_step = F.avg(F.abs(F.col("price") - previous) / previous).over(recent)
         return (
-            rows.withColumn("_step", F.abs(F.col("price") - previous) / previous)
-            .withColumn("price_count", F.least(F.row_number().over(in_order), F.lit(steps + 1)))
-            .withColumn("volatility_score", or_zero(F.avg("_step").over(recent)))
-            .drop("_step")
+            rows.withColumns({"_previous": F.lag("price").over(in_order), "price_count": known_prices})
+            .withColumn("volatility_score", or_zero(mean_step))
+            .drop("_previous")
         )
 
     scored = looking_back(ticks, series, steps, score)

@@ -13,6 +13,7 @@ from tidewatch.functions.folds import Fold
 from tidewatch.functions.millis import floor_to, period_no, window_starts
 from tidewatch.operators.series import SLICE, Series, carried_in
 from tidewatch.operators.watermarks import EVENT_TIME, with_event_time
+from tidewatch.session import parallelism
 
 WINDOW = "window_start_ms"
 PANE = "pane_start_ms"
@@ -84,7 +85,12 @@ def running_in_windows(
         shared = [name for name in earlier.columns if name in parts.columns]
         parts = parts.unionByName(earlier.select(*shared), allowMissingColumns=True)
 
-    copies = parts.repartition(*series.task_keys).withColumn(WINDOW, F.explode(starts))
+    # The number of tasks is fixed because Spark would size them before the rows multiply. Sorting
+    # first leaves the copies almost in order, which makes their own sort cheap.
+    gathered = parts.repartition(parallelism(rows.sparkSession), *series.task_keys)
+    if size_ms > hop_ms:
+        gathered = gathered.sortWithinPartitions(*series.task_keys, *series.order)
+    copies = gathered.withColumn(WINDOW, F.explode(starts))
     last_row = Window.currentRow if include_own else -1
     so_far = per_window.within_slice().rowsBetween(Window.unboundedPreceding, last_row)
     return fold.scan(copies, so_far).where(series.is_record()).drop(SLICE, PANE)

@@ -34,7 +34,7 @@ def checks_service(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provisional value pushed to the dashboards while history arrives in two deliveries."""
     tables = [STOCK_PRICES, USER_EVENTS, SENSOR_READINGS]
-    run = replay(spark, data_dir, tables, dashboards.dashboard_updates, min_deliveries=2)
+    run = replay(spark, data_dir, tables, *dashboards.JOBS, min_deliveries=2)
     return dashboards.published_updates(run.output)
 
 

@@ -100,9 +100,14 @@ def work_folder(spark: SparkSession, purpose: str) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them where the loss of an executor cannot touch them."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, into a shared table that the loss of an executor cannot touch.
+
+    Unlike a checkpoint, a table also tells Spark its true size and can be read column by column.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, "interim").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

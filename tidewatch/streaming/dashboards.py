@@ -25,8 +25,8 @@ _HEADLINES = {
 }
 
 
-def dashboard_updates(deployment: Deployment) -> list[Flow]:
-    """Publish moving averages, sensor statistics, user segments and market summaries."""
+def sliding_windows(deployment: Deployment) -> list[Flow]:
+    """Publish the moving averages and sensor statistics of the windows that a batch changes."""
     rules = deployment.rules
     ticks = stocks.valid_ticks(deployment.timely(STOCK_PRICES))
     measured = sensors.measurements(deployment.timely(SENSOR_READINGS))
@@ -34,11 +34,12 @@ def dashboard_updates(deployment: Deployment) -> list[Flow]:
     return [
         deployment.feed_flow(layouts.LIVE_AVERAGES, stocks.moving_averages(ticks, rules), "update"),
         deployment.feed_flow(layouts.LIVE_SENSOR_STATISTICS, statistics, "update"),
-        *segments(deployment),
-        *market_overview(deployment),
     ]
 
 
+JOBS = (sliding_windows, segments, market_overview)
+
+
 def published_updates(output: Folder) -> DataFrame:
     """Every update of the four feeds, with its headline; a later ``batch_id`` supersedes."""
     updates = (

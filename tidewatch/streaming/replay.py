@@ -6,7 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.functions.values import cuts_passed
+from tidewatch.operators.cuts import with_cuts_passed
 from tidewatch.rules import DEFAULT_RULES, Rules
 from tidewatch.sources.tables import read_table, table_path, watch_table
 from tidewatch.storage import Folder, work_folder
@@ -68,5 +68,5 @@ def _cut_by_arrival(history: dict[str, DataFrame], deliveries: int, waiting: Fol
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = [[int(ms)] for ms in arrivals.approxQuantile("received_ms", shares, _QUANTILE_ERROR)]
     for table, rows in history.items():
-        numbered = rows.withColumn("delivery", cuts_passed(["received_ms"], cuts))
+        numbered = with_cuts_passed(rows, "delivery", ["received_ms"], cuts)
         numbered.write.partitionBy("delivery").parquet((waiting / table).path)
