@@ -57,7 +57,9 @@ def assert_same_rows(
 
 def assert_matches_sql(actual: DataFrame, name: str, data_dir: str | Path) -> None:
     """Compare with the SQL that defines the query ``name``."""
-    assert_same_rows(actual, sql_rows(defining_sql(name), data_dir), _on_threshold)
+    expected = sql_rows(defining_sql(name), data_dir)
+    assert expected, "these tables give the query nothing to return"
+    assert_same_rows(actual, expected, _on_threshold)
 
 
 def _on_threshold(row: Record) -> bool:

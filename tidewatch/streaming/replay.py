@@ -46,12 +46,11 @@ def replay(
     history = {table: read_table(spark, data_dir, table) for table in tables}
     _cut_by_arrival(history, deliveries, work / "waiting")
     for number in range(deliveries):
-        for table in tables:
-            arrived = Folder(spark, table_path(inbox, table))
-            arrived.create()
+        for table, rows in history.items():
             waiting = work / "waiting" / table / f"delivery={number}"
-            if waiting.exists():
-                waiting.move_to(arrived / f"delivery-{number}")
+            if not waiting.exists():
+                rows.limit(0).write.parquet(waiting.path)
+            waiting.move_to(Folder(spark, table_path(inbox, table)) / f"delivery-{number}")
         run_jobs(deployment, *jobs)
     return deployment
 
