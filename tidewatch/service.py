@@ -81,6 +81,11 @@ class Service:
         )
         self.jobs: dict[str, Sequence[Job]] = {
             "analytics": list(analytics.JOBS.values()),
+            "stock-alerts": [stocks.stock_alerts],
+            "user-activity": [users.user_activity],
+            "sensor-monitoring": [sensors.sensor_monitoring],
+            "stock-interest": [stocks.stock_interest],
+            "market-overview": [stocks.market_overview],
             "checks": [self._message_checks],
             "record-checks": [checks.record_checks(stream) for stream in STREAMS],
             "archive": [messages.topic_archive],
@@ -99,7 +104,7 @@ class Service:
         """Run the named entries of ``jobs`` until the input ends, or one of them fails."""
         if unknown := set(names) - set(self.jobs):
             raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {sorted(self.jobs)}")
-        run_jobs(self.deployment, *dict.fromkeys(job for name in names for job in self.jobs[name]))
+        run_jobs(self.deployment, *(job for name in names for job in self.jobs[name]))
 
     @cached_property
     def registry(self) -> SchemaRegistry:

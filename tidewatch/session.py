@@ -1,8 +1,10 @@
 """Spark sessions and their settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -46,3 +48,19 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions side by side; raise the first failure once all have ended.
+
+    They belong to the caller's session and job group, so stopping a stream cancels them too.
+    """
+
+    def in_session(action: Callable[[], object]) -> None:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        action()
+
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(in_session), each) for each in actions]
+    for outcome in running:
+        outcome.result()

@@ -58,7 +58,8 @@ class Feed:
 
 
 class FeedSink(Protocol):
-    def publish(self, feed: Feed, rows: DataFrame, batch_id: int) -> None: ...
+    def publish(self, feed: Feed, rows: DataFrame, batch_id: int) -> bool:
+        """Publish one micro-batch; false if it is known to be a repeat and was skipped."""
 
 
 @dataclass(frozen=True)
@@ -67,12 +68,13 @@ class FolderFeeds:
 
     root: Folder
 
-    def publish(self, feed: Feed, rows: DataFrame, batch_id: int) -> None:
+    def publish(self, feed: Feed, rows: DataFrame, batch_id: int) -> bool:
         writer = rows.select(F.col(feed.key).cast("string").alias("key"), *feed.record()).write
-        write_once(
+        written = write_once(
             batch_folder(self.root / feed.name, batch_id),
             lambda folder: writer.options(**_JSON_OPTIONS).json(folder.path),
         )
+        return written is not None
 
     def read(self, feed: Feed) -> DataFrame:
         """Every published record, under its column names and with its ``batch``."""
@@ -94,7 +96,7 @@ class TopicFeeds:
     brokers: Brokers
     topics: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, feed: Feed, rows: DataFrame, batch_id: int) -> None:
+    def publish(self, feed: Feed, rows: DataFrame, batch_id: int) -> bool:
         self.brokers.send(
             rows.select(
                 F.lit(self.topics.get(feed.name, feed.name)).alias("topic"),
@@ -102,3 +104,4 @@ class TopicFeeds:
                 F.to_json(F.struct(*feed.record()), _JSON_OPTIONS).alias("payload"),
             )
         )
+        return True

@@ -8,12 +8,13 @@ from tidewatch.functions.scoring import is_type
 from tidewatch.functions.values import holds
 from tidewatch.operators.lookups import look_up
 from tidewatch.operators.profiles import user_events
+from tidewatch.session import concurrently
 from tidewatch.sinks.feeds import FolderFeeds
 from tidewatch.sinks.layouts import ABANDONED_CARTS
 from tidewatch.sources.schemas import USER_EVENTS
 from tidewatch.storage import Folder, cached
 from tidewatch.streaming.carried import CarriedTable
-from tidewatch.streaming.deployment import Deployment, Flow, concurrently, newest_arrival_ms
+from tidewatch.streaming.deployment import Deployment, Flow, newest_arrival_ms
 
 _ADDITION = ("record_id", "user_id", "session_id", "page", "event_ms")
 

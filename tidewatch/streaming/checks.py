@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators import checks, quality
+from tidewatch.session import concurrently
 from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.sinks.writes import DAY, read_batches, write_batch
 from tidewatch.sources.schemas import STREAMS, TABLES
 from tidewatch.storage import Folder, cached
-from tidewatch.streaming.deployment import Deployment, Flow, Job, concurrently, window_table_flow
+from tidewatch.streaming.deployment import Deployment, Flow, Job, window_table_flow
 
 
 class CheckResults:

@@ -1,10 +1,9 @@
 """What a live job is, and the surroundings it runs in."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,38 +75,45 @@ class Deployment:
         """The least event time that ``timely`` can still deliver after an arrival at ``clock_ms``."""
         return 0 if clock_ms is None else clock_ms - self.rules.lateness_ms - self.arrival_skew_ms
 
-    def publish(self, feed: Feed, rows: DataFrame, batch_id: int) -> None:
-        (self.feed_sink or FolderFeeds(self.output)).publish(feed, rows, batch_id)
+    def publish(self, feed: Feed, rows: DataFrame, batch_id: int) -> bool:
+        """Publish a batch; false if it had been published before and was skipped."""
+        return (self.feed_sink or FolderFeeds(self.output)).publish(feed, rows, batch_id)
 
     def feed_flow(self, feed: Feed, stream: DataFrame, output_mode: str = "append") -> Flow:
-        """The flow that publishes a stream's rows, as they are, to ``feed``."""
+        """The flow that publishes a stateful stream's rows, as they are, to ``feed``."""
         counted = stream.observe(feed.name, F.count("*").alias("records"))
-        return Flow(
-            feed.name, counted, lambda rows, batch_id: self.publish(feed, rows, batch_id), output_mode
-        )
+        return Flow(feed.name, counted, keeping_state(partial(self.publish, feed)), output_mode)
 
 
 Job = Callable[[Deployment], list[Flow]]
 
 
+def keeping_state(write: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+    """The handler for a stream with Spark-managed state, whose ``write`` may skip a batch.
+
+    Spark saves such state as a side effect of computing the batch. If ``write`` returns a false
+    value, because the output of a repeated batch exists, the batch must be computed all the same.
+    """
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        if not write(rows, batch_id):
+            rows.write.format("noop").mode("append").save()
+
+    return handle
+
+
 def window_table_flow(name: str, windows: DataFrame, table: VersionedTable, *keys: str) -> Flow:
     """The flow that upserts the changed rows of a windowed aggregation into a table split by day."""
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed.withColumn(DAY, utc_day(WINDOW)), [WINDOW, *keys], f"batch{batch_id}")
+    def upsert(changed: DataFrame, batch_id: int) -> bool:
+        if (load_id := f"batch{batch_id}") in table.loads():
+            return False
+        table.upsert(changed.withColumn(DAY, utc_day(WINDOW)), [WINDOW, *keys], load_id)
         table.remove_superseded()
+        return True
 
-    return Flow(name, windows, handle, "update")
+    return Flow(name, windows, keeping_state(upsert), "update")
 
 
 def newest_arrival_ms(rows: DataFrame, column: str = "received_ms") -> int | None:
     return rows.agg(F.max(column)).first()[0]
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions side by side; raise the first failure once all have ended."""
-    in_this_query = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        outcomes = [pool.submit(in_this_query(action)) for action in actions]
-    for outcome in outcomes:
-        outcome.result()

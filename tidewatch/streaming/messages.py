@@ -13,11 +13,12 @@ from tidewatch.loads.messages import quarantine_table
 from tidewatch.operators import checks
 from tidewatch.operators.messages import decode_messages, set_aside
 from tidewatch.rules import Rules
+from tidewatch.session import concurrently
 from tidewatch.sinks.writes import MessageTable
 from tidewatch.sources.registry import SchemaRegistry
 from tidewatch.sources.schemas import POSITION, STREAMS, TABLES, TOPIC_MESSAGES
 from tidewatch.storage import Folder, cached
-from tidewatch.streaming.deployment import Deployment, Flow, Job, concurrently
+from tidewatch.streaming.deployment import Deployment, Flow, Job
 
 _MESSAGE = "topic string, partition_no bigint, offset_no bigint, received_ms bigint"
 

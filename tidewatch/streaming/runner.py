@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,10 +37,9 @@ def run_jobs(
     run_id = uuid.uuid4().hex
     running: dict[StreamingQuery, ProgressRecorder] = {}
     try:
-        for job in jobs:
-            for flow in job(deployment):
-                query = _start(deployment, flow, run_id)
-                running[query] = ProgressRecorder(deployment.output, flow.name, query)
+        for flow in _distinct_flows(deployment, jobs):
+            query = _start(deployment, flow, run_id)
+            running[query] = ProgressRecorder(deployment.output, flow.name, query)
         _log.info("all %d jobs are running, as %d queries", len(jobs), len(running))
         if on_running:
             on_running(list(running))
@@ -55,6 +54,15 @@ def run_jobs(
             query.stop()
 
 
+def _distinct_flows(deployment: Deployment, jobs: Iterable[Job]) -> Iterator[Flow]:
+    """The jobs' flows; one that several jobs share runs once."""
+    names = set()
+    for flow in (flow for job in jobs for flow in job(deployment)):
+        if flow.name not in names:
+            names.add(flow.name)
+            yield flow
+
+
 def _start(deployment: Deployment, flow: Flow, run_id: str) -> StreamingQuery:
     writer = (
         flow.stream.writeStream.queryName(f"{flow.name}{RUN_MARK}{run_id}")
