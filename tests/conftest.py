@@ -6,7 +6,7 @@ import pytest
 from tests.support.odd_tables import write_odd_tables
 from tidewatch import build_session
 from tidewatch.operators.cuts import MIN_HEAVY_ROWS
-from tidewatch.session import fallback_settings
+from tidewatch.session import temporary_settings
 from tidewatch.storage import Folder
 
 
@@ -51,7 +51,7 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def tiny_slices(spark):
     """Cut even small keys into slices of a few rows, as heavy keys are cut at scale."""
-    with fallback_settings(spark, {MIN_HEAVY_ROWS: "3"}):
+    with temporary_settings(spark, {MIN_HEAVY_ROWS: "3"}):
         yield
 
 

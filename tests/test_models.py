@@ -11,12 +11,12 @@ import pandas as pd
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, records, sql_rows
-from tests.support.rows import event, frame, stored_rows, values
+from tests.support.rows import event, frame, report, stored_rows, values, write_table
 from tidewatch.models import propensity, volatility, weather_outliers
 from tidewatch.operators import audience, baselines, sensors, stocks
 from tidewatch.operators.components import connected_components
 from tidewatch.plans.catalog import defining_sql, queries
-from tidewatch.session import fallback_settings
+from tidewatch.session import temporary_settings
 from tidewatch.sources.tables import read_table
 from tidewatch.storage import shared_root
 
@@ -35,7 +35,7 @@ def tables(request) -> str:
 
 @pytest.fixture
 def tiny_arrow_batches(spark):
-    with fallback_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         yield
 
 
@@ -235,3 +235,17 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, tiny_arrow_batches)
     for node, component in values(labels, "node", "component"):
         components[component].append(node)
     assert list(components.values()) == [[-2, -1], list(range(600)), list(range(1_000, 1_300))]
+
+
+def test_neighbours_in_crowded_towns(spark, tmp_path):
+    dice = Random(4)
+    towns = [(45.0, 179.99, 0.02), (45.1, -179.8, 0.1), (-89.9, 0.0, 0.05), (0.0, 0.0, 0.0)]
+    rows = []
+    for number in range(1_200):
+        latitude, longitude, extent = dice.choice(towns)
+        east = (longitude + dice.uniform(-extent, extent) + 180) % 360 - 180
+        geo = {"latitude": latitude + dice.uniform(-extent, extent), "longitude": east}
+        rows.append(report(0, round(dice.gauss(15, 8), 1), station_id=f"s{number}", geo=geo))
+    write_table(tmp_path, "weather_reports", rows)
+    name = "weather_neighbour_check"
+    assert_matches_sql(QUERIES[name](spark, str(tmp_path)), name, tmp_path)

@@ -6,13 +6,13 @@ import pytest
 
 from tidewatch.operators.lookups import look_up
 from tidewatch.plans.catalog import queries
-from tidewatch.session import fallback_settings
+from tidewatch.session import temporary_settings
 
 QUERIES = queries()
 
 
 def plan_of(rows, capsys) -> str:
-    with fallback_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with temporary_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         rows.explain()
     return capsys.readouterr().out
 
@@ -56,7 +56,7 @@ def test_spark_can_split_a_skewed_lookup(spark, capsys):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     rows = spark.range(30_000).selectExpr("if(id % 10 = 0, id, 0) AS key", "id")
-    with fallback_settings(spark, as_at_scale):
+    with temporary_settings(spark, as_at_scale):
         joined = look_up(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 30_000
         assert "skew=true" in plan_of(joined, capsys)

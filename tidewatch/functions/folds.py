@@ -34,6 +34,13 @@ class Fold:
         """Replace each part with the merge of the parts in its window frame."""
         return parts.withColumns({name: each.over(frame) for name, each in self._columns().items()})
 
+    def add(self, parts: DataFrame, other: Column) -> DataFrame:
+        """Merge each part with the part in the struct ``other``, if any. For sum, min and max."""
+        of_two = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
+        return parts.withColumns(
+            {name: of_two[each](F.col(name), other[name]) for name, each in self.aggregates.items()}
+        )
+
     def _columns(self) -> dict[str, Column]:
         return {name: aggregate(name) for name, aggregate in self.aggregates.items()}
 

@@ -56,7 +56,7 @@ def battery_forecast(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
     series = Series.balanced(reports, ["sensor_id"], EVENT_ORDER)
     is_fresh = ~holds(level - F.col("previous_battery_level") <= _REPLACEMENT_RISE)
-    marked = with_previous(reports, series, "battery_level").withColumns(
+    marked = with_previous(series.sliced(reports), series, "battery_level").withColumns(
         {"battery_no": is_fresh.cast("bigint"), "installed_ms": F.when(is_fresh, event_ms)}
     )
     age_days = (event_ms - F.col("installed_ms")) / DAY_MS

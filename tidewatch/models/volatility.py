@@ -27,11 +27,11 @@ def price_blocks(ticks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     reacts to one misprinted price, which makes it the better guide to the next block.
     """
     size, series = rules.volatility_prices, symbol_series(ticks)
-    linked = with_previous(ticks, series, "price").withColumn("tick_no", F.lit(1).cast("bigint"))
+    linked = with_previous(series.sliced(ticks), series, "price")
     index, previous = F.col("tick_no") - 1, F.col("previous_price")
     step = F.when(index % size > 0, F.abs(F.col("price") - previous) / previous)
     return (
-        running(linked, series, Fold(tick_no=F.sum))
+        running(linked.withColumn("tick_no", F.lit(1).cast("bigint")), series, Fold(tick_no=F.sum))
         .groupBy("symbol", period_no(index, size).alias("block_no"))
         .agg(
             F.count("*").alias("tick_count"),

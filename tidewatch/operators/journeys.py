@@ -42,14 +42,15 @@ def top_conversion_paths(
     events: DataFrame, count: int = 20, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The most common ways to a session's first purchase, with repeated steps counted once."""
-    turns = session_steps(events, "event_type", rules=rules).where(
-        ~F.col("after_purchase") & ~F.col("event_type").eqNullSafe(F.col("previous_event_type"))
+    leads_there = ~F.col("after_purchase") & (F.col("before_purchase") | is_type("PURCHASE"))
+    is_turn = ~F.col("event_type").eqNullSafe(F.col("previous_event_type"))
+    # Only what is spelled out in a journey is collected, so a crawler's endless session is not.
+    turns = session_steps(events, "event_type", look_ahead=True, rules=rules).where(
+        leads_there & is_turn
     )
-    purchase_ms = F.max(F.when(is_type("PURCHASE"), F.col("event_ms")))
     journeys = materialize(
         turns.groupBy(*reversed(SESSION))
-        .agg(path_steps(), purchase_ms.alias("purchase_ms"))
-        .where(F.col("purchase_ms").isNotNull())
+        .agg(path_steps(), F.max("event_ms").alias("purchase_ms"))
         .groupBy(F.array_join("steps.event_type", ">").alias("journey"))
         .agg(
             F.count("*").alias("sessions"),

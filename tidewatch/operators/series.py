@@ -21,7 +21,7 @@ SLICE = "_slice"
 
 @dataclass(frozen=True, eq=False)
 class Series:
-    """Rows grouped by ``keys`` and totally ordered by the non-null integer columns ``order``.
+    """Rows grouped by ``keys`` and totally ordered by the integer columns ``order``; none is null.
 
     ``heavy`` tells whether a row's key is cut. ``slicer`` adds the number of a row's slice, which
     never falls along the order of a key and is 0 for the other keys. Both are ``None`` when no key
@@ -72,7 +72,8 @@ class Series:
         return replace(self, backwards=not self.backwards)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        return self.slicer(rows) if self.is_cut else rows
+        """Add the slice numbers. Steps that are chained on rows that have them share one shuffle."""
+        return self.slicer(rows) if self.is_cut and SLICE not in rows.columns else rows
 
     def within_slice(self) -> WindowSpec:
         """The rows of one slice in order, after any summaries, whose order columns are null."""
@@ -90,14 +91,24 @@ class Series:
         return F.desc_nulls_first(name) if self.backwards else F.asc_nulls_first(name)
 
 
-def running(rows: DataFrame, series: Series, fold: Fold) -> DataFrame:
-    """Replace the fold's columns with their merge over the key's rows up to and including each."""
-    parts = series.sliced(rows)
-    if series.is_cut:
-        totals = fold.total(parts.where(series.heavy).groupBy(*series.task_keys))
-        parts = parts.unionByName(carried_in(totals, series, fold), allowMissingColumns=True)
-    so_far = series.within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return fold.scan(parts, so_far).where(series.is_record()).drop(SLICE)
+def running(rows: DataFrame, series: Series, fold: Fold, ahead: Fold | None = None) -> DataFrame:
+    """Replace the columns of ``fold`` with their merge over the key's rows up to and including each.
+
+    The columns of ``ahead`` are replaced with their merge over the key's rows after each.
+    """
+    parts = result = series.sliced(rows)
+    sweeps = [(series, fold, Window.currentRow), *([(series.reversed(), ahead, -1)] if ahead else [])]
+    for direction, each, last_row in sweeps:
+        frame = direction.within_slice().rowsBetween(Window.unboundedPreceding, last_row)
+        result = each.scan(result, frame)
+        if series.is_cut:
+            totals = each.total(parts.where(series.heavy).groupBy(*series.task_keys))
+            carried = carried_in(totals, direction, each).select(
+                *series.task_keys, F.struct(*each.aggregates).alias("_carried")
+            )
+            joined = result.join(carried, list(series.task_keys), "left")
+            result = each.add(joined, F.col("_carried")).drop("_carried")
+    return result.select(*rows.columns)
 
 
 def carried_in(totals: DataFrame, series: Series, fold: Fold) -> DataFrame:
@@ -133,7 +144,8 @@ def looking_back(
     )
     padded = own.unionByName(borrowed, allowMissingColumns=True)
     computed = compute(padded, series.within_slice())
-    return computed.where(F.col("_borrowed").isNull()).drop(SLICE, "_borrowed")
+    helpers = {SLICE, "_borrowed"} - set(rows.columns)
+    return computed.where(F.col("_borrowed").isNull()).drop(*helpers)
 
 
 def with_previous(rows: DataFrame, series: Series, *columns: str) -> DataFrame:

@@ -75,8 +75,7 @@ def with_nearest(
     marks = facts.select(key, "event_ms", "record_id", before.alias("before"), fact.alias("after"))
     timeline = _timeline(marks, probes)
     series = Series.balanced(timeline, [key], _TIMELINE_ORDER)
-    timeline = running(timeline, series, Fold(before=F.max))
-    timeline = running(timeline, series.reversed(), Fold(after=F.min))
+    timeline = running(timeline, series, Fold(before=F.max), ahead=Fold(after=F.min))
 
     def candidate(neighbour: Column) -> Column:
         distance = F.abs(neighbour["event_ms"] - F.col("event_ms"))
@@ -124,7 +123,7 @@ def with_range_totals(
     )
     timeline = ends.unionByName(placed, allowMissingColumns=True)
     series = Series.balanced(timeline.dropna(subset="_block"), ["_block", key], _TIMELINE_ORDER)
-    timeline = running(running(timeline, series, heads), series.reversed(), fold)
+    timeline = running(timeline, series, heads, ahead=fold)
 
     in_next_block = F.col("_in_next_block") == 1
     halves = timeline.where(F.col("_turn") == 0).withColumns(

@@ -1,22 +1,15 @@
-"""Hourly weather by station, and each station's agreement with those around it."""
+"""Hourly weather by station."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.millis import EVENT_ORDER, HOUR_MS, is_timed
+from tidewatch.functions.millis import HOUR_MS, is_timed
 from tidewatch.functions.values import finite, non_empty, outside
-from tidewatch.operators.lookups import look_up
 from tidewatch.operators.windows import WINDOW, by_window
 from tidewatch.rules import DEFAULT_RULES, Rules
-from tidewatch.storage import materialize
-
-EARTH_RADIUS_KM = 6371.0
 
 _SECTORS = 8
 _SECTOR_DEGREES = 360 // _SECTORS
-_AXES = ("x", "y", "z")
 
 
 def station_reports(reports: DataFrame) -> DataFrame:
@@ -49,90 +42,3 @@ def station_hourly(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         prevailing.cast("int").alias("wind_sector"),
     )
     return hours.select("station_id", WINDOW, *hours.columns[2:])
-
-
-def neighbour_check(
-    reports: DataFrame, radius_km: float = 25.0, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Compare each station's hourly temperature with the median of the stations around it.
-
-    The work is done once for each distinct position rather than each station, so any number of
-    stations that report the same default position cost no more than one.
-    """
-    stations = materialize(_station_hours(reports))
-    middles = _middle_temperatures(stations, 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2))
-
-    # The middle values include the station itself. Without it, the values from its own upwards
-    # move down one rank.
-    own, others = F.col("mean_temperature"), F.col("station_count") - 1
-    low, middle, high = F.col("low"), F.col("middle"), F.col("high")
-    lower = F.when(own > low, low).otherwise(middle)
-    upper = F.when(others % 2 == 1, lower).when(own > middle, middle).otherwise(high)
-    median = (lower + upper) / 2
-    return (
-        look_up(stations, middles, [WINDOW, "position"])
-        .where(others >= 2)
-        .select(
-            "station_id",
-            WINDOW,
-            own,
-            others.alias("neighbour_count"),
-            median.alias("neighbour_temperature"),
-            F.abs(own - median).alias("deviation"),
-            (F.abs(own - median) > rules.weather_deviation).alias("is_suspect"),
-        )
-    )
-
-
-def _station_hours(reports: DataFrame) -> DataFrame:
-    """Each station's hourly mean temperature and its last position on the unit sphere."""
-    located = F.col("geo.latitude").between(-90, 90) & F.col("geo.longitude").between(-180, 180)
-    usable = station_reports(reports).where(finite("temperature") & located)
-    hours = by_window(usable, ["station_id"], HOUR_MS).agg(
-        F.avg("temperature").alias("mean_temperature"),
-        F.max_by("geo", F.struct(*EVENT_ORDER)).alias("geo"),
-    )
-    latitude, longitude = F.radians("geo.latitude"), F.radians("geo.longitude")
-    position = F.struct(
-        (F.cos(latitude) * F.cos(longitude)).alias("x"),
-        (F.cos(latitude) * F.sin(longitude)).alias("y"),
-        F.sin(latitude).alias("z"),
-    )
-    return hours.withColumn("position", position).drop("geo")
-
-
-def _middle_temperatures(stations: DataFrame, chord: float) -> DataFrame:
-    """For each hour and position: the stations within ``chord`` and their three middle values.
-
-    Positions meet on a grid of cubes in space, which has no seam at the poles or at longitude 180.
-    A cube is two chords wide, so what lies within reach of a position spans two cubes per axis.
-    """
-    here, there = F.col("position"), F.col("source")
-
-    def cube(coordinate: Column) -> Column:
-        return F.floor(coordinate / (2 * chord))
-
-    cubes = [f"cube_{axis}" for axis in _AXES]
-    places = stations.select(WINDOW, here).distinct()
-    sources = stations.select(WINDOW, here.alias("source"), F.col("mean_temperature").alias("value"))
-    for name, axis in zip(cubes, _AXES):
-        places = places.withColumn(name, cube(here[axis]))
-        reached = F.sequence(cube(there[axis] - chord), cube(there[axis] + chord))
-        sources = sources.withColumn(name, F.explode(reached))
-    distance_squared = sum((here[axis] - there[axis]) ** 2 for axis in _AXES)
-    nearby = places.join(sources, [WINDOW, *cubes]).where(distance_squared <= chord**2)
-
-    place = Window.partitionBy(WINDOW, *cubes, here)
-    ranked = nearby.withColumns(
-        {
-            "rank": F.row_number().over(place.orderBy("value")),
-            "station_count": F.count("*").over(place),
-        }
-    )
-    from_middle = F.col("rank") - F.floor(F.col("station_count") / 2)
-    return ranked.where(from_middle.between(0, 2)).groupBy(WINDOW, *cubes, here, "station_count").agg(
-        *(
-            F.max(F.when(from_middle == offset, F.col("value"))).alias(name)
-            for offset, name in enumerate(("low", "middle", "high"))
-        )
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.models import weather_outliers
-from tidewatch.operators import weather
+from tidewatch.operators import neighbours, weather
 from tidewatch.sources.schemas import WEATHER_REPORTS
 from tidewatch.sources.tables import read_table
 from tidewatch.storage import work_folder
@@ -25,7 +25,7 @@ def weather_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly temperature against the median of the stations within 25 km."""
-    return weather.neighbour_check(read_table(spark, data_dir, WEATHER_REPORTS))
+    return neighbours.neighbour_check(read_table(spark, data_dir, WEATHER_REPORTS))
 
 
 def weather_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tidewatch.functions.millis import ARRIVAL_ORDER
 from tidewatch.sinks.writes import write_once
-from tidewatch.storage import Folder, OwnFolder, cached
+from tidewatch.storage import Folder, OwnFolder, cached, no_rows
 
 _VERSION = "version="
 _SCHEMA_FILE = "_schema.json"
@@ -45,7 +45,7 @@ class VersionedTable:
             if wanted is None or name in wanted
         ]
         if not paths:
-            return self.folder.spark.createDataFrame([], schema)
+            return no_rows(self.folder.spark, schema)
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*schema.names)
 

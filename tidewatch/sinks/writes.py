@@ -1,4 +1,4 @@
-"""Two ways to write so that doing it twice is harmless. Neither deletes anything."""
+"""Two ways to write so that doing it twice is harmless. Neither touches what is there."""
 
 import uuid
 from collections.abc import Callable, Sequence
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tidewatch.functions.millis import utc_day
 from tidewatch.functions.values import or_empty
-from tidewatch.storage import Folder, OwnFolder, cached
+from tidewatch.storage import Folder, OwnFolder, cached, no_rows
 
 BATCH = "batch"
 DAY = "day"
@@ -22,8 +22,12 @@ def write_once(target: Folder, write: Callable[[Folder], None]) -> OwnFolder | N
     """
     if target.exists():
         return None
-    pending = target.parent / f"_pending-{uuid.uuid4().hex}"
-    write(pending)
+    pending = OwnFolder(target.spark, (target.parent / f"_pending-{uuid.uuid4().hex}").path)
+    try:
+        write(pending)
+    except BaseException:
+        pending.remove()
+        raise
     pending.move_to(target)
     return OwnFolder(target.spark, target.path)
 
@@ -59,19 +63,29 @@ class MessageTable:
             self._append(self.unseen(distinct))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose keys aren't stored. A copy has its original's day, so only these are read."""
+        """The rows whose keys aren't stored.
+
+        A copy has its original's arrival time. So only the days of ``rows`` are listed, and only
+        the files that overlap their times are read.
+        """
         if not self.folder.exists():
             return rows
-        days = [day for (day,) in rows.select(utc_day("received_ms")).distinct().collect()]
-        return rows.join(self.read(days).select(*self.keys), self.keys, "left_anti")
+        day, arrival = utc_day("received_ms"), F.col("received_ms")
+        days, first_ms, last_ms = rows.agg(F.collect_set(day), F.min(arrival), F.max(arrival)).first()
+        stored = self.read(days).where(arrival.between(first_ms, last_ms))
+        return rows.join(stored.select(*self.keys), self.keys, "left_anti")
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those that arrived on the given days (``yyyy-mm-dd``)."""
         spark = self.folder.spark
-        if not self.folder.names("topic="):
-            return spark.createDataFrame([], self._schema)
-        stored = spark.read.schema(self._schema).parquet(self.folder.path)
+        folders = [self.folder / name for name in self.folder.names("topic=")]
         if days is not None:
-            stored = stored.where(F.col(DAY).cast("string").isin(*days))
+            wanted = {f"{DAY}={day}" for day in days}
+            folders = [topic / name for topic in folders for name in wanted if (topic / name).exists()]
+        if not folders:
+            return no_rows(spark, self._schema)
+        reader = spark.read.schema(self._schema).option("basePath", self.folder.path)
+        stored = reader.parquet(*(folder.path for folder in folders))
         # A folder name cannot tell an empty topic from a null one, which doesn't occur.
         return stored.withColumn("topic", or_empty("topic")).select(*self._schema.names)
 

@@ -4,23 +4,23 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.session import SHUFFLE_PARTITIONS, fallback_settings, parallelism
+from tidewatch.session import SHUFFLE_PARTITIONS, parallelism, temporary_settings
 from tidewatch.streaming.deployment import Deployment, Flow, Job
 from tidewatch.streaming.progress import RUN_MARK, ProgressRecorder
 
 _log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
-# State lives in RocksDB, off the heap, and each trigger uploads only what it changed.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Unless the session chooses a store, state lives in RocksDB, off the heap. Each trigger uploads only
+# what it changed, and a join keeps its four tables in one database.
+_ROCKSDB_SETTINGS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A cached micro-batch lives for seconds, which doesn't repay compressing it.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -74,11 +74,17 @@ def _start(deployment: Deployment, flow: Flow, run_id: str) -> StreamingQuery:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{deployment.trigger_seconds} seconds")
-    settings = {
-        **_STREAM_SETTINGS,
-        SHUFFLE_PARTITIONS: str(parallelism(deployment.spark)),
+    with temporary_settings(deployment.spark, _settings_for(deployment.spark, flow)):
+        return writer.start()
+
+
+def _settings_for(spark: SparkSession, flow: Flow) -> dict[str, str]:
+    """The settings that a query copies from the session as it starts."""
+    return {
+        **({} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB_SETTINGS),
+        SHUFFLE_PARTITIONS: str(parallelism(spark)),
         # Other flows can leave expired state to their next batch with input.
         "spark.sql.streaming.noDataMicroBatches.enabled": str(flow.emits_on_watermark).lower(),
+        # A cached micro-batch lives for seconds, which doesn't repay compressing it.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
     }
-    with fallback_settings(deployment.spark, settings):
-        return writer.start()
