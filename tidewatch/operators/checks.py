@@ -57,34 +57,20 @@ def rejection(stream: str, field: Fields = F.col) -> Column:
 
 def findings(stream: str, field: Fields = F.col, rules: Rules = DEFAULT_RULES) -> Column:
     """An accepted record's findings as an array of (``finding``, ``observed``, ``detail``)."""
-    checks = _CHECKS[stream](field, rules)
-    if (limit_ms := lag_limit_ms(stream, rules)) is not None:
-        sent_ms = field("event_ms")
-        checks.append(_Check("HIGH_LAG", lag_exceeds(limit_ms, sent_ms), lag_ms(sent_ms)))
-    accepted = rejection(stream, field).isNull()
-    entries = (
-        F.when(
-            accepted & check.fires,
-            F.struct(
-                F.lit(check.finding).alias("finding"),
-                F.lit(check.observed).cast("double").alias("observed"),
-                F.lit(check.detail).cast("string").alias("detail"),
-            ),
-        )
-        for check in checks
-    )
-    return F.array_compact(F.array(*entries))
+    return F.array_compact(_check_results(stream, field, rules))
 
 
 def finding_rows(records: DataFrame, stream: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row for each record and finding; a rejected record has the one finding REJECTED."""
     accepted = rejection(stream).isNull()
-    found = records.select("*", F.inline_outer(findings(stream, rules=rules)))
+    results = F.when(accepted, _check_results(stream, F.col, rules))
+    found = records.select("*", F.inline_outer(results))
     return found.where(~accepted | F.col("finding").isNotNull()).select(
         "record_id",
         F.coalesce("finding", F.lit("REJECTED")).alias("finding"),
         SUBJECTS[stream],
         "event_ms",
+        "received_ms",
         F.when(accepted, lag_ms()).alias("lag_ms"),
         "observed",
         "detail",
@@ -103,6 +89,27 @@ def outcome_counts(records: DataFrame, stream: str) -> DataFrame:
     )
 
 
+def _check_results(stream: str, field: Fields, rules: Rules) -> Column:
+    """An array with an entry for each check of the stream, null unless the check fires."""
+    checks = _CHECKS[stream](field, rules)
+    if (limit_ms := lag_limit_ms(stream, rules)) is not None:
+        sent_ms = field("event_ms")
+        checks.append(_Check("HIGH_LAG", lag_exceeds(limit_ms, sent_ms), lag_ms(sent_ms)))
+    accepted = rejection(stream, field).isNull()
+    entries = (
+        F.when(
+            accepted & check.fires,
+            F.struct(
+                F.lit(check.finding).alias("finding"),
+                F.lit(check.observed).cast("double").alias("observed"),
+                F.lit(check.detail).cast("string").alias("detail"),
+            ),
+        )
+        for check in checks
+    )
+    return F.array(*entries)
+
+
 def _stock_checks(field: Fields, rules: Rules) -> list[_Check]:
     spread = spread_percent(field("bid"), field("ask"), field("price"))
     is_wide = exceeds(spread, rules.wide_spread_percent)

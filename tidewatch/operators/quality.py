@@ -21,7 +21,7 @@ from tidewatch.functions.millis import (
     lag_ms,
 )
 from tidewatch.functions.values import finite, non_empty
-from tidewatch.operators.checks import lag_limit_ms, rejection
+from tidewatch.operators.checks import finding_rows, lag_limit_ms, rejection
 from tidewatch.operators.series import Series, running
 from tidewatch.operators.watermarks import EVENT_TIME, narrow
 from tidewatch.operators.windows import WINDOW, by_window
@@ -58,6 +58,21 @@ def ingest_metrics(streams: Streams, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return minutes.select("topic", *minutes.drop("topic", EVENT_TIME).columns)
 
 
+def daily_findings(streams: Streams, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """By day of arrival, how often each check fired and for how many symbols, users or devices."""
+
+    def found(stream: str, records: DataFrame) -> DataFrame:
+        subject = F.when(non_empty(SUBJECTS[stream]), F.col(SUBJECTS[stream]))
+        rows = finding_rows(records, stream, rules)
+        return rows.select("received_ms", "finding", subject.alias("subject"))
+
+    return (
+        _all_streams(streams, found)
+        .groupBy("topic", _arrival_day(), "finding")
+        .agg(F.count("*").alias("records"), F.count_distinct("subject").alias("subjects"))
+    )
+
+
 def late_records(streams: Streams, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """By hour of arrival, how far records lay behind the newest event time that preceded them."""
     event_ms = F.when(is_timed(), F.col("event_ms"))
@@ -122,7 +137,7 @@ def field_profile(streams: Streams) -> DataFrame:
     def profile(stream: str, records: DataFrame) -> DataFrame:
         fields = (_field_counts(name, kind) for name, kind in _leaf_fields(PAYLOADS[stream]))
         return (
-            records.groupBy(floor_to("received_ms", DAY_MS).alias("day_start_ms"))
+            records.groupBy(_arrival_day())
             .agg(F.array(*fields).alias("fields"))
             .select("day_start_ms", F.inline("fields"))
         )
@@ -141,6 +156,10 @@ def _arrival_hour() -> Column:
     return floor_to("received_ms", HOUR_MS).alias(WINDOW)
 
 
+def _arrival_day() -> Column:
+    return floor_to("received_ms", DAY_MS).alias("day_start_ms")
+
+
 def _leaf_fields(record: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
     for field in record:
         if isinstance(field.dataType, StructType):

@@ -1,4 +1,4 @@
-"""Alerts on counters whose rate stays beyond a limit for some time.
+"""Alerts on services that cannot be scraped, or whose counters rise too fast or too slowly.
 
 A rate is evaluated every 30 seconds over the five minutes before. It only changes when an increase
 enters or leaves those five minutes, so it is computed at these turning points alone: a silence of
@@ -68,6 +68,22 @@ def rate_episodes(samples: DataFrame, rules: Sequence[RateRule]) -> DataFrame:
     )
 
 
+def outages(samples: DataFrame, limit_ms: int = MINUTE_MS) -> DataFrame:
+    """The stretches of over ``limit_ms`` between two successful scrapes of an instance."""
+    # No outage fits inside a period as long as the limit, so its ends stand for all its scrapes.
+    periods = (
+        samples.where(F.col("counter_value").isNotNull())
+        .groupBy("instance_id", period_no("scraped_ms", limit_ms))
+        .agg(F.min("scraped_ms").alias("back_ms"), F.max("scraped_ms").alias("until_ms"))
+    )
+    last_up = F.lag("until_ms").over(Window.partitionBy("instance_id").orderBy("back_ms"))
+    return (
+        periods.select("instance_id", last_up.alias("last_up_ms"), "back_ms")
+        .withColumn("down_ms", F.col("back_ms") - F.col("last_up_ms"))
+        .where(F.col("down_ms") > limit_ms)
+    )
+
+
 def _step_increases(samples: DataFrame) -> DataFrame:
     """How much each counter rose in each step, and the times of the step's outermost samples."""
     scraped, value = F.col("scraped_ms"), F.col("counter_value")

@@ -63,10 +63,10 @@ def moving_averages(ticks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     ).transform(_with_change_percent)
 
 
-def moving_average_alerts(
+def running_averages(
     ticks: DataFrame, series: Series, rules: Rules = DEFAULT_RULES, earlier: DataFrame | None = None
 ) -> DataFrame:
-    """The ticks that open a sliding window or move its mean price by more than the limit."""
+    """The mean price of each sliding window before and after each of its ticks."""
     before = running_in_windows(
         _as_parts(ticks),
         series,
@@ -77,7 +77,7 @@ def moving_average_alerts(
         include_own=False,
     )
     tick_no = or_zero("tick_count") + 1
-    moves = before.select(
+    return before.select(
         "record_id",
         WINDOW,
         "symbol",
@@ -86,8 +86,14 @@ def moving_average_alerts(
         ((or_zero("price_sum") + F.col("price")) / tick_no).alias("current_average"),
         or_zero(F.col("price_sum") / F.col("tick_count")).alias("previous_average"),
     ).transform(_with_change_percent)
+
+
+def moving_average_alerts(
+    ticks: DataFrame, series: Series, rules: Rules = DEFAULT_RULES, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The ticks that open a sliding window or move its mean price by more than the limit."""
     moved = exceeds(F.abs("change_percent"), rules.average_change_percent)
-    return moves.where((F.col("tick_no") == 1) | moved)
+    return running_averages(ticks, series, rules, earlier).where((F.col("tick_no") == 1) | moved)
 
 
 def volume_surges(

@@ -42,6 +42,11 @@ def live_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each record check fires by the day, to show what a threshold costs in alerts."""
+    return quality.daily_findings(read_streams(spark, data_dir))
+
+
 def late_records_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each stream arrives, and how much the lateness limit would lose."""
     return quality.late_records(read_streams(spark, data_dir))
@@ -77,3 +82,8 @@ def throughput_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a producer sent under 100 messages a second for ten minutes or more."""
     samples = read_table(spark, data_dir, METRIC_SAMPLES)
     return rates.rate_episodes(samples, rates.THROUGHPUT_RULES).drop("metric", "peak_rate")
+
+
+def service_down_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times at which a producer or consumer could not be scraped for over a minute."""
+    return rates.outages(read_table(spark, data_dir, METRIC_SAMPLES))

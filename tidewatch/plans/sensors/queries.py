@@ -64,6 +64,11 @@ def sensor_weather_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.weather_deviations(_readings(spark, data_dir), reports)
 
 
+def sensor_maintenance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that show a battery under 20%, or were over five minutes old on arrival."""
+    return sensors.maintenance_alerts(_readings(spark, data_dir))
+
+
 def sensor_maintenance_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance alerts grouped into incidents, with when each was cleared."""
     return sensors.maintenance_incidents(_readings(spark, data_dir))

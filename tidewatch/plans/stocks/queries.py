@@ -47,6 +47,12 @@ def stock_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return stocks.moving_averages(_ticks(spark, data_dir))
 
 
+def stock_moving_average_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every update of the moving averages, alerting or not, for trying out other thresholds."""
+    ticks = _ticks(spark, data_dir)
+    return stocks.running_averages(ticks, stocks.symbol_series(ticks))
+
+
 def stock_moving_average_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that, in event order, open a window or move its mean price by over 5%."""
     ticks = _ticks(spark, data_dir)
