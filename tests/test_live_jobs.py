@@ -25,18 +25,20 @@ from tests.support.rows import (
     values,
 )
 from tidewatch.loads.messages import quarantine_table
+from tidewatch.session import temporary_settings
 from tidewatch.sources.registry import SchemaRegistry, SchemaVersion
 from tidewatch.sources.schemas import STREAMS
 from tidewatch.sources.tables import watch_table
 from tidewatch.streaming import analytics, carts, checks, dashboards, messages, sensors, stocks, users
 from tidewatch.streaming.deployment import Flow, Job
-from tidewatch.streaming.progress import read_progress
+from tidewatch.streaming.progress import COUNT_STATE_ROWS, read_progress
 from tidewatch.streaming.runner import run_jobs
 
 
 @pytest.fixture
 def live(spark, tmp_path):
-    return lambda *jobs, **settings: LiveRun(spark, tmp_path, *jobs, **settings)
+    with temporary_settings(spark, {COUNT_STATE_ROWS: "true"}):
+        yield lambda *jobs, **settings: LiveRun(spark, tmp_path, *jobs, **settings)
 
 
 def members(records: list[dict], *names: str) -> list[tuple]:

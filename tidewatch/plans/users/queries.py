@@ -1,5 +1,7 @@
 """User analytics over stored events, in batch or by replaying them through a live job."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from tidewatch.storage import materialize, work_folder
 from tidewatch.streaming import carts
 from tidewatch.streaming import users as live
 from tidewatch.streaming.checks import CheckResults, record_checks
+from tidewatch.streaming.progress import late_record_count
 from tidewatch.streaming.replay import replay
 
+_log = logging.getLogger(__name__)
+
 
 def user_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journeys, hourly segments and daily conversions that the live job publishes."""
@@ -33,6 +38,8 @@ def user_event_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_journeys_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete journeys that the live job has appended because they can no longer change."""
     run = replay(spark, data_dir, [USER_EVENTS], live.closed_journeys)
+    if late_events := late_record_count(run.output):
+        _log.warning("%d events were dropped because they came too late", late_events)
     return live.stored_journeys(run.output)
 
 

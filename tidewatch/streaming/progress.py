@@ -11,6 +11,8 @@ from tidewatch.storage import Folder
 PROGRESS_FOLDER = "progress"
 # Query names are the flow's name, this mark, and an id of the run.
 RUN_MARK = "@"
+# Session setting: set to "true" to have ``state_rows`` reported, at some cost in speed.
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 _REPORT_SCHEMA = """
     name string, batchId bigint, timestamp timestamp, numInputRows bigint,
@@ -74,5 +76,10 @@ def read_progress(output: Folder) -> DataFrame:
     )
 
 
+def late_record_count(output: Folder) -> int:
+    """The records, summed over all flows, that came later than the lateness limit."""
+    return read_progress(output).agg(F.sum("late_records")).first()[0] or 0
+
+
 def _total(counts: Column) -> Column:
     return F.aggregate(F.array_compact(counts), F.lit(0).cast("bigint"), lambda a, b: a + b)

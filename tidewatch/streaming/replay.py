@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.operators.cuts import with_cuts_passed
 from tidewatch.rules import DEFAULT_RULES, Rules
+from tidewatch.session import concurrently
 from tidewatch.sources.tables import read_table, table_path, watch_table
 from tidewatch.storage import Folder, work_folder
 from tidewatch.streaming.deployment import Deployment, Job
@@ -66,6 +67,9 @@ def _cut_by_arrival(history: dict[str, DataFrame], deliveries: int, waiting: Fol
     arrivals = reduce(DataFrame.union, (rows.select("received_ms") for rows in history.values()))
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = [[int(ms)] for ms in arrivals.approxQuantile("received_ms", shares, _QUANTILE_ERROR)]
-    for table, rows in history.items():
-        numbered = with_cuts_passed(rows, "delivery", ["received_ms"], cuts)
+
+    def write(table: str) -> None:
+        numbered = with_cuts_passed(history[table], "delivery", ["received_ms"], cuts)
         numbered.write.partitionBy("delivery").parquet((waiting / table).path)
+
+    concurrently(waiting.spark, *(partial(write, table) for table in history))

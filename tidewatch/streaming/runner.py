@@ -9,18 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.session import SHUFFLE_PARTITIONS, parallelism, temporary_settings
 from tidewatch.streaming.deployment import Deployment, Flow, Job
-from tidewatch.streaming.progress import RUN_MARK, ProgressRecorder
+from tidewatch.streaming.progress import COUNT_STATE_ROWS, RUN_MARK, ProgressRecorder
 
 _log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # Unless the session chooses a store, state lives in RocksDB, off the heap. Each trigger uploads only
-# what it changed, and a join keeps its four tables in one database.
-_ROCKSDB_SETTINGS = {
+# what it changed, a join keeps its four tables in one database, and rows are not counted, which
+# would take a lookup before every write.
+_ROCKSDB_DEFAULTS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
+    COUNT_STATE_ROWS: "false",
 }
 
 
@@ -80,8 +82,9 @@ def _start(deployment: Deployment, flow: Flow, run_id: str) -> StreamingQuery:
 
 def _settings_for(spark: SparkSession, flow: Flow) -> dict[str, str]:
     """The settings that a query copies from the session as it starts."""
+    defaults = {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB_DEFAULTS
     return {
-        **({} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB_SETTINGS),
+        **{name: spark.conf.get(name, None) or value for name, value in defaults.items()},
         SHUFFLE_PARTITIONS: str(parallelism(spark)),
         # Other flows can leave expired state to their next batch with input.
         "spark.sql.streaming.noDataMicroBatches.enabled": str(flow.emits_on_watermark).lower(),
