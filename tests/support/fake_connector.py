@@ -29,7 +29,8 @@ class FakeConnector(DataSource):
         return "fake-kafka"
 
     def schema(self) -> str:
-        return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+        return """key binary, value binary, topic string,
+            partition int, offset long, timestamp timestamp"""
 
     def reader(self, schema):
         return _Reader(self.options)

@@ -151,7 +151,8 @@ def _tick(dice: _Dice, sent_ms: int) -> dict:
 def _event(dice: _Dice, sent_ms: int) -> dict:
     types = ["PAGE_VIEW"] * 4 + ["SEARCH", "ADD_TO_CART"] * 2 + ["CLICK", "PURCHASE"]
     pages = ["/", "/a", "/b?x=1", "/search?q=Nvda+vs+aapl", "/search?q=metal", "/search?q=nvda"]
-    event_type = dice.mostly(dice.choice(types), "LOGIN", "SIGNUP", "purchase", "", None, share=0.15)
+    strays = ("LOGIN", "SIGNUP", "purchase", "", None)
+    event_type = dice.mostly(dice.choice(types), *strays, share=0.15)
     number = dice.randrange(25)
     return {
         **({"event_ms": sent_ms} if event_type == "SEARCH" else {}),
@@ -179,7 +180,7 @@ def _reading(dice: _Dice, sent_ms: int) -> dict:
         "record_key": dice.key("site_1", "site_2"),
         "sensor_id": dice.key("sensor_0", "a", "a_b"),
         "sensor_type": sensor_type,
-        "place": dice.mostly("roof", 'the "cold"\r\nroom \\  \0', "", None),
+        "place": dice.mostly("roof", 'the "cold"\r\nroom \\ \N{LINE SEPARATOR}\0', "", None),
         "reading": dice.mostly(level, -999.0, 50.0, -5.0, 30.0, -0.0, *_NOT_FINITE),
         "unit": dice.mostly("°C", None),
         "battery_level": dice.mostly(
@@ -190,9 +191,10 @@ def _reading(dice: _Dice, sent_ms: int) -> dict:
 
 
 def _report(dice: _Dice) -> dict:
-    places = [(10.0, 179.9), (10.1, -179.95), (10.0, 180.0), (10.2, 179.8), (89.95, 0.0), (90.0, 7.0)]
-    places += [(89.9, 170.0), (0.0, 0.0), (0.0, -0.0)]
-    latitude, longitude = dice.mostly(dice.choice(places), (999.0, 0.0), (None, 1.0), (0.0, math.nan))
+    places = [(10.0, 179.9), (10.1, -179.95), (10.0, 180.0), (10.2, 179.8)]
+    places += [(89.95, 0.0), (90.0, 7.0), (89.9, 170.0), (0.0, 0.0), (0.0, -0.0)]
+    nowhere = [(999.0, 0.0), (None, 1.0), (0.0, math.nan)]
+    latitude, longitude = dice.mostly(dice.choice(places), *nowhere)
     return {
         "record_key": dice.key("site_1", "site_2", "site_3"),
         "station_id": dice.key(*(f"station_{number}" for number in range(14))),
@@ -211,7 +213,7 @@ def _messages(dice: _Dice, streams: dict[str, list[dict]]) -> Iterator[dict]:
         for row in rows[:150]:
             version = dice.choice([each for each in VERSIONS if each["topic"] == topic])
             try:
-                whole = plain_wire.encode(version, [row.get(name) for name in PAYLOADS[topic].names])
+                whole = plain_wire.encode(version, list(map(row.get, PAYLOADS[topic].names)))
             except ValueError:
                 continue
             cut = dice.randrange(len(whole))

@@ -40,8 +40,10 @@ def decode(message: dict, versions: list[dict]) -> dict | str:
         return "WRONG_TOPIC"
     if version["wire_format"] == "avro":
         values = read_avro(version["schema_text"], payload[5:])
+    elif payload[5:6] == b"\0":
+        values = read_protobuf(version["schema_text"], payload[6:])
     else:
-        values = read_protobuf(version["schema_text"], payload[6:]) if payload[5:6] == b"\0" else None
+        values = None
     if values is None:
         return "BAD_BODY"
     names = PAYLOADS[message["topic"]].names

@@ -1,4 +1,4 @@
-"""What the live jobs publish from one trigger to the next, and how they survive stops and crashes."""
+"""What the live jobs publish from trigger to trigger, and how they survive stops and crashes."""
 
 import os
 import time
@@ -29,7 +29,16 @@ from tidewatch.session import temporary_settings
 from tidewatch.sources.registry import SchemaRegistry, SchemaVersion
 from tidewatch.sources.schemas import STREAMS
 from tidewatch.sources.tables import watch_table
-from tidewatch.streaming import analytics, carts, checks, dashboards, messages, sensors, stocks, users
+from tidewatch.streaming import (
+    analytics,
+    carts,
+    checks,
+    dashboards,
+    messages,
+    sensors,
+    stocks,
+    users,
+)
 from tidewatch.streaming.deployment import Flow, Job
 from tidewatch.streaming.progress import COUNT_STATE_ROWS, read_progress
 from tidewatch.streaming.runner import run_jobs
@@ -64,11 +73,13 @@ def test_stock_alerts_remember_ticks_across_a_stop(live):
     run.deliver(stock_prices=[tick(0, 200.0, lag=MINUTE, volume=10)])
 
     moves = run.feed("stock-moving-average-alerts", 1)
-    assert members(moves, "alertType", "key", "currentAverage", "previousAverage", "changePercent") == [
-        ("MOVING_AVERAGE_CHANGE", "AAPL", 125.0, 100.0, 25.0)
-    ] * 5
+    assert members(moves, "alertType", "key") == [("MOVING_AVERAGE_CHANGE", "AAPL")] * 5
+    averages = members(moves, "currentAverage", "previousAverage", "changePercent")
+    assert averages == [(125.0, 100.0, 25.0)] * 5
     surges = run.feed("volume-surge-alerts")
-    assert members(surges, "currentVolume", "averageVolume", "surgeMultiplier") == [(10, 3.25, 10 / 3.25)]
+    assert members(surges, "currentVolume", "averageVolume", "surgeMultiplier") == [
+        (10, 3.25, 10 / 3.25)
+    ]
     volatile = run.feed("stock-volatility-alerts")
     assert members(volatile, "volatilityScore", "threshold", "period") == [(1 / 3, 0.02, 5)]
     assert all(record["timestamp"] >= started_ms for record in moves + surges + volatile)
@@ -91,22 +102,23 @@ def test_a_late_event_joins_two_published_journeys(live):
         ("CUSTOMER", 1.2, "LOW", START + 51 * MINUTE)
     ]
     conversions = run.feed("conversions", 1)
-    assert members(conversions, "conversionType", "funnelSteps", "touchpoints", "timeToConvert") == [
-        ("PURCHASE", path[1:], 3, 50)
-    ]
+    assert members(conversions, "conversionType", "funnelSteps") == [("PURCHASE", path[1:])]
+    assert members(conversions, "touchpoints", "timeToConvert") == [(3, 50)]
 
 
 def test_sensor_alerts_use_state_from_before_a_stop(live):
     run = live(sensors.sensor_monitoring, join_lanes=3)
-    run.deliver(sensor_readings=[reading(at, 0.0) for at in range(8)], weather_reports=[report(0, 5.0)])
+    steady = [reading(at, 0.0) for at in range(8)]
+    run.deliver(sensor_readings=steady, weather_reports=[report(0, 5.0)])
     run.deliver(sensor_readings=[reading(9, 18.0, lag=HOUR)])
 
     anomalies = run.feed("sensor-anomaly-alerts")
-    assert members(anomalies, "sensorKey", "currentValue", "mean", "standardDeviation", "zScore") == [
-        ("sensor_1_temperature", 18.0, 2.0, 6.0, 16 / 6)
-    ] * 10
+    assert members(anomalies, "sensorKey", "currentValue") == [("sensor_1_temperature", 18.0)] * 10
+    assert members(anomalies, "mean", "standardDeviation", "zScore") == [(2.0, 6.0, 16 / 6)] * 10
     needy = run.feed("sensor-maintenance-alerts")
-    assert members(needy, "batteryLevel", "lastSeen", "maintenanceType") == [(80, START + 9, "OFFLINE")]
+    assert members(needy, "batteryLevel", "lastSeen", "maintenanceType") == [
+        (80, START + 9, "OFFLINE")
+    ]
     deviations = run.feed("sensor-weather-correlations")
     assert members(deviations, "sensorTemperature", "weatherTemperature", "timestamp") == [
         (18.0, 5.0, START + 9)
@@ -123,7 +135,9 @@ def test_a_clock_that_runs_ahead_makes_nobody_late(live):
     run.deliver(stock_prices=[tick(DAY, lag=0)])
     run.deliver(user_events=[event(at, "SEARCH", DAY + at - 1, page="aapl") for at in (1, 2)])
     pairs = run.feed("stock-interest-correlations")
-    assert members(pairs, "key", "correlationType", "timeLag") == [("AAPL", "USER_SEARCH_STOCK_PRICE", 1)]
+    assert members(pairs, "key", "correlationType", "timeLag") == [
+        ("AAPL", "USER_SEARCH_STOCK_PRICE", 1)
+    ]
 
 
 def test_journeys_are_appended_once_closed_and_late_events_are_counted(live):
@@ -195,7 +209,8 @@ def test_redelivered_messages_count_once_even_after_a_crash(live):
     def message(offset: int, price: float, day: int) -> dict:
         payload = plain_wire.encode(TICK_V2, ["AAPL", price, 200_000])
         position = {"topic": "stock_prices", "partition_no": 0, "offset_no": offset}
-        return {**position, "received_ms": START + day * DAY, "record_key": "AAPL", "payload": payload}
+        arrival = {"received_ms": START + day * DAY}
+        return {**position, **arrival, "record_key": "AAPL", "payload": payload}
 
     checking = messages.message_checks(SchemaRegistry([SchemaVersion(**TICK_V2)]))
     run = live(messages.topic_archive, checking)
@@ -210,7 +225,8 @@ def test_redelivered_messages_count_once_even_after_a_crash(live):
     assert (run.output / "archive" / "topic=stock_prices" / "day=2025-03-03").exists()
     summary = messages.outcome_summary(run.output)
     assert values(summary, "messages", "rejected", "accepted", "findings") == [(3, 1, 2, 2)]
-    findings = values(messages.finding_table(run.output).read(), "offset_no", "record_key", "finding")
+    found = messages.finding_table(run.output).read()
+    findings = values(found, "offset_no", "record_key", "finding")
     assert findings == [(1, "AAPL", "HIGH_VOLUME"), (3, "AAPL", "HIGH_VOLUME")]
     quarantined = values(quarantine_table(run.output).read(), "reason", "payload")
     assert quarantined == [("INVALID_PRICE", bad["payload"])]
@@ -232,7 +248,8 @@ def test_redelivered_messages_count_once_even_after_a_crash(live):
     ],
 )
 def test_a_batch_repeated_after_a_crash_counts_once(live, odd_dir, name, table, job, result):
-    rows = sorted(stored_rows(odd_dir, table), key=lambda row: (row["received_ms"], row["record_id"]))
+    rows = stored_rows(odd_dir, table)
+    rows.sort(key=lambda row: (row["received_ms"], row["record_id"]))
     run = live(job)
     run.deliver(**{table: rows[:250]})
     run.put(**{table: rows[250:500]})
@@ -253,7 +270,10 @@ def test_many_small_triggers_give_the_same_results_and_free_old_state(spark, liv
     for file in run.inbox.glob("*/*.parquet"):
         os.utime(file, (0, int(file.stem) + 1))
 
-    file_by_file = replace(run.deployment, source=lambda t: watch_table(spark, str(run.inbox), t, 1))
+    def one_file_a_trigger(table: str):
+        return watch_table(spark, str(run.inbox), table, max_bytes_per_trigger=1)
+
+    file_by_file = replace(run.deployment, source=one_file_a_trigger)
     run_jobs(file_by_file, *analytics.JOBS.values(), carts.abandoned_carts, sensors.sensor_silences)
     carts.close_open_carts(file_by_file)
 
@@ -293,7 +313,8 @@ def test_dashboards_get_only_the_windows_that_changed(live):
         *[("live-sensor-statistics", 2, 2.0)] * 10,
         ("market-overview-feed", 1, 15.0),
     ]
-    progress = read_progress(run.output).where("flow = 'live-moving-averages' AND processing_ms > 0")
+    progress = read_progress(run.output).where("flow = 'live-moving-averages'")
+    assert min(values(progress, "processing_ms")) > 0
     assert values(progress, "batch_id", "input_rows", "state_rows", "tapped_records") == [
         (0, 2, 10, {"stock_prices": 2, "live-moving-averages": 10}),
         (1, 1, 10, {"stock_prices": 1, "live-moving-averages": 5}),

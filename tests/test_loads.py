@@ -27,7 +27,7 @@ def days_written(folder, version: int) -> list[str]:
 def test_a_failed_load_leaves_no_trace(spark, folder):
     table = VersionedTable(folder / "table")
     table.replace(spark.range(3), "first")
-    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("x")))
+    failing = spark.range(9).select(F.when(F.col("id") < 8, 0).otherwise(F.raise_error("made up")))
     with pytest.raises(PySparkException):
         table.replace(failing.toDF("id"), "second")
     assert table.loads() == ["first"] and values(table.read(), "id") == [0, 1, 2]
@@ -137,7 +137,8 @@ def test_all_alerts_carry_the_records_of_their_feeds(spark, odd_dir):
         )
     ]
     assert {row["alert_type"] for row in expected} == set(kinds)
-    stored = [{**json.loads(row.pop("payload")), **row} for row in records(all_alerts(spark, odd_dir))]
+    alerts = records(all_alerts(spark, odd_dir))
+    stored = [{**json.loads(row.pop("payload")), **row} for row in alerts]
     assert_same_rows(stored, expected)
 
 

@@ -41,7 +41,7 @@ def plainly_published(tables: str, stream: str) -> list[dict]:
     published = []
     for row in stored_rows(tables, stream):
         try:
-            payload = plain_wire.encode(latest, [row[name] for name in PAYLOADS[stream].names]).hex()
+            payload = plain_wire.encode(latest, list(map(row.get, PAYLOADS[stream].names))).hex()
         except ValueError:
             payload = None
         about = {"topic": stream, "record_id": row["record_id"]}
@@ -69,7 +69,8 @@ def test_decoding(spark, tables, stream):
         if message["topic"] == stream and isinstance(record, dict):
             record.update(record.pop("geo", {}), **{name: message[name] for name in ENVELOPE})
             if "metadata" in record:
-                record["metadata_pairs"] = list(map("=".join, sorted(record.pop("metadata").items())))
+                entries = sorted(record.pop("metadata").items())
+                record["metadata_pairs"] = [f"{key}={value}" for key, value in entries]
             expected.append(record)
     assert expected
     assert_same_rows(getattr(queries, f"decode_{stream}")(spark, tables), expected)
@@ -114,7 +115,8 @@ def test_publishing_protobuf(spark, tables):
 
 
 def test_publishing_avro(spark, tables):
-    rows = plainly_published(tables, "sensor_readings") + plainly_published(tables, "weather_reports")
+    streams = ("sensor_readings", "weather_reports")
+    rows = (row for stream in streams for row in plainly_published(tables, stream))
     expected = [{**row, "outcome": "PUBLISHED" if row["payload_hex"] else "ERROR"} for row in rows]
     assert_same_rows(queries.publish_avro_topics(spark, tables), expected)
 

@@ -91,7 +91,7 @@ def test_propensity_sees_only_the_opening_and_copes_without_examples(spark, fold
         assert values(scored, "probability") == pytest.approx([probability] * 2, abs=1e-3)
 
 
-def test_volatility_forecast_beats_the_line_through_the_previous_score(spark, large_dir, any_slicing):
+def test_volatility_forecast_beats_a_line_through_the_last_score(spark, large_dir, any_slicing):
     forecasts = QUERIES["volatility_forecast"](spark, large_dir)
     sql = f"""WITH steps AS (
             SELECT *, row_number() OVER history - 1 AS index,
@@ -192,7 +192,8 @@ def test_active_users(spark, tables):
 
 
 def test_audience_rollup(spark, tables):
-    sql = """SELECT grouping(day, land, kind)::INT AS rollup_level, coalesce(day, -1) AS day_start_ms,
+    sql = """SELECT grouping(day, land, kind)::INT AS rollup_level,
+            coalesce(day, -1) AS day_start_ms,
             coalesce(land, '*') AS country, coalesce(kind, '*') AS device, count(*) AS event_count,
             count(DISTINCT user_id) AS user_count,
             count(DISTINCT user_id) FILTER (event_type = 'PURCHASE') AS buyer_count
@@ -212,7 +213,8 @@ def test_a_sketch_of_a_million_users_stays_small(spark):
     )
     summaries = audience.audience_summaries(events)
     assert len(summaries.first().users) < 17_000
-    assert values(audience.audience_rollup(summaries), "user_count") == pytest.approx([1e6] * 8, 0.03)
+    estimates = values(audience.audience_rollup(summaries), "user_count")
+    assert estimates == pytest.approx([1_000_000] * 8, rel=0.03)
 
 
 @pytest.mark.parametrize("in_row_limit", [0, 20])

@@ -42,11 +42,12 @@ def test_one_shuffle_and_no_python_when_no_key_is_heavy(spark, data_dir, capsys,
 def test_filters_and_columns_reach_the_scan(spark, data_dir, capsys):
     plan = plan_of(QUERIES["search_symbols"](spark, data_dir), capsys)
     assert "EqualTo(event_type,SEARCH)" in plan
-    assert "ReadSchema: struct<user_id:string,event_type:string,event_ms:bigint,page:string>" in plan
+    assert "struct<user_id:string,event_type:string,event_ms:bigint,page:string>" in plan
 
 
 def test_rankings_are_cut_short_before_their_shuffle(spark, data_dir, capsys):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES["top_movers"](spark, data_dir), capsys))
+    plan = plan_of(QUERIES["top_movers"](spark, data_dir), capsys)
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_spark_can_split_a_skewed_lookup(spark, capsys):

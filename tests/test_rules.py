@@ -48,7 +48,8 @@ def test_volume_surges(spark, volumes, averages):
 
 
 def test_rules_can_be_changed(spark):
-    surges = stocks.volume_surges(*ticks_of(spark, "volume", [0, 1_000_000]), Rules(surge_factor=1.5))
+    ticks, series = ticks_of(spark, "volume", [0, 1_000_000])
+    surges = stocks.volume_surges(ticks, series, Rules(surge_factor=1.5))
     assert values(surges, "average_volume", "surge_multiplier") == [(500_000.0, 2.0)]
     with pytest.raises(ValueError, match="multiple of hop_ms"):
         Rules(average_window_ms=90_000)
@@ -62,7 +63,8 @@ def test_volatility_forgets_all_but_twenty_prices(spark):
 
 def test_overview_lists_symbols_by_first_arrival(spark):
     rows = [tick(9 - n, 10.0 * n, lag=10 * n, symbol=s, volume=n) for n, s in enumerate("DACBD", 1)]
-    (row,) = market.market_overview(market.trading_parts(frame(spark, "stock_prices", rows))).collect()
+    trading = market.trading_parts(frame(spark, "stock_prices", rows))
+    (row,) = market.market_overview(trading).collect()
     assert (row.top_gainers, row.top_losers) == (["D", "A", "C"], ["A", "C", "B"])
     assert (row.total_volume, row.average_price, row.active_symbols) == (15, 550 / 15, 4)
 
@@ -107,7 +109,8 @@ def test_funnel_runs_to_the_last_purchase(spark):
 
 
 def test_searched_symbols(spark):
-    pages = {"AAPL stock price": "AAPL", "nvda vs aapl": "AAPL", "metal": "META", "x": None, None: None}
+    pages = {"AAPL stock price": "AAPL", "nvda vs aapl": "AAPL", "metal": "META"}
+    pages |= {"weather today": None, None: None}
     rows = [event(0, "SEARCH", page=page) for page in pages] + [event(0, "CLICK", page="MSFT")]
     found = searches.stock_searches(frame(spark, "user_events", rows))
     assert dict(values(found, "page", "symbol")) == pages
@@ -116,8 +119,9 @@ def test_searched_symbols(spark):
 def test_interest_includes_both_ends_of_two_minutes(spark):
     offsets = (-120_001, -120_000, 1_000, 120_000, 120_001)
     ticks = frame(spark, "stock_prices", [tick(HOUR + offset) for offset in offsets])
-    searched = searches.stock_searches(frame(spark, "user_events", [event(HOUR, "SEARCH", page="aapl")]))
-    assert values(searches.interest_pairs(searched, ticks), "time_lag_ms") == [1_000, 120_000, 120_000]
+    events = frame(spark, "user_events", [event(HOUR, "SEARCH", page="aapl")])
+    pairs = searches.interest_pairs(searches.stock_searches(events), ticks)
+    assert values(pairs, "time_lag_ms") == [1_000, 120_000, 120_000]
 
 
 @pytest.mark.parametrize(
@@ -140,9 +144,8 @@ def test_maintenance(spark):
 
 def test_weather_deviation_must_exceed_ten(spark):
     readings = [reading(0, 30.0), reading(0, 30.5), reading(0, 99.0, record_key="site_2")]
-    found = sensors.weather_deviations(
-        frame(spark, "sensor_readings", readings), frame(spark, "weather_reports", [report(0, 20.0)])
-    )
+    reports = frame(spark, "weather_reports", [report(0, 20.0)])
+    found = sensors.weather_deviations(frame(spark, "sensor_readings", readings), reports)
     assert values(found, "deviation") == [10.5]
 
 

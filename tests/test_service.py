@@ -96,7 +96,8 @@ def test_reading_and_sending_messages_in_batch(spark, brokers, registry_url):
     ]
     registry = SchemaRegistry.from_service(registry_url, TOPICS)
     brokers.send(encode_records(frame(spark, "stock_prices", [tick()]), registry, "stock_prices"))
-    assert sent(brokers) == [("ticks-v2", "AAPL", plain_wire.encode(TICK_V2, ["AAPL", 100.0, 10, START]))]
+    payload = plain_wire.encode(TICK_V2, ["AAPL", 100.0, 10, START])
+    assert sent(brokers) == [("ticks-v2", "AAPL", payload)]
 
 
 def test_serving_from_folders_twice_repeats_nothing(spark, folder, odd_dir):

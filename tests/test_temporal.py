@@ -26,7 +26,7 @@ def facts(spark, probes):
 
 def offsets(key: str, probe_ms: int) -> list[tuple[int, int]]:
     """How long after a probe each fact of its key lies, with the fact's id."""
-    return [(fact_ms - probe_ms, fact_id) for fact_id, fact_key, fact_ms in FACTS if fact_key == key]
+    return [(ms - probe_ms, fact_id) for fact_id, fact_key, ms in FACTS if fact_key == key]
 
 
 @pytest.mark.parametrize(("tolerance", "lanes"), [(0, 1), (7, 1), (7, 4)])
@@ -51,7 +51,7 @@ def test_latest_fact(any_slicing, probes, facts):
 
 def test_nearest_fact(any_slicing, probes, facts):
     nearest = {
-        probe_id: min(((abs(offset), fact_id) for offset, fact_id in offsets(key, ms)), default=(9,))
+        probe_id: min(((abs(after), fact_id) for after, fact_id in offsets(key, ms)), default=(9,))
         for probe_id, key, ms in PROBES
     }
     found = values(with_nearest(probes, facts, "key", "fact_id", 3), "record_id", "fact_id")
@@ -65,4 +65,5 @@ def test_range_totals(any_slicing, probes, facts, first, last):
         return sum(ids) if ids else None
 
     totals = with_range_totals(probes, facts, "key", Fold(fact_id=F.sum), first, last)
-    assert values(totals, "record_id", "fact_id") == [(i, expected(key, ms)) for i, key, ms in PROBES]
+    sums = [(probe_id, expected(key, ms)) for probe_id, key, ms in PROBES]
+    assert values(totals, "record_id", "fact_id") == sums

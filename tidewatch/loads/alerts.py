@@ -26,7 +26,7 @@ class AlertTable:
         self._table = VersionedTable(folder, [DAY, "alert_type"])
 
     def replace_days(self, alerts: DataFrame, days: Sequence[str] = ()) -> None:
-        """Make ``alerts`` the content of their days, and of the given ``days`` if they have none."""
+        """Make ``alerts`` the whole content of their days, and empty any other of ``days``."""
         dated = alerts.withColumn(DAY, utc_day("event_ms"))
         self._table.replace(dated, f"run{uuid.uuid4().hex}", days)
 
@@ -47,10 +47,12 @@ def alert_history(
     deviations = sensors.weather_deviations(readings, reports, rules).withColumnRenamed(
         "reading_record_id", "record_id"
     )
+    moves = stocks.moving_average_alerts(ticks, symbols, rules)
+    volatile = stocks.volatility(ticks, symbols, rules).where("is_high")
     kinds = [
-        (layouts.MOVING_AVERAGE_ALERTS, stocks.moving_average_alerts(ticks, symbols, rules), WINDOW),
+        (layouts.MOVING_AVERAGE_ALERTS, moves, WINDOW),
         (layouts.VOLUME_SURGE_ALERTS, stocks.volume_surges(ticks, symbols, rules), WINDOW),
-        (layouts.volatility_alerts(rules), stocks.volatility(ticks, symbols, rules).where("is_high")),
+        (layouts.volatility_alerts(rules), volatile),
         (layouts.SENSOR_ANOMALY_ALERTS, sensors.anomalies(measured, channels, rules), WINDOW),
         (layouts.MAINTENANCE_ALERTS, sensors.maintenance_alerts(readings, rules)),
         (layouts.WEATHER_DEVIATION_ALERTS, deviations, "weather_record_id"),

@@ -27,7 +27,7 @@ def export_json_lines(records: DataFrame, folder: Folder) -> None:
 def import_json_lines(folder: Folder, schema: StructType) -> JsonImport:
     """Read JSON lines with a declared schema. Unknown members and blank lines are ignored."""
     with_failures = StructType([*schema, StructField(_UNREADABLE, StringType())])
-    reader = folder.spark.read.schema(with_failures).option("columnNameOfCorruptRecord", _UNREADABLE)
+    reader = folder.spark.read.schema(with_failures).options(columnNameOfCorruptRecord=_UNREADABLE)
     # Spark parses only the members that a query uses, so whether a line is readable would depend on
     # the query. Storing the parsed lines settles it once, with the whole schema.
     lines = materialize(reader.json(folder.path).withColumn("_file", F.col("_metadata.file_path")))

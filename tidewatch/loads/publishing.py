@@ -50,8 +50,9 @@ class Publisher:
             sent = self.messages(stream)
             unsent = unsent.join(sent, "record_id", "left_anti")
             next_offsets = dict(sent.groupBy("partition_no").agg(F.max("offset_no") + 1).collect())
+        placed = self._with_positions(unsent, stream, next_offsets)
         messages = (
-            encode_records(self._with_positions(unsent, stream, next_offsets), self._registry, stream)
+            encode_records(placed, self._registry, stream)
             .select(*_MESSAGE_SCHEMA.names)
             .sortWithinPartitions("partition_no", "offset_no")
         )

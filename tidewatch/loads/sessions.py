@@ -29,7 +29,7 @@ class SessionTable:
     def merge(self, events: DataFrame) -> None:
         """Add ``session_events``: they start sessions, extend stored ones or join them.
 
-        Only the days of affected sessions are rewritten. Loading the same events again does nothing.
+        Only the days of affected sessions are rewritten. The same events are loaded only once.
         """
         load_id, earlier_loads = load_id_of(events), self._table.loads()
         if load_id in earlier_loads:
@@ -73,7 +73,8 @@ class SessionTable:
 
     def _changed_sessions(self, spans: DataFrame, load_id: str) -> DataFrame:
         merged = merge_spans(spans, _MERGE, self._rules.session_gap_ms)
-        return _with_day(merged.where(F.col("new_events") > 0)).withColumn("load_id", F.lit(load_id))
+        changed = merged.where(F.col("new_events") > 0)
+        return _with_day(changed).withColumn("load_id", F.lit(load_id))
 
 
 def _with_day(sessions: DataFrame) -> DataFrame:

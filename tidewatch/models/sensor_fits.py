@@ -1,4 +1,4 @@
-"""Least-squares lines for each sensor. They are aggregations, so no sensor is fitted in one task."""
+"""Least-squares lines for each sensor, fitted by aggregation so that no sensor needs one task."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,12 +35,13 @@ def thermometer_calibration(
     # The bias has the same residuals as the reading, but far less variance to cancel out.
     bias = reading - weather
     bias_slope = F.try_divide(F.covar_pop(bias, weather), F.var_pop(weather))
-    residual_variance = F.var_pop(bias) - bias_slope * F.covar_pop(bias, weather)
+    unexplained = F.var_pop(bias) - bias_slope * F.covar_pop(bias, weather)
+    residual_variance = F.least(unexplained, F.var_pop(reading))
     fits = pairs.groupBy("sensor_id").agg(
         F.count("*").alias("pair_count"),
         (F.avg(bias) - bias_slope * F.avg(weather)).alias("intercept"),
         (bias_slope + 1).alias("slope"),
-        F.sqrt(F.greatest(F.least(residual_variance, F.var_pop(reading)), F.lit(0.0))).alias("rmse"),
+        F.sqrt(F.greatest(residual_variance, F.lit(0.0))).alias("rmse"),
         F.avg(bias).alias("mean_bias"),
         (F.min(weather) < F.max(weather)).alias("weather_varies"),
     )

@@ -45,7 +45,7 @@ def price_blocks(ticks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def with_history(blocks: DataFrame) -> DataFrame:
-    """All blocks but a symbol's first, with ``previous_score`` and ``signals`` from earlier ones."""
+    """All blocks but a symbol's first, with ``previous_score`` and the past's ``signals``."""
 
     def look_back(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
         previous_score = F.lag("volatility_score").over(in_order)

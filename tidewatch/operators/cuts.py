@@ -14,7 +14,7 @@ from tidewatch.storage import cached
 # Session setting: a key with fewer rows than this is not worth cutting.
 MIN_HEAVY_ROWS = "spark.tidewatch.minHeavyKeyRows"
 
-_DEFAULT_MIN_HEAVY_ROWS = 200_000
+_DEFAULT_MIN_HEAVY_ROWS = 50_000
 # A key is heavy from half of a task's fair share of all rows, and then falls into this many slices.
 _SLICES_OF_LIGHTEST = 8
 _MAX_SLICES = 16_384

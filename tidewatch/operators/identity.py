@@ -10,7 +10,7 @@ from tidewatch.storage import materialize
 
 
 def identity_clusters(events: DataFrame) -> DataFrame:
-    """Each user's cluster, named after its least user id, with its numbers of users and sessions."""
+    """Each user's cluster, named after its least user id, and its numbers of users and sessions."""
     session = F.when(non_empty("session_id"), F.col("session_id")).alias("session_id")
     uses = materialize(events.where(non_empty("user_id")).select("user_id", session).distinct())
     # Linking a session's users to just one of them connects them without forming their pairs.

@@ -108,7 +108,7 @@ def fits_schema(registry: SchemaRegistry, stream: str) -> Column:
 
 
 def encode_records(records: DataFrame, registry: SchemaRegistry, stream: str) -> DataFrame:
-    """Add ``topic``, ``record_key`` and the ``payload``, null if a record doesn't fit the schema."""
+    """Add ``topic``, ``record_key`` and the ``payload``, which is null unless ``fits_schema``."""
     version = registry.latest(stream)
     codec = version.codec()
     header = _MAGIC + bytes.fromhex(version.schema_tag) + codec.preamble

@@ -30,10 +30,11 @@ _PATCHES_PER_RADIUS = 8
 def neighbour_check(
     reports: DataFrame, radius_km: float = 25.0, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The hourly temperature of each station that has two neighbours or more, against their median."""
+    """Each station's hourly temperature against its neighbours' median, if it has two or more."""
     reach = 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)
     position = F.col("position")
-    patch = F.struct(*(_cell(position[axis], reach / _PATCHES_PER_RADIUS).alias(axis) for axis in _AXES))
+    patch_width = reach / _PATCHES_PER_RADIUS
+    patch = F.struct(*(_cell(position[axis], patch_width).alias(axis) for axis in _AXES))
     stations = materialize(_station_hours(reports).withColumn("patch", patch))
     nearby = look_up(stations, _candidates(stations, reach), _PATCH).where(
         F.col("is_shared") | (_distance(position, F.col("source")) <= reach)
@@ -92,7 +93,7 @@ def _candidates(stations: DataFrame, reach: float) -> DataFrame:
     # With cubes twice as wide as the longest useful distance, a station reaches two on each axis.
     longest = reach * (1 + 1 / _PATCHES_PER_RADIUS)
     cubes = {f"cube_{axis}": axis for axis in _AXES}
-    sources = stations.select(WINDOW, position.alias("source"), F.col("mean_temperature").alias("value"))
+    sources = stations.select(WINDOW, position, "mean_temperature").toDF(WINDOW, "source", "value")
     for name, axis in cubes.items():
         patches = patches.withColumn(name, _cell(F.col("centre")[axis], 2 * longest))
         first = _cell(source[axis] - longest, 2 * longest)

@@ -111,7 +111,7 @@ def _step_increases(samples: DataFrame) -> DataFrame:
 
 
 def _rate_stretches(steps: DataFrame, warm_up_ms: Column) -> DataFrame:
-    """The runs of steps ``from_step`` to ``to_step`` over which a series has a constant ``rate``."""
+    """The runs of steps, ``from_step`` to ``to_step``, in which a series has one ``rate``."""
     step, increase = F.col("step"), F.col("increase")
     enters = F.struct(step, increase)
     leaves = F.struct((step + RANGE_MS // STEP_MS).alias("step"), (-increase).alias("increase"))

@@ -72,7 +72,7 @@ class Series:
         return replace(self, backwards=not self.backwards)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the slice numbers. Steps that are chained on rows that have them share one shuffle."""
+        """Add the slice numbers. Steps chained on rows that have them share one shuffle."""
         return self.slicer(rows) if self.is_cut and SLICE not in rows.columns else rows
 
     def within_slice(self) -> WindowSpec:
@@ -92,12 +92,14 @@ class Series:
 
 
 def running(rows: DataFrame, series: Series, fold: Fold, ahead: Fold | None = None) -> DataFrame:
-    """Replace the columns of ``fold`` with their merge over the key's rows up to and including each.
+    """Replace the columns of ``fold`` with their merge over each row and the key's rows before it.
 
     The columns of ``ahead`` are replaced with their merge over the key's rows after each.
     """
     parts = result = series.sliced(rows)
-    sweeps = [(series, fold, Window.currentRow), *([(series.reversed(), ahead, -1)] if ahead else [])]
+    sweeps = [(series, fold, Window.currentRow)]
+    if ahead:
+        sweeps.append((series.reversed(), ahead, -1))
     for direction, each, last_row in sweeps:
         frame = direction.within_slice().rowsBetween(Window.unboundedPreceding, last_row)
         result = each.scan(result, frame)

@@ -130,7 +130,8 @@ def volatility(ticks: DataFrame, series: Series, rules: Rules = DEFAULT_RULES) -
         known_prices = F.least(F.row_number().over(in_order), F.lit(rules.volatility_prices))
         mean_step = F.avg(F.abs(F.col("price") - previous) / previous).over(recent)
         return (
-            rows.withColumns({"_previous": F.lag("price").over(in_order), "price_count": known_prices})
+            rows.withColumn("_previous", F.lag("price").over(in_order))
+            .withColumn("price_count", known_prices)
             .withColumn("volatility_score", or_zero(mean_step))
             .drop("_previous")
         )

@@ -125,10 +125,10 @@ def with_range_totals(
     series = Series.balanced(timeline.dropna(subset="_block"), ["_block", key], _TIMELINE_ORDER)
     timeline = running(timeline, series, heads, ahead=fold)
 
-    in_next_block = F.col("_in_next_block") == 1
-    halves = timeline.where(F.col("_turn") == 0).withColumns(
-        {name: F.when(in_next_block, F.col(f"_head_{name}")).otherwise(F.col(name)) for name in names}
-    )
+    def half(name: str) -> Column:
+        return F.when(F.col("_in_next_block") == 1, F.col(f"_head_{name}")).otherwise(F.col(name))
+
+    halves = timeline.where(F.col("_turn") == 0).withColumns({name: half(name) for name in names})
     whole = fold.including(_probe=F.any_value).total(halves.groupBy("record_id"))
     return whole.select("_probe.*", *names)
 

@@ -28,7 +28,7 @@ def queries() -> dict[str, Query]:
 
 
 def defining_sql(name: str) -> str | None:
-    """The DuckDB SQL in ``<name>.sql``, if any, with each ``${other}`` replaced by that subquery."""
+    """The DuckDB SQL in ``<name>.sql``, if any, with each ``${other}`` made a subquery."""
     file = next(Path(__file__).parent.glob(f"*/{name}.sql"), None)
     if file is None:
         return None

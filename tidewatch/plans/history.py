@@ -15,7 +15,7 @@ _log = logging.getLogger(__name__)
 
 
 def in_last_day(table: DataFrame, time: str) -> Column:
-    """Whether the column ``time`` lies less than 24 hours before the newest arrival in ``table``."""
+    """Whether the column ``time`` lies less than 24 hours before the table's newest arrival."""
     return F.col(time) > (newest_arrival_ms(table) or 0) - DAY_MS
 
 

@@ -57,7 +57,8 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that were set aside because they cannot be decoded, with the reason."""
     messages = read_table(spark, data_dir, TOPIC_MESSAGES)
     output = work_folder(spark, "quarantine")
-    return load_quarantine(messages, stored_registry(spark, data_dir), output).read().drop("payload")
+    quarantine = load_quarantine(messages, stored_registry(spark, data_dir), output)
+    return quarantine.read().drop("payload")
 
 
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +85,9 @@ def _published(spark: SparkSession, data_dir: str, *streams: str) -> DataFrame:
     for stream in streams:
         publisher.publish(stream, read_table(spark, data_dir, stream))
     publisher.counts(*streams).write.parquet((root / "publish-counts").path)
-    return publisher.outcomes(*streams).select(
-        "topic", "record_id", "record_key", "outcome", F.lower(F.hex("payload")).alias("payload_hex")
-    )
+    payload_hex = F.lower(F.hex("payload")).alias("payload_hex")
+    outcomes = publisher.outcomes(*streams)
+    return outcomes.select("topic", "record_id", "record_key", "outcome", payload_hex)
 
 
 def _decoded(spark: SparkSession, data_dir: str, stream: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH islands AS (
     SELECT *,
-        at_ms - 30000 * row_number() OVER (PARTITION BY instance_id, metric ORDER BY at_ms) AS island
+        at_ms - 30000 * row_number() OVER (PARTITION BY instance_id, metric ORDER BY at_ms)
+            AS island
     FROM ${counter_increases}
     WHERE metric = 'consumer_failed_total' AND increase > 15
         OR metric = 'producer_failed_total' AND increase > 6

@@ -8,7 +8,9 @@ WITH texts AS (
     ))
     UNION ALL
     SELECT 'sensor_readings', received_ms, field_name, text
-    FROM (SELECT * REPLACE (repeat('x', cardinality(metadata)::INT) AS metadata) FROM sensor_readings)
+    FROM (
+        SELECT * REPLACE (repeat('x', cardinality(metadata)::INT) AS metadata) FROM sensor_readings
+    )
     UNPIVOT INCLUDE NULLS (text FOR field_name IN (sensor_id, sensor_type, place, unit, metadata))
     UNION ALL
     SELECT 'weather_reports', received_ms, 'station_id', station_id FROM weather_reports
@@ -25,7 +27,8 @@ WITH texts AS (
     UNION ALL
     SELECT 'weather_reports', received_ms, field_name, number
     FROM (
-        SELECT *, geo.latitude AS "geo.latitude", geo.longitude AS "geo.longitude" FROM weather_reports
+        SELECT *, geo.latitude AS "geo.latitude", geo.longitude AS "geo.longitude"
+        FROM weather_reports
     ) UNPIVOT INCLUDE NULLS (number FOR field_name IN (
         temperature, humidity, pressure, wind_speed, wind_direction, event_ms,
         "geo.latitude", "geo.longitude"

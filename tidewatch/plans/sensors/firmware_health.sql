@@ -1,7 +1,8 @@
 WITH readings AS (
     SELECT *, coalesce(metadata['firmware_version'], '') AS firmware_version,
         CASE WHEN regexp_full_match(metadata['calibration_date'], '\d{4}-\d{2}-\d{2}') THEN
-            event_ms // 86400000 - (try_cast(metadata['calibration_date'] AS DATE) - DATE '1970-01-01')
+            event_ms // 86400000
+                - (try_cast(metadata['calibration_date'] AS DATE) - DATE '1970-01-01')
         END AS age
     FROM sensor_readings
     WHERE sensor_id <> '' AND sensor_type IS NOT NULL AND event_ms > 0

@@ -6,7 +6,8 @@ WITH islands AS (
     FROM ${battery_reports}
     WINDOW history AS (PARTITION BY sensor_id ORDER BY event_ms, record_id)
 )
-SELECT first(record_id ORDER BY event_ms, record_id) AS first_record_id, sensor_id, maintenance_type,
+SELECT first(record_id ORDER BY event_ms, record_id) AS first_record_id,
+    sensor_id, maintenance_type,
     min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS alert_count,
     min(battery_level) AS min_battery, last(next_ms ORDER BY event_ms, record_id) AS cleared_ms
 FROM islands

@@ -3,7 +3,8 @@ WITH fleet AS (
         last(battery_level ORDER BY event_ms, record_id) AS battery_level,
         last(record_key ORDER BY event_ms, record_id) AS record_key,
         last(metadata['firmware_version'] ORDER BY event_ms, record_id) AS firmware_version,
-        coalesce(list_sort(list(DISTINCT sensor_type) FILTER (sensor_type <> '')), []) AS sensor_types
+        coalesce(list_sort(list(DISTINCT sensor_type) FILTER (sensor_type <> '')), [])
+            AS sensor_types
     FROM ${battery_reports}
     GROUP BY sensor_id
 )

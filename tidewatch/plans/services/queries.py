@@ -20,7 +20,7 @@ from tidewatch.streaming.replay import replay
 
 
 def analytics_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of all eleven feeds after the five analytics jobs ran, stopped halfway and resumed."""
+    """The size of all eleven feeds after the analytics jobs ran, stopped halfway and resumed."""
     run = replay(spark, data_dir, STREAMS, *analytics.JOBS.values(), min_deliveries=2)
     return analytics.feed_summary(run.output)
 

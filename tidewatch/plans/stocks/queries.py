@@ -132,9 +132,8 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     volatility.train(examples.where(~F.col("is_test")), folder / "model")
     forecasts = volatility.forecast(examples, folder / "model")
     report_quality(folder, volatility.quality(forecasts, F.col("is_test")))
-    return forecasts.select(
-        "symbol", "block_no", "start_ms", "is_test", "previous_score", "volatility_score", "forecast"
-    )
+    scores = ("previous_score", "volatility_score", "forecast")
+    return forecasts.select("symbol", "block_no", "start_ms", "is_test", *scores)
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:

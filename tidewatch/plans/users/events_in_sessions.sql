@@ -10,5 +10,6 @@ WITH marked AS (
             AS start_ms
     FROM marked
 )
-SELECT *, row_number() OVER (PARTITION BY session_id, start_ms ORDER BY event_ms, record_id) AS step_no
+SELECT *,
+    row_number() OVER (PARTITION BY session_id, start_ms ORDER BY event_ms, record_id) AS step_no
 FROM labelled

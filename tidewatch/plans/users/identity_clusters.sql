@@ -1,5 +1,7 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT user_id, nullif(session_id, '') AS session_id FROM user_events WHERE user_id <> ''
+    SELECT DISTINCT user_id, nullif(session_id, '') AS session_id
+    FROM user_events
+    WHERE user_id <> ''
 ), links AS (
     SELECT DISTINCT one.user_id, other.user_id AS linked_id
     FROM uses AS one JOIN uses AS other USING (session_id)
@@ -15,4 +17,5 @@ WITH RECURSIVE uses AS (
     FROM members JOIN uses USING (user_id)
     GROUP BY cluster_id
 )
-SELECT user_id, cluster_id, cluster_users, cluster_sessions FROM members JOIN clusters USING (cluster_id)
+SELECT user_id, cluster_id, cluster_users, cluster_sessions
+FROM members JOIN clusters USING (cluster_id)

@@ -132,7 +132,7 @@ def user_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's chance of a purchase given its first three events; the last day is held out."""
+    """Each session's chance of a purchase by its first three events; the last day is held out."""
     events = _events(spark, data_dir)
     openings = propensity.session_openings(sessions.session_events(events))
     openings = materialize(openings.withColumn("is_test", in_last_day(events, "start_ms")))

@@ -6,7 +6,8 @@ WITH accepted AS (
 SELECT record_id, 'REJECTED' AS finding, user_id, NULL::BIGINT AS lag_ms, NULL::VARCHAR AS detail
 FROM user_events ANTI JOIN accepted USING (record_id)
 UNION ALL
-SELECT record_id, 'PURCHASE', user_id, lag_ms, session_id FROM accepted WHERE event_type = 'PURCHASE'
+SELECT record_id, 'PURCHASE', user_id, lag_ms, session_id
+FROM accepted WHERE event_type = 'PURCHASE'
 UNION ALL
 SELECT record_id, 'LOGIN', user_id, lag_ms, page FROM accepted WHERE event_type = 'LOGIN'
 UNION ALL

@@ -17,7 +17,16 @@ from tidewatch.sources.registry import SchemaRegistry, stored_registry, topic_na
 from tidewatch.sources.schemas import STREAMS, TOPIC_MESSAGES
 from tidewatch.sources.tables import watch_table
 from tidewatch.storage import Folder
-from tidewatch.streaming import analytics, carts, checks, dashboards, messages, sensors, stocks, users
+from tidewatch.streaming import (
+    analytics,
+    carts,
+    checks,
+    dashboards,
+    messages,
+    sensors,
+    stocks,
+    users,
+)
 from tidewatch.streaming.deployment import Deployment, Flow, Job
 from tidewatch.streaming.runner import run_jobs
 
@@ -73,7 +82,9 @@ class Service:
             state=Folder(spark, config.state_dir),
             rules=config.rules,
             feed_sink=(
-                TopicFeeds(config.brokers, config.feed_topics) if config.publish_to_brokers else None
+                TopicFeeds(config.brokers, config.feed_topics)
+                if config.publish_to_brokers
+                else None
             ),
             trigger_seconds=config.trigger_seconds,
             arrival_skew_ms=config.arrival_skew_ms,
@@ -130,6 +141,9 @@ class Service:
     def _raw_messages(self, topics: list[str], purpose: str) -> DataFrame:
         config = self._config
         if config.brokers:
-            return config.brokers.subscribe(self._spark, topics, f"{config.consumer_group}-{purpose}")
-        stored = watch_table(self._spark, config.input_dir, TOPIC_MESSAGES, config.max_bytes_per_trigger)
+            group = f"{config.consumer_group}-{purpose}"
+            return config.brokers.subscribe(self._spark, topics, group)
+        stored = watch_table(
+            self._spark, config.input_dir, TOPIC_MESSAGES, config.max_bytes_per_trigger
+        )
         return stored.where(F.col("topic").isin(topics))

@@ -36,9 +36,18 @@ def build_session(
     return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks a shuffle should have: as configured, else one per core."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    """The number of tasks a shuffle should have: as configured, else at least one per core."""
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return partitions
+    # A cluster's executors may not have started yet, so its cores can only raise Spark's default.
+    return cores if is_local(spark) else max(cores, partitions)
 
 
 @contextmanager
@@ -69,6 +78,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
         action()
 
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(in_session), each) for each in actions]
+        running = [
+            pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions
+        ]
     for outcome in running:
         outcome.result()

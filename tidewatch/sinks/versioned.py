@@ -50,7 +50,7 @@ class VersionedTable:
         return reader.parquet(*paths).select(*schema.names)
 
     def replace(self, rows: DataFrame, load_id: str, partitions: Sequence[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty the other given ``partitions``."""
+        """Replace the partitions that ``rows`` fall in, and empty any other ``partitions``."""
         if load_id in self.loads():
             return
 

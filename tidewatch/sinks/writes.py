@@ -71,7 +71,8 @@ class MessageTable:
         if not self.folder.exists():
             return rows
         day, arrival = utc_day("received_ms"), F.col("received_ms")
-        days, first_ms, last_ms = rows.agg(F.collect_set(day), F.min(arrival), F.max(arrival)).first()
+        extent = rows.agg(F.collect_set(day), F.min(arrival), F.max(arrival))
+        days, first_ms, last_ms = extent.first()
         stored = self.read(days).where(arrival.between(first_ms, last_ms))
         return rows.join(stored.select(*self.keys), self.keys, "left_anti")
 
@@ -80,8 +81,8 @@ class MessageTable:
         spark = self.folder.spark
         folders = [self.folder / name for name in self.folder.names("topic=")]
         if days is not None:
-            wanted = {f"{DAY}={day}" for day in days}
-            folders = [topic / name for topic in folders for name in wanted if (topic / name).exists()]
+            wanted = (topic / f"{DAY}={day}" for topic in folders for day in days)
+            folders = [folder for folder in wanted if folder.exists()]
         if not folders:
             return no_rows(spark, self._schema)
         reader = spark.read.schema(self._schema).option("basePath", self.folder.path)

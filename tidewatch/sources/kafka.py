@@ -34,7 +34,7 @@ class Brokers:
         return _as_messages(spark.read.format(self.connector).options(**options).load())
 
     def send(self, messages: DataFrame) -> None:
-        """Publish ``topic``, ``record_key`` and ``payload``. A retried task sends its rows again."""
+        """Publish ``topic``, ``record_key`` and ``payload``. A retried task sends again."""
         records = messages.select(
             "topic",
             F.col("record_key").cast("binary").alias("key"),

@@ -50,7 +50,8 @@ def abandoned_carts(deployment: Deployment) -> list[Flow]:
 def close_open_carts(deployment: Deployment) -> None:
     """When the input has ended for good, decide the additions whose deadline is still ahead."""
     table = _carried_events(deployment)
-    limit_ms, batch_id, known = deployment.rules.cart_deadline_ms, table.next_batch_id(), table.read()
+    limit_ms = deployment.rules.cart_deadline_ms
+    batch_id, known = table.next_batch_id(), table.read()
     was_due = _is_due(newest_arrival_ms(known), limit_ms)
     changes = _changed_verdicts(known, known.limit(0), was_due, F.lit(True), limit_ms)
     deployment.publish(ABANDONED_CARTS, changes, batch_id)
@@ -85,10 +86,11 @@ def _changed_verdicts(
     event_ms, is_new, is_purchase = F.col("event_ms"), F.col("is_new"), F.col("is_purchase")
     place = ["user_id", "period"]
     own_period = period_no(event_ms, limit_ms)
+    reached_periods = F.sequence(own_period - is_purchase.cast("int"), own_period)
     events = (
         known.withColumn("is_new", F.lit(False))
         .unionByName(new.withColumn("is_new", F.lit(True)))
-        .withColumn("period", F.explode(F.sequence(own_period - is_purchase.cast("int"), own_period)))
+        .withColumn("period", F.explode(reached_periods))
     )
     touched = events.where(is_new | (is_due & ~was_due)).select(*place).distinct()
     events = look_up(events, touched, place, "left_semi")

@@ -7,7 +7,7 @@ from tidewatch.operators import checks, quality
 from tidewatch.session import concurrently
 from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.sinks.writes import DAY, read_batches, write_batch
-from tidewatch.sources.schemas import STREAMS, TABLES
+from tidewatch.sources.schemas import STREAMS
 from tidewatch.storage import Folder, cached
 from tidewatch.streaming.deployment import Deployment, Flow, Job, window_table_flow
 
@@ -51,15 +51,14 @@ def record_checks(stream: str) -> Job:
                     lambda: write_batch(counts, results.counts_folder, batch_id),
                 )
 
-        records = deployment.arrivals(stream).select(*TABLES[stream].names)
-        return [Flow(f"check-{stream}", records, handle)]
+        return [Flow(f"check-{stream}", deployment.arrivals(stream), handle)]
 
     return job
 
 
 def ingest_metrics(deployment: Deployment) -> list[Flow]:
     """Keep ``metrics_table`` up to date: records, errors and lag of each stream by the minute."""
-    streams = {stream: deployment.arrivals(stream) for stream in STREAMS}
+    streams = {stream: deployment.arrivals(stream, watermark=True) for stream in STREAMS}
     minutes = quality.ingest_metrics(streams, deployment.rules)
     return [window_table_flow("ingest-metrics", minutes, metrics_table(deployment.output), "topic")]
 

@@ -55,24 +55,28 @@ class Deployment:
     arrival_skew_ms: int = 0
     join_lanes: int = 1
 
-    def arrivals(self, table: str, lateness_ms: int = 0) -> DataFrame:
-        """A table's stream with a watermark ``lateness_ms`` behind its arrivals, and a tap on it."""
-        stream = with_arrival_watermark(self.source(table), lateness_ms + self.arrival_skew_ms)
+    def arrivals(self, table: str, watermark: bool = False) -> DataFrame:
+        """A table's stream, tapped for the progress reports.
+
+        The ``watermark``, for Spark-managed state, trails the arrivals by the lateness limit.
+        """
+        stream, lateness_ms = self.source(table), self.rules.lateness_ms
+        if watermark:
+            stream = with_arrival_watermark(stream, lateness_ms + self.arrival_skew_ms)
         # No filter is pushed through the tap, so the watermark sees every arrival.
         return stream.observe(
             table,
             F.count("*").alias("records"),
-            F.count_if(is_timed() & ~on_time(self.rules.lateness_ms)).alias("late_records"),
+            F.count_if(is_timed() & ~on_time(lateness_ms)).alias("late_records"),
             F.max("received_ms").alias("newest_arrival_ms"),
         )
 
     def timely(self, table: str) -> DataFrame:
-        """``arrivals`` without the records that are untimed or too late for windows and joins."""
-        lateness_ms = self.rules.lateness_ms
-        return self.arrivals(table, lateness_ms).where(on_time(lateness_ms))
+        """The watermarked ``arrivals`` that have an event time and are not too late."""
+        return self.arrivals(table, watermark=True).where(on_time(self.rules.lateness_ms))
 
     def horizon_ms(self, clock_ms: int | None) -> int:
-        """The least event time that ``timely`` can still deliver after an arrival at ``clock_ms``."""
+        """The least event time that ``timely`` can deliver after an arrival at ``clock_ms``."""
         return 0 if clock_ms is None else clock_ms - self.rules.lateness_ms - self.arrival_skew_ms
 
     def publish(self, feed: Feed, rows: DataFrame, batch_id: int) -> bool:
@@ -103,7 +107,7 @@ def keeping_state(write: Callable[[DataFrame, int], object]) -> Callable[[DataFr
 
 
 def window_table_flow(name: str, windows: DataFrame, table: VersionedTable, *keys: str) -> Flow:
-    """The flow that upserts the changed rows of a windowed aggregation into a table split by day."""
+    """The flow that upserts a windowed aggregation's changed rows into a table split by day."""
 
     def upsert(changed: DataFrame, batch_id: int) -> bool:
         if (load_id := f"batch{batch_id}") in table.loads():

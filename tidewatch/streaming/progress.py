@@ -30,7 +30,7 @@ class ProgressRecorder:
 
     def __init__(self, output: Folder, flow_name: str, query: StreamingQuery):
         self._folder = output / PROGRESS_FOLDER / flow_name
-        # PySpark's own report objects take thousands of calls into the JVM each; the JSON takes one.
+        # PySpark's report objects take a thousand calls into the JVM each; their JSON takes one.
         self._query = query._jsq
         self._recorded_batch = -1
         self._folder.create()
@@ -72,7 +72,7 @@ def read_progress(output: Folder) -> DataFrame:
         _total(F.col("stateOperators.memoryUsedBytes")).alias("state_bytes"),
         _total(F.col("stateOperators.numRowsDroppedByWatermark")).alias("dropped_by_watermark"),
         _total(taps["late_records"]).alias("late_records"),
-        F.transform_values("observedMetrics", lambda _, tap: tap["records"]).alias("tapped_records"),
+        F.map_from_arrays(F.map_keys("observedMetrics"), taps["records"]).alias("tapped_records"),
     )
 
 

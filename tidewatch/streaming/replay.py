@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.operators.cuts import with_cuts_passed
 from tidewatch.rules import DEFAULT_RULES, Rules
-from tidewatch.session import concurrently
+from tidewatch.session import concurrently, parallelism
 from tidewatch.sources.tables import read_table, table_path, watch_table
 from tidewatch.storage import Folder, work_folder
 from tidewatch.streaming.deployment import Deployment, Job
@@ -17,7 +17,7 @@ from tidewatch.streaming.runner import run_jobs
 # Session setting: the most stored bytes that one micro-batch of a replay should take in.
 DELIVERY_BYTES = "spark.tidewatch.replayDeliveryBytes"
 
-_DEFAULT_BYTES_PER_CORE = 256 << 20
+_DEFAULT_BYTES_PER_TASK = 256 << 20
 _QUANTILE_ERROR = 1e-4
 
 
@@ -57,7 +57,7 @@ def replay(
 
 
 def _deliveries_needed(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> int:
-    default = _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    default = _DEFAULT_BYTES_PER_TASK * parallelism(spark)
     stored = sum(Folder(spark, table_path(data_dir, table)).size_bytes() for table in tables)
     return math.ceil(stored / int(spark.conf.get(DELIVERY_BYTES, str(default))))
 

@@ -15,9 +15,9 @@ _log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# Unless the session chooses a store, state lives in RocksDB, off the heap. Each trigger uploads only
-# what it changed, a join keeps its four tables in one database, and rows are not counted, which
-# would take a lookup before every write.
+# Unless the session chooses a store, state lives in RocksDB, off the heap. Each trigger uploads
+# only what it changed, a join keeps its four tables in one database, and rows are not counted,
+# which would take a lookup before every write.
 _ROCKSDB_DEFAULTS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
