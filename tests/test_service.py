@@ -12,12 +12,12 @@ from tests.support import plain_wire
 from tests.support.compare import assert_matches_sql
 from tests.support.fake_connector import FakeConnector
 from tests.support.odd_tables import TICK_V1, TICK_V2, VERSIONS
-from tests.support.rows import START, frame, tick, values
+from tests.support.rows import HOUR, START, reading, tick, values, write_table
 from tidewatch import cli
-from tidewatch.operators.messages import encode_records
+from tidewatch.loads.publishing import Publisher
 from tidewatch.service import Service, ServiceConfig
 from tidewatch.sources.kafka import Brokers
-from tidewatch.sources.registry import SchemaRegistry
+from tidewatch.sources.schemas import STREAMS
 from tidewatch.streaming import analytics, messages, stocks
 
 TOPICS = {"stock_prices": "ticks-v2"}
@@ -66,10 +66,13 @@ def sent(brokers: Brokers) -> list[tuple[str, str, bytes]]:
     return [(topic, key, bytes.fromhex(value)) for topic, key, value in rows]
 
 
+def config_in(root: Path, **settings) -> ServiceConfig:
+    return ServiceConfig(str(root / "output"), str(root / "state"), str(root), **settings)
+
+
 def test_jobs_between_brokers(spark, tmp_path, brokers, registry_url):
-    config = ServiceConfig(
-        str(tmp_path / "output"),
-        str(tmp_path / "state"),
+    config = config_in(
+        tmp_path,
         brokers=brokers,
         registry_url=registry_url,
         topics=TOPICS,
@@ -89,15 +92,38 @@ def test_jobs_between_brokers(spark, tmp_path, brokers, registry_url):
     assert (producer["kafka.acks"], producer["kafka.enable.idempotence"]) == ("all", "true")
 
 
-def test_reading_and_sending_messages_in_batch(spark, brokers, registry_url):
+def test_reading_topics_in_batch(spark, brokers):
     stored = brokers.read(spark, ["ticks-v2"])
     assert values(stored, "partition_no", "offset_no", "received_ms", "record_key") == [
         (3, offset, START + 1_000, "AAPL") for offset in range(3)
     ]
-    registry = SchemaRegistry.from_service(registry_url, TOPICS)
-    brokers.send(encode_records(frame(spark, "stock_prices", [tick()]), registry, "stock_prices"))
+
+
+def test_publishing_records_to_brokers(spark, tmp_path, brokers, registry_url):
+    records = {"stock_prices": [tick()], "sensor_readings": [reading(unit=None)]}
+    for stream in STREAMS:
+        write_table(tmp_path, stream, records.get(stream, []))
+    settings = {"brokers": brokers, "registry_url": registry_url, "publish_to_brokers": True}
+    service = Service(spark, config_in(tmp_path, topics=TOPICS, **settings))
+    service.run("publish")
+
     payload = plain_wire.encode(TICK_V2, ["AAPL", 100.0, 10, START])
     assert sent(brokers) == [("ticks-v2", "AAPL", payload)]
+    errors = Publisher(service.deployment.output, service.registry).errors("sensor_readings")
+    assert values(errors, "record_key") == ["site_1"]
+
+
+def test_raw_messages_in_a_folder_placed_by_their_arrival(spark, tmp_path):
+    position = {"topic": "stock_prices", "partition_no": 0, "offset_no": 0}
+    without_a_clock = plain_wire.encode(TICK_V1, ["AAPL", 10.0, 5])
+    message = {**position, "received_ms": START + HOUR, "payload": without_a_clock}
+    write_table(tmp_path, "topic_messages", [message])
+    write_table(tmp_path, "schema_versions", VERSIONS)
+    config = config_in(tmp_path, raw_input=True, arrival_as_event_time=True)
+    service = Service(spark, config)
+    service.run("market-overview")
+    minutes = stocks.published_overview(service.deployment.output)
+    assert values(minutes, "window_start_ms", "total_volume") == [(START + HOUR, 5)]
 
 
 def test_serving_from_folders_twice_repeats_nothing(spark, folder, odd_dir):

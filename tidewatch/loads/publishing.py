@@ -1,6 +1,6 @@
-"""Publishing typed records as schema-tagged messages to topic folders.
+"""Publishing typed records as keyed, schema-tagged messages.
 
-A topic folder has the columns of ``topic_messages``, so the consuming jobs can read it as it is.
+A topic folder has the columns of ``topic_messages``, so it can be decoded as it is.
 """
 
 from functools import reduce
@@ -14,6 +14,7 @@ from tidewatch.functions.millis import ARRIVAL_ORDER
 from tidewatch.operators.messages import encode_records, fits_schema
 from tidewatch.operators.series import Series, running
 from tidewatch.sinks.writes import MessageTable, write_once
+from tidewatch.sources.kafka import Brokers
 from tidewatch.sources.registry import SchemaRegistry
 from tidewatch.sources.schemas import MESSAGE_KEYS, TABLES, TOPIC_MESSAGES
 from tidewatch.storage import Folder
@@ -24,31 +25,28 @@ _ERROR_SCHEMA = "topic string, record_id bigint, received_ms bigint, record_key
 
 
 class Publisher:
-    """Writes each topic to ``<root>/topics/<topic>``, a run at a time. One writer at a time."""
+    """Publishes to ``<root>/topics/<topic>`` or to brokers. One writer for each topic at a time.
+
+    Records that break their schema are listed in ``<root>/publish-errors`` instead.
+    """
 
     def __init__(self, root: Folder, registry: SchemaRegistry, partitions: int = 6):
         self._root = root
         self._registry = registry
         self._partitions = partitions
-        self._errors = MessageTable(root / "publish-errors", _ERROR_SCHEMA, ["topic", "record_id"])
 
     def publish(self, stream: str, records: DataFrame) -> None:
-        """Send the records that no earlier run has sent, and note those that break the schema.
+        """Add the records that no earlier run has published to their topic's folder.
 
         Equal keys share a partition, in which offsets follow arrival order. A run's messages
         appear all at once, as a new segment of the topic.
         """
-        version = self._registry.latest(stream)
-        fits = fits_schema(self._registry, stream)
-        if version.codec().requires_all_fields:
-            unfit = records.where(~fits).withColumn("record_key", F.col(MESSAGE_KEYS[stream]))
-            self._errors.add(unfit.withColumn("topic", F.lit(version.topic)))
-
         segments = len(self._folder(stream).names(_SEGMENT))
-        unsent, next_offsets = records.where(fits), {}
+        unsent, next_offsets = self._without_errors(stream, records), {}
         if segments:
-            sent = self.messages(stream)
-            unsent = unsent.join(sent, "record_id", "left_anti")
+            sent, arrival = self.messages(stream), F.col("received_ms")
+            same_times = arrival.between(*records.agg(F.min(arrival), F.max(arrival)).first())
+            unsent = unsent.join(sent.where(same_times), "record_id", "left_anti")
             next_offsets = dict(sent.groupBy("partition_no").agg(F.max("offset_no") + 1).collect())
         placed = self._with_positions(unsent, stream, next_offsets)
         messages = (
@@ -61,27 +59,34 @@ class Publisher:
             lambda folder: messages.write.partitionBy("partition_no").parquet(folder.path),
         )
 
+    def send(self, stream: str, records: DataFrame, brokers: Brokers) -> None:
+        """Send the records to their topic on ``brokers``, at least once and in no fixed order."""
+        brokers.send(encode_records(self._without_errors(stream, records), self._registry, stream))
+
     def messages(self, stream: str) -> DataFrame:
-        """The messages published for a stream, each with the ``record_id`` it was made from."""
+        """The messages in a stream's topic folder, each with the ``record_id`` it was made from."""
         stored = self._root.spark.read.schema(_MESSAGE_SCHEMA).parquet(self._folder(stream).path)
         return stored.select(*_MESSAGE_SCHEMA.names)
 
+    def errors(self, stream: str) -> DataFrame:
+        return self._error_table(stream).read()
+
     def outcomes(self, *streams: str) -> DataFrame:
-        """For every record handed in: PUBLISHED with its payload, or ERROR."""
-        published = reduce(DataFrame.unionByName, map(self.messages, streams))
-        topics = [self._registry.topics[stream] for stream in streams]
-        errors = self._errors.read().where(F.col("topic").isin(topics))
-        return published.withColumn("outcome", F.lit("PUBLISHED")).unionByName(
-            errors.withColumn("outcome", F.lit("ERROR")), allowMissingColumns=True
-        )
+        """For every record handed to ``publish``: PUBLISHED with its payload, or ERROR."""
+
+        def of_stream(stream: str) -> DataFrame:
+            published = self.messages(stream).withColumn("outcome", F.lit("PUBLISHED"))
+            errors = self.errors(stream).withColumn("outcome", F.lit("ERROR"))
+            both = published.unionByName(errors, allowMissingColumns=True)
+            return both.withColumn("wire_format", F.lit(self._registry.latest(stream).wire_format))
+
+        return reduce(DataFrame.unionByName, map(of_stream, streams))
 
     def counts(self, *streams: str) -> DataFrame:
         """Published messages and errors for each format and topic."""
-        versions = map(self._registry.latest, streams)
-        formats = (F.when(F.col("topic") == each.topic, each.wire_format) for each in versions)
         return (
             self.outcomes(*streams)
-            .groupBy(F.coalesce(*formats).alias("wire_format"), "topic")
+            .groupBy("wire_format", "topic")
             .agg(
                 F.count_if(F.col("outcome") == "PUBLISHED").alias("published"),
                 F.count_if(F.col("outcome") == "ERROR").alias("errors"),
@@ -91,6 +96,17 @@ class Publisher:
     def _folder(self, stream: str) -> Folder:
         return self._root / "topics" / self._registry.topics[stream]
 
+    def _error_table(self, stream: str) -> MessageTable:
+        return MessageTable(self._root / "publish-errors" / stream, _ERROR_SCHEMA, ["record_id"])
+
+    def _without_errors(self, stream: str, records: DataFrame) -> DataFrame:
+        """List the records that don't fit the registered schema, and return the others."""
+        version, fits = self._registry.latest(stream), fits_schema(self._registry, stream)
+        if version.codec().requires_all_fields:
+            unfit = records.where(~fits).withColumn("record_key", F.col(MESSAGE_KEYS[stream]))
+            self._error_table(stream).add(unfit.withColumn("topic", F.lit(version.topic)))
+        return records.where(fits)
+
     def _with_positions(
         self, records: DataFrame, stream: str, next_offsets: dict[int, int]
     ) -> DataFrame:

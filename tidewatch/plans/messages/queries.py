@@ -1,5 +1,7 @@
 """Publishing records as messages, and decoding, archiving and auditing the stored messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tidewatch.functions.values import map_pairs
 from tidewatch.loads.messages import load_decoded, load_quarantine
 from tidewatch.loads.publishing import Publisher
 from tidewatch.operators import delivery
+from tidewatch.session import concurrently
 from tidewatch.sources.registry import stored_registry
 from tidewatch.sources.schemas import (
     PUBLISH_LOG,
@@ -82,8 +85,8 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published(spark: SparkSession, data_dir: str, *streams: str) -> DataFrame:
     root = work_folder(spark, "published")
     publisher = Publisher(root, stored_registry(spark, data_dir))
-    for stream in streams:
-        publisher.publish(stream, read_table(spark, data_dir, stream))
+    tables = {stream: read_table(spark, data_dir, stream) for stream in streams}
+    concurrently(spark, *(partial(publisher.publish, *table) for table in tables.items()))
     publisher.counts(*streams).write.parquet((root / "publish-counts").path)
     payload_hex = F.lower(F.hex("payload")).alias("payload_hex")
     outcomes = publisher.outcomes(*streams)

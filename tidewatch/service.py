@@ -3,12 +3,13 @@
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.loads.publishing import Publisher
 from tidewatch.operators.messages import as_records, decode_stream
 from tidewatch.rules import DEFAULT_RULES, Rules
 from tidewatch.sinks.feeds import TopicFeeds
@@ -39,6 +40,7 @@ class ServiceConfig:
     state_dir: str
     input_dir: str | None = None
     raw_input: bool = False
+    arrival_as_event_time: bool = False
     brokers: Brokers | None = None
     registry_url: str | None = None
     topics: Mapping[str, str] = field(default_factory=dict)
@@ -99,6 +101,7 @@ class Service:
             "market-overview": [stocks.market_overview],
             "checks": [self._message_checks],
             "record-checks": [checks.record_checks(stream) for stream in STREAMS],
+            "publish": [self._publishing],
             "archive": [messages.topic_archive],
             "dashboards": dashboards.JOBS,
             "ingest-metrics": [checks.ingest_metrics],
@@ -128,22 +131,45 @@ class Service:
     def _message_checks(self, deployment: Deployment) -> list[Flow]:
         return messages.message_checks(self.registry)(deployment)
 
+    def _publishing(self, deployment: Deployment) -> list[Flow]:
+        """Encode the records that are added to the input tables, and publish them as messages."""
+        config = self._config
+        if not config.input_dir:
+            raise ValueError("publish needs input_dir")
+        publisher = Publisher(deployment.output, self.registry)
+
+        def handle(stream: str, records: DataFrame, batch_id: int) -> None:
+            if config.publish_to_brokers:
+                publisher.send(stream, records, config.brokers)
+            else:
+                publisher.publish(stream, records)
+
+        return [
+            Flow(f"publish-{stream}", self._watch(stream), partial(handle, stream))
+            for stream in STREAMS
+        ]
+
     def _open(self, table: str) -> DataFrame:
         config = self._config
         topics = topic_names(config.topics)
         if table == TOPIC_MESSAGES:
             return self._raw_messages(list(topics.values()), table)
-        if not (config.brokers or config.raw_input):
-            return watch_table(self._spark, config.input_dir, table, config.max_bytes_per_trigger)
-        raw = self._raw_messages([topics[table]], table)
-        return as_records(decode_stream(raw, self.registry, table), table)
+        if config.brokers or config.raw_input:
+            raw = self._raw_messages([topics[table]], table)
+            records = as_records(decode_stream(raw, self.registry, table), table)
+        else:
+            records = self._watch(table)
+        if config.arrival_as_event_time:
+            return records.withColumn("event_ms", F.col("received_ms"))
+        return records
 
     def _raw_messages(self, topics: list[str], purpose: str) -> DataFrame:
         config = self._config
         if config.brokers:
             group = f"{config.consumer_group}-{purpose}"
             return config.brokers.subscribe(self._spark, topics, group)
-        stored = watch_table(
-            self._spark, config.input_dir, TOPIC_MESSAGES, config.max_bytes_per_trigger
-        )
-        return stored.where(F.col("topic").isin(topics))
+        return self._watch(TOPIC_MESSAGES).where(F.col("topic").isin(topics))
+
+    def _watch(self, table: str) -> DataFrame:
+        config = self._config
+        return watch_table(self._spark, config.input_dir, table, config.max_bytes_per_trigger)
