@@ -57,16 +57,17 @@ def with_cuts_passed(
     """Add ``name``: how many of the sorted ``cuts`` lie at or before a row's ``position``.
 
     It is 0 where ``only_if`` doesn't hold. This is a binary search with one projection for each
-    halving, which Spark compiles into straight code: thousands of cuts cost a dozen comparisons.
+    bit of the count, which Spark compiles into straight code: thousands of cuts cost a dozen
+    comparisons. Each projection holds only the cuts it can meet, so the plan has every cut once.
     """
     fields = [f"part_{index}" for index in range(len(position))]
     layout = f"struct<{', '.join(f'{field}: bigint' for field in fields)}>"
-    as_json = json.dumps([dict(zip(fields, cut)) for cut in cuts])
-    table = F.from_json(F.lit(as_json), f"array<{layout}>")
     here = F.when(F.lit(only_if), F.struct(*position).cast(layout))
     rows = rows.withColumns({"_position": here, name: F.lit(0)})
-    for power in reversed(range(len(cuts).bit_length())):
-        further = F.col(name) + (1 << power)
-        is_passed = F.get(table, further - 1) <= F.col("_position")
-        rows = rows.withColumn(name, F.when(is_passed, further).otherwise(F.col(name)))
+    higher_bits = F.col(name)
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = [dict(zip(fields, cut)) for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)]]
+        middle = F.get(F.from_json(F.lit(json.dumps(middles)), f"array<{layout}>"), higher_bits)
+        this_bit = F.when(middle <= F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn(name, higher_bits * 2 + this_bit)
     return rows.drop("_position")

@@ -17,7 +17,8 @@ from tidewatch.streaming.runner import run_jobs
 # Session setting: the most stored bytes that one micro-batch of a replay should take in.
 DELIVERY_BYTES = "spark.tidewatch.replayDeliveryBytes"
 
-_DEFAULT_BYTES_PER_TASK = 256 << 20
+_LEAST_BYTES_PER_TASK = 4 << 20
+_MOST_BYTES_PER_TASK = 256 << 20
 _QUANTILE_ERROR = 1e-4
 
 
@@ -36,10 +37,17 @@ def replay(
     and resume from their saved state when the next has been put in their inbox.
     """
     work = work_folder(spark, "replay")
-    deliveries = max(min_deliveries, _deliveries_needed(spark, data_dir, tables))
+    stored_bytes = sum(Folder(spark, table_path(data_dir, table)).size_bytes() for table in tables)
+    deliveries = max(min_deliveries, _deliveries_needed(spark, stored_bytes))
     inbox = data_dir if deliveries == 1 else (work / "inbox").path
-    source = partial(watch_table, spark, inbox)
-    deployment = Deployment(spark, source, work / "output", work / "state", rules)
+    deployment = Deployment(
+        spark,
+        partial(watch_table, spark, inbox),
+        work / "output",
+        work / "state",
+        rules,
+        shuffle_partitions=_partitions_needed(spark, stored_bytes // deliveries),
+    )
     if deliveries == 1:
         run_jobs(deployment, *jobs)
         return deployment
@@ -56,10 +64,15 @@ def replay(
     return deployment
 
 
-def _deliveries_needed(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> int:
-    default = _DEFAULT_BYTES_PER_TASK * parallelism(spark)
-    stored = sum(Folder(spark, table_path(data_dir, table)).size_bytes() for table in tables)
-    return math.ceil(stored / int(spark.conf.get(DELIVERY_BYTES, str(default))))
+def _deliveries_needed(spark: SparkSession, stored_bytes: int) -> int:
+    default = _MOST_BYTES_PER_TASK * parallelism(spark)
+    return math.ceil(stored_bytes / int(spark.conf.get(DELIVERY_BYTES, str(default))))
+
+
+def _partitions_needed(spark: SparkSession, delivery_bytes: int) -> int:
+    """Spark cannot merge small partitions that hold state, so a short history gets few."""
+    busy = max(spark.sparkContext.defaultParallelism, delivery_bytes // _LEAST_BYTES_PER_TASK)
+    return min(parallelism(spark), busy)
 
 
 def _cut_by_arrival(history: dict[str, DataFrame], deliveries: int, waiting: Folder) -> None:

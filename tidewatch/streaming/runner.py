@@ -4,7 +4,6 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.session import SHUFFLE_PARTITIONS, parallelism, temporary_settings
@@ -76,16 +75,17 @@ def _start(deployment: Deployment, flow: Flow, run_id: str) -> StreamingQuery:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{deployment.trigger_seconds} seconds")
-    with temporary_settings(deployment.spark, _settings_for(deployment.spark, flow)):
+    with temporary_settings(deployment.spark, _settings_for(deployment, flow)):
         return writer.start()
 
 
-def _settings_for(spark: SparkSession, flow: Flow) -> dict[str, str]:
+def _settings_for(deployment: Deployment, flow: Flow) -> dict[str, str]:
     """The settings that a query copies from the session as it starts."""
+    spark = deployment.spark
     defaults = {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB_DEFAULTS
     return {
         **{name: spark.conf.get(name, None) or value for name, value in defaults.items()},
-        SHUFFLE_PARTITIONS: str(parallelism(spark)),
+        SHUFFLE_PARTITIONS: str(deployment.shuffle_partitions or parallelism(spark)),
         # Other flows can leave expired state to their next batch with input.
         "spark.sql.streaming.noDataMicroBatches.enabled": str(flow.emits_on_watermark).lower(),
         # A cached micro-batch lives for seconds, which doesn't repay compressing it.
