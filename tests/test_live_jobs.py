@@ -302,6 +302,13 @@ def test_all_jobs_stop_when_one_fails(spark, live):
     assert len(started) == 2 and not spark.streams.active
 
 
+def test_output_is_not_continued_without_its_state(live, folder):
+    run = live(stocks.latest_quotes)
+    run.deliver(stock_prices=[tick()])
+    with pytest.raises(ValueError, match="has output but no state"):
+        run_jobs(replace(run.deployment, state=folder / "another"), stocks.latest_quotes)
+
+
 def test_dashboards_get_only_the_windows_that_changed(live):
     run = live(*dashboards.JOBS)
     first_ticks = [tick(0, 10.0), tick(HOUR, 5.0)]

@@ -1,6 +1,7 @@
 """Publishing, decoding and checking raw messages, against doing it one message at a time."""
 
 import math
+import shutil
 from collections import Counter, defaultdict
 
 import pytest
@@ -158,3 +159,12 @@ def test_repeated_loads_add_nothing_and_keep_the_bytes(spark, odd_dir, folder):
     maps = [(m["offset_no"], record["metadata"]) for m, record in plain if "metadata" in record]
     assert values(quarantine.read(), "offset_no", "payload") == sorted(bad)
     assert values(readings.read(), "offset_no", "metadata") == sorted(maps)
+
+
+def test_files_left_by_a_killed_load_are_not_committed_later(spark, odd_dir, folder, tmp_path):
+    messages = read_table(spark, odd_dir, "topic_messages")
+    finished = load_quarantine(messages, REGISTRY, folder / "finished")
+    # Made-up leftovers: where Hadoop keeps a finished task's files until its job commits.
+    leftovers = tmp_path / "killed" / "quarantine" / "_temporary" / "0" / "task_1_0000_m_000000"
+    shutil.copytree(finished.folder.path, leftovers)
+    assert_same_rows(load_quarantine(messages, REGISTRY, folder / "killed").read(), finished.read())

@@ -113,6 +113,18 @@ def running(rows: DataFrame, series: Series, fold: Fold, ahead: Fold | None = No
     return result.select(*rows.columns)
 
 
+def running_with_distinct(
+    rows: DataFrame, series: Series, fold: Fold, distinct: str, name: str
+) -> DataFrame:
+    """``running``, and as ``name`` the number of values of the column ``distinct`` seen so far."""
+    # Gathered by the series' keys alone, the rows are in place for both steps.
+    gathered = series.sliced(rows) if series.is_cut else rows.repartition(*series.keys)
+    count = {name: F.sum}
+    counted = running(gathered.withColumn(name, F.lit(1)), series.per(distinct), Fold(**count))
+    first_seen = counted.withColumn(name, (F.col(name) == 1).cast("bigint"))
+    return running(first_seen, series, fold.including(**count)).select(*rows.columns, name)
+
+
 def carried_in(totals: DataFrame, series: Series, fold: Fold) -> DataFrame:
     """From a few totals for each slice, the total of all that precedes a key's later slices."""
     slices = series.across_slices()

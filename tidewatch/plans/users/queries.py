@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.functions.millis import on_time
 from tidewatch.loads.segments import SegmentHistory
 from tidewatch.loads.sessions import SessionTable
 from tidewatch.models import behaviour, propensity
 from tidewatch.operators import audience, identity, journeys, profiles, sessions
 from tidewatch.plans.history import in_last_day, report_quality
+from tidewatch.rules import DEFAULT_RULES
 from tidewatch.sources.schemas import USER_EVENTS
 from tidewatch.sources.tables import read_table
 from tidewatch.storage import materialize, work_folder
@@ -73,6 +75,12 @@ def user_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.hourly_profiles(profiles.user_events(_events(spark, data_dir)))
 
 
+def user_segmentation_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user's hourly profile as it stood after each event that arrived in time."""
+    events = profiles.user_events(_events(spark, data_dir))
+    return profiles.profile_updates(events.where(on_time(DEFAULT_RULES.lateness_ms)))
+
+
 def conversion_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's conversion funnel of each day, converted or not."""
     return profiles.conversion_funnels(profiles.user_events(_events(spark, data_dir)))

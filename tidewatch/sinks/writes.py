@@ -1,5 +1,6 @@
 """Two ways to write so that doing it twice is harmless. Neither touches what is there."""
 
+import secrets
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -94,4 +95,6 @@ class MessageTable:
         dated = rows.select(*self._schema.names, utc_day("received_ms").alias(DAY))
         # Rebalancing gives a small day one file and spreads a large one over many tasks.
         writer = dated.hint("rebalance", "topic", DAY).write.partitionBy("topic", DAY)
+        # Under the usual attempt id 0, this job would also commit what a killed one left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.folder.path)

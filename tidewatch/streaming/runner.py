@@ -8,7 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.session import SHUFFLE_PARTITIONS, parallelism, temporary_settings
 from tidewatch.streaming.deployment import Deployment, Flow, Job
-from tidewatch.streaming.progress import COUNT_STATE_ROWS, RUN_MARK, ProgressRecorder
+from tidewatch.streaming.progress import (
+    COUNT_STATE_ROWS,
+    PROGRESS_FOLDER,
+    RUN_MARK,
+    ProgressRecorder,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -65,10 +70,14 @@ def _distinct_flows(deployment: Deployment, jobs: Iterable[Job]) -> Iterator[Flo
 
 
 def _start(deployment: Deployment, flow: Flow, run_id: str) -> StreamingQuery:
+    checkpoint = deployment.state / "checkpoints" / flow.name
+    if not checkpoint.exists() and (deployment.output / PROGRESS_FOLDER / flow.name).names():
+        # Batches would be numbered from 0 again, and be skipped as repeats of the old ones.
+        raise ValueError(f"{flow.name} has output but no state; use its state or a new output")
     writer = (
         flow.stream.writeStream.queryName(f"{flow.name}{RUN_MARK}{run_id}")
         .outputMode(flow.output_mode)
-        .option("checkpointLocation", (deployment.state / "checkpoints" / flow.name).path)
+        .option("checkpointLocation", checkpoint.path)
         .foreachBatch(flow.handle)
     )
     if deployment.trigger_seconds is None:
