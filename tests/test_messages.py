@@ -15,6 +15,7 @@ from tidewatch.loads.publishing import Publisher
 from tidewatch.operators.messages import decode_stream
 from tidewatch.plans.messages import queries
 from tidewatch.plans.services.queries import checks_service
+from tidewatch.session import temporary_settings
 from tidewatch.sources.registry import SchemaRegistry, SchemaVersion
 from tidewatch.sources.schemas import MESSAGE_KEYS, PAYLOADS, STREAMS
 from tidewatch.sources.tables import read_table
@@ -77,6 +78,12 @@ def test_decoding(spark, tables, stream):
     assert_same_rows(getattr(queries, f"decode_{stream}")(spark, tables), expected)
 
 
+def test_decoding_with_large_arrow_types(spark, odd_dir):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.useLargeVarTypes": "true"}):
+        readings = queries.decode_sensor_readings(spark, odd_dir)
+    assert_same_rows(readings, queries.decode_sensor_readings(spark, odd_dir))
+
+
 def test_quarantine(spark, tables):
     unframed = ("NULL_PAYLOAD", "BAD_FRAME")
     expected = [

@@ -137,7 +137,9 @@ def _convert(values: Column, convert: Callable[[pa.Array], pa.Array], result: Da
     def skipping_nulls(batch: pa.Array) -> pa.Array:
         present = batch.is_valid()
         places = pc.subtract(pc.cumulative_sum(present.cast(pa.int32())), 1)
-        return convert(batch.filter(present)).take(pc.if_else(present, places, None))
+        converted = convert(batch.filter(present)).take(pc.if_else(present, places, None))
+        # Arrow cannot cast maps that come straight from ``take``, as Spark may have to.
+        return pa.concat_arrays([converted])
 
     # Declared non-deterministic only to keep Spark from running it again in a pushed-down filter.
     return F.arrow_udf(skipping_nulls, result).asNondeterministic()(values)
