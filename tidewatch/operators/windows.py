@@ -6,7 +6,7 @@ totals, and are only copied into their five or ten windows afterwards.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.folds import Fold
@@ -47,8 +47,9 @@ def window_totals(
     if parts.isStreaming:
         return fold.total(by_window(parts, keys, size_ms, hop_ms)).drop(EVENT_TIME)
     # However busy a key is, it has one pane per hop, so its panes can share a task.
-    panes = pane_totals(parts, keys, fold, hop_ms).repartition(*keys)
-    return fold.total(by_window(panes, keys, size_ms, hop_ms, time=PANE))
+    panes = pane_totals(parts, keys, fold, hop_ms)
+    copies = _copied_after_shuffle(panes, keys, [PANE], window_starts(PANE, size_ms, hop_ms))
+    return fold.total(copies.groupBy(*keys, WINDOW))
 
 
 def running_in_windows(
@@ -85,12 +86,8 @@ def running_in_windows(
         shared = [name for name in earlier.columns if name in parts.columns]
         parts = parts.unionByName(earlier.select(*shared), allowMissingColumns=True)
 
-    # The number of tasks is fixed because Spark would size them before the rows multiply. Sorting
-    # first leaves the copies almost in order, which makes their own sort cheap.
-    gathered = parts.repartition(parallelism(rows.sparkSession), *series.task_keys)
-    if size_ms > hop_ms:
-        gathered = gathered.sortWithinPartitions(*series.task_keys, *series.order)
-    copies = gathered.withColumn(WINDOW, F.explode(starts))
+    presorted_by = series.order if size_ms > hop_ms else ()
+    copies = _copied_after_shuffle(parts, series.task_keys, presorted_by, starts)
     last_row = Window.currentRow if include_own else -1
     so_far = per_window.within_slice().rowsBetween(Window.unboundedPreceding, last_row)
     return fold.scan(copies, so_far).where(series.is_record()).drop(SLICE, PANE)
@@ -102,3 +99,17 @@ def panes_near(panes: DataFrame, rows: DataFrame, keys: Sequence[str], size_ms:
     reached = rows.select(*keys, F.explode(F.sequence(block - 1, block + 1)).alias("_block"))
     placed = panes.withColumn("_block", period_no(PANE, size_ms))
     return placed.join(reached.distinct(), [*keys, "_block"], "left_semi").drop("_block")
+
+
+def _copied_after_shuffle(
+    rows: DataFrame, keys: Sequence[str], presorted_by: Sequence[str], starts: Column
+) -> DataFrame:
+    """Bring the rows of each key together, then copy each into the windows ``starts``.
+
+    The number of tasks is fixed, because Spark would size them before the rows multiply. Sorting
+    beforehand leaves the copies almost in order, which makes sorting them by window cheap.
+    """
+    gathered = rows.repartition(parallelism(rows.sparkSession), *keys)
+    if presorted_by:
+        gathered = gathered.sortWithinPartitions(*keys, *presorted_by)
+    return gathered.withColumn(WINDOW, F.explode(starts))
