@@ -14,15 +14,15 @@ from tidewatch.sources.schemas import TABLES
 Record = dict[str, object]
 
 
-def sql_rows(sql: str, data_dir: str | Path) -> list[Record]:
-    """Run DuckDB SQL over the tables that a data folder has."""
+def sql_rows(name: str, data_dir: str | Path) -> list[Record]:
+    """Run the library's ``<name>.sql`` in DuckDB over the tables that a data folder has."""
     with duckdb.connect() as connection:
         for table in TABLES:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 files = path / "**" / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE TABLE {table} AS FROM read_parquet('{files}')")
-        return connection.sql(sql).to_arrow_table().to_pylist()
+        return connection.sql(defining_sql(name)).to_arrow_table().to_pylist()
 
 
 def records(rows: DataFrame | Iterable[Record]) -> list[Record]:
@@ -57,7 +57,7 @@ def assert_same_rows(
 
 def assert_matches_sql(actual: DataFrame, name: str, data_dir: str | Path) -> None:
     """Compare with the SQL that defines the query ``name``."""
-    expected = sql_rows(defining_sql(name), data_dir)
+    expected = sql_rows(name, data_dir)
     assert expected, "these tables give the query nothing to return"
     assert_same_rows(actual, expected, _on_threshold)
 

@@ -14,7 +14,6 @@ from tidewatch.loads.bars import BarTable
 from tidewatch.loads.json_lines import import_json_lines
 from tidewatch.loads.segments import SegmentHistory
 from tidewatch.loads.sessions import SessionTable
-from tidewatch.plans.catalog import defining_sql
 from tidewatch.plans.services.queries import all_alerts
 from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.sources.schemas import TABLES
@@ -105,41 +104,12 @@ def test_a_backfill_replaces_its_days(spark, folder):
 
 
 def test_all_alerts_carry_the_records_of_their_feeds(spark, odd_dir):
-    kinds = {
-        "MOVING_AVERAGE_CHANGE": f"""window_start_ms AS detail_id, symbol AS alert_key, symbol,
-            current_average AS currentAverage, previous_average AS previousAverage,
-            change_percent AS changePercent FROM ({defining_sql("stock_moving_average_alerts")})""",
-        "VOLUME_SURGE": f"""window_start_ms AS detail_id, symbol AS alert_key, symbol,
-            current_volume AS currentVolume, average_volume AS averageVolume,
-            surge_multiplier AS surgeMultiplier FROM ({defining_sql("volume_surge_alerts")})""",
-        "HIGH_VOLATILITY": f"""0 AS detail_id, symbol AS alert_key, symbol,
-            volatility_score AS volatilityScore, 0.02::DOUBLE AS threshold, 5 AS period
-            FROM ({defining_sql("stock_volatility")}) WHERE is_high""",
-        "SENSOR_ANOMALY": f"""window_start_ms AS detail_id, sensor_key AS alert_key,
-            sensor_key AS sensorKey, current_value AS currentValue, mean_value AS mean,
-            std_dev AS standardDeviation, z_score AS zScore
-            FROM ({defining_sql("sensor_anomalies")})""",
-        "SENSOR_MAINTENANCE": f"""0 AS detail_id, sensor_id AS alert_key, sensor_id AS sensorId,
-            battery_level AS batteryLevel, event_ms AS lastSeen, maintenance_type AS maintenanceType
-            FROM ({defining_sql("battery_reports")}) WHERE maintenance_type IS NOT NULL""",
-        "WEATHER_SENSOR_CORRELATION": f"""weather_record_id AS detail_id, sensor_id AS alert_key,
-            sensor_id AS sensorId, sensor_temperature AS sensorTemperature,
-            weather_temperature AS weatherTemperature, deviation
-            FROM ({defining_sql("sensor_weather_deviations")}) AS pairs(record_id)""",
-    }
-    expected = [
-        row
-        for kind, rest in kinds.items()
-        for row in sql_rows(
-            f"""SELECT '{kind}' AS alert_type, '{kind}' AS alertType, record_id, event_ms,
-                event_ms AS timestamp, {rest}""",
-            odd_dir,
-        )
-    ]
-    assert {row["alert_type"] for row in expected} == set(kinds)
-    alerts = records(all_alerts(spark, odd_dir))
-    stored = [{**json.loads(row.pop("payload")), **row} for row in alerts]
-    assert_same_rows(stored, expected)
+    def unpacked(alerts: list[dict]) -> list[dict]:
+        return [{**json.loads(row.pop("payload")), **row} for row in alerts]
+
+    expected = unpacked(sql_rows("alert_records", odd_dir))
+    assert len({row["alertType"] for row in expected}) == 6
+    assert_same_rows(unpacked(records(all_alerts(spark, odd_dir))), expected)
 
 
 def test_unreadable_json_lines_are_reported(folder):

@@ -15,7 +15,7 @@ from tests.support.rows import event, frame, report, stored_rows, values, write_
 from tidewatch.models import propensity, volatility, weather_outliers
 from tidewatch.operators import audience, baselines, sensors, stocks
 from tidewatch.operators.components import connected_components
-from tidewatch.plans.catalog import defining_sql, queries
+from tidewatch.plans.catalog import queries
 from tidewatch.session import temporary_settings
 from tidewatch.sources.tables import read_table
 from tidewatch.storage import shared_root
@@ -63,12 +63,7 @@ def assert_estimates(estimated, exact: list[dict], *estimates: str) -> None:
 
 def test_purchase_propensity_beats_counting_carts(spark, large_dir):
     scored = pd.DataFrame(records(QUERIES["purchase_propensity"](spark, large_dir)))
-    sql = f"""SELECT session_id, start_ms, is_converted AS purchased,
-            start_ms > (SELECT max(received_ms) FROM user_events) - 86400000 AS is_test,
-            len(list_filter(conversion_path[1:3], lambda step: step = 'ADD_TO_CART')) AS carts
-        FROM ({defining_sql("user_sessions")})
-        WHERE total_events >= 3 AND NOT list_contains(conversion_path[1:3], 'PURCHASE')"""
-    expected = pd.DataFrame(sql_rows(sql, large_dir))
+    expected = pd.DataFrame(sql_rows("session_openings", large_dir))
     both = scored.merge(expected)
     assert len(both) == len(scored) == len(expected)
 
@@ -93,20 +88,7 @@ def test_propensity_sees_only_the_opening_and_copes_without_examples(spark, fold
 
 def test_volatility_forecast_beats_a_line_through_the_last_score(spark, large_dir, any_slicing):
     forecasts = QUERIES["volatility_forecast"](spark, large_dir)
-    sql = f"""WITH steps AS (
-            SELECT *, row_number() OVER history - 1 AS index,
-                abs(price - lag(price) OVER history) / lag(price) OVER history AS step
-            FROM ({defining_sql("valid_ticks")})
-            WINDOW history AS (PARTITION BY symbol ORDER BY event_ms, record_id)
-        ), blocks AS (
-            SELECT symbol, index // 20 AS block_no, min(event_ms) AS start_ms,
-                avg(step) FILTER (index % 20 > 0) AS volatility_score
-            FROM steps GROUP BY 1, 2 HAVING count(*) = 20
-        )
-        SELECT *, start_ms > (SELECT max(received_ms) FROM stock_prices) - 86400000 AS is_test,
-            lag(volatility_score) OVER (PARTITION BY symbol ORDER BY block_no) AS previous_score
-        FROM blocks QUALIFY block_no > 0"""
-    assert_same_rows(forecasts.drop("forecast"), sql_rows(sql, large_dir))
+    assert_same_rows(forecasts.drop("forecast"), sql_rows("volatility_blocks", large_dir))
 
     rows = pd.DataFrame(records(forecasts))
     logs = np.log(rows[["previous_score", "volatility_score", "forecast"]] + 1e-4)
@@ -132,11 +114,8 @@ def test_forecast_without_a_model_repeats_the_previous_score(spark, odd_dir, fol
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_behaviour_clusters_are_tighter_than_the_rule_segments(spark, data_root, size):
-    types = ["PAGE_VIEW", "CLICK", "SEARCH", "ADD_TO_CART", "PURCHASE"]
-    logs = ", ".join(f"ln(1 + count(*) FILTER (event_type = '{t}')) AS {t}" for t in types)
-    sql = f"""SELECT user_id, count(*) AS event_count, {logs} FROM user_events
-        WHERE user_id <> '' AND event_type IS NOT NULL AND event_ms > 0 GROUP BY 1"""
-    expected = pd.DataFrame(sql_rows(sql, data_root / size))
+    types = ["views", "clicks", "searches", "carts", "purchases"]
+    expected = pd.DataFrame(sql_rows("user_points", data_root / size))
     found = pd.DataFrame(records(QUERIES["user_behaviour_clusters"](spark, str(data_root / size))))
     users = found.merge(expected)
     assert len(users) == len(found) == len(expected)
@@ -168,10 +147,7 @@ def test_weather_outliers_are_mahalanobis_distances(spark, tables):
 
 
 def test_lag_percentiles_are_lags_of_about_the_right_rank(spark, tables):
-    sql = f"""SELECT topic, received_ms // 3600000 * 3600000 AS hour,
-        list_sort(list(received_ms - event_ms)) AS lags
-        FROM ({defining_sql("all_records")}) WHERE event_ms > 0 GROUP BY 1, 2"""
-    groups = {(row["topic"], row["hour"]): row["lags"] for row in sql_rows(sql, tables)}
+    groups = {(row["topic"], row["hour"]): row["lags"] for row in sql_rows("sorted_lags", tables)}
     for row in QUERIES["lag_percentiles"](spark, tables).collect():
         lags = groups.pop((row.topic, row.window_start_ms))
         assert (row.records, row.min_lag_ms, row.max_lag_ms) == (len(lags), lags[0], lags[-1])
@@ -182,28 +158,14 @@ def test_lag_percentiles_are_lags_of_about_the_right_rank(spark, tables):
 
 
 def test_active_users(spark, tables):
-    sql = """SELECT event_ms // 3600000 * 3600000 AS window_start_ms, count(*) AS event_count,
-            count(DISTINCT user_id) AS active_users,
-            count(DISTINCT nullif(session_id, '')) AS active_sessions
-        FROM user_events
-        WHERE user_id <> '' AND event_ms > 0 AND event_ms >= received_ms - 86400000 GROUP BY 1"""
     estimated = QUERIES["active_users_stream"](spark, tables)
-    assert_estimates(estimated, sql_rows(sql, tables), "active_users", "active_sessions")
+    exact = sql_rows("exact_active_users", tables)
+    assert_estimates(estimated, exact, "active_users", "active_sessions")
 
 
 def test_audience_rollup(spark, tables):
-    sql = """SELECT grouping(day, land, kind)::INT AS rollup_level,
-            coalesce(day, -1) AS day_start_ms,
-            coalesce(land, '*') AS country, coalesce(kind, '*') AS device, count(*) AS event_count,
-            count(DISTINCT user_id) AS user_count,
-            count(DISTINCT user_id) FILTER (event_type = 'PURCHASE') AS buyer_count
-        FROM (
-            SELECT user_id, event_type, event_ms // 86400000 * 86400000 AS day,
-                coalesce(country, '') AS land, coalesce(device, '') AS kind
-            FROM user_events WHERE user_id <> '' AND event_ms > 0
-        ) GROUP BY CUBE (day, land, kind)"""
     estimated = QUERIES["audience_rollup"](spark, tables)
-    assert_estimates(estimated, sql_rows(sql, tables), "user_count", "buyer_count")
+    assert_estimates(estimated, sql_rows("exact_audience", tables), "user_count", "buyer_count")
 
 
 def test_a_sketch_of_a_million_users_stays_small(spark):

@@ -26,11 +26,11 @@ def session_openings(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     """The sessions whose opening is complete and has no purchase: ``signals`` and ``purchased``."""
     steps = session_steps(events, rules=rules).withColumn("is_purchase", is_type("PURCHASE"))
     # This keeps at most four rows of a session: its opening and its first purchase.
-    by_kind = Window.partitionBy(*reversed(SESSION), "is_purchase").orderBy(*EVENT_ORDER)
+    by_kind = Window.partitionBy(*SESSION, "is_purchase").orderBy(*EVENT_ORDER)
     opening_step = F.when(~F.col("is_purchase"), F.struct(*EVENT_ORDER, "event_type", "device"))
     sessions = (
         first_rows(steps.where(~F.col("after_purchase")), by_kind, OPENING_EVENTS)
-        .groupBy(*reversed(SESSION))
+        .groupBy(*SESSION)
         .agg(
             F.sort_array(F.collect_list(opening_step)).alias("opening"),
             F.max("is_purchase").alias("purchased"),

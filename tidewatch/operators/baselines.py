@@ -76,7 +76,7 @@ def _clip_in_rows(readings: DataFrame, sigmas: float, max_passes: int) -> DataFr
     passes = F.sequence(F.lit(1), F.lit(max_passes))
     clipped = F.aggregate(passes, described(F.col("values"), F.lit(0)), clip)
     return (
-        readings.groupBy(*reversed(_GROUP))
+        readings.groupBy(*_GROUP)
         .agg(F.collect_list("reading").alias("values"), F.count("*").alias("reading_count"))
         .select(*_GROUP, "reading_count", F.inline(F.array(clipped)))
         .withColumn("kept_count", F.size("kept").cast("bigint"))

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from tidewatch.functions.millis import DAY_MS, EVENT_ORDER, SECOND_MS, floor_to
 from tidewatch.functions.scoring import is_type
 from tidewatch.functions.values import or_empty, or_zero
+from tidewatch.operators.lookups import look_up
 from tidewatch.operators.sessions import SESSION, path_steps, session_steps
 from tidewatch.rules import DEFAULT_RULES, Rules
 from tidewatch.storage import materialize
 
+_STEPS_PER_PLAN = 10
+
 
 def funnel_dropoff(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """By day, country and device: the sessions that viewed, then filled a cart, then bought."""
@@ -17,7 +20,7 @@ def funnel_dropoff(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     cart_after_view = is_type("ADD_TO_CART") & F.col("after_view")
     sessions = (
         session_steps(events, rules=rules)
-        .groupBy(*reversed(SESSION))
+        .groupBy(*SESSION)
         .agg(
             F.min(F.struct(*EVENT_ORDER, "country", "device")).alias("first"),
             F.max(is_type("PAGE_VIEW")).alias("has_view"),
@@ -49,7 +52,7 @@ def top_conversion_paths(
         leads_there & is_turn
     )
     journeys = materialize(
-        turns.groupBy(*reversed(SESSION))
+        turns.groupBy(*SESSION)
         .agg(path_steps(), F.max("event_ms").alias("purchase_ms"))
         .groupBy(F.array_join("steps.event_type", ">").alias("journey"))
         .agg(
@@ -82,30 +85,31 @@ def page_purchase_chance(
     of the chain's links with the pages' chances so far.
     """
     tallies = materialize(_page_tallies(events, rules))
-    pages = tallies.where(F.col("next_path").isNull()).select(
-        "page_path", "moves", (F.col("purchases") / F.col("moves")).alias("direct_chance")
+    moves, next_path, chance = F.col("moves"), F.col("next_path"), F.col("purchase_chance")
+    pages = tallies.where(next_path.isNull()).select(
+        "page_path", moves, (F.col("purchases") / moves).alias("direct_chance")
     )
-    links = tallies.where(F.col("next_path").isNotNull()).select("page_path", "next_path", "moves")
+    links = tallies.where(next_path.isNotNull()).select("page_path", next_path, moves)
 
-    chances = pages.withColumn("purchase_chance", F.col("direct_chance"))
-    for _ in range(horizon - 1):
-        targets = chances.where(F.col("purchase_chance") > 0).select(
-            F.col("page_path").alias("next_path"), "purchase_chance"
-        )
-        onward = links.join(targets, "next_path").select(
-            "page_path", (F.col("moves") * F.col("purchase_chance")).alias("gain")
+    def one_step_further(chances: DataFrame) -> DataFrame:
+        targets = chances.where(chance > 0).select(F.col("page_path").alias("next_path"), chance)
+        gains = look_up(links, targets, ["next_path"]).select(
+            "page_path", (moves * chance).alias("gain")
         )
-        chances = (
-            pages.unionByName(onward, allowMissingColumns=True)
+        direct, indirect = F.max("direct_chance"), or_zero(F.sum("gain")) / F.max(moves)
+        return (
+            pages.unionByName(gains, allowMissingColumns=True)
             .groupBy("page_path")
             .agg(
-                F.max("moves").alias("moves"),
-                F.max("direct_chance").alias("direct_chance"),
-                (F.max("direct_chance") + or_zero(F.sum("gain")) / F.max("moves")).alias(
-                    "purchase_chance"
-                ),
+                F.max(moves).alias("moves"),
+                direct.alias("direct_chance"),
+                (direct + indirect).alias("purchase_chance"),
             )
         )
+
+    chances = pages.withColumn("purchase_chance", F.col("direct_chance"))
+    for step in range(1, horizon):
+        chances = one_step_further(chances if step % _STEPS_PER_PLAN else materialize(chances))
     return chances
 
 
@@ -123,8 +127,10 @@ def _page_tallies(events: DataFrame, rules: Rules) -> DataFrame:
             F.lit(purchases).alias("purchases"),
         )
 
-    tallies = F.when(buys, F.array(tally(before, None, 0, 1))).otherwise(
-        F.array(tally(here, None, 1, 0), tally(before, here, 1, 0))
+    # A purchase is credited to the page before it. Any other event will make one move from its own
+    # page, and completes the move from the page before.
+    tallies = F.when(buys, F.array(tally(before, None, moves=0, purchases=1))).otherwise(
+        F.array(tally(here, None, moves=1, purchases=0), tally(before, here, moves=1, purchases=0))
     )
     return (
         steps.select(F.inline(tallies))

@@ -50,7 +50,7 @@ class ServiceConfig:
     trigger_seconds: float | None = None
     max_bytes_per_trigger: int | None = None
     arrival_skew_ms: int = 0
-    join_lanes: int = 1
+    join_lanes: int = 4
     rules: Rules = DEFAULT_RULES
 
     def __post_init__(self) -> None:
