@@ -1,6 +1,7 @@
 """What the live jobs publish from trigger to trigger, and how they survive stops and crashes."""
 
 import os
+import threading
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -302,6 +303,12 @@ def test_all_jobs_stop_when_one_fails(spark, live):
     assert len(started) == 2 and not spark.streams.active
 
 
+def test_jobs_stop_on_request(spark, live):
+    run, stop = live(trigger_seconds=1), threading.Event()
+    run_jobs(run.deployment, users.segments, on_running=lambda _: stop.set(), stop=stop)
+    assert not spark.streams.active
+
+
 def test_output_is_not_continued_without_its_state(live, folder):
     run = live(stocks.latest_quotes)
     run.deliver(stock_prices=[tick()])

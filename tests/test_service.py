@@ -1,6 +1,7 @@
 """The services and the command line, from folders and from a stand-in for the brokers."""
 
 import json
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from tests.support import plain_wire
 from tests.support.compare import assert_matches_sql
 from tests.support.fake_connector import FakeConnector
 from tests.support.odd_tables import TICK_V1, TICK_V2, VERSIONS
-from tests.support.rows import HOUR, START, reading, tick, values, write_table
+from tests.support.rows import HOUR, START, reading, stored_rows, tick, values, write_table
 from tidewatch import cli
 from tidewatch.loads.publishing import Publisher
 from tidewatch.service import Service, ServiceConfig
@@ -113,19 +114,32 @@ def test_publishing_records_to_brokers(spark, tmp_path, brokers, registry_url):
     assert values(errors, "record_key") == ["site_1"]
 
 
-def test_raw_messages_in_a_folder_placed_by_their_arrival(spark, tmp_path):
-    position = {"topic": "stock_prices", "partition_no": 0, "offset_no": 0}
-    without_a_clock = plain_wire.encode(TICK_V1, ["AAPL", 10.0, 5])
-    message = {**position, "received_ms": START + HOUR, "payload": without_a_clock}
-    write_table(tmp_path, "topic_messages", [message])
-    write_table(tmp_path, "schema_versions", VERSIONS)
-    config = config_in(tmp_path, raw_input=True, arrival_as_event_time=True)
-    service = Service(spark, config)
+def test_placing_records_by_their_arrival(spark, tmp_path):
+    write_table(tmp_path, "stock_prices", [tick(HOUR, volume=5, event_ms=0)])
+    service = Service(spark, config_in(tmp_path, arrival_as_event_time=True))
     service.run("market-overview")
     minutes = stocks.published_overview(service.deployment.output)
     assert values(minutes, "window_start_ms", "total_volume") == [(START + HOUR, 5)]
 
 
+def test_analytics_on_raw_messages_equal_those_on_their_records(spark, tmp_path, data_dir):
+    versions = stored_rows(data_dir, "schema_versions")
+    records = {stream: {} for stream in STREAMS}
+    for message in stored_rows(data_dir, "topic_messages"):
+        if isinstance(record := plain_wire.decode(message, versions), dict):
+            record_id = message["offset_no"] << 16 | message["partition_no"]
+            records[message["topic"]][record_id] = {**message, **record, "record_id": record_id}
+    for stream in STREAMS:
+        write_table(tmp_path, stream, records[stream].values())
+
+    config = config_in(tmp_path)
+    Service(spark, replace(config, input_dir=data_dir)).run("decode")
+    service = Service(spark, replace(config, input_dir=f"{config.output_dir}/records"))
+    service.run("analytics")
+    summary = analytics.feed_summary(service.deployment.output)
+    assert_matches_sql(summary, "analytics_service", tmp_path)
+
+
 def test_serving_from_folders_twice_repeats_nothing(spark, folder, odd_dir):
     config = folder / "service.toml"
     folders = {"input_dir": odd_dir, "output_dir": folder.path, "state_dir": f"{folder.path}/state"}

@@ -2,7 +2,10 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+import signal
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from tidewatch.plans.catalog import queries
 from tidewatch.service import Service, ServiceConfig
@@ -47,4 +50,19 @@ def _query(options: argparse.Namespace) -> None:
 
 def _serve(options: argparse.Namespace) -> None:
     config = ServiceConfig.load(options.config)
-    Service(build_session(f"tidewatch {' '.join(options.jobs)}"), config).run(*options.jobs)
+    service = Service(build_session(f"tidewatch {' '.join(options.jobs)}"), config)
+    with _stop_request() as stop:
+        service.run(*options.jobs, stop=stop)
+
+
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    """An event that an interrupt or a termination signal sets, so that jobs end in good order."""
+    stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    previous = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
+    try:
+        yield stop
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)

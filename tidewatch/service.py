@@ -1,7 +1,8 @@
 """The long-running services, set up from one configuration file."""
 
+import threading
 import tomllib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from pathlib import Path
@@ -39,7 +40,6 @@ class ServiceConfig:
     output_dir: str
     state_dir: str
     input_dir: str | None = None
-    raw_input: bool = False
     arrival_as_event_time: bool = False
     brokers: Brokers | None = None
     registry_url: str | None = None
@@ -99,7 +99,8 @@ class Service:
             "sensor-monitoring": [sensors.sensor_monitoring],
             "stock-interest": [stocks.stock_interest],
             "market-overview": [stocks.market_overview],
-            "checks": [self._message_checks],
+            "checks": [self._with_registry(messages.message_checks)],
+            "decode": [self._with_registry(messages.record_landing)],
             "record-checks": [checks.record_checks(stream) for stream in STREAMS],
             "publish": [self._publishing],
             "archive": [messages.topic_archive],
@@ -114,11 +115,11 @@ class Service:
             "fleet-status": [sensors.fleet_status],
         }
 
-    def run(self, *names: str) -> None:
-        """Run the named entries of ``jobs`` until the input ends, or one of them fails."""
+    def run(self, *names: str, stop: threading.Event | None = None) -> None:
+        """Run the named entries of ``jobs`` until they end, one fails, or ``stop`` is set."""
         if unknown := set(names) - set(self.jobs):
             raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {sorted(self.jobs)}")
-        run_jobs(self.deployment, *(job for name in names for job in self.jobs[name]))
+        run_jobs(self.deployment, *(job for name in names for job in self.jobs[name]), stop=stop)
 
     @cached_property
     def registry(self) -> SchemaRegistry:
@@ -128,8 +129,9 @@ class Service:
             return SchemaRegistry.from_service(config.registry_url, config.topics)
         return stored_registry(self._spark, config.input_dir, config.topics)
 
-    def _message_checks(self, deployment: Deployment) -> list[Flow]:
-        return messages.message_checks(self.registry)(deployment)
+    def _with_registry(self, make_job: Callable[[SchemaRegistry], Job]) -> Job:
+        """The job, made so that the schemas are fetched only if it is run."""
+        return lambda deployment: make_job(self.registry)(deployment)
 
     def _publishing(self, deployment: Deployment) -> list[Flow]:
         """Encode the records that are added to the input tables, and publish them as messages."""
@@ -150,25 +152,19 @@ class Service:
         ]
 
     def _open(self, table: str) -> DataFrame:
+        rows = self._consume(table) if self._config.brokers else self._watch(table)
+        if self._config.arrival_as_event_time and table in STREAMS:
+            return rows.withColumn("event_ms", F.col("received_ms"))
+        return rows
+
+    def _consume(self, table: str) -> DataFrame:
+        """From the brokers: all raw messages, or one stream's decoded records."""
         config = self._config
-        topics = topic_names(config.topics)
+        topics, group = topic_names(config.topics), f"{config.consumer_group}-{table}"
         if table == TOPIC_MESSAGES:
-            return self._raw_messages(list(topics.values()), table)
-        if config.brokers or config.raw_input:
-            raw = self._raw_messages([topics[table]], table)
-            records = as_records(decode_stream(raw, self.registry, table), table)
-        else:
-            records = self._watch(table)
-        if config.arrival_as_event_time:
-            return records.withColumn("event_ms", F.col("received_ms"))
-        return records
-
-    def _raw_messages(self, topics: list[str], purpose: str) -> DataFrame:
-        config = self._config
-        if config.brokers:
-            group = f"{config.consumer_group}-{purpose}"
-            return config.brokers.subscribe(self._spark, topics, group)
-        return self._watch(TOPIC_MESSAGES).where(F.col("topic").isin(topics))
+            return config.brokers.subscribe(self._spark, topics.values(), group)
+        raw = config.brokers.subscribe(self._spark, [topics[table]], group)
+        return as_records(decode_stream(raw, self.registry, table), table)
 
     def _watch(self, table: str) -> DataFrame:
         config = self._config

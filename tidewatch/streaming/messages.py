@@ -4,6 +4,8 @@ A message can be delivered again at any later time, which no state with a waterm
 These jobs ask their own output instead, and only its days that a batch has messages of.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tidewatch.functions.millis import DAY_MS, floor_to
 from tidewatch.functions.values import or_zero
 from tidewatch.loads.messages import quarantine_table
 from tidewatch.operators import checks
-from tidewatch.operators.messages import decode_messages, set_aside
+from tidewatch.operators.messages import as_records, decode_messages, decode_stream, set_aside
 from tidewatch.rules import Rules
 from tidewatch.session import concurrently
 from tidewatch.sinks.writes import MessageTable
@@ -51,6 +53,33 @@ def archive_summary(output: Folder) -> DataFrame:
     )
 
 
+def record_landing(registry: SchemaRegistry) -> Job:
+    """The job that decodes each message once into the tables of ``records_folder``.
+
+    That folder can be the input of the jobs on records, and the data folder of the queries.
+    """
+
+    def job(deployment: Deployment) -> list[Flow]:
+        def land(messages: DataFrame, stream: str) -> None:
+            records = as_records(decode_stream(messages, registry, stream), stream)
+            records = records.withColumn("topic", F.lit(registry.topics[stream]))
+            folder = records_folder(deployment.output) / f"{stream}.parquet"
+            MessageTable(folder, records.schema, ["record_id"]).add(records)
+
+        def handle(messages: DataFrame, batch_id: int) -> None:
+            with cached(messages):
+                landings = (partial(land, messages, stream) for stream in STREAMS)
+                concurrently(messages.sparkSession, *landings)
+
+        return [Flow("record-landing", deployment.source(TOPIC_MESSAGES), handle)]
+
+    return job
+
+
+def records_folder(output: Folder) -> Folder:
+    return output / "records"
+
+
 def message_checks(registry: SchemaRegistry) -> Job:
     """The job that decodes all topics, stores findings and quarantines bad messages."""
 

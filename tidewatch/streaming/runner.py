@@ -1,6 +1,7 @@
 """Starting jobs together and keeping them together."""
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -34,11 +35,12 @@ def run_jobs(
     deployment: Deployment,
     *jobs: Job,
     on_running: Callable[[list[StreamingQuery]], None] | None = None,
+    stop: threading.Event | None = None,
 ) -> None:
-    """Run ``jobs`` from their saved positions until all have ended.
+    """Run ``jobs`` from their saved positions until all have ended, or ``stop`` is set.
 
-    ``on_running`` is called once all of them have started. If one fails, or the caller is
-    interrupted, the others are stopped and the error is raised.
+    ``on_running`` is called once all of them have started. If one fails, the others are stopped
+    and its error is raised.
     """
     run_id = uuid.uuid4().hex
     running: dict[StreamingQuery, ProgressRecorder] = {}
@@ -49,7 +51,7 @@ def run_jobs(
         _log.info("all %d jobs are running, as %d queries", len(jobs), len(running))
         if on_running:
             on_running(list(running))
-        while running:
+        while running and not (stop and stop.is_set()):
             for query, recorder in list(running.items()):
                 has_ended = query.awaitTermination(_POLL_SECONDS)
                 recorder.record_new_reports()
