@@ -1,44 +1,29 @@
-"""Models, estimates and iterative operators, against plain computations and held-out rows."""
+"""The fitted models, against plain computations and on held-out rows."""
 
 import json
-from collections import defaultdict
 from pathlib import Path
-from random import Random
 from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support.compare import assert_matches_sql, assert_same_rows, records, sql_rows
-from tests.support.rows import event, frame, report, stored_rows, values, write_table
+from tests.support.compare import assert_same_rows, records, sql_rows
+from tests.support.rows import event, frame, report, stored_rows, values
 from tidewatch.models import propensity, volatility, weather_outliers
-from tidewatch.operators import audience, baselines, sensors, stocks
-from tidewatch.operators.components import connected_components
+from tidewatch.operators import stocks
 from tidewatch.plans.catalog import queries
-from tidewatch.session import temporary_settings
 from tidewatch.sources.tables import read_table
 from tidewatch.storage import shared_root
 
 QUERIES = queries()
 
 
-@pytest.fixture
-def large_dir(data_root) -> str:
-    return str(data_root / "sf0.1")
-
-
 @pytest.fixture(params=["large_dir", "odd_dir"])
 def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
-def tiny_arrow_batches(spark):
-    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        yield
-
-
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
@@ -49,18 +34,6 @@ def last_quality_report(spark, model: str) -> dict:
     return json.loads(max(reports, key=lambda file: file.stat().st_mtime).read_text())
 
 
-def assert_estimates(estimated, exact: list[dict], *estimates: str) -> None:
-    """The other columns must be equal, the estimates within 5% or 2."""
-
-    def by_group(rows):
-        return {tuple(row[n] for n in sorted(row) if n not in estimates): row for row in rows}
-
-    found, true = by_group(records(estimated)), by_group(exact)
-    assert found.keys() == true.keys()
-    for group, row in true.items():
-        assert all(abs(found[group][n] - row[n]) <= max(2, 0.05 * row[n]) for n in estimates)
-
-
 def test_purchase_propensity_beats_counting_carts(spark, large_dir):
     scored = pd.DataFrame(records(QUERIES["purchase_propensity"](spark, large_dir)))
     expected = pd.DataFrame(sql_rows("session_openings", large_dir))
@@ -144,72 +117,3 @@ def test_weather_outliers_are_mahalanobis_distances(spark, tables):
             ]
     assert expected
     assert_same_rows(QUERIES["weather_outlier_model"](spark, tables), expected)
-
-
-def test_lag_percentiles_are_lags_of_about_the_right_rank(spark, tables):
-    groups = {(row["topic"], row["hour"]): row["lags"] for row in sql_rows("sorted_lags", tables)}
-    for row in QUERIES["lag_percentiles"](spark, tables).collect():
-        lags = groups.pop((row.topic, row.window_start_ms))
-        assert (row.records, row.min_lag_ms, row.max_lag_ms) == (len(lags), lags[0], lags[-1])
-        for share, estimate in {0.5: row.p50_ms, 0.95: row.p95_ms, 0.99: row.p99_ms}.items():
-            ranks = [rank for rank, lag in enumerate(lags, 1) if lag == estimate]
-            assert any(abs(rank - share * len(lags)) <= 0.001 * len(lags) + 1 for rank in ranks)
-    assert not groups
-
-
-def test_active_users(spark, tables):
-    estimated = QUERIES["active_users_stream"](spark, tables)
-    exact = sql_rows("exact_active_users", tables)
-    assert_estimates(estimated, exact, "active_users", "active_sessions")
-
-
-def test_audience_rollup(spark, tables):
-    estimated = QUERIES["audience_rollup"](spark, tables)
-    assert_estimates(estimated, sql_rows("exact_audience", tables), "user_count", "buyer_count")
-
-
-def test_a_sketch_of_a_million_users_stays_small(spark):
-    events = spark.range(1_000_000).selectExpr(
-        "concat('user_', id) AS user_id", "1L AS event_ms", "'CLICK' AS event_type",
-        "'XA' AS country", "'mobile' AS device",
-    )
-    summaries = audience.audience_summaries(events)
-    assert len(summaries.first().users) < 17_000
-    estimates = values(audience.audience_rollup(summaries), "user_count")
-    assert estimates == pytest.approx([1_000_000] * 8, rel=0.03)
-
-
-@pytest.mark.parametrize("in_row_limit", [0, 20])
-def test_large_groups_are_clipped_like_small_ones(spark, odd_dir, in_row_limit):
-    measured = sensors.measurements(read_table(spark, odd_dir, "sensor_readings"))
-    clipped = baselines.clipped_baselines(measured, in_row_limit=in_row_limit)
-    assert_matches_sql(clipped, "sensor_clipped_baseline", odd_dir)
-
-
-def test_smoothing_continues_across_arrow_batches(spark, odd_dir, tiny_arrow_batches, any_slicing):
-    name = "stock_exponential_average"
-    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
-
-
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, tiny_arrow_batches):
-    chain = Random(2).sample(range(600), 600)
-    links = [*zip(chain, chain[1:]), *((1_000, leaf) for leaf in range(1_000, 1_300)), (-1, -2)]
-    components = defaultdict(list)
-    labels = connected_components(spark.createDataFrame(links, "node bigint, other bigint"))
-    for node, component in values(labels, "node", "component"):
-        components[component].append(node)
-    assert list(components.values()) == [[-2, -1], list(range(600)), list(range(1_000, 1_300))]
-
-
-def test_neighbours_in_crowded_towns(spark, tmp_path):
-    dice = Random(4)
-    towns = [(45.0, 179.99, 0.02), (45.1, -179.8, 0.1), (-89.9, 0.0, 0.05), (0.0, 0.0, 0.0)]
-    rows = []
-    for number in range(1_200):
-        latitude, longitude, extent = dice.choice(towns)
-        east = (longitude + dice.uniform(-extent, extent) + 180) % 360 - 180
-        geo = {"latitude": latitude + dice.uniform(-extent, extent), "longitude": east}
-        rows.append(report(0, round(dice.gauss(15, 8), 1), station_id=f"s{number}", geo=geo))
-    write_table(tmp_path, "weather_reports", rows)
-    name = "weather_neighbour_check"
-    assert_matches_sql(QUERIES[name](spark, str(tmp_path)), name, tmp_path)

@@ -7,7 +7,17 @@ import pytest
 from tests.support.rows import HOUR, MINUTE, START, event, frame, reading, report, tick, values
 from tidewatch import Rules
 from tidewatch.functions.millis import EVENT_ORDER
-from tidewatch.operators import checks, market, profiles, rates, searches, sensors, sessions, stocks
+from tidewatch.operators import (
+    checks,
+    fleet,
+    market,
+    profiles,
+    rates,
+    searches,
+    sensors,
+    sessions,
+    stocks,
+)
 from tidewatch.operators.series import Series
 
 
@@ -137,7 +147,7 @@ def test_anomalies(spark, readings, scores):
 def test_maintenance(spark):
     cases = [(19, 0), (20, 0), (21, 300_000), (22, 300_001), (5, HOUR), (None, HOUR)]
     rows = [reading(battery_level=level, lag=lag) for level, lag in cases]
-    alerts = sensors.maintenance_alerts(frame(spark, "sensor_readings", rows))
+    alerts = fleet.maintenance_alerts(frame(spark, "sensor_readings", rows))
     expected = [(5, "LOW_BATTERY"), (19, "LOW_BATTERY"), (22, "OFFLINE")]
     assert values(alerts, "battery_level", "maintenance_type") == expected
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.millis import EVENT_ORDER, utc_day
-from tidewatch.operators import sensors, stocks
+from tidewatch.operators import fleet, sensors, stocks
 from tidewatch.operators.series import Series
 from tidewatch.operators.windows import WINDOW
 from tidewatch.rules import DEFAULT_RULES, Rules
@@ -54,7 +54,7 @@ def alert_history(
         (layouts.VOLUME_SURGE_ALERTS, stocks.volume_surges(ticks, symbols, rules), WINDOW),
         (layouts.volatility_alerts(rules), volatile),
         (layouts.SENSOR_ANOMALY_ALERTS, sensors.anomalies(measured, channels, rules), WINDOW),
-        (layouts.MAINTENANCE_ALERTS, sensors.maintenance_alerts(readings, rules)),
+        (layouts.MAINTENANCE_ALERTS, fleet.maintenance_alerts(readings, rules)),
         (layouts.WEATHER_DEVIATION_ALERTS, deviations, "weather_record_id"),
     ]
     return reduce(DataFrame.unionByName, (_alert_records(*kind) for kind in kinds))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.folds import Fold
 from tidewatch.functions.millis import DAY_MS, EVENT_ORDER, HOUR_MS, on_time
 from tidewatch.functions.values import holds
-from tidewatch.operators import sensors
+from tidewatch.operators import fleet, sensors
 from tidewatch.operators.series import Series, first_rows, running, with_previous
 from tidewatch.operators.temporal import with_nearest
 from tidewatch.rules import DEFAULT_RULES, Rules
@@ -52,7 +52,7 @@ def thermometer_calibration(
 def battery_forecast(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fit the drain of each sensor's current battery, and the days until it needs maintenance."""
     level, event_ms = F.col("battery_level"), F.col("event_ms")
-    reports = sensors.battery_reports(readings).where(
+    reports = fleet.battery_reports(readings).where(
         level.between(0, 100) & on_time(rules.lateness_ms)
     )
     series = Series.balanced(reports, ["sensor_id"], EVENT_ORDER)

@@ -1,5 +1,6 @@
 """Each sensor's normal level and noise, found by sigma clipping."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,9 @@ def clipped_baselines(
     large = materialize(sizes.where(F.col("reading_count") > in_row_limit))
     if large.isEmpty():
         return _clip_in_rows(readings, sigmas, max_passes)
-    return _clip_in_rows(
-        look_up(readings, large, _GROUP, "left_anti"), sigmas, max_passes
-    ).unionByName(_clip_by_aggregation(look_up(readings, large, _GROUP), sigmas, max_passes))
+    small_groups = _clip_in_rows(look_up(readings, large, _GROUP, "left_anti"), sigmas, max_passes)
+    large_groups = _clip_by_aggregation(look_up(readings, large, _GROUP), sigmas, max_passes)
+    return small_groups.unionByName(large_groups)
 
 
 def _clip_in_rows(readings: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
@@ -114,6 +115,6 @@ def _clip_by_aggregation(readings: DataFrame, sigmas: float, max_passes: int) ->
     return reduce(DataFrame.unionByName, settled)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

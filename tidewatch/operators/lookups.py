@@ -13,8 +13,8 @@ def look_up(
 
     Adaptive execution splits only a join that reads both sides straight from a shuffle. Summaries
     that were just grouped by the join keys are not shuffled again, which would leave all rows of a
-    busy key to one task. Joining on the keys packed into one value asks for that shuffle. Spark
-    still broadcasts the summaries instead when it finds them small.
+    busy key to one task. Joining on the keys' hash as well asks for that shuffle. Spark still
+    broadcasts the summaries instead when it finds them small.
     """
-    packed = summaries.withColumn("_lookup_key", F.struct(*keys)).drop(*keys)
-    return rows.join(packed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, summaries))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

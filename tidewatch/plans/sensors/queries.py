@@ -8,7 +8,7 @@ from tidewatch.functions.millis import EVENT_ORDER
 from tidewatch.functions.values import map_pairs
 from tidewatch.loads.json_lines import export_json_lines, import_json_lines
 from tidewatch.models import sensor_fits
-from tidewatch.operators import baselines, sensors
+from tidewatch.operators import baselines, fleet, sensors
 from tidewatch.operators.series import Series
 from tidewatch.sources.schemas import SENSOR_READINGS, TABLES, WEATHER_REPORTS
 from tidewatch.sources.tables import read_table
@@ -66,17 +66,17 @@ def sensor_weather_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_maintenance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that show a battery under 20%, or were over five minutes old on arrival."""
-    return sensors.maintenance_alerts(_readings(spark, data_dir))
+    return fleet.maintenance_alerts(_readings(spark, data_dir))
 
 
 def sensor_maintenance_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance alerts grouped into incidents, with when each was cleared."""
-    return sensors.maintenance_incidents(_readings(spark, data_dir))
+    return fleet.maintenance_incidents(_readings(spark, data_dir))
 
 
 def firmware_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed checks and calibration age, compared across firmware versions."""
-    return sensors.firmware_health(_readings(spark, data_dir))
+    return fleet.firmware_health(_readings(spark, data_dir))
 
 
 def sensor_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,11 +95,11 @@ def _changed_verdicts(
     touched = events.where(is_new | (is_due & ~was_due)).select(*place).distinct()
     events = look_up(events, touched, place, "left_semi")
 
-    def nearest(counts: Column) -> Column:
+    def nearest(counted: Column) -> Column:
         in_period = F.col("period") == own_period
         return F.struct(
-            F.max(F.when(counts & in_period, event_ms)).alias("last_here"),
-            F.min(F.when(counts & ~in_period, event_ms)).alias("first_next"),
+            F.max(F.when(counted & in_period, event_ms)).alias("last_here"),
+            F.min(F.when(counted & ~in_period, event_ms)).alias("first_next"),
         )
 
     def settled(by: Column) -> Column:
