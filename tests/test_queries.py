@@ -1,5 +1,8 @@
 """Every ready-made query against the SQL that defines it."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support.compare import assert_matches_sql
@@ -41,3 +44,8 @@ def test_empty_tables(spark, empty_dir, name):
         assert result.where("input_rows > 0").isEmpty()
     else:
         assert result.collect() == []
+
+
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^- \*\*`(\w+)`", text, re.MULTILINE) == list(QUERIES)

@@ -84,17 +84,18 @@ class OwnFolder(Folder):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder for intermediate results that every executor can reach.
+    """This application's folder for intermediate results, which every executor can reach.
 
-    It lies in ``spark.checkpoint.dir``. Only a local session without that setting falls back to a
-    temporary folder; a cluster without it is an error.
+    It lies in ``spark.checkpoint.dir``, or is the context's checkpoint folder. Only a local session
+    that has neither falls back to a temporary folder; on a cluster that is an error.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_DIR, None):
+        return f"{configured.rstrip('/')}/tidewatch-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and not is_local(spark):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tidewatch-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidewatch-"))
     return context.getCheckpointDir()
 
 
