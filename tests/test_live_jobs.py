@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import plain_wire
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.live import LiveRun
 from tests.support.odd_tables import TICK_V2
 from tests.support.rows import (
@@ -25,6 +25,7 @@ from tests.support.rows import (
     tick,
     values,
 )
+from tidewatch import Rules
 from tidewatch.loads.messages import quarantine_table
 from tidewatch.session import temporary_settings
 from tidewatch.sources.registry import SchemaRegistry, SchemaVersion
@@ -42,6 +43,7 @@ from tidewatch.streaming import (
 )
 from tidewatch.streaming.deployment import Flow, Job
 from tidewatch.streaming.progress import COUNT_STATE_ROWS, read_progress
+from tidewatch.streaming.replay import replay
 from tidewatch.streaming.runner import run_jobs
 
 
@@ -293,6 +295,23 @@ def test_many_small_triggers_give_the_same_results_and_free_old_state(spark, liv
     assert (run.deployment.state / "tick-panes").names("batch=") == ["batch=10", "batch=11"]
 
 
+def test_other_rules_give_the_same_alerts_however_the_input_is_cut(spark, odd_dir):
+    rules = Rules(
+        lateness_ms=HOUR,
+        hop_ms=MINUTE // 2,
+        average_window_ms=MINUTE,
+        surge_window_ms=3 * MINUTE,
+        volatility_prices=3,
+    )
+    at_once, in_parts = (
+        replay(spark, odd_dir, ["stock_prices"], stocks.stock_alerts, min_deliveries=n, rules=rules)
+        for n in (1, 4)
+    )
+    alerts = stocks.published_stock_alerts(in_parts.output)
+    assert {start % MINUTE for start in values(alerts, "window_start_ms")} == {0, MINUTE // 2}
+    assert_same_rows(alerts, stocks.published_stock_alerts(at_once.output))
+
+
 def test_all_jobs_stop_when_one_fails(spark, live):
     run = live(trigger_seconds=0.1)
     run.put(stock_prices=[tick()])
