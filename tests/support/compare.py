@@ -55,7 +55,9 @@ def assert_same_rows(
     )
 
 
-def assert_matches_sql(actual: DataFrame, name: str, data_dir: str | Path) -> None:
+def assert_matches_sql(
+    actual: DataFrame | Iterable[Record], name: str, data_dir: str | Path
+) -> None:
     """Compare with the SQL that defines the query ``name``."""
     expected = sql_rows(name, data_dir)
     assert expected, "these tables give the query nothing to return"

@@ -1,13 +1,19 @@
-"""Every ready-made query against the SQL that defines it."""
+"""Every ready-made query against the SQL that defines it.
+
+On small tables a query mostly waits for planning and job start-up, so several run at a time. That
+also shows that they can share a session.
+"""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, records
 from tests.support.odd_tables import VERSIONS
 from tests.support.rows import write_table
+from tidewatch.operators.cuts import MIN_HEAVY_ROWS
 from tidewatch.plans.catalog import defining_sql, queries
 from tidewatch.sources.schemas import SCHEMA_VERSIONS, TABLES
 from tidewatch.streaming import replay
@@ -16,34 +22,60 @@ QUERIES = queries()
 DEFINED_BY_SQL = [name for name in QUERIES if defining_sql(name)]
 
 
+def run_queries(request, spark, tables: str) -> dict[str, Future]:
+    """The rows of the queries that the selected tests ask the requesting fixture for."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+
+    def rows_of(name: str) -> list[dict]:
+        return records(QUERIES[name](spark, tables))
+
+    with ThreadPoolExecutor(4) as pool:
+        names = (test.callspec.params["name"] for test in tests)
+        return {name: pool.submit(rows_of, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def generated_results(request, spark, data_dir):
+    return run_queries(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    """With keys cut into slices of a few rows, and live jobs stopped and restarted twice."""
+    session = spark.newSession()
+    session.conf.set(MIN_HEAVY_ROWS, "3")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(replay, "_deliveries_needed", lambda *_: 3)
+        return run_queries(request, session, odd_dir)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
+def empty_results(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-tables")
     for table in TABLES:
         write_table(folder, table, VERSIONS if table == SCHEMA_VERSIONS else [])
-    return str(folder)
+    return run_queries(request, spark, str(folder))
 
 
 @pytest.mark.parametrize("name", DEFINED_BY_SQL)
-def test_generated_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_generated_tables(generated_results, data_dir, name):
+    assert_matches_sql(generated_results[name].result(), name, data_dir)
 
 
 @pytest.mark.parametrize("name", DEFINED_BY_SQL)
-def test_odd_tables_with_sliced_keys_and_restarts(spark, odd_dir, tiny_slices, monkeypatch, name):
-    monkeypatch.setattr(replay, "_deliveries_needed", lambda *_: 3)
-    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+def test_odd_tables_with_sliced_keys_and_restarts(odd_results, odd_dir, name):
+    assert_matches_sql(odd_results[name].result(), name, odd_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_empty_tables(empty_results, name):
+    rows = empty_results[name].result()
     if name == "analytics_service":
-        assert [(row.records, row.entities) for row in result.collect()] == [(0, 0)] * 11
+        assert [(row["records"], row["entities"]) for row in rows] == [(0, 0)] * 11
     elif name == "live_progress_metrics":
-        assert result.where("input_rows > 0").isEmpty()
+        assert all(row["input_rows"] == 0 for row in rows)
     else:
-        assert result.collect() == []
+        assert rows == []
 
 
 def test_every_query_is_documented():
