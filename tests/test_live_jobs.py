@@ -4,6 +4,7 @@ import os
 import threading
 import time
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -27,7 +28,6 @@ from tests.support.rows import (
 )
 from tidewatch import Rules
 from tidewatch.loads.messages import quarantine_table
-from tidewatch.session import temporary_settings
 from tidewatch.sources.registry import SchemaRegistry, SchemaVersion
 from tidewatch.sources.schemas import STREAMS
 from tidewatch.sources.tables import watch_table
@@ -49,8 +49,7 @@ from tidewatch.streaming.runner import run_jobs
 
 @pytest.fixture
 def live(spark, tmp_path):
-    with temporary_settings(spark, {COUNT_STATE_ROWS: "true"}):
-        yield lambda *jobs, **settings: LiveRun(spark, tmp_path, *jobs, **settings)
+    return partial(LiveRun, spark, tmp_path, spark_settings={COUNT_STATE_ROWS: "true"})
 
 
 def members(records: list[dict], *names: str) -> list[tuple]:

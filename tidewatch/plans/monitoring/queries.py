@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.values import map_pairs
 from tidewatch.operators import delivery, quality, rates
-from tidewatch.session import temporary_settings
 from tidewatch.sources.schemas import METRIC_SAMPLES, PUBLISH_LOG, STREAMS
 from tidewatch.sources.tables import read_streams, read_table
 from tidewatch.streaming import checks as live
@@ -26,8 +25,8 @@ def live_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     The history is replayed in two deliveries at least. ``backlog_rows`` is the input that a flow
     still had before it when a trigger ended.
     """
-    with temporary_settings(spark, {COUNT_STATE_ROWS: "true"}):
-        run = replay(spark, data_dir, STREAMS, live.ingest_metrics, segments, min_deliveries=2)
+    jobs, settings = (live.ingest_metrics, segments), {COUNT_STATE_ROWS: "true"}
+    run = replay(spark, data_dir, STREAMS, *jobs, min_deliveries=2, spark_settings=settings)
     from_last = Window.partitionBy("flow").orderBy(F.desc("batch_id"))
     return read_progress(run.output).select(
         "flow",

@@ -1,7 +1,7 @@
 """What a live job is, and the surroundings it runs in."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +41,9 @@ class Deployment:
     ``trigger_seconds`` is the pace of micro-batches; without it jobs stop when input runs out.
     ``arrival_skew_ms`` is how far out of arrival order micro-batches may be, as when one broker
     partition is read behind another. State is kept that much longer.
-    ``join_lanes`` is the number of tasks that share one key of a stream-to-stream join, and
-    ``shuffle_partitions`` overrides the session's. Both shape the saved state, and cannot be
-    changed without starting from an empty ``state`` folder.
+    ``join_lanes`` is the number of tasks that share one key of a stream-to-stream join. It is part
+    of the join's state, and cannot be changed without starting from an empty ``state`` folder.
+    ``spark_settings`` override the session's for these jobs alone.
     """
 
     spark: SparkSession
@@ -55,7 +55,7 @@ class Deployment:
     trigger_seconds: float | None = None
     arrival_skew_ms: int = 0
     join_lanes: int = 1
-    shuffle_partitions: int | None = None
+    spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     def arrivals(self, table: str, watermark: bool = False) -> DataFrame:
         """A table's stream, tapped for the progress reports.

@@ -1,14 +1,14 @@
 """Running the live jobs over stored history, as if it were arriving."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.operators.cuts import with_cuts_passed
 from tidewatch.rules import DEFAULT_RULES, Rules
-from tidewatch.session import concurrently, parallelism
+from tidewatch.session import SHUFFLE_PARTITIONS, concurrently, parallelism
 from tidewatch.sources.tables import read_table, table_path, watch_table
 from tidewatch.storage import Folder, work_folder
 from tidewatch.streaming.deployment import Deployment, Job
@@ -29,6 +29,7 @@ def replay(
     *jobs: Job,
     min_deliveries: int = 1,
     rules: Rules = DEFAULT_RULES,
+    spark_settings: Mapping[str, str] | None = None,
 ) -> Deployment:
     """Run ``jobs`` over the stored ``tables``, with their output and state in a new work folder.
 
@@ -39,6 +40,7 @@ def replay(
     work = work_folder(spark, "replay")
     stored_bytes = sum(Folder(spark, table_path(data_dir, table)).size_bytes() for table in tables)
     deliveries = max(min_deliveries, _deliveries_needed(spark, stored_bytes))
+    partitions = _partitions_needed(spark, stored_bytes // deliveries)
     inbox = data_dir if deliveries == 1 else (work / "inbox").path
     deployment = Deployment(
         spark,
@@ -46,7 +48,7 @@ def replay(
         work / "output",
         work / "state",
         rules,
-        shuffle_partitions=_partitions_needed(spark, stored_bytes // deliveries),
+        spark_settings={SHUFFLE_PARTITIONS: str(partitions), **(spark_settings or {})},
     )
     if deliveries == 1:
         run_jobs(deployment, *jobs)

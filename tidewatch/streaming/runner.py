@@ -96,11 +96,12 @@ def _settings_for(deployment: Deployment, flow: Flow) -> dict[str, str]:
     defaults = {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB_DEFAULTS
     return {
         **{name: spark.conf.get(name, None) or value for name, value in defaults.items()},
-        SHUFFLE_PARTITIONS: str(deployment.shuffle_partitions or parallelism(spark)),
+        SHUFFLE_PARTITIONS: str(parallelism(spark)),
         # Other flows can leave expired state to their next batch with input.
         "spark.sql.streaming.noDataMicroBatches.enabled": str(flow.emits_on_watermark).lower(),
         # Without this, a session's events are shuffled one by one instead of summarised first.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         # A cached micro-batch lives for seconds, which doesn't repay compressing it.
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        **deployment.spark_settings,
     }
