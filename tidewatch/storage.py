@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewatch.session import is_local
+from tidewatch.session import is_local, temporary_settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -109,10 +110,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table also tells Spark its true size and can be read column by column.
     """
+    return _stored(rows, work_folder(rows.sparkSession, "interim"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that nothing reads after the block. It is then removed."""
     spark = rows.sparkSession
-    path = work_folder(spark, "interim").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(spark, work_folder(spark, "interim").path)
+    try:
+        yield _stored(rows, folder)
+    finally:
+        folder.remove()
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block Spark deletes each action's shuffle files as soon as the action has ended.
+
+    It suits steps that end in a stored table, after which nothing can need those files.
+    """
+    return temporary_settings(spark, {_FREE_SHUFFLES: "true"})
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path, compression="zstd")
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
