@@ -1,9 +1,13 @@
 """Exchanging records as JSON lines without losing nulls, NaN, long integers or any text."""
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewatch.storage import Folder, materialize
@@ -32,7 +36,36 @@ def import_json_lines(folder: Folder, schema: StructType) -> JsonImport:
     # the query. Storing the parsed lines settles it once, with the whole schema.
     lines = materialize(reader.json(folder.path).withColumn("_file", F.col("_metadata.file_path")))
     line = F.col(_UNREADABLE)
+    retried = materialize(_parsed_again(lines.where(line.isNotNull())))
     return JsonImport(
-        records=lines.where(line.isNull()).select(*schema.names),
-        unreadable=lines.where(line.isNotNull()).select("_file", line).toDF("file", "line"),
+        records=lines.union(retried).where(line.isNull()).select(*schema.names),
+        unreadable=retried.where(line.isNotNull()).select("_file", line).toDF("file", "line"),
     )
+
+
+def _parsed_again(refused: DataFrame) -> DataFrame:
+    """Spark's parser also refuses sound lines, for a very long name or text. Python's does not."""
+    layout = to_arrow_schema(refused.schema)
+
+    def typed(value: object, kind: pa.DataType) -> object:
+        if pa.types.is_struct(kind) and isinstance(value, dict):
+            return {field.name: typed(value.get(field.name), field.type) for field in kind}
+        if pa.types.is_map(kind) and isinstance(value, dict):
+            return {key: typed(item, kind.item_type) for key, item in value.items()}
+        is_special = pa.types.is_floating(kind) and value in ("NaN", "Infinity", "-Infinity")
+        return float(value) if is_special else value
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        record = pa.struct(layout)
+        for batch in batches:
+            rows = batch.to_pylist()
+            for index, row in enumerate(rows):
+                try:
+                    parsed = typed(json.loads(row[_UNREADABLE]), record) | {_UNREADABLE: None}
+                    pa.scalar(parsed, record)
+                except (ValueError, TypeError, OverflowError, RecursionError):
+                    continue
+                rows[index] = parsed
+            yield pa.RecordBatch.from_pylist(rows, layout)
+
+    return refused.mapInArrow(parse, refused.schema)

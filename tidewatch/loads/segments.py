@@ -36,9 +36,15 @@ class SegmentHistory:
             self._periods.replace(self._periods_of(self._hours.read()), load_id)
             return
 
-        users = events.select("user_id").distinct()
-        wanted = self._periods_of(self._hours.read().join(users, "user_id", "left_semi"))
-        stored = self._periods.read().join(users, "user_id", "left_semi")
+        scopes = materialize(self._scopes(added))
+        first_ms = scopes.agg(F.min("resume_ms")).first()[0]
+
+        def resumed(table: VersionedTable, time: str) -> DataFrame:
+            recent = table.read().where(F.col(time) >= F.lit(first_ms)).join(scopes, "user_id")
+            return recent.where(F.col(time) >= F.col("resume_ms")).drop("resume_ms")
+
+        wanted = self._periods_of(resumed(self._hours, WINDOW))
+        stored = resumed(self._periods, "valid_from_ms")
         # A period that is on both sides cancels out, so its day is not rewritten for its sake.
         differences = materialize(
             wanted.withColumn("side", F.lit(1))
@@ -53,6 +59,18 @@ class SegmentHistory:
     def read(self) -> DataFrame:
         return self._periods.read().drop(DAY)
 
+    def _scopes(self, added: DataFrame) -> DataFrame:
+        """Where each user's periods must be worked out anew: from the last one that begins before
+        the earliest changed hour, or without such a period, from that hour.
+        """
+        changed = added.groupBy("user_id").agg(F.min(WINDOW).alias("changed_ms"))
+        first_ms = F.lit(changed.agg(F.min("changed_ms")).first()[0])
+        lasts = F.col("is_current") | (F.col("valid_to_ms") >= first_ms)
+        reaching = self._periods.read().where(lasts)
+        before = F.when(F.col("valid_from_ms") < F.col("changed_ms"), F.col("valid_from_ms"))
+        resume_ms = F.coalesce(F.max(before), F.min("changed_ms")).alias("resume_ms")
+        return changed.join(reaching, "user_id", "left").groupBy("user_id").agg(resume_ms)
+
     def _periods_of(self, hours: DataFrame) -> DataFrame:
         return segment_periods(hours, self._rules).withColumn(DAY, utc_day("valid_from_ms"))
 

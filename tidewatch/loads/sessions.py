@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.millis import utc_day
+from tidewatch.functions.millis import DAY_MS, floor_to, utc_day
+from tidewatch.operators.reach import overlapping
 from tidewatch.operators.sessions import SESSION, SPAN, event_spans, merge_spans
 from tidewatch.rules import DEFAULT_RULES, Rules
 from tidewatch.sinks.versioned import VersionedTable, load_id_of
@@ -29,7 +30,8 @@ class SessionTable:
     def merge(self, events: DataFrame) -> None:
         """Add ``session_events``: they start sessions, extend stored ones or join them.
 
-        Only the days of affected sessions are rewritten. The same events are loaded only once.
+        Only sessions that reach the events' days are read, and only the days of affected sessions
+        are rewritten. The same events are loaded only once.
         """
         load_id, earlier_loads = load_id_of(events), self._table.loads()
         if load_id in earlier_loads:
@@ -40,8 +42,12 @@ class SessionTable:
         if not earlier_loads:
             self._table.replace(self._changed_sessions(spans, load_id), load_id)
             return
+        gap_ms = self._rules.session_gap_ms
+        days = events.select(floor_to("event_ms", DAY_MS)).distinct().collect()
+        reached = [(day - gap_ms, day + DAY_MS + gap_ms) for (day,) in days]
         stored = (
             self._table.read()
+            .where(overlapping("start_ms", "end_ms", reached))
             .join(spans, "session_id", "left_semi")
             .withColumns({"new_events": F.lit(0), "replaces": F.array("start_ms")})
         )

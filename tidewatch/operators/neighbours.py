@@ -4,7 +4,8 @@ Positions are points on the unit sphere and meet on a grid of cubes, which has n
 or at longitude 180. Stations are not paired with one another. Those within a few kilometres form a
 *patch*; of the neighbours that a whole patch shares, the warmest and the coldest cancel out of
 every member's median and are only counted. However many stations crowd into one town, each then
-looks at just a few middle values, and at the stations on the rim of its reach.
+looks at just a few middle values, and at the stations on the rim of its reach. Crowded patches are
+divided, which narrows that rim.
 """
 
 import math
@@ -33,9 +34,7 @@ def neighbour_check(
     """Each station's hourly temperature against its neighbours' median, if it has two or more."""
     reach = 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)
     position = F.col("position")
-    patch_width = reach / _PATCHES_PER_RADIUS
-    patch = F.struct(*(_cell(position[axis], patch_width).alias(axis) for axis in _AXES))
-    stations = materialize(_station_hours(reports).withColumn("patch", patch))
+    stations = materialize(_in_patches(_station_hours(reports), reach / _PATCHES_PER_RADIUS))
     nearby = look_up(stations, _candidates(stations, reach), _PATCH).where(
         F.col("is_shared") | (_distance(position, F.col("source")) <= reach)
     )
@@ -78,6 +77,22 @@ def _station_hours(reports: DataFrame) -> DataFrame:
     return hours.withColumn("position", position).drop("geo")
 
 
+def _in_patches(stations: DataFrame, width: float) -> DataFrame:
+    """Add ``patch``: a cube of ``width``, divided the more finely the more stations it holds.
+
+    Every patch looks at all stations in its reach, and every member at those on the patch's rim.
+    The sum of the two is least if the side is divided by the cube root of the members.
+    """
+
+    def corner(side: Column | float) -> Column:
+        return F.struct(*(_cell(F.col("position")[axis], side).alias(axis) for axis in _AXES))
+
+    placed = stations.withColumn("patch", corner(width))
+    crowds = placed.groupBy(*_PATCH).agg(F.round(F.cbrt(F.count("*"))).alias("division"))
+    finer = F.struct("patch", corner(width / F.col("division")).alias("part"))
+    return look_up(placed, crowds, _PATCH).withColumn("patch", finer).drop("division")
+
+
 def _candidates(stations: DataFrame, reach: float) -> DataFrame:
     """For each patch, the temperatures that can decide a member's median.
 
@@ -141,5 +156,5 @@ def _distance(one: Column, other: Column) -> Column:
     return F.sqrt(sum((one[axis] - other[axis]) ** 2 for axis in _AXES))
 
 
-def _cell(coordinate: Column, width: float) -> Column:
+def _cell(coordinate: Column, width: Column | float) -> Column:
     return F.floor(coordinate / width)
