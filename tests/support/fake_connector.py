@@ -30,7 +30,7 @@ class FakeConnector(DataSource):
 
     def schema(self) -> str:
         return """key binary, value binary, topic string,
-            partition int, offset long, timestamp timestamp"""
+            partition int, offset long, timestamp timestamp, timestampType int"""
 
     def reader(self, schema):
         return _Reader(self.options)

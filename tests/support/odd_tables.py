@@ -127,6 +127,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         "topic_messages": messages,
         "publish_log": list(_sends(dice, messages)),
         "metric_samples": list(_samples(dice)),
+        "service_roster": list(_roster(dice)),
     }
     for name, rows in tables.items():
         write_table(folder, name, dice.sample(rows, len(rows)))
@@ -266,3 +267,14 @@ def _samples(dice: _Dice) -> Iterator[dict]:
                     "counter_value": dice.mostly(int(value), None, -1, share=0.03),
                 }
                 yield from [sample] * dice.mostly(1, 2)
+
+
+def _roster(dice: _Dice) -> Iterator[dict]:
+    for period_id in range(30):
+        from_ms = START + dice.randrange(30) * 10 * MINUTE
+        yield {
+            "period_id": period_id,
+            "instance_id": dice.choice(["a", "A", "a ", "", None]),
+            "from_ms": dice.mostly(from_ms, None, -(2**63), share=0.1),
+            "until_ms": dice.mostly(from_ms + dice.randrange(-1, 5) * 10 * MINUTE, None, share=0.1),
+        }

@@ -1,14 +1,19 @@
 """The ways in which operators handle groups that are too large to take whole."""
 
 from collections import defaultdict
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql
-from tests.support.rows import report, values, write_table
+from tests.support.inspection import rows_made_by
+from tests.support.rows import event, frame, reading, report, tick, values, write_table
 from tidewatch.operators import baselines, sensors
 from tidewatch.operators.components import connected_components
+from tidewatch.operators.neighbours import neighbour_check
 from tidewatch.plans.catalog import queries
 from tidewatch.session import temporary_settings
 from tidewatch.sources.tables import read_table
@@ -56,3 +61,43 @@ def test_neighbours_in_crowded_towns(spark, tmp_path):
     write_table(tmp_path, "weather_reports", rows)
     name = "weather_neighbour_check"
     assert_matches_sql(QUERIES[name](spark, str(tmp_path)), name, tmp_path)
+
+
+def test_twice_the_stations_make_far_fewer_than_four_times_the_pairs(spark):
+    dice = Random(5)
+
+    def station(number: int) -> dict:
+        geo = {"latitude": dice.random() / 2, "longitude": dice.random() / 2}
+        return report(0, dice.gauss(15, 8), station_id=f"s{number}", geo=geo)
+
+    def joined_rows(count: int) -> int:
+        reports = frame(spark, "weather_reports", map(station, range(count)))
+        return rows_made_by(neighbour_check(reports), "Join")
+
+    assert joined_rows(4_000) < 3.4 * joined_rows(2_000)
+
+
+@pytest.fixture(scope="module")
+def one_cell_dir(tmp_path_factory) -> str:
+    """Tables whose rows all have one key and lie within one second."""
+    folder = tmp_path_factory.mktemp("one-cell")
+    write_table(folder, "stock_prices", [tick(at) for at in range(400)])
+    write_table(folder, "user_events", [event(at, "SEARCH", page="aapl") for at in range(5)])
+    write_table(folder, "sensor_readings", [reading(at, at % 40) for at in range(400)])
+    write_table(folder, "weather_reports", [report(at, 3.0 * at) for at in range(5)])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["stock_interest_job", "sensor_monitoring_job", "sensor_weather_deviations"]
+)
+def test_the_pairs_of_one_key_and_moment_are_made_by_several_tasks(spark, one_cell_dir, name):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        rows = QUERIES[name](spark, one_cell_dir)
+        assert_matches_sql(rows, name, one_cell_dir)
+        if name == "sensor_weather_deviations":
+            tasks = set(values(rows.select(F.spark_partition_id().alias("task")), "task"))
+        else:
+            files = (Path(urlparse(file).path) for file in rows.inputFiles() if "correlat" in file)
+            tasks = {file.name.split("-")[1] for file in files if file.stat().st_size}
+    assert len(tasks) > 1

@@ -27,7 +27,8 @@ from tests.support.rows import (
     values,
 )
 from tidewatch import Rules
-from tidewatch.loads.messages import quarantine_table
+from tidewatch.loads.messages import Quarantine
+from tidewatch.session import temporary_settings
 from tidewatch.sources.registry import SchemaRegistry, SchemaVersion
 from tidewatch.sources.schemas import STREAMS
 from tidewatch.sources.tables import watch_table
@@ -43,7 +44,7 @@ from tidewatch.streaming import (
 )
 from tidewatch.streaming.deployment import Flow, Job
 from tidewatch.streaming.progress import COUNT_STATE_ROWS, read_progress
-from tidewatch.streaming.replay import replay
+from tidewatch.streaming.replay import DELIVERY_MS, MIN_DELIVERIES, replay
 from tidewatch.streaming.runner import run_jobs
 
 
@@ -224,13 +225,13 @@ def test_redelivered_messages_count_once_even_after_a_crash(live):
     run.deliver(topic_messages=[good, bad])
 
     assert values(messages.archive_table(run.output).read(), "offset_no") == [1, 2, 3]
-    assert (run.output / "archive" / "topic=stock_prices" / "day=2025-03-03").exists()
+    assert (run.output / "archive" / "topic_folder=stock_prices" / "day=2025-03-03").exists()
     summary = messages.outcome_summary(run.output)
     assert values(summary, "messages", "rejected", "accepted", "findings") == [(3, 1, 2, 2)]
     found = messages.finding_table(run.output).read()
     findings = values(found, "offset_no", "record_key", "finding")
     assert findings == [(1, "AAPL", "HIGH_VOLUME"), (3, "AAPL", "HIGH_VOLUME")]
-    quarantined = values(quarantine_table(run.output).read(), "reason", "payload")
+    quarantined = values(Quarantine(run.output).read(), "reason", "payload")
     assert quarantined == [("INVALID_PRICE", bad["payload"])]
 
 
@@ -302,10 +303,11 @@ def test_other_rules_give_the_same_alerts_however_the_input_is_cut(spark, odd_di
         surge_window_ms=3 * MINUTE,
         volatility_prices=3,
     )
-    at_once, in_parts = (
-        replay(spark, odd_dir, ["stock_prices"], stocks.stock_alerts, min_deliveries=n, rules=rules)
-        for n in (1, 4)
-    )
+    runs = []
+    for settings in ({MIN_DELIVERIES: "1", DELIVERY_MS: str(99 * DAY)}, {MIN_DELIVERIES: "4"}):
+        with temporary_settings(spark, settings):
+            runs.append(replay(spark, odd_dir, ["stock_prices"], stocks.stock_alerts, rules=rules))
+    at_once, in_parts = runs
     alerts = stocks.published_stock_alerts(in_parts.output)
     assert {start % MINUTE for start in values(alerts, "window_start_ms")} == {0, MINUTE // 2}
     assert_same_rows(alerts, stocks.published_stock_alerts(at_once.output))
@@ -315,7 +317,7 @@ def test_all_jobs_stop_when_one_fails(spark, live):
     run = live(trigger_seconds=0.1)
     run.put(stock_prices=[tick()])
     started = []
-    jobs = users.segments, crashing_after_writing(stocks.latest_quotes)
+    jobs = dashboards.segments, crashing_after_writing(stocks.latest_quotes)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         run_jobs(run.deployment, *jobs, on_running=started.extend)
     assert len(started) == 2 and not spark.streams.active
@@ -323,7 +325,7 @@ def test_all_jobs_stop_when_one_fails(spark, live):
 
 def test_jobs_stop_on_request(spark, live):
     run, stop = live(trigger_seconds=1), threading.Event()
-    run_jobs(run.deployment, users.segments, on_running=lambda _: stop.set(), stop=stop)
+    run_jobs(run.deployment, dashboards.segments, on_running=lambda _: stop.set(), stop=stop)
     assert not spark.streams.active
 
 
@@ -345,10 +347,9 @@ def test_dashboards_get_only_the_windows_that_changed(live):
         *[("live-sensor-statistics", 2, 2.0)] * 10,
         ("market-overview-feed", 1, 15.0),
     ]
-    progress = read_progress(run.output).where("flow = 'live-moving-averages'")
+    progress = read_progress(run.output).where("flow = 'live-sensor-statistics'")
     assert min(values(progress, "processing_ms")) > 0
     assert values(progress, "batch_id", "input_rows", "state_rows", "tapped_records") == [
-        (0, 2, 10, {"stock_prices": 2, "live-moving-averages": 10}),
-        (1, 1, 10, {"stock_prices": 1, "live-moving-averages": 5}),
+        (batch, 1, 10, {"sensor_readings": 1, "live-sensor-statistics": 10}) for batch in (0, 1)
     ]
     assert not list(Path(run.output.path).rglob("_pending-*"))

@@ -1,6 +1,7 @@
 """Stored tables: loads can be repeated, touch only what they must, and appear all at once."""
 
 import json
+import math
 from pathlib import Path
 
 import pytest
@@ -8,15 +9,29 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, records, sql_rows
-from tests.support.rows import DAY, HOUR, MINUTE, START, event, frame, reading, tick, values
+from tests.support.inspection import unreadable_rows
+from tests.support.rows import (
+    DAY,
+    HOUR,
+    MINUTE,
+    START,
+    event,
+    frame,
+    reading,
+    tick,
+    values,
+    write_table,
+)
 from tidewatch.loads.alerts import AlertTable, alert_history
 from tidewatch.loads.bars import BarTable
 from tidewatch.loads.json_lines import import_json_lines
 from tidewatch.loads.segments import SegmentHistory
 from tidewatch.loads.sessions import SessionTable
+from tidewatch.plans.sensors.queries import sensor_json_roundtrip
 from tidewatch.plans.services.queries import all_alerts
 from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.sources.schemas import TABLES
+from tidewatch.storage import made_in
 
 
 def days_written(folder, version: int) -> list[str]:
@@ -37,8 +52,10 @@ def test_only_a_writers_own_unused_versions_are_removed(spark, folder):
         return spark.range(number, number + 1).withColumn("day", F.lit(day))
 
     VersionedTable(folder, ["day"]).replace(row("a", 0), "inherited")
-    table = VersionedTable(folder, ["day"])
+    # From here on, as in a new process, which restarts its job for every load.
+    made_in(folder).clear()
     for number, day in enumerate("baaaa", 1):
+        table = VersionedTable(folder, ["day"])
         table.replace(row(day, number), f"load{number}")
         table.remove_superseded(keep=1)
     assert table.loads() == ["inherited", "load1", "load4", "load5"]
@@ -119,3 +136,25 @@ def test_unreadable_json_lines_are_reported(folder):
     loaded = import_json_lines(folder, TABLES["sensor_readings"])
     assert values(loaded.records, "record_id") == [1]
     assert values(loaded.unreadable, "line") == sorted(lines[1:3])
+
+
+def test_a_very_long_map_key_survives_json(spark, tmp_path):
+    key = "k" * 60_000
+    write_table(tmp_path, "sensor_readings", [reading(0, -math.inf, metadata={key: "é"})])
+    loaded = sensor_json_roundtrip(spark, str(tmp_path))
+    assert values(loaded, "event_ms", "reading", "metadata_pairs") == [
+        (START, -math.inf, [f"{key}=é"])
+    ]
+
+
+@pytest.mark.parametrize("make_table", [SessionTable, SegmentHistory])
+def test_a_merge_does_not_read_unrelated_days(spark, folder, make_table):
+    table = make_table(folder)
+    kinds = ["PURCHASE", "CLICK", "PURCHASE"]
+    history = [event(4 * DAY * number, kind) for number, kind in enumerate(kinds)]
+    table.merge(frame(spark, "user_events", history))
+    old_files = list(Path(folder.path).rglob("day=2025-03-03/*.parquet"))
+    assert old_files
+    with unreadable_rows(old_files):
+        table.merge(frame(spark, "user_events", [event(8 * DAY + 1)]))
+    assert table.read().count() == 3

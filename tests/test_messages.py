@@ -1,25 +1,42 @@
 """Publishing, decoding and checking raw messages, against doing it one message at a time."""
 
+import json
 import math
 import shutil
+import struct
 from collections import Counter, defaultdict
+from types import SimpleNamespace
+from unittest.mock import Mock, patch
 
 import pytest
 
 from tests.support import plain_wire
-from tests.support.compare import assert_same_rows
-from tests.support.odd_tables import VERSIONS
-from tests.support.rows import frame, reading, stored_rows, tick, values
-from tidewatch.loads.messages import load_decoded, load_quarantine
+from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.odd_tables import READING_V2, REPORT_V1, TICK_V2, VERSIONS
+from tests.support.rows import HOUR, START, frame, reading, stored_rows, tick, values, write_table
+from tidewatch.loads.conversions import SENSOR_PROTO, NullableTopic
+from tidewatch.loads.messages import decoded_table, load_decoded, load_messages, load_quarantine
 from tidewatch.loads.publishing import Publisher
 from tidewatch.operators.messages import decode_stream
 from tidewatch.plans.messages import queries
-from tidewatch.plans.services.queries import checks_service
+from tidewatch.plans.services.queries import (
+    analytics_from_raw_messages,
+    checks_service,
+    producer_service,
+)
 from tidewatch.session import temporary_settings
+from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.sources.registry import SchemaRegistry, SchemaVersion
-from tidewatch.sources.schemas import MESSAGE_KEYS, PAYLOADS, STREAMS
+from tidewatch.sources.schemas import (
+    MESSAGE_KEYS,
+    PAYLOADS,
+    POSITION,
+    STREAMS,
+    SUBJECTS,
+    WIRE_FORMATS,
+)
 from tidewatch.sources.tables import read_table
-from tidewatch.streaming import replay
+from tidewatch.streaming.replay import replay
 
 REGISTRY = SchemaRegistry(SchemaVersion(**version) for version in VERSIONS)
 ENVELOPE = ("partition_no", "offset_no", "record_key", "received_ms")
@@ -101,7 +118,7 @@ def test_quarantine(spark, tables):
 
 
 def test_checks_service(spark, tables, monkeypatch):
-    monkeypatch.setattr(replay, "_deliveries_needed", lambda *_: 2)
+    monkeypatch.setattr("tidewatch.plans.services.queries.catch_up", replay)
     counts = defaultdict(lambda: Counter(undecodable=0, rejected=0, accepted=0, findings=0))
     for message, record in plainly_decoded(tables):
         tally = counts[message["topic"]]
@@ -152,7 +169,7 @@ def test_publisher_counts_records_that_break_the_schema_once(spark, folder):
     for _ in range(2):
         publisher.publish("sensor_readings", frame(spark, "sensor_readings", rows))
     counts = publisher.counts("sensor_readings")
-    assert values(counts, *counts.columns) == [("avro", "sensor_readings", 1, 2)]
+    assert values(counts, *counts.columns) == [("avro", "sensor_readings", 1, 0, 2)]
 
 
 def test_repeated_loads_add_nothing_and_keep_the_bytes(spark, odd_dir, folder):
@@ -173,5 +190,224 @@ def test_files_left_by_a_killed_load_are_not_committed_later(spark, odd_dir, fol
     finished = load_quarantine(messages, REGISTRY, folder / "finished")
     # Made-up leftovers: where Hadoop keeps a finished task's files until its job commits.
     leftovers = tmp_path / "killed" / "quarantine" / "_temporary" / "0" / "task_1_0000_m_000000"
-    shutil.copytree(finished.folder.path, leftovers)
+    shutil.copytree(finished.entries.folder.path, leftovers)
     assert_same_rows(load_quarantine(messages, REGISTRY, folder / "killed").read(), finished.read())
+
+
+def test_a_topic_of_any_name_is_archived(spark, tmp_path):
+    topics = ["t" * 300, "", "a/b=c", "_hidden", "é", "123", "line\n"]
+    place = {"partition_no": 0, "offset_no": 0, "received_ms": START}
+    write_table(tmp_path, "topic_messages", [{"topic": topic, **place} for topic in topics])
+    assert values(queries.topic_archive(spark, str(tmp_path)), "topic") == sorted(topics)
+
+
+def test_an_unsupported_version_holds_back_only_its_own_messages(spark, odd_dir, folder):
+    def changed(version: dict) -> SchemaVersion:
+        text = version["schema_text"].replace("int64 market_cap", "uint64 market_cap")
+        return SchemaVersion(**{**version, "schema_text": text.replace('"map"', '"array"')})
+
+    messages = read_table(spark, odd_dir, "topic_messages")
+    quarantine = load_messages(messages, SchemaRegistry(map(changed, VERSIONS)), folder)
+    unsupported = quarantine.read().where("reason = 'UNSUPPORTED_SCHEMA'")
+    tags = {TICK_V2["schema_tag"], READING_V2["schema_tag"]}
+    assert set(values(unsupported, "schema_tag")) == tags
+    assert all(not decoded_table(folder, stream).read().isEmpty() for stream in STREAMS)
+
+
+def test_replaying_the_quarantine(spark, tables):
+    versions = stored_rows(tables, "schema_versions")
+    first_versions = [version for version in versions if version["version_no"] == 1]
+    expected = []
+    for message, record in plainly_decoded(tables):
+        if isinstance(first_reason := plain_wire.decode(message, first_versions), str):
+            recovered = isinstance(record, dict)
+            expected.append({
+                **{name: message[name] for name in POSITION},
+                "first_reason": first_reason,
+                "final_reason": None if recovered else record,
+                "version_no": 2 if recovered else None,
+                "entity": record[SUBJECTS[message["topic"]]] if recovered else None,
+                "event_ms": record["event_ms"] if recovered else None,
+            })
+    assert_same_rows(queries.quarantine_replay(spark, tables), expected)
+
+
+def test_an_interrupted_or_repeated_replay_loses_and_repeats_nothing(spark, odd_dir, folder):
+    messages = read_table(spark, odd_dir, "topic_messages")
+    quarantine = load_messages(messages, SchemaRegistry([]), folder)
+    with patch.object(VersionedTable, "upsert", side_effect=OSError("made-up crash")):
+        with pytest.raises(OSError):
+            quarantine.replay(REGISTRY)
+    for registry in (SchemaRegistry(REGISTRY.versions[:2]), REGISTRY, REGISTRY):
+        quarantine.replay(registry)
+
+    at_once = load_messages(messages, REGISTRY, folder / "at once")
+    assert_same_rows(quarantine.read(), at_once.read())
+    for stream in STREAMS:
+        assert_same_rows(*(decoded_table(at, stream).read() for at in (folder, folder / "at once")))
+
+
+def test_migrating_the_sensor_topic(spark, tables):
+    def sized(number: int, content: bytes) -> bytes:
+        return plain_wire.varint(number << 3 | 2) + plain_wire.varint(len(content)) + content
+
+    flat_fields = SENSOR_PROTO.replace("map<string, string> metadata = 8;", "")
+    version = {**TICK_V2, "schema_text": flat_fields}
+    expected = []
+    for message, record in plainly_decoded(tables):
+        if message["topic"] == "sensor_readings" and isinstance(record, dict):
+            entries = sorted(record.pop("metadata").items())
+            body = plain_wire.encode(version, list(record.values()))[6:] + b"".join(
+                sized(8, sized(1, key.encode()) + sized(2, text.encode())) for key, text in entries
+            )
+            expected.append({
+                **{name: message[name] for name in ENVELOPE[:3]},
+                **{name: record[name] for name in ("sensor_id", "event_ms", "battery_level")},
+                "body_hex": body.hex(),
+                "metadata_pairs": [f"{key}={text}" for key, text in entries],
+            })
+    assert_same_rows(queries.sensor_topic_migration(spark, tables), expected)
+
+
+def test_incomplete_records_in_nullable_avro(spark, tables):
+    def written(value) -> bytes:
+        match value:
+            case None:
+                return b"\x00"
+            case str():
+                return b"\x02" + plain_wire.zigzag(len(value.encode())) + value.encode()
+            case int():
+                return b"\x02" + plain_wire.zigzag(value)
+            case float():
+                return b"\x02" + struct.pack("<d", math.nan if math.isnan(value) else value)
+            case dict():
+                return b"\x02" + b"".join(map(written, value.values()))
+        entries = b"".join(written(key)[1:] + written(text) for key, text in value)
+        return b"\x02" + (plain_wire.zigzag(len(value)) + entries if value else b"") + b"\x00"
+
+    expected = []
+    for version in (READING_V2, REPORT_V1):
+        names = [field["name"] for field in json.loads(version["schema_text"])["fields"]]
+        for row in stored_rows(tables, version["topic"]):
+            fields = dict(zip(names, map(row.get, PAYLOADS[version["topic"]].names)))
+            inner = {f"location.{name}": value for name, value in (row.get("geo") or {}).items()}
+            expected.append({
+                "topic": version["topic"],
+                "record_id": row["record_id"],
+                "body_hex": written(fields)[1:].hex(),
+                "event_ms": row["event_ms"],
+                "null_fields": [name for name, value in (fields | inner).items() if value is None],
+            })
+    assert_same_rows(queries.avro_nullable_records(spark, tables), expected)
+
+
+def test_a_conversion_is_written_once_and_checked_against_its_original(spark, folder):
+    row, topic = reading(), NullableTopic(folder, "sensor_readings")
+    for _ in range(2):
+        topic.write(frame(spark, "sensor_readings", [row]), REGISTRY)
+    assert topic.read().count() == 1
+    with pytest.raises(ValueError, match="1 records are missing or differ"):
+        topic.write(frame(spark, "sensor_readings", [{**row, "metadata": {}}]), REGISTRY)
+
+
+def test_lag_is_put_down_to_sender_or_delivery(spark, tables):
+    sent = defaultdict(list)
+    for line in stored_rows(tables, "publish_log"):
+        if line["outcome"] == "ACKED":
+            sent[tuple(map(line.get, POSITION))].append(line["sent_ms"])
+    limits = {"user_events": 500, "sensor_readings": 2_000, "weather_reports": 5_000}
+    expected = []
+    for message, record in plainly_decoded(tables):
+        if isinstance(record, str) or message["topic"] not in limits:
+            continue
+        findings = {"HIGH_LAG": limits[message["topic"]]}
+        if record.get("sensor_id") and record["event_ms"] > 0 and record["battery_level"] >= 20:
+            findings["OFFLINE"] = 300_000
+        lag = message["received_ms"] - record["event_ms"]
+        sent_ms = min(sent[tuple(map(message.get, POSITION))], default=None)
+        for finding, limit in findings.items():
+            blamed = sent_ms and ("SENDER" if sent_ms - record["event_ms"] > limit else "DELIVERY")
+            if lag > limit:
+                expected.append({
+                    **{name: message[name] for name in POSITION},
+                    "finding": finding,
+                    "entity": record[SUBJECTS[message["topic"]]],
+                    "lag_ms": lag,
+                    "sent_ms": sent_ms,
+                    "delivery_ms": sent_ms and message["received_ms"] - sent_ms,
+                    "cause": blamed or "UNKNOWN",
+                })
+    assert_same_rows(queries.consumer_lag_attribution(spark, tables), expected)
+
+
+def test_producer_service(spark, odd_dir):
+    counts = defaultdict(lambda: Counter(published=0, failures=0, errors=0, payload_bytes=0))
+    for stream in STREAMS:
+        for row, send in zip(stored_rows(odd_dir, stream), plainly_published(odd_dir, stream)):
+            size = len(send["payload_hex"] or "") // 2
+            tally = counts[stream, row["received_ms"] // HOUR * HOUR]
+            tally.update({"sends": 1, "published" if size else "errors": 1, "payload_bytes": size})
+    expected = [
+        {"topic": topic, "window_start_ms": hour, "wire_format": WIRE_FORMATS[topic], **tally}
+        for (topic, hour), tally in counts.items()
+    ]
+    assert_same_rows(producer_service(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize(("failing_writes", "published"), [(3, 1), (4, 0)])
+def test_refused_and_failed_sends_are_counted_once(spark, folder, failing_writes, published):
+    fitting = tick(symbol="é")
+    limit = len(plain_wire.encode(TICK_V2, ["é", 100.0, 10, START])) + len("é".encode())
+    publisher = Publisher(folder, REGISTRY, max_message_bytes=limit)
+    for _ in range(2):
+        brokers = Mock()
+        brokers.send.side_effect = [OSError("made-up outage")] * failing_writes + [None]
+        ticks = frame(spark, "stock_prices", [fitting, tick(symbol="é", volume=128, record_id=0)])
+        publisher.send("stock_prices", ticks, brokers, batch_id=0)
+        assert brokers.send.call_count == 4
+    counts = publisher.hourly_counts("stock_prices")
+    assert values(counts, "wire_format", "sends", "published", "failures") == [
+        ("protobuf", 2, published, 2 - published)
+    ]
+    reasons = values(publisher.errors("stock_prices"), "record_key", "reason")
+    assert reasons == [("é", "TOO_LARGE"), ("é", "WRITE_FAILED")][: 2 - published]
+
+
+def test_analytics_on_raw_messages_equal_those_on_their_records(spark, tables, tmp_path):
+    def told(feed, entity, value, start=0, one=None, other=None) -> dict:
+        numbers = (start, *places.get(one, (0, 0)), *places.get(other, (0, 0)))
+        return dict(zip(actual.columns, (feed, entity, *numbers, value)))
+
+    actual = analytics_from_raw_messages(spark, tables)
+    decoded = sorted(plainly_decoded(tables), key=lambda pair: tuple(map(pair[0].get, POSITION)))
+    places = {n: (each["partition_no"], each["offset_no"]) for n, (each, _) in enumerate(decoded)}
+    expected, rows = [], defaultdict(list)
+    for number, (message, record) in enumerate(decoded):
+        if isinstance(record, str):
+            expected.append(told("quarantine", message["topic"], None, 0, number))
+        else:
+            rows[message["topic"]].append({**message, **record, "record_id": number})
+    for stream in STREAMS:
+        write_table(tmp_path, stream, rows[stream])
+
+    def defined(name: str) -> list[SimpleNamespace]:
+        return [SimpleNamespace(**row) for row in sql_rows(name, tmp_path)]
+
+    for r in defined("stock_alerts_job"):
+        expected.append(told(r.alert_type, r.symbol, r.alert_value, r.window_start_ms, r.record_id))
+    for r in defined("sensor_monitoring_job"):
+        start = r.detail_id if r.alert_type == "SENSOR_ANOMALY" else 0
+        report = r.detail_id if r.alert_type == "WEATHER_SENSOR_CORRELATION" else None
+        expected.append(told(r.alert_type, r.sensor_id, r.alert_value, start, r.record_id, report))
+    for r in defined("stock_interest_job"):
+        pair = r.tick_record_id, r.search_record_id
+        expected.append(told("interest", r.symbol, r.stock_price, 0, *pair))
+    for r in defined("user_activity_job"):
+        expected.append(told(r.feed, r.entity_id, r.score, r.start_ms))
+    for r in defined("market_overview_job"):
+        expected.append(told("overview", "", r.average_price, r.window_start_ms))
+
+    def on_threshold(row: dict) -> bool:
+        return row["feed"] == "SENSOR_ANOMALY" and math.isclose(abs(row["feed_value"]), 2.5)
+
+    assert_same_rows(actual, expected, on_threshold)

@@ -16,7 +16,7 @@ from tests.support.rows import write_table
 from tidewatch.operators.cuts import MIN_HEAVY_ROWS
 from tidewatch.plans.catalog import defining_sql, queries
 from tidewatch.sources.schemas import SCHEMA_VERSIONS, TABLES
-from tidewatch.streaming import replay
+from tidewatch.streaming.replay import MIN_DELIVERIES
 
 QUERIES = queries()
 DEFINED_BY_SQL = [name for name in QUERIES if defining_sql(name)]
@@ -44,9 +44,8 @@ def odd_results(request, spark, odd_dir):
     """With keys cut into slices of a few rows, and live jobs stopped and restarted twice."""
     session = spark.newSession()
     session.conf.set(MIN_HEAVY_ROWS, "3")
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(replay, "_deliveries_needed", lambda *_: 3)
-        return run_queries(request, session, odd_dir)
+    session.conf.set(MIN_DELIVERIES, "3")
+    return run_queries(request, session, odd_dir)
 
 
 @pytest.fixture(scope="module")

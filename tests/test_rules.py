@@ -42,7 +42,8 @@ def test_moving_average_alerts(spark, prices, alerts):
 
 
 def test_change_of_the_moving_average(spark):
-    averages = stocks.moving_averages(ticks_of(spark, "price", [145.0, 155.0])[0]).collect()
+    panes = stocks.closing_panes(ticks_of(spark, "price", [145.0, 155.0])[0])
+    averages = stocks.moving_averages(panes).collect()
     assert [(row.current_average, round(row.change_percent, 2)) for row in averages] == [
         (150.0, 3.45)
     ] * 5
@@ -189,4 +190,4 @@ def test_a_silence_of_decades_is_one_episode(spark):
     series = {"instance_id": "p", "metric": "producer_sent_total"}
     samples = [{**series, "scraped_ms": ms, "counter_value": ms} for ms in (0, START)]
     episodes = rates.rate_episodes(frame(spark, "metric_samples", samples), rates.THROUGHPUT_RULES)
-    assert values(episodes, "start_ms", "end_ms", "lowest_rate") == [(300_000, START - 30_000, 0.0)]
+    assert values(episodes, "start_ms", "end_ms", "worst_rate") == [(300_000, START - 30_000, 0.0)]

@@ -1,6 +1,7 @@
 """The services and the command line, from folders and from a stand-in for the brokers."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,14 +13,24 @@ import pytest
 from tests.support import plain_wire
 from tests.support.compare import assert_matches_sql
 from tests.support.fake_connector import FakeConnector
-from tests.support.odd_tables import TICK_V1, TICK_V2, VERSIONS
-from tests.support.rows import HOUR, START, reading, stored_rows, tick, values, write_table
+from tests.support.odd_tables import READING_V2, TICK_V1, TICK_V2, VERSIONS
+from tests.support.rows import (
+    DAY,
+    HOUR,
+    START,
+    arrow_table,
+    event,
+    reading,
+    tick,
+    values,
+    write_table,
+)
 from tidewatch import cli
 from tidewatch.loads.publishing import Publisher
 from tidewatch.service import Service, ServiceConfig
 from tidewatch.sources.kafka import Brokers
 from tidewatch.sources.schemas import STREAMS
-from tidewatch.streaming import analytics, messages, stocks
+from tidewatch.streaming import analytics, messages, stocks, users
 
 TOPICS = {"stock_prices": "ticks-v2"}
 
@@ -48,9 +59,9 @@ def brokers(spark, tmp_path) -> Brokers:
         plain_wire.encode(TICK_V2, ["AAPL", 20.0, 200_000, START + 1, "X", 0.0, 0.0, 7]),
     ]
     arrival = datetime.fromtimestamp(START / 1000 + 1, UTC)
-    place = {"topic": "ticks-v2", "partition": 3}
+    place, stamp = {"topic": "ticks-v2", "partition": 3}, {"timestamp": arrival, "timestampType": 1}
     rows = [
-        {"key": b"AAPL", "value": payload, **place, "offset": offset, "timestamp": arrival}
+        {"key": b"AAPL", "value": payload, **place, "offset": offset, **stamp}
         for offset, payload in enumerate(payloads)
     ]
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "records.parquet")
@@ -88,7 +99,9 @@ def test_jobs_between_brokers(spark, tmp_path, brokers, registry_url):
     outcomes = messages.outcome_summary(service.deployment.output)
     assert values(outcomes, *outcomes.columns) == [("ticks-v2", 3, 1, 0, 2, 1)]
     consumers = {(o["groupidprefix"], o["startingoffsets"]) for o in notes(brokers, "StreamReader")}
-    assert ("tidewatch-stock_prices", "earliest") in consumers
+    assert consumers == {("tidewatch", "earliest")}
+    landed = messages.landing_counts(service.deployment.output)
+    assert values(landed, "topic", "messages", "undecodable") == [("ticks-v2", 3, 1)]
     (producer,) = notes(brokers, "Writer")
     assert (producer["kafka.acks"], producer["kafka.enable.idempotence"]) == ("all", "true")
 
@@ -122,22 +135,34 @@ def test_placing_records_by_their_arrival(spark, tmp_path):
     assert values(minutes, "window_start_ms", "total_volume") == [(START + HOUR, 5)]
 
 
-def test_analytics_on_raw_messages_equal_those_on_their_records(spark, tmp_path, data_dir):
-    versions = stored_rows(data_dir, "schema_versions")
-    records = {stream: {} for stream in STREAMS}
-    for message in stored_rows(data_dir, "topic_messages"):
-        if isinstance(record := plain_wire.decode(message, versions), dict):
-            record_id = message["offset_no"] << 16 | message["partition_no"]
-            records[message["topic"]][record_id] = {**message, **record, "record_id": record_id}
-    for stream in STREAMS:
-        write_table(tmp_path, stream, records[stream].values())
-
-    config = config_in(tmp_path)
-    Service(spark, replace(config, input_dir=data_dir)).run("decode")
-    service = Service(spark, replace(config, input_dir=f"{config.output_dir}/records"))
-    service.run("analytics")
-    summary = analytics.feed_summary(service.deployment.output)
-    assert_matches_sql(summary, "analytics_service", tmp_path)
+def test_a_record_that_is_read_long_after_its_producer_stamped_it_is_late(
+    spark, tmp_path, brokers, registry_url
+):
+    payload = plain_wire.encode(READING_V2, ["s", "light", "", 1.0, "", START, 80, []])
+    place = {"topic": "sensor_readings", "partition": 0, "offset": 0}
+    stamp = {"timestamp": datetime.fromtimestamp(START / 1000, UTC), "timestampType": 0}
+    rows = [{"key": b"site", "value": payload, **place, **stamp}]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "records.parquet")
+    config = config_in(tmp_path, brokers=brokers, registry_url=registry_url, topics=TOPICS)
+    service = Service(spark, config)
+    service.run("checks")
+    found = messages.finding_table(service.deployment.output).read()
+    assert values(found, "finding") == ["HIGH_LAG"]
+
+
+def test_a_backlog_out_of_arrival_order_is_not_taken_in_portions(spark, tmp_path):
+    folder = tmp_path / "user_events.parquet"
+    folder.mkdir()
+    for age, day in enumerate([3, 0]):
+        pq.write_table(arrow_table("user_events", [event(day * DAY)]), folder / f"{day}.parquet")
+        os.utime(folder / f"{day}.parquet", (0, 1 + age))
+    config = config_in(tmp_path, max_bytes_per_trigger=1)
+    with pytest.raises(ValueError, match=f"up to {3 * DAY} ms out of arrival order"):
+        Service(spark, config).run("active-users")
+
+    service = Service(spark, replace(config, arrival_skew_ms=3 * DAY))
+    service.run("active-users")
+    assert users.active_user_table(service.deployment.output).read().count() == 2
 
 
 def test_serving_from_folders_twice_repeats_nothing(spark, folder, odd_dir):

@@ -1,41 +1,105 @@
 """Turning stored raw messages into typed tables and a quarantine."""
 
+from functools import partial
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewatch.operators.messages import decode_messages, decode_stream, set_aside
-from tidewatch.sinks.writes import MessageTable
+from tidewatch.functions.millis import utc_day
+from tidewatch.operators.messages import SCHEMA_REASONS, decode_messages, decode_stream, set_aside
+from tidewatch.session import concurrently
+from tidewatch.sinks.versioned import VersionedTable
+from tidewatch.sinks.writes import DAY, MessageTable
 from tidewatch.sources.registry import SchemaRegistry
-from tidewatch.sources.schemas import PAYLOADS, POSITION, TABLES, TOPIC_MESSAGES
-from tidewatch.storage import Folder
+from tidewatch.sources.schemas import PAYLOADS, POSITION, STREAMS, TABLES, TOPIC_MESSAGES
+from tidewatch.storage import Folder, cached
 
 _ENVELOPE = [TABLES[TOPIC_MESSAGES][name] for name in (*POSITION, "record_key", "received_ms")]
 
 
+class Quarantine:
+    """The messages that were set aside, with their bytes, and what replays have made of them.
+
+    ``entries`` is only ever appended to. Replays keep their verdicts in a table beside it.
+    """
+
+    def __init__(self, output: Folder, name: str = "quarantine"):
+        details = "reason string, schema_tag string, payload_bytes bigint, payload binary"
+        schema = StructType([*_ENVELOPE, *StructType.fromDDL(details)])
+        self.entries = MessageTable(output / name, schema, POSITION)
+        self._verdicts = VersionedTable(output / f"{name}-replays", [DAY])
+        self._output = output
+
+    def read(self) -> DataFrame:
+        """The messages that are still in quarantine, with their latest ``reason``."""
+        held = self.history().where(F.col("final_reason").isNotNull())
+        return held.withColumn("reason", F.col("final_reason")).drop("final_reason")
+
+    def history(self) -> DataFrame:
+        """Every entry with its first ``reason`` and its ``final_reason``, null if recovered."""
+        entries = self.entries.read()
+        if not self._verdicts.loads():
+            return entries.withColumn("final_reason", F.col("reason"))
+        verdicts = self._verdicts.read().select(*POSITION, F.struct("reason").alias("verdict"))
+        final = F.when(F.isnull("verdict"), F.col("reason")).otherwise(F.col("verdict.reason"))
+        judged = entries.join(verdicts, list(POSITION), "left")
+        return judged.select(*entries.columns, final.alias("final_reason"))
+
+    def replay(self, registry: SchemaRegistry) -> None:
+        """Move what ``registry`` can decode to the typed tables, and update the others' reasons.
+
+        Messages leave the quarantine last and all at once, so a replay that is cut short or
+        repeated loses and repeats nothing.
+        """
+        waiting = self.read().where(F.col("reason").isin(*SCHEMA_REASONS))
+        extent = waiting.agg(F.count("*"), F.bit_xor(F.xxhash64(*POSITION))).first()
+        waiting = waiting.select(*TABLES[TOPIC_MESSAGES].names, F.col("reason").alias("earlier"))
+        with cached(decode_messages(waiting, registry)) as decoded:
+            changed = decoded.where(~F.col("reason").eqNullSafe(F.col("earlier")))
+            if changed.isEmpty():
+                return
+            _add_records(changed, self._output)
+            load_id = sha256(repr((registry.versions, *extent)).encode()).hexdigest()[:32]
+            verdicts = changed.select(*POSITION, "reason", utc_day("received_ms").alias(DAY))
+            self._verdicts.upsert(verdicts, POSITION, load_id)
+
+
 def decoded_table(output: Folder, stream: str) -> MessageTable:
     schema = StructType([*_ENVELOPE, *PAYLOADS[stream]])
     return MessageTable(output / "decoded" / stream, schema, POSITION)
 
 
-def quarantine_table(output: Folder) -> MessageTable:
-    details = "reason string, schema_tag string, payload_bytes bigint, payload binary"
-    schema = StructType([*_ENVELOPE, *StructType.fromDDL(details)])
-    return MessageTable(output / "quarantine", schema, POSITION)
-
-
 def load_decoded(
     messages: DataFrame, registry: SchemaRegistry, stream: str, output: Folder
 ) -> MessageTable:
     """Add the stream's decodable messages to its ``decoded_table``, each once."""
     table = decoded_table(output, stream)
-    records = decode_stream(messages, registry, stream)
-    table.add(records.withColumn("topic", F.lit(registry.topics[stream])))
+    table.add(decode_stream(messages, registry, stream))
     return table
 
 
-def load_quarantine(messages: DataFrame, registry: SchemaRegistry, output: Folder) -> MessageTable:
-    """Add the undecodable messages, with their bytes, to the ``quarantine_table``, each once."""
-    table = quarantine_table(output)
-    table.add(set_aside(decode_messages(messages, registry, streams=())))
-    return table
+def load_quarantine(messages: DataFrame, registry: SchemaRegistry, output: Folder) -> Quarantine:
+    """Add the undecodable messages, with their bytes, to the quarantine, each once."""
+    quarantine = Quarantine(output)
+    quarantine.entries.add(set_aside(decode_messages(messages, registry, streams=())))
+    return quarantine
+
+
+def load_messages(messages: DataFrame, registry: SchemaRegistry, output: Folder) -> Quarantine:
+    """Decode all topics in one pass, into the four typed tables and the quarantine."""
+    quarantine = Quarantine(output)
+    with cached(decode_messages(messages, registry)) as decoded:
+        quarantine.entries.add(set_aside(decoded))
+        _add_records(decoded, output)
+    return quarantine
+
+
+def _add_records(decoded: DataFrame, output: Folder) -> None:
+    def add(stream: str) -> None:
+        envelope = (field.name for field in _ENVELOPE)
+        records = decoded.where(F.isnotnull(stream)).select(*envelope, f"{stream}.*")
+        decoded_table(output, stream).add(records)
+
+    concurrently(output.spark, *(partial(add, stream) for stream in STREAMS))

@@ -3,123 +3,210 @@
 A topic folder has the columns of ``topic_messages``, so it can be decoded as it is.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+import json
+import logging
+from collections.abc import Callable
+from functools import partial, reduce
+from itertools import takewhile
+
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewatch.functions.folds import Fold
-from tidewatch.functions.millis import ARRIVAL_ORDER
-from tidewatch.operators.messages import encode_records, fits_schema
+from tidewatch.functions.millis import ARRIVAL_ORDER, HOUR_MS, floor_to
+from tidewatch.functions.values import or_zero
+from tidewatch.operators.messages import encode_records
 from tidewatch.operators.series import Series, running
-from tidewatch.sinks.writes import MessageTable, write_once
+from tidewatch.operators.windows import WINDOW
+from tidewatch.sinks.writes import MessageTable, read_batches, write_batch, write_once
 from tidewatch.sources.kafka import Brokers
 from tidewatch.sources.registry import SchemaRegistry
-from tidewatch.sources.schemas import MESSAGE_KEYS, TABLES, TOPIC_MESSAGES
-from tidewatch.storage import Folder
+from tidewatch.sources.schemas import TABLES, TOPIC_MESSAGES
+from tidewatch.storage import Folder, cached, no_rows
+
+# What a broker accepts by default, for a message and its key together.
+DEFAULT_MAX_MESSAGE_BYTES = 1 << 20
 
+_log = logging.getLogger(__name__)
+
+_RETRIES = 3
 _SEGMENT = "segment="
+_SUMMARY_FILE = "_summary.json"
 _MESSAGE_SCHEMA = StructType([*TABLES[TOPIC_MESSAGES], StructField("record_id", LongType())])
-_ERROR_SCHEMA = "topic string, record_id bigint, received_ms bigint, record_key string"
+_UNSENT_SCHEMA = """topic string, record_id bigint, received_ms bigint, record_key string,
+    outcome string, reason string"""
 
 
 class Publisher:
     """Publishes to ``<root>/topics/<topic>`` or to brokers. One writer for each topic at a time.
 
-    Records that break their schema are listed in ``<root>/publish-errors`` instead.
+    A send is an ERROR if its record breaks the schema. It has FAILED if message and key exceed
+    ``max_message_bytes``, or if its write failed again on three retries. Both are listed, with the
+    reason, in ``<root>/publish-errors``. Sends that come with a ``batch_id`` are counted once each
+    in ``<root>/send-counts``.
     """
 
-    def __init__(self, root: Folder, registry: SchemaRegistry, partitions: int = 6):
+    def __init__(
+        self,
+        root: Folder,
+        registry: SchemaRegistry,
+        partitions: int = 6,
+        max_message_bytes: int | None = None,
+    ):
         self._root = root
         self._registry = registry
         self._partitions = partitions
+        self._max_message_bytes = max_message_bytes
 
-    def publish(self, stream: str, records: DataFrame) -> None:
+    def publish(self, stream: str, records: DataFrame, batch_id: int | None = None) -> None:
         """Add the records that no earlier run has published to their topic's folder.
 
         Equal keys share a partition, in which offsets follow arrival order. A run's messages
         appear all at once, as a new segment of the topic.
         """
-        segments = len(self._folder(stream).names(_SEGMENT))
-        unsent, next_offsets = self._without_errors(stream, records), {}
-        if segments:
-            sent, arrival = self.messages(stream), F.col("received_ms")
-            same_times = arrival.between(*records.agg(F.min(arrival), F.max(arrival)).first())
-            unsent = unsent.join(sent.where(same_times), "record_id", "left_anti")
-            next_offsets = dict(sent.groupBy("partition_no").agg(F.max("offset_no") + 1).collect())
-        placed = self._with_positions(unsent, stream, next_offsets)
-        messages = (
-            encode_records(placed, self._registry, stream)
-            .select(*_MESSAGE_SCHEMA.names)
-            .sortWithinPartitions("partition_no", "offset_no")
-        )
-        write_once(
-            self._folder(stream) / f"{_SEGMENT}{segments}",
-            lambda folder: messages.write.partitionBy("partition_no").parquet(folder.path),
-        )
+        self._deliver(stream, records, partial(self._add_segment, stream), batch_id)
 
-    def send(self, stream: str, records: DataFrame, brokers: Brokers) -> None:
+    def send(
+        self, stream: str, records: DataFrame, brokers: Brokers, batch_id: int | None = None
+    ) -> None:
         """Send the records to their topic on ``brokers``, at least once and in no fixed order."""
-        brokers.send(encode_records(self._without_errors(stream, records), self._registry, stream))
+        self._deliver(stream, records, brokers.send, batch_id)
 
     def messages(self, stream: str) -> DataFrame:
         """The messages in a stream's topic folder, each with the ``record_id`` it was made from."""
-        stored = self._root.spark.read.schema(_MESSAGE_SCHEMA).parquet(self._folder(stream).path)
-        return stored.select(*_MESSAGE_SCHEMA.names)
+        return self._read(stream, self._segments(stream))
 
     def errors(self, stream: str) -> DataFrame:
+        """The sends that were not published, with their ``outcome`` and its ``reason``."""
         return self._error_table(stream).read()
 
     def outcomes(self, *streams: str) -> DataFrame:
-        """For every record handed to ``publish``: PUBLISHED with its payload, or ERROR."""
+        """For every record handed to ``publish``: PUBLISHED with its payload, FAILED or ERROR."""
 
         def of_stream(stream: str) -> DataFrame:
             published = self.messages(stream).withColumn("outcome", F.lit("PUBLISHED"))
-            errors = self.errors(stream).withColumn("outcome", F.lit("ERROR"))
-            both = published.unionByName(errors, allowMissingColumns=True)
+            unsent = self.errors(stream).join(published, "record_id", "left_anti")
+            both = published.unionByName(unsent, allowMissingColumns=True)
             return both.withColumn("wire_format", F.lit(self._registry.latest(stream).wire_format))
 
         return reduce(DataFrame.unionByName, map(of_stream, streams))
 
     def counts(self, *streams: str) -> DataFrame:
-        """Published messages and errors for each format and topic."""
-        return (
-            self.outcomes(*streams)
-            .groupBy("wire_format", "topic")
-            .agg(
-                F.count_if(F.col("outcome") == "PUBLISHED").alias("published"),
-                F.count_if(F.col("outcome") == "ERROR").alias("errors"),
-            )
+        """The ``outcomes`` counted for each format and topic."""
+        return self.outcomes(*streams).groupBy("wire_format", "topic").agg(*_tallies())
+
+    def hourly_counts(self, *streams: str) -> DataFrame:
+        """The counted sends of all batches, by topic and hour of arrival."""
+        batches = (read_batches(self._root / "send-counts" / stream) for stream in streams)
+        counted, keys = reduce(DataFrame.unionByName, batches), ["topic", WINDOW, "wire_format"]
+        totals = (F.sum(name).alias(name) for name in counted.columns if name not in keys)
+        return counted.groupBy(*keys).agg(*totals)
+
+    def _deliver(
+        self,
+        stream: str,
+        records: DataFrame,
+        write: Callable[[DataFrame], None],
+        batch_id: int | None,
+    ) -> None:
+        encoded = encode_records(records, self._registry, stream)
+        size = F.length("payload") + or_zero(F.octet_length("record_key"))
+        refusal = F.when(F.isnull("payload"), "BREAKS_SCHEMA").when(
+            size > F.lit(self._max_message_bytes), "TOO_LARGE"
         )
+        with cached(encoded.select("topic", *ARRIVAL_ORDER, "record_key", "payload")) as sends:
+            written = _with_retries(partial(write, sends.where(refusal.isNull())))
+            reason = refusal if written else refusal.otherwise("WRITE_FAILED")
+            outcome = F.when(reason.isNull(), "PUBLISHED").when(F.isnull("payload"), "ERROR")
+            judged = sends.withColumns({"reason": reason, "outcome": outcome.otherwise("FAILED")})
+            self._error_table(stream).add(judged.where(F.col("reason").isNotNull()))
+            if batch_id is not None:
+                wire_format = F.lit(self._registry.latest(stream).wire_format).alias("wire_format")
+                sent_bytes = F.when(F.isnull("reason"), F.length("payload")).otherwise(0)
+                counts = judged.groupBy(
+                    "topic", floor_to("received_ms", HOUR_MS).alias(WINDOW), wire_format
+                ).agg(
+                    F.count("*").alias("sends"),
+                    *_tallies(),
+                    F.sum(sent_bytes).alias("payload_bytes"),
+                )
+                write_batch(counts, self._root / "send-counts" / stream, batch_id)
+
+    def _add_segment(self, stream: str, messages: DataFrame) -> None:
+        """A segment's summary tells the topic's next offsets and its newest arrival so far."""
+        segments = self._segments(stream)
+        before = {"next_offsets": [0] * self._partitions, "newest_ms": -(2**63)}
+        if segments:
+            before, first_ms = _summary(segments[-1]), messages.agg(F.min("received_ms")).first()[0]
+            if first_ms is None:
+                return
+            recent = takewhile(lambda each: _summary(each)["newest_ms"] >= first_ms, segments[::-1])
+            messages = messages.join(self._read(stream, list(recent)), "record_id", "left_anti")
+        placed = self._with_positions(messages, before["next_offsets"])
+        ordered = placed[_MESSAGE_SCHEMA.names].sortWithinPartitions("partition_no", "offset_no")
+
+        def write(folder: Folder) -> None:
+            ordered.write.partitionBy("partition_no").parquet(folder.path)
+            written = folder.spark.read.schema(_MESSAGE_SCHEMA).parquet(folder.path)
+            ends = written.groupBy("partition_no").agg(F.max("offset_no"), F.max("received_ms"))
+            offsets, newest_ms = list(before["next_offsets"]), before["newest_ms"]
+            for partition, last_offset, last_ms in ends.collect():
+                offsets[partition], newest_ms = last_offset + 1, max(newest_ms, last_ms)
+            summary = {"next_offsets": offsets, "newest_ms": newest_ms}
+            (folder / _SUMMARY_FILE).write_text(json.dumps(summary))
+
+        write_once(self._folder(stream) / f"{_SEGMENT}{len(segments)}", write)
 
     def _folder(self, stream: str) -> Folder:
         return self._root / "topics" / self._registry.topics[stream]
 
+    def _segments(self, stream: str) -> list[Folder]:
+        topic = self._folder(stream)
+        return [topic / f"{_SEGMENT}{number}" for number in range(len(topic.names(_SEGMENT)))]
+
+    def _read(self, stream: str, segments: list[Folder]) -> DataFrame:
+        if not segments:
+            return no_rows(self._root.spark, _MESSAGE_SCHEMA)
+        reader = self._root.spark.read.schema(_MESSAGE_SCHEMA)
+        reader = reader.option("basePath", self._folder(stream).path)
+        return reader.parquet(*(each.path for each in segments)).select(*_MESSAGE_SCHEMA.names)
+
     def _error_table(self, stream: str) -> MessageTable:
-        return MessageTable(self._root / "publish-errors" / stream, _ERROR_SCHEMA, ["record_id"])
-
-    def _without_errors(self, stream: str, records: DataFrame) -> DataFrame:
-        """List the records that don't fit the registered schema, and return the others."""
-        version, fits = self._registry.latest(stream), fits_schema(self._registry, stream)
-        if version.codec().requires_all_fields:
-            unfit = records.where(~fits).withColumn("record_key", F.col(MESSAGE_KEYS[stream]))
-            self._error_table(stream).add(unfit.withColumn("topic", F.lit(version.topic)))
-        return records.where(fits)
-
-    def _with_positions(
-        self, records: DataFrame, stream: str, next_offsets: dict[int, int]
-    ) -> DataFrame:
-        key = F.col(MESSAGE_KEYS[stream])
+        return MessageTable(self._root / "publish-errors" / stream, _UNSENT_SCHEMA, ["record_id"])
+
+    def _with_positions(self, messages: DataFrame, next_offsets: list[int]) -> DataFrame:
+        key = F.col("record_key")
         # Records without a key have no order to keep, and are spread over all partitions.
         spread = F.when(key.isNull(), F.hash("record_id")).otherwise(F.hash(key))
-        placed = records.withColumns(
+        placed = messages.withColumns(
             {
                 "partition_no": F.pmod(spread, F.lit(self._partitions)),
                 "sent": F.lit(1).cast("bigint"),
             }
         )
         series = Series.balanced(placed, ["partition_no"], ARRIVAL_ORDER)
-        first_offsets = F.lit([next_offsets.get(number, 0) for number in range(self._partitions)])
-        offset = first_offsets[F.col("partition_no")] + F.col("sent") - 1
+        offset = F.lit(next_offsets)[F.col("partition_no")] + F.col("sent") - 1
         return running(placed, series, Fold(sent=F.sum)).withColumn("offset_no", offset)
+
+
+def _summary(segment: Folder) -> dict:
+    return json.loads((segment / _SUMMARY_FILE).read_text())
+
+
+def _tallies() -> list[Column]:
+    names = {"PUBLISHED": "published", "FAILED": "failures", "ERROR": "errors"}
+    return [F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in names.items()]
+
+
+def _with_retries(write: Callable[[], None]) -> bool:
+    """Whether ``write`` succeeded in the end."""
+    for attempt in range(1 + _RETRIES):
+        try:
+            write()
+            return True
+        except (PySparkException, Py4JError, OSError) as error:
+            _log.warning("attempt %d to write messages failed: %s", attempt + 1, error)
+    return False

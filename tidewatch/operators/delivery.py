@@ -1,12 +1,17 @@
 """Whether what producers sent is what consumers got."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.millis import MINUTE_MS, floor_to
-from tidewatch.functions.values import or_zero
+from tidewatch.functions.millis import MINUTE_MS, floor_to, is_timed, lag_exceeds, lag_ms
+from tidewatch.functions.values import non_empty, or_zero
+from tidewatch.operators.checks import lag_limit_ms
 from tidewatch.operators.windows import WINDOW
-from tidewatch.sources.schemas import POSITION
+from tidewatch.rules import DEFAULT_RULES, Rules
+from tidewatch.sources.schemas import POSITION, SENSOR_READINGS, SUBJECTS
 
 _PARTITION = ("topic", "partition_no")
 # Offsets are summarised in stretches of 2^16, these in stretches of 2^32, and then as a whole.
@@ -66,6 +71,50 @@ def delivery_mismatches(log: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def lag_causes(
+    decoded: Mapping[str, DataFrame], log: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The high lags and offline sensors among each stream's decoded messages, with their cause.
+
+    Lag is judged by the consumer's clock. The SENDER is to blame if the limit had passed when the
+    producer first sent the message, else the DELIVERY. Without a line in the log it is UNKNOWN.
+    """
+
+    def finding(name: str, limit_ms: int) -> Column:
+        return F.struct(F.lit(name).alias("finding"), F.lit(limit_ms).alias("limit_ms"))
+
+    def slow(stream: str, messages: DataFrame) -> DataFrame:
+        limits = [finding("HIGH_LAG", lag_limit_ms(stream, rules))]
+        if stream == SENSOR_READINGS:
+            charged = F.col("battery_level") >= rules.maintenance_battery
+            watched = non_empty("sensor_id") & is_timed() & charged
+            limits.append(F.when(watched, finding("OFFLINE", rules.offline_ms)))
+        entity = F.col(SUBJECTS[stream]).alias("entity")
+        return messages.select(
+            *POSITION, entity, "event_ms", "received_ms", F.inline(F.array(*limits))
+        ).where(lag_exceeds(F.col("limit_ms")))
+
+    findings = reduce(DataFrame.unionByName, (slow(*stream) for stream in decoded.items()))
+    acked = log.where(F.col("outcome") == "ACKED")
+    sends = acked.groupBy(*POSITION).agg(F.min("sent_ms").alias("sent_ms"))
+    waited_ms = F.col("sent_ms").cast("decimal(20, 0)") - F.col("event_ms")
+    cause = F.when(F.isnull("sent_ms"), "UNKNOWN").when(waited_ms > F.col("limit_ms"), "SENDER")
+    return (
+        findings.repartition(*POSITION)
+        .distinct()
+        .join(sends, list(POSITION), "left")
+        .select(
+            *POSITION,
+            "finding",
+            "entity",
+            lag_ms().alias("lag_ms"),
+            "sent_ms",
+            F.try_subtract("received_ms", "sent_ms").alias("delivery_ms"),
+            cause.otherwise("DELIVERY").alias("cause"),
+        )
+    )
+
+
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Gaps and redeliveries in each partition's offsets, and the offset a safe replay starts at."""
     offset, zero = F.col("offset_no"), F.lit(0).cast("bigint")

@@ -10,20 +10,22 @@ from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import BinaryType, DataType, MapType, StringType, StructType
 
-from tidewatch.functions.values import holds
-from tidewatch.sources.registry import SchemaRegistry, SchemaVersion
-from tidewatch.sources.schemas import MESSAGE_KEYS, PAYLOADS, POSITION, STREAMS, TABLES
+from tidewatch.functions.values import ColumnLike, holds
+from tidewatch.sources.registry import Codec, SchemaRegistry, SchemaVersion
+from tidewatch.sources.schemas import MESSAGE_KEYS, PAYLOADS, POSITION, STREAMS
+from tidewatch.wire.primitives import with_gaps
+
+# The reasons for which a message can be recovered by a change of the registry or the codecs.
+SCHEMA_REASONS = ("UNKNOWN_SCHEMA", "UNSUPPORTED_SCHEMA")
 
 _MAGIC = b"\x00"
 _TAG_BYTES = 4
 _HEADER_BYTES = len(_MAGIC) + _TAG_BYTES
-_PARTITION_BITS = 16
 
 # The columns that have another name on the wire, where names may also be in camel case.
 _WIRE_NAMES = {
@@ -41,29 +43,33 @@ def decode_messages(
     """Add ``schema_tag``, a struct column for each stream, and the ``reason`` if there's no record.
 
     A message's record stands in the column of its stream, whichever version it was written with.
+    A version that the codecs do not support holds back only its own messages.
     """
     payload, tag, topic = F.col("payload"), F.col("schema_tag"), F.col("topic")
     framed = (F.length(payload) >= _HEADER_BYTES) & (F.substring(payload, 1, len(_MAGIC)) == _MAGIC)
     tag_text = F.lower(F.hex(F.substring(payload, len(_MAGIC) + 1, _TAG_BYTES)))
-    bodies = {version: f"_body_{version.schema_tag}" for version in registry.versions}
+    supported = [version for version in registry.versions if version.is_supported()]
+    bodies = {version: f"_body_{version.schema_tag}" for version in supported}
     decoded = messages.withColumn("schema_tag", F.when(framed, tag_text)).withColumns(
         {name: _decoded_body(version) for version, name in bodies.items()}
     )
 
     nothing = F.lit(None)
-    owner = F.coalesce(nothing, *(F.when(tag == each.schema_tag, each.topic) for each in bodies))
+    owners = (F.when(tag == version.schema_tag, version.topic) for version in registry.versions)
+    owner = F.coalesce(nothing, *owners)
     has_record = F.coalesce(nothing, *(F.when(F.isnotnull(name), True) for name in bodies.values()))
     reason = (
         F.when(payload.isNull(), "NULL_PAYLOAD")
         .when(tag.isNull(), "BAD_FRAME")
         .when(owner.isNull(), "UNKNOWN_SCHEMA")
         .when(owner != topic, "WRONG_TOPIC")
+        .when(~tag.isin([version.schema_tag for version in supported]), "UNSUPPORTED_SCHEMA")
         .when(has_record.isNull(), "BAD_BODY")
     )
 
     def record(stream: str) -> Column:
-        versions = registry.versions_of(stream)
-        records = (_as_payload(F.col(bodies[version]), version, stream) for version in versions)
+        versions = (version for version in registry.versions_of(stream) if version in bodies)
+        records = (_as_payload(F.col(bodies[each]), each.codec(), stream) for each in versions)
         return F.coalesce(*records, nothing.cast(PAYLOADS[stream])).alias(stream)
 
     return decoded.select(*messages.columns, tag, reason.alias("reason"), *map(record, streams))
@@ -76,16 +82,10 @@ def decode_stream(messages: DataFrame, registry: SchemaRegistry, stream: str) ->
     return (
         decode_messages(own_messages, own_versions, [stream])
         .where(F.col("reason").isNull())
-        .select("partition_no", "offset_no", "record_key", "received_ms", f"{stream}.*")
+        .select(*POSITION, "record_key", "received_ms", f"{stream}.*")
     )
 
 
-def as_records(decoded: DataFrame, stream: str) -> DataFrame:
-    """``decode_stream`` in the layout of the stream's table, with the position as ``record_id``."""
-    record_id = F.col("offset_no") * (1 << _PARTITION_BITS) + F.col("partition_no")
-    return decoded.withColumn("record_id", record_id).select(*TABLES[stream].names)
-
-
 def set_aside(decoded: DataFrame) -> DataFrame:
     """The messages that have a ``reason``, with what it takes to inspect and replay them."""
     return decoded.where(F.col("reason").isNotNull()).select(
@@ -99,68 +99,87 @@ def set_aside(decoded: DataFrame) -> DataFrame:
     )
 
 
-def fits_schema(registry: SchemaRegistry, stream: str) -> Column:
-    """Whether a record of the stream can be written with the latest registered schema."""
-    version = registry.latest(stream)
-    if not version.codec().requires_all_fields:
-        return F.lit(True)
-    return holds(_has_no_nulls(_as_wire_record(version, stream), _wire_type(version)))
-
-
 def encode_records(records: DataFrame, registry: SchemaRegistry, stream: str) -> DataFrame:
-    """Add ``topic``, ``record_key`` and the ``payload``, which is null unless ``fits_schema``."""
+    """Add ``topic``, ``record_key`` and the ``payload`` by the latest registered schema.
+
+    The payload is null if the record has a null where that schema allows none.
+    """
     version = registry.latest(stream)
     codec = version.codec()
     header = _MAGIC + bytes.fromhex(version.schema_tag) + codec.preamble
-    record = F.when(fits_schema(registry, stream), _as_wire_record(version, stream))
+    record = wire_record(codec, stream)
+    fits = holds(_fits(record, pa.field("record", codec.writable_type, nullable=False)))
     return records.withColumns(
         {
             "topic": F.lit(version.topic),
             "record_key": F.col(MESSAGE_KEYS[stream]),
-            "payload": F.concat(F.lit(header), _convert(record, codec.encode, BinaryType())),
+            "payload": F.concat(F.lit(header), encode_body(F.when(fits, record), codec)),
         }
     )
 
 
+def wire_record(codec: Codec, stream: str) -> Column:
+    """A row of the stream's table in the codec's layout. A map that may not be null is empty."""
+    columns = _columns_by_wire_name(codec, stream)
+    values = []
+    for field in _wire_type(codec):
+        if columns[field.name] is None:
+            raise ValueError(f"{stream} has no column for the schema's field {field.name}")
+        value = F.col(columns[field.name])
+        if isinstance(field.dataType, MapType) and not codec.writable_type[field.name].nullable:
+            value = F.coalesce(value, _default(field.dataType))
+        values.append(value.cast(field.dataType).alias(field.name))
+    return F.struct(*values)
+
+
+def encode_body(record: ColumnLike, codec: Codec) -> Column:
+    """The bytes, without a frame, of a ``wire_record``."""
+    return _convert(record, codec.encode, BinaryType())
+
+
+def decode_body(body: ColumnLike, codec: Codec) -> Column:
+    """The record, with its wire names, in bytes without a frame; null if they are malformed."""
+    return _convert(body, codec.decode, _wire_type(codec))
+
+
 def _decoded_body(version: SchemaVersion) -> Column:
     """The record, with its wire names, of the messages that were written with ``version``."""
     codec, payload = version.codec(), F.col("payload")
     header = _MAGIC + bytes.fromhex(version.schema_tag) + codec.preamble
     addressed = (F.col("topic") == version.topic) & (F.substring(payload, 1, len(header)) == header)
     body = F.when(addressed, F.substr(payload, F.lit(len(header) + 1)))
-    return _convert(body, codec.decode, _wire_type(version))
+    return decode_body(body, codec)
 
 
-def _convert(values: Column, convert: Callable[[pa.Array], pa.Array], result: DataType) -> Column:
+def _convert(
+    values: ColumnLike, convert: Callable[[pa.Array], pa.Array], result: DataType
+) -> Column:
     """Apply ``convert`` to Arrow batches of the non-null ``values``; nulls stay null."""
 
     def skipping_nulls(batch: pa.Array) -> pa.Array:
         present = batch.is_valid()
-        places = pc.subtract(pc.cumulative_sum(present.cast(pa.int32())), 1)
-        converted = convert(batch.filter(present)).take(pc.if_else(present, places, None))
-        # Arrow cannot cast maps that come straight from ``take``, as Spark may have to.
-        return pa.concat_arrays([converted])
+        return with_gaps(convert(batch.filter(present)), present.to_numpy(zero_copy_only=False))
 
     # Declared non-deterministic only to keep Spark from running it again in a pushed-down filter.
     return F.arrow_udf(skipping_nulls, result).asNondeterministic()(values)
 
 
-def _wire_type(version: SchemaVersion) -> StructType:
-    return from_arrow_type(version.codec().record_type)
+def _wire_type(codec: Codec) -> StructType:
+    return from_arrow_type(codec.record_type).toNullable()
 
 
-def _columns_by_wire_name(version: SchemaVersion, stream: str) -> dict[str, str | None]:
-    """For each field of the version, the stream's column that it stands for, if any."""
+def _columns_by_wire_name(codec: Codec, stream: str) -> dict[str, str | None]:
+    """For each field of the codec, the stream's column that it stands for, if any."""
     columns = {_WIRE_NAMES.get(name, name): name for name in PAYLOADS[stream].names}
     return {
         name: columns.get(re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower())
-        for name in _wire_type(version).names
+        for name in _wire_type(codec).names
     }
 
 
-def _as_payload(body: Column, version: SchemaVersion, stream: str) -> Column:
-    """A decoded body in the stream's layout; what the version lacks gets its default."""
-    wire_names = {column: name for name, column in _columns_by_wire_name(version, stream).items()}
+def _as_payload(body: Column, codec: Codec, stream: str) -> Column:
+    """A decoded body in the stream's layout; what its version lacks gets its default."""
+    wire_names = {column: name for name, column in _columns_by_wire_name(codec, stream).items()}
     values = (
         body[wire_names[field.name]] if field.name in wire_names else _default(field.dataType)
         for field in PAYLOADS[stream]
@@ -168,20 +187,6 @@ def _as_payload(body: Column, version: SchemaVersion, stream: str) -> Column:
     return F.when(body.isNotNull(), F.struct(*values).cast(PAYLOADS[stream]))
 
 
-def _as_wire_record(version: SchemaVersion, stream: str) -> Column:
-    """A row of the stream's table in the version's layout. A null map means an empty one."""
-    columns = _columns_by_wire_name(version, stream)
-    values = []
-    for field in _wire_type(version):
-        if columns[field.name] is None:
-            raise ValueError(f"{stream} has no column for the schema's field {field.name}")
-        value = F.col(columns[field.name])
-        if isinstance(field.dataType, MapType):
-            value = F.coalesce(value, _default(field.dataType))
-        values.append(value.cast(field.dataType).alias(field.name))
-    return F.struct(*values)
-
-
 def _default(kind: DataType) -> Column:
     if isinstance(kind, MapType):
         return F.create_map().cast(kind)
@@ -190,9 +195,11 @@ def _default(kind: DataType) -> Column:
     return F.lit("" if isinstance(kind, StringType) else 0).cast(kind)
 
 
-def _has_no_nulls(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        return reduce(and_, (_has_no_nulls(value[field.name], field.dataType) for field in kind))
-    if isinstance(kind, MapType):
-        return F.forall(F.map_values(value), lambda item: _has_no_nulls(item, kind.valueType))
-    return value.isNotNull()
+def _fits(value: Column, field: pa.Field) -> Column:
+    """Whether a value is null only where ``field`` allows it."""
+    kind, filled = field.type, value.isNotNull()
+    if pa.types.is_struct(kind):
+        filled = reduce(and_, (_fits(value[member.name], member) for member in kind), filled)
+    elif pa.types.is_map(kind):
+        filled &= F.forall(F.map_values(value), lambda item: _fits(item, kind.item_field))
+    return filled | value.isNull() if field.nullable else filled

@@ -1,4 +1,4 @@
-"""Alerts on services that cannot be scraped, or whose counters rise too fast or too slowly.
+"""Alerts on services whose counters rise too fast or too slowly.
 
 A rate is evaluated every 30 seconds over the five minutes before. It only changes when an increase
 enters or leaves those five minutes, so it is computed at these turning points alone: a silence of
@@ -17,13 +17,14 @@ from tidewatch.functions.millis import HOUR_MS, MINUTE_MS, SECOND_MS, period_no
 STEP_MS = 30 * SECOND_MS
 RANGE_MS = 5 * MINUTE_MS
 
-_SERIES = ("instance_id", "metric")
+SERIES = ("instance_id", "metric")
 
 
 @dataclass(frozen=True)
 class RateRule:
     """Fires when the rate of ``metric`` stays over, or under, a limit for ``hold_ms``."""
 
+    alert_type: str
     metric: str
     limit_per_second: float
     hold_ms: int
@@ -32,55 +33,60 @@ class RateRule:
 
 # The operating limits of the producers and consumers.
 FAILURE_RULES = (
-    RateRule("consumer_failed_total", 0.05, 5 * MINUTE_MS),
-    RateRule("producer_failed_total", 0.02, 5 * MINUTE_MS),
+    RateRule("CONSUMER_ERROR_RATE", "consumer_failed_total", 0.05, 5 * MINUTE_MS),
+    RateRule("PRODUCER_FAILURE_RATE", "producer_failed_total", 0.02, 5 * MINUTE_MS),
 )
-THROUGHPUT_RULES = (RateRule("producer_sent_total", 100.0, 10 * MINUTE_MS, is_floor=True),)
+THROUGHPUT_RULES = (
+    RateRule("PRODUCER_THROUGHPUT_DROP", "producer_sent_total", 100, 10 * MINUTE_MS, is_floor=True),
+)
+ALL_RULES = FAILURE_RULES + THROUGHPUT_RULES
+
+
+def watched(samples: DataFrame, rules: Sequence[RateRule]) -> DataFrame:
+    """The usable samples of the counters that the rules are about."""
+    metrics = [rule.metric for rule in rules]
+    return samples.where(F.col("metric").isin(metrics) & (F.col("counter_value") >= 0))
 
 
 def rate_episodes(samples: DataFrame, rules: Sequence[RateRule]) -> DataFrame:
-    """The periods in which a rule, one for each metric, was broken for long enough to fire."""
+    """The periods in which a rule, one for each metric, was broken for long enough to fire.
+
+    ``resolved_ms`` is the first evaluation after an episode, or null if there has been none yet.
+    """
 
     def setting(name: str) -> Column:
         metric = F.col("metric")
         return F.coalesce(*(F.when(metric == rule.metric, getattr(rule, name)) for rule in rules))
 
-    watched = samples.where(F.col("metric").isin([rule.metric for rule in rules]))
     # A young series has a low rate only because its range is not yet full, so floors wait for that.
     warm_up_ms = F.when(setting("is_floor"), RANGE_MS).otherwise(0)
     rate, limit = F.col("rate"), setting("limit_per_second")
     broken = F.when(setting("is_floor"), rate < limit).otherwise(rate > limit)
-    episode = F.count_if(~broken).over(Window.partitionBy(*_SERIES).orderBy("step"))
+    worst = F.when(setting("is_floor"), F.col("lowest_rate")).otherwise(F.col("peak_rate"))
+    episode = F.count_if(~broken).over(Window.partitionBy(*SERIES).orderBy("step"))
     return (
-        _rate_stretches(_step_increases(watched), warm_up_ms)
+        _rate_stretches(_step_increases(watched(samples, rules)), warm_up_ms)
         .withColumn("episode", episode)
         .where(broken)
-        .groupBy(*_SERIES, "episode")
+        .groupBy(*SERIES, "episode")
         .agg(
             (F.min("from_step") * STEP_MS).alias("start_ms"),
             (F.max("to_step") * STEP_MS).alias("end_ms"),
             F.max(rate).alias("peak_rate"),
             F.min(rate).alias("lowest_rate"),
+            (F.max("to_step") < F.max("last_step")).alias("is_over"),
         )
         .withColumn("fired_ms", F.col("start_ms") + setting("hold_ms"))
         .where(F.col("fired_ms") <= F.col("end_ms"))
-        .select(*_SERIES, "start_ms", "fired_ms", "end_ms", "peak_rate", "lowest_rate")
-    )
-
-
-def outages(samples: DataFrame, limit_ms: int = MINUTE_MS) -> DataFrame:
-    """The stretches of over ``limit_ms`` between two successful scrapes of an instance."""
-    # No outage fits inside a period as long as the limit, so its ends stand for all its scrapes.
-    periods = (
-        samples.where(F.col("counter_value").isNotNull())
-        .groupBy("instance_id", period_no("scraped_ms", limit_ms))
-        .agg(F.min("scraped_ms").alias("back_ms"), F.max("scraped_ms").alias("until_ms"))
-    )
-    last_up = F.lag("until_ms").over(Window.partitionBy("instance_id").orderBy("back_ms"))
-    return (
-        periods.select("instance_id", last_up.alias("last_up_ms"), "back_ms")
-        .withColumn("down_ms", F.col("back_ms") - F.col("last_up_ms"))
-        .where(F.col("down_ms") > limit_ms)
+        .select(
+            setting("alert_type").alias("alert_type"),
+            *SERIES,
+            "start_ms",
+            "fired_ms",
+            "end_ms",
+            F.when(F.col("is_over"), F.col("end_ms") + STEP_MS).alias("resolved_ms"),
+            worst.alias("worst_rate"),
+        )
     )
 
 
@@ -88,15 +94,14 @@ def _step_increases(samples: DataFrame) -> DataFrame:
     """How much each counter rose in each step, and the times of the step's outermost samples."""
     scraped, value = F.col("scraped_ms"), F.col("counter_value")
     # An hour holds a bounded number of distinct scrape times.
-    hour = Window.partitionBy(*_SERIES, "hour").orderBy(scraped)
+    hour = Window.partitionBy(*SERIES, "hour").orderBy(scraped)
     is_first, is_last = F.col("before").isNull(), F.col("after").isNull()
     steps = (
-        samples.where(value >= 0)
-        .select(*_SERIES, scraped, value)
+        samples.select(*SERIES, scraped, value)
         .distinct()
         .withColumns({"hour": _next_multiple(scraped, HOUR_MS), "step": _next_multiple(scraped)})
         .withColumns({"before": F.lag(value).over(hour), "after": F.lead(value).over(hour)})
-        .groupBy(*_SERIES, "hour", "step")
+        .groupBy(*SERIES, "hour", "step")
         .agg(
             F.sum(_increase(F.col("before"), value)).alias("increase"),
             F.max(F.when(is_first, value)).alias("hour_opens"),
@@ -105,7 +110,7 @@ def _step_increases(samples: DataFrame) -> DataFrame:
             F.max(scraped).alias("last_ms"),
         )
     )
-    hour_before = F.lag("hour_closes").over(Window.partitionBy(*_SERIES).orderBy("step"))
+    hour_before = F.lag("hour_closes").over(Window.partitionBy(*SERIES).orderBy("step"))
     across_hours = _increase(hour_before, F.col("hour_opens"))
     return steps.withColumn("increase", F.col("increase") + across_hours)
 
@@ -115,17 +120,18 @@ def _rate_stretches(steps: DataFrame, warm_up_ms: Column) -> DataFrame:
     step, increase = F.col("step"), F.col("increase")
     enters = F.struct(step, increase)
     leaves = F.struct((step + RANGE_MS // STEP_MS).alias("step"), (-increase).alias("increase"))
-    series = Window.partitionBy(*_SERIES)
+    series = Window.partitionBy(*SERIES)
     in_order = series.orderBy(step)
     first_step = _next_multiple(F.min("first_ms").over(series) + warm_up_ms)
     last_step = period_no(F.max("last_ms").over(series), STEP_MS)
     return (
-        steps.select(*_SERIES, "first_ms", "last_ms", F.inline(F.array(enters, leaves)))
+        steps.select(*SERIES, "first_ms", "last_ms", F.inline(F.array(enters, leaves)))
         .withColumns(
             {
                 "rate": F.sum(increase).over(in_order).cast("double") / (RANGE_MS / SECOND_MS),
                 "from_step": F.greatest(step, first_step),
                 "to_step": F.least(F.lead(step).over(in_order) - 1, last_step),
+                "last_step": last_step,
             }
         )
         .where(F.col("from_step") <= F.col("to_step"))

@@ -6,11 +6,18 @@ which order a symbol's ticks count: event order for stored history, arrival orde
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewatch.functions.folds import Fold
-from tidewatch.functions.millis import DAY_MS, EVENT_ORDER, MINUTE_MS, floor_to, is_timed
+from tidewatch.functions.millis import (
+    DAY_MS,
+    EVENT_ORDER,
+    MINUTE_MS,
+    floor_to,
+    is_timed,
+    window_starts,
+)
 from tidewatch.functions.scoring import spread_percent
 from tidewatch.functions.values import (
     exceeds,
@@ -22,7 +29,13 @@ from tidewatch.functions.values import (
 )
 from tidewatch.operators.series import Series, looking_back
 from tidewatch.operators.temporal import with_range_totals
-from tidewatch.operators.windows import WINDOW, pane_totals, running_in_windows, window_totals
+from tidewatch.operators.windows import (
+    PANE,
+    WINDOW,
+    copied_after_shuffle,
+    pane_totals,
+    running_in_windows,
+)
 from tidewatch.rules import DEFAULT_RULES, Rules
 
 TICK_TOTALS = Fold(tick_count=F.sum, price_sum=F.sum, volume_sum=F.sum)
@@ -48,19 +61,43 @@ def tick_panes(ticks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return pane_totals(_as_parts(ticks), ["symbol"], TICK_TOTALS, rules.hop_ms)
 
 
-def moving_averages(ticks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each sliding window's mean price, with and without its last tick. Also takes a stream."""
-    parts = _as_parts(ticks).withColumn("last", F.struct(*EVENT_ORDER, "price"))
-    fold = Fold(tick_count=F.sum, price_sum=F.sum, last=F.max)
-    totals = window_totals(parts, ["symbol"], fold, rules.average_window_ms, rules.hop_ms)
-    count, price_sum = F.col("tick_count"), F.col("price_sum")
-    return totals.select(
-        "symbol",
-        WINDOW,
-        count,
-        (price_sum / count).alias("current_average"),
-        or_zero(F.try_divide(price_sum - F.col("last.price"), count - 1)).alias("previous_average"),
-    ).transform(_with_change_percent)
+def closing_panes(ticks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each symbol and hop: its ticks' count and price sum, and the ``last`` of them.
+
+    That holds the sum of the prices before it, which subtracting a huge last price would ruin.
+    """
+    hop_ms, sums = rules.hop_ms, Fold(sum_before=F.sum)
+    parts = ticks.select("symbol", *EVENT_ORDER, "price", F.col("price").alias("sum_before"))
+    series = symbol_series(ticks)
+    so_far = running_in_windows(parts, series, sums, hop_ms, hop_ms, include_own=False)
+    return so_far.groupBy("symbol", F.col(WINDOW).alias(PANE)).agg(
+        F.count("*").alias("tick_count"),
+        F.sum("price").alias("price_sum"),
+        F.max(F.struct(*EVENT_ORDER, "sum_before")).alias("last"),
+    )
+
+
+def moving_averages(panes: DataFrame, rules: Rules = DEFAULT_RULES, *more: Column) -> DataFrame:
+    """Each sliding window's mean price, with and without its last tick, from ``closing_panes``.
+
+    Several panes may stand for one hop. ``more`` are further aggregates over a window's panes.
+    """
+    starts = window_starts(PANE, rules.average_window_ms, rules.hop_ms)
+    copies = copied_after_shuffle(panes, ["symbol"], [PANE], starts)
+    is_last = F.row_number().over(Window.partitionBy("symbol", WINDOW).orderBy(F.desc("last"))) == 1
+    earlier = F.when(is_last, F.col("last.sum_before")).otherwise(F.col("price_sum"))
+    count = F.sum("tick_count")
+    return (
+        copies.withColumn("earlier_sum", earlier)
+        .groupBy("symbol", WINDOW)
+        .agg(
+            count.alias("tick_count"),
+            (F.sum("price_sum") / count).alias("current_average"),
+            or_zero(F.try_divide(F.sum("earlier_sum"), count - 1)).alias("previous_average"),
+            *more,
+        )
+        .transform(_with_change_percent)
+    )
 
 
 def running_averages(

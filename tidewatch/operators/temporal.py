@@ -4,17 +4,28 @@ Only ``interval_join`` returns pairs. The other operators need one answer for ea
 it from running values over both sets in time order, so their cost does not grow with the pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+from math import isqrt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.folds import Fold
 from tidewatch.functions.millis import period_no
+from tidewatch.operators.lookups import look_up
 from tidewatch.operators.series import Series, running
 from tidewatch.operators.watermarks import with_event_time
+from tidewatch.session import parallelism
+
+FEWEST_LANES = 4
 
 _TIMELINE_ORDER = ("_at_ms", "_turn", "record_id")
 
 
+def default_lanes(spark: SparkSession) -> int:
+    """Lanes that grow with the cluster, but slowly: each gets a copy of a join's right side."""
+    return max(FEWEST_LANES, isqrt(parallelism(spark)))
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -22,15 +33,16 @@ def interval_join(
     left_ms: str,
     right_ms: str,
     tolerance_ms: int,
-    lanes: int = 1,
+    lanes: int | None = None,
 ) -> DataFrame:
     """Pair the rows with equal ``key`` whose times are at most ``tolerance_ms`` apart.
 
     Takes two tables or two watermarked streams that share no column but ``key``. The join is on
-    the key and a time bucket, which spreads a busy key over time. With several ``lanes`` one
-    bucket is spread as well: a left row takes one lane and a right row is copied to all of them,
+    the key and a time bucket, which spreads a busy key over time. One bucket is spread as well,
+    over ``lanes``: a left row takes one lane and a right row is copied to all of them,
     so the denser side belongs on the left.
     """
+    lanes = lanes or default_lanes(left.sparkSession)
     width = max(2 * tolerance_ms, 1)
     first_bucket = period_no(F.col(right_ms) - tolerance_ms, width)
     lane = F.pmod(F.xxhash64(*left.columns), F.lit(lanes))
@@ -46,6 +58,10 @@ def interval_join(
         reach = F.expr(f"INTERVAL {tolerance_ms} MILLISECONDS")
         right_time = F.col("_right_time")
         close &= F.col("_left_time").between(right_time - reach, right_time + reach)
+    else:
+        # Left to itself, Spark would merge lanes by their bytes, however many pairs they make.
+        tasks = parallelism(left.sparkSession)
+        left, right = (side.repartition(tasks, "_cell", key) for side in (left, right))
     right = right.withColumnsRenamed({key: "_right_key", "_cell": "_right_cell"})
     same_cell = (F.col("_cell") == F.col("_right_cell")) & (F.col(key) == F.col("_right_key"))
     return left.join(right, same_cell & close).drop(
@@ -53,6 +69,23 @@ def interval_join(
     )
 
 
+def with_nearby_extremes(
+    probes: DataFrame, facts: DataFrame, key: str, value: str, tolerance_ms: int
+) -> DataFrame:
+    """Add ``lowest`` and ``highest``, which enclose ``value`` of all the key's facts within
+    ``tolerance_ms`` of a probe. They are taken by time bucket. A probe with no such fact may go.
+    """
+    width = max(2 * tolerance_ms, 1)
+    first_bucket = period_no(F.col("event_ms") - tolerance_ms, width)
+    extremes = (
+        facts.withColumn("_bucket", F.explode(F.array(first_bucket, first_bucket + 1)))
+        .groupBy("_bucket", key)
+        .agg(F.min(value).alias("lowest"), F.max(value).alias("highest"))
+    )
+    placed = probes.withColumn("_bucket", period_no("event_ms", width))
+    return look_up(placed, extremes, ["_bucket", key]).drop("_bucket")
+
+
 def with_latest(probes: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``latest``: ``event_ms`` and ``value`` of the key's last fact at or before each probe."""
     latest = F.struct("event_ms", "record_id", value).alias("latest")

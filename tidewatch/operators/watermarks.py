@@ -1,7 +1,7 @@
 """Watermarks that follow the arrival clock.
 
 Spark normally advances a watermark with the greatest event time it has seen, so one sender whose
-clock runs ahead makes everybody else late. Arrival times come from the broker and can be trusted.
+clock runs ahead makes everybody else late. Arrival times come from the receiving side instead.
 The watermark is therefore declared on the arrival time and then attached to an event-time column,
 which is the column that Spark's stateful operators compare it with.
 """

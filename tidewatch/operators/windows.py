@@ -48,7 +48,7 @@ def window_totals(
         return fold.total(by_window(parts, keys, size_ms, hop_ms)).drop(EVENT_TIME)
     # However busy a key is, it has one pane per hop, so its panes can share a task.
     panes = pane_totals(parts, keys, fold, hop_ms)
-    copies = _copied_after_shuffle(panes, keys, [PANE], window_starts(PANE, size_ms, hop_ms))
+    copies = copied_after_shuffle(panes, keys, [PANE], window_starts(PANE, size_ms, hop_ms))
     return fold.total(copies.groupBy(*keys, WINDOW))
 
 
@@ -87,7 +87,7 @@ def running_in_windows(
         parts = parts.unionByName(earlier.select(*shared), allowMissingColumns=True)
 
     presorted_by = series.order if size_ms > hop_ms else ()
-    copies = _copied_after_shuffle(parts, series.task_keys, presorted_by, starts)
+    copies = copied_after_shuffle(parts, series.task_keys, presorted_by, starts)
     last_row = Window.currentRow if include_own else -1
     so_far = per_window.within_slice().rowsBetween(Window.unboundedPreceding, last_row)
     return fold.scan(copies, so_far).where(series.is_record()).drop(SLICE, PANE)
@@ -101,7 +101,7 @@ def panes_near(panes: DataFrame, rows: DataFrame, keys: Sequence[str], size_ms:
     return placed.join(reached.distinct(), [*keys, "_block"], "left_semi").drop("_block")
 
 
-def _copied_after_shuffle(
+def copied_after_shuffle(
     rows: DataFrame, keys: Sequence[str], presorted_by: Sequence[str], starts: Column
 ) -> DataFrame:
     """Bring the rows of each key together, then copy each into the windows ``starts``.

@@ -1,20 +1,25 @@
 """Publishing records as messages, and decoding, archiving and auditing the stored messages."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.values import map_pairs
-from tidewatch.loads.messages import load_decoded, load_quarantine
+from tidewatch.loads.conversions import NullableTopic, SensorMigration
+from tidewatch.loads.messages import decoded_table, load_decoded, load_messages, load_quarantine
 from tidewatch.loads.publishing import Publisher
 from tidewatch.operators import delivery
+from tidewatch.operators.messages import decode_stream
 from tidewatch.session import concurrently
-from tidewatch.sources.registry import stored_registry
+from tidewatch.sources.registry import SchemaRegistry, stored_registry
 from tidewatch.sources.schemas import (
+    POSITION,
     PUBLISH_LOG,
     SENSOR_READINGS,
     STOCK_PRICES,
+    STREAMS,
+    SUBJECTS,
     TOPIC_MESSAGES,
     USER_EVENTS,
     WEATHER_REPORTS,
@@ -22,7 +27,7 @@ from tidewatch.sources.schemas import (
 from tidewatch.sources.tables import read_table
 from tidewatch.storage import work_folder
 from tidewatch.streaming import messages as live
-from tidewatch.streaming.replay import replay
+from tidewatch.streaming.replay import catch_up
 
 
 def publish_protobuf_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +69,70 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().drop("payload")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the messages that were quarantined while only first versions were known."""
+    registry, output = stored_registry(spark, data_dir), work_folder(spark, "replayed")
+    first_versions = SchemaRegistry(each for each in registry.versions if each.version_no == 1)
+    quarantine = load_messages(read_table(spark, data_dir, TOPIC_MESSAGES), first_versions, output)
+    quarantine.replay(registry)
+
+    def records(stream: str) -> DataFrame:
+        entity = F.col(SUBJECTS[stream]).alias("entity")
+        return decoded_table(output, stream).read().select(*POSITION, entity, "event_ms")
+
+    tag = F.when(F.isnull("final_reason"), F.col("schema_tag"))
+    versions = (F.when(tag == each.schema_tag, each.version_no) for each in registry.versions)
+    typed = reduce(DataFrame.unionByName, map(records, STREAMS))
+    return quarantine.history().join(typed, list(POSITION), "left").select(
+        *POSITION,
+        F.col("reason").alias("first_reason"),
+        "final_reason",
+        F.coalesce(*versions, F.lit(None).cast("int")).alias("version_no"),
+        "entity",
+        "event_ms",
+    )
+
+
+def sensor_topic_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sensor messages, converted from Avro to Protobuf and read back."""
+    migration = SensorMigration(work_folder(spark, "migrated"))
+    migration.migrate(read_table(spark, data_dir, TOPIC_MESSAGES), stored_registry(spark, data_dir))
+    return migration.read().select(
+        "partition_no",
+        "offset_no",
+        "record_key",
+        F.lower(F.hex("body")).alias("body_hex"),
+        "record.sensor_id",
+        F.col("record.timestamp").alias("event_ms"),
+        "record.battery_level",
+        map_pairs("record.metadata").alias("metadata_pairs"),
+    )
+
+
+def avro_nullable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readings and weather reports, incomplete ones too, as Avro with nullable fields."""
+    registry, output = stored_registry(spark, data_dir), work_folder(spark, "nullable")
+    topics = {name: NullableTopic(output, name) for name in (SENSOR_READINGS, WEATHER_REPORTS)}
+
+    def write(stream: str) -> None:
+        topics[stream].write(read_table(spark, data_dir, stream), registry)
+
+    def read(topic: NullableTopic) -> DataFrame:
+        return topic.read().select(
+            "topic",
+            "record_id",
+            F.lower(F.hex("body")).alias("body_hex"),
+            F.col("record.timestamp").alias("event_ms"),
+            "null_fields",
+        )
+
+    concurrently(spark, *(partial(write, stream) for stream in topics))
+    return reduce(DataFrame.unionByName, map(read, topics.values()))
+
+
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live job's archive holds for each topic, partition and day."""
-    run = replay(spark, data_dir, [TOPIC_MESSAGES], live.topic_archive)
+    run = catch_up(spark, data_dir, [TOPIC_MESSAGES], live.topic_archive)
     return live.archive_summary(run.output)
 
 
@@ -82,6 +148,17 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consumer_lag_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slow messages and offline sensors, each put down to the sender or to the delivery."""
+    registry = stored_registry(spark, data_dir)
+    messages = read_table(spark, data_dir, TOPIC_MESSAGES)
+    decoded = {
+        stream: decode_stream(messages, registry, stream)
+        for stream in (USER_EVENTS, SENSOR_READINGS, WEATHER_REPORTS)
+    }
+    return delivery.lag_causes(decoded, read_table(spark, data_dir, PUBLISH_LOG))
+
+
 def _published(spark: SparkSession, data_dir: str, *streams: str) -> DataFrame:
     root = work_folder(spark, "published")
     publisher = Publisher(root, stored_registry(spark, data_dir))

@@ -1,16 +1,19 @@
 """Metrics and alerts on the streams, their producers and their consumers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.values import map_pairs
-from tidewatch.operators import delivery, quality, rates
-from tidewatch.sources.schemas import METRIC_SAMPLES, PUBLISH_LOG, STREAMS
+from tidewatch.operators import delivery, quality, rates, uptime
+from tidewatch.sources.schemas import METRIC_SAMPLES, PUBLISH_LOG, SERVICE_ROSTER, STREAMS
 from tidewatch.sources.tables import read_streams, read_table
 from tidewatch.streaming import checks as live
+from tidewatch.streaming.dashboards import segments
 from tidewatch.streaming.progress import COUNT_STATE_ROWS, read_progress
+from tidewatch.streaming.rates import published_rate_alerts, rate_alerts
 from tidewatch.streaming.replay import replay
-from tidewatch.streaming.users import segments
+
+_EPISODE = ("start_ms", "fired_ms", "end_ms")
 
 
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,17 +25,17 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time, throughput, backlog, state and taps of each trigger of the metrics and segment jobs.
 
-    The history is replayed in two deliveries at least. ``backlog_rows`` is the input that a flow
-    still had before it when a trigger ended.
+    The backlog is what a running stream can know: ``behind_ms``, the age of the newest record that
+    a trigger read, and ``offsets_behind``, which only brokers report.
     """
     jobs, settings = (live.ingest_metrics, segments), {COUNT_STATE_ROWS: "true"}
-    run = replay(spark, data_dir, STREAMS, *jobs, min_deliveries=2, spark_settings=settings)
-    from_last = Window.partitionBy("flow").orderBy(F.desc("batch_id"))
+    run = replay(spark, data_dir, STREAMS, *jobs, spark_settings=settings)
     return read_progress(run.output).select(
         "flow",
         "batch_id",
         "input_rows",
-        (F.sum("input_rows").over(from_last) - F.col("input_rows")).alias("backlog_rows"),
+        "behind_ms",
+        "offsets_behind",
         "processing_ms",
         "rows_per_second",
         "state_rows",
@@ -76,15 +79,29 @@ def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a consumer or producer failed too often for five minutes or more."""
     samples = read_table(spark, data_dir, METRIC_SAMPLES)
-    return rates.rate_episodes(samples, rates.FAILURE_RULES).drop("lowest_rate")
+    episodes = rates.rate_episodes(samples, rates.FAILURE_RULES)
+    peak_rate = F.col("worst_rate").alias("peak_rate")
+    return episodes.select("instance_id", "metric", *_EPISODE, peak_rate)
 
 
 def throughput_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a producer sent under 100 messages a second for ten minutes or more."""
     samples = read_table(spark, data_dir, METRIC_SAMPLES)
-    return rates.rate_episodes(samples, rates.THROUGHPUT_RULES).drop("metric", "peak_rate")
+    episodes = rates.rate_episodes(samples, rates.THROUGHPUT_RULES)
+    return episodes.select("instance_id", *_EPISODE, F.col("worst_rate").alias("lowest_rate"))
+
+
+def rate_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error-rate, failure-rate and throughput alerts that the live job fires and resolves."""
+    return published_rate_alerts(replay(spark, data_dir, [METRIC_SAMPLES], rate_alerts).output)
 
 
 def service_down_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which a producer or consumer could not be scraped for over a minute."""
-    return rates.outages(read_table(spark, data_dir, METRIC_SAMPLES))
+    return uptime.outages(read_table(spark, data_dir, METRIC_SAMPLES))
+
+
+def unplanned_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times at which an instance was on the roster but not seen running for over a minute."""
+    samples = read_table(spark, data_dir, METRIC_SAMPLES)
+    return uptime.unplanned_downtime(samples, read_table(spark, data_dir, SERVICE_ROSTER))

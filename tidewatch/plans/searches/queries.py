@@ -8,12 +8,13 @@ from tidewatch.rules import DEFAULT_RULES
 from tidewatch.sources.schemas import STOCK_PRICES, USER_EVENTS
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming import stocks as live
+from tidewatch.streaming.analytics import COLUMNS
 from tidewatch.streaming.replay import replay
 
 
 def stock_interest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of a search and a tick within two minutes of it that the live job publishes."""
-    run = replay(spark, data_dir, [STOCK_PRICES, USER_EVENTS], live.stock_interest)
+    run = replay(spark, data_dir, [STOCK_PRICES, USER_EVENTS], live.stock_interest, columns=COLUMNS)
     return live.published_interest(run.output)
 
 

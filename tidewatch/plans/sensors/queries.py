@@ -16,33 +16,35 @@ from tidewatch.storage import work_folder
 from tidewatch.streaming import sensors as live
 from tidewatch.streaming.checks import CheckResults, record_checks
 from tidewatch.streaming.deployment import newest_arrival_ms
-from tidewatch.streaming.replay import replay
+from tidewatch.streaming.replay import catch_up, replay
 
 _log = logging.getLogger(__name__)
 
 
 def sensor_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly, maintenance and weather-deviation alerts that the live job publishes."""
-    run = replay(spark, data_dir, [SENSOR_READINGS, WEATHER_REPORTS], live.sensor_monitoring)
+    tables = [SENSOR_READINGS, WEATHER_REPORTS]
+    run = replay(spark, data_dir, tables, live.sensor_monitoring, columns=live.SITE_COLUMNS)
     return live.published_sensor_alerts(run.output)
 
 
 def sensor_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odd temperatures, empty batteries and slow deliveries that the live checks find."""
-    run = replay(spark, data_dir, [SENSOR_READINGS], record_checks(SENSOR_READINGS))
+    run = catch_up(spark, data_dir, [SENSOR_READINGS], record_checks(SENSOR_READINGS))
     findings = CheckResults(run.output, SENSOR_READINGS).findings()
     return findings.select("record_id", "finding", "sensor_id", "observed")
 
 
 def sensor_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of over five minutes that the live job reports, ended or not."""
-    run = replay(spark, data_dir, [SENSOR_READINGS], live.sensor_silences)
+    columns = live.READING_COLUMNS
+    run = replay(spark, data_dir, [SENSOR_READINGS], live.sensor_silences, columns=columns)
     return live.published_silences(run.output, newest_arrival_ms(_readings(spark, data_dir)))
 
 
 def sensor_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each sensor's last sighting and health, as the live job leaves it."""
-    run = replay(spark, data_dir, [SENSOR_READINGS], live.fleet_status)
+    run = catch_up(spark, data_dir, [SENSOR_READINGS], live.fleet_status)
     return live.fleet_table(run.output).read().drop("record_id", "as_of_ms")
 
 

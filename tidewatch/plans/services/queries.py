@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.loads.alerts import AlertTable, alert_history
+from tidewatch.loads.publishing import Publisher
 from tidewatch.sources.registry import stored_registry
 from tidewatch.sources.schemas import (
     SENSOR_READINGS,
@@ -15,26 +16,44 @@ from tidewatch.sources.schemas import (
 from tidewatch.sources.tables import read_table
 from tidewatch.storage import work_folder
 from tidewatch.streaming import analytics, dashboards
-from tidewatch.streaming.messages import message_checks, outcome_summary
-from tidewatch.streaming.replay import replay
+from tidewatch.streaming.messages import (
+    message_checks,
+    on_raw_messages,
+    outcome_summary,
+    record_publishing,
+)
+from tidewatch.streaming.replay import catch_up, replay
 
 
 def analytics_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of all eleven feeds after the analytics jobs ran, stopped halfway and resumed."""
-    run = replay(spark, data_dir, STREAMS, *analytics.JOBS.values(), min_deliveries=2)
+    run = replay(spark, data_dir, STREAMS, *analytics.JOBS.values(), columns=analytics.COLUMNS)
     return analytics.feed_summary(run.output)
 
 
+def analytics_from_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all eleven feeds, and the quarantine, when the jobs run on raw messages."""
+    job = on_raw_messages(stored_registry(spark, data_dir), *analytics.JOBS.values())
+    return analytics.records_by_message(replay(spark, data_dir, [TOPIC_MESSAGES], job).output)
+
+
+def producer_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published, failed and unencodable sends of the live producer, by topic and hour."""
+    registry = stored_registry(spark, data_dir)
+    run = replay(spark, data_dir, STREAMS, record_publishing(registry))
+    return Publisher(run.output, registry).hourly_counts(*STREAMS)
+
+
 def checks_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each topic's raw messages in the service that decodes and checks them."""
     job = message_checks(stored_registry(spark, data_dir))
-    return outcome_summary(replay(spark, data_dir, [TOPIC_MESSAGES], job).output)
+    return outcome_summary(catch_up(spark, data_dir, [TOPIC_MESSAGES], job).output)
 
 
 def live_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every provisional value pushed to the dashboards while history arrives in two deliveries."""
+    """Every provisional value pushed to the dashboards while the history is replayed."""
     tables = [STOCK_PRICES, USER_EVENTS, SENSOR_READINGS]
-    run = replay(spark, data_dir, tables, *dashboards.JOBS, min_deliveries=2)
+    run = replay(spark, data_dir, tables, *dashboards.JOBS, columns=analytics.COLUMNS)
     return dashboards.published_updates(run.output)
 
 

@@ -14,37 +14,37 @@ from tidewatch.sources.tables import read_table
 from tidewatch.storage import materialize, work_folder
 from tidewatch.streaming import stocks as live
 from tidewatch.streaming.checks import CheckResults, record_checks
-from tidewatch.streaming.replay import replay
+from tidewatch.streaming.replay import catch_up, replay
 
 
 def stock_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving-average, volume-surge and volatility alerts that the live job publishes."""
-    run = replay(spark, data_dir, [STOCK_PRICES], live.stock_alerts)
+    run = replay(spark, data_dir, [STOCK_PRICES], live.stock_alerts, columns=live.TICK_COLUMNS)
     return live.published_stock_alerts(run.output)
 
 
 def market_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final market summary that the live job publishes for each minute."""
-    run = replay(spark, data_dir, [STOCK_PRICES], live.market_overview)
+    run = replay(spark, data_dir, [STOCK_PRICES], live.market_overview, columns=live.TICK_COLUMNS)
     return live.published_overview(run.output)
 
 
 def stock_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid prices, high volumes and wide spreads that the live checks find."""
-    run = replay(spark, data_dir, [STOCK_PRICES], record_checks(STOCK_PRICES))
+    run = catch_up(spark, data_dir, [STOCK_PRICES], record_checks(STOCK_PRICES))
     findings = CheckResults(run.output, STOCK_PRICES).findings()
     return findings.select("record_id", "finding", "symbol", "event_ms", "observed")
 
 
 def latest_quotes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each symbol's latest quote, as the live job leaves it."""
-    run = replay(spark, data_dir, [STOCK_PRICES], live.latest_quotes)
+    run = catch_up(spark, data_dir, [STOCK_PRICES], live.latest_quotes)
     return live.quote_table(run.output).read()
 
 
 def stock_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's mean price in every sliding five-minute window."""
-    return stocks.moving_averages(_ticks(spark, data_dir))
+    return stocks.moving_averages(stocks.closing_panes(_ticks(spark, data_dir)))
 
 
 def stock_moving_average_running(spark: SparkSession, data_dir: str) -> DataFrame:

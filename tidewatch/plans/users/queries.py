@@ -19,27 +19,27 @@ from tidewatch.streaming import carts
 from tidewatch.streaming import users as live
 from tidewatch.streaming.checks import CheckResults, record_checks
 from tidewatch.streaming.progress import late_record_count
-from tidewatch.streaming.replay import replay
+from tidewatch.streaming.replay import catch_up, replay
 
 _log = logging.getLogger(__name__)
 
 
 def user_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journeys, hourly segments and daily conversions that the live job publishes."""
-    run = replay(spark, data_dir, [USER_EVENTS], live.user_activity)
+    run = replay(spark, data_dir, [USER_EVENTS], live.user_activity, columns=live.EVENT_COLUMNS)
     return live.published_activity(run.output)
 
 
 def user_event_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases, logins, slow deliveries and broken events that the live checks find."""
-    run = replay(spark, data_dir, [USER_EVENTS], record_checks(USER_EVENTS))
+    run = catch_up(spark, data_dir, [USER_EVENTS], record_checks(USER_EVENTS))
     findings = CheckResults(run.output, USER_EVENTS).findings()
     return findings.select("record_id", "finding", "user_id", "lag_ms", "detail")
 
 
 def user_journeys_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete journeys that the live job has appended because they can no longer change."""
-    run = replay(spark, data_dir, [USER_EVENTS], live.closed_journeys)
+    run = replay(spark, data_dir, [USER_EVENTS], live.closed_journeys, columns=live.EVENT_COLUMNS)
     if late_events := late_record_count(run.output):
         _log.warning("%d events were dropped because they came too late", late_events)
     return live.stored_journeys(run.output)
@@ -54,14 +54,15 @@ def dedup_user_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abandoned_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart additions that the live job finds without a purchase within thirty minutes."""
-    run = replay(spark, data_dir, [USER_EVENTS], carts.abandoned_carts)
+    columns = (*live.EVENT_COLUMNS, "page")
+    run = replay(spark, data_dir, [USER_EVENTS], carts.abandoned_carts, columns=columns)
     carts.close_open_carts(run)
     return carts.published_carts(run.output)
 
 
 def active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job's estimates of distinct users and session ids for each hour."""
-    run = replay(spark, data_dir, [USER_EVENTS], live.active_users)
+    run = replay(spark, data_dir, [USER_EVENTS], live.active_users, columns=live.EVENT_COLUMNS)
     return live.active_user_table(run.output).read().drop("day")
 
 

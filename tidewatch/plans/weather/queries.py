@@ -8,12 +8,12 @@ from tidewatch.sources.schemas import WEATHER_REPORTS
 from tidewatch.sources.tables import read_table
 from tidewatch.storage import work_folder
 from tidewatch.streaming.checks import CheckResults, record_checks
-from tidewatch.streaming.replay import replay
+from tidewatch.streaming.replay import catch_up
 
 
 def weather_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extreme temperatures, high winds and slow deliveries that the live checks find."""
-    run = replay(spark, data_dir, [WEATHER_REPORTS], record_checks(WEATHER_REPORTS))
+    run = catch_up(spark, data_dir, [WEATHER_REPORTS], record_checks(WEATHER_REPORTS))
     findings = CheckResults(run.output, WEATHER_REPORTS).findings()
     return findings.select("record_id", "finding", "station_id", "observed")
 

@@ -3,21 +3,20 @@
 import threading
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cached_property, partial
+from dataclasses import dataclass, field, replace
+from functools import cache, cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.loads.publishing import Publisher
-from tidewatch.operators.messages import as_records, decode_stream
+from tidewatch.loads.publishing import DEFAULT_MAX_MESSAGE_BYTES
 from tidewatch.rules import DEFAULT_RULES, Rules
 from tidewatch.sinks.feeds import TopicFeeds
 from tidewatch.sources.kafka import Brokers
 from tidewatch.sources.registry import SchemaRegistry, stored_registry, topic_names
 from tidewatch.sources.schemas import STREAMS, TOPIC_MESSAGES
-from tidewatch.sources.tables import watch_table
+from tidewatch.sources.tables import arrival_disorder_ms, watch_table
 from tidewatch.storage import Folder
 from tidewatch.streaming import (
     analytics,
@@ -25,6 +24,7 @@ from tidewatch.streaming import (
     checks,
     dashboards,
     messages,
+    rates,
     sensors,
     stocks,
     users,
@@ -32,6 +32,8 @@ from tidewatch.streaming import (
 from tidewatch.streaming.deployment import Deployment, Flow, Job
 from tidewatch.streaming.runner import run_jobs
 
+_JOBS_WITH_OWN_INPUT = {"archive", "checks", "publish", "rate-alerts"}
+
 
 @dataclass(frozen=True)
 class ServiceConfig:
@@ -40,12 +42,14 @@ class ServiceConfig:
     output_dir: str
     state_dir: str
     input_dir: str | None = None
+    from_raw_messages: bool = False
     arrival_as_event_time: bool = False
     brokers: Brokers | None = None
     registry_url: str | None = None
     topics: Mapping[str, str] = field(default_factory=dict)
     consumer_group: str = "tidewatch"
     publish_to_brokers: bool = False
+    max_message_bytes: int = DEFAULT_MAX_MESSAGE_BYTES
     feed_topics: Mapping[str, str] = field(default_factory=dict)
     trigger_seconds: float | None = None
     max_bytes_per_trigger: int | None = None
@@ -77,6 +81,7 @@ class Service:
     def __init__(self, spark: SparkSession, config: ServiceConfig):
         self._spark = spark
         self._config = config
+        self._decodes = bool(config.brokers) or config.from_raw_messages
         self.deployment = Deployment(
             spark,
             self._open,
@@ -90,6 +95,7 @@ class Service:
             ),
             trigger_seconds=config.trigger_seconds,
             arrival_skew_ms=config.arrival_skew_ms,
+            check_order=cache(self._check_order),
             join_lanes=config.join_lanes,
         )
         self.jobs: dict[str, Sequence[Job]] = {
@@ -106,6 +112,7 @@ class Service:
             "archive": [messages.topic_archive],
             "dashboards": dashboards.JOBS,
             "ingest-metrics": [checks.ingest_metrics],
+            "rate-alerts": [rates.rate_alerts],
             "latest-quotes": [stocks.latest_quotes],
             "closed-journeys": [users.closed_journeys],
             "unique-events": [users.unique_events],
@@ -116,9 +123,14 @@ class Service:
         }
 
     def run(self, *names: str, stop: threading.Event | None = None) -> None:
-        """Run the named entries of ``jobs`` until they end, one fails, or ``stop`` is set."""
+        """Run the named entries of ``jobs`` until they end, one fails, or ``stop`` is set.
+
+        If records come from raw messages, "decode" runs along with any job that reads them.
+        """
         if unknown := set(names) - set(self.jobs):
             raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {sorted(self.jobs)}")
+        if self._decodes and set(names) - _JOBS_WITH_OWN_INPUT:
+            names = ("decode", *names)
         run_jobs(self.deployment, *(job for name in names for job in self.jobs[name]), stop=stop)
 
     @cached_property
@@ -136,36 +148,42 @@ class Service:
     def _publishing(self, deployment: Deployment) -> list[Flow]:
         """Encode the records that are added to the input tables, and publish them as messages."""
         config = self._config
-        if not config.input_dir:
-            raise ValueError("publish needs input_dir")
-        publisher = Publisher(deployment.output, self.registry)
-
-        def handle(stream: str, records: DataFrame, batch_id: int) -> None:
-            if config.publish_to_brokers:
-                publisher.send(stream, records, config.brokers)
-            else:
-                publisher.publish(stream, records)
-
-        return [
-            Flow(f"publish-{stream}", self._watch(stream), partial(handle, stream))
-            for stream in STREAMS
-        ]
+        brokers = config.brokers if config.publish_to_brokers else None
+        job = messages.record_publishing(self.registry, config.max_message_bytes, brokers)
+        return job(replace(deployment, source=self._watch))
 
     def _open(self, table: str) -> DataFrame:
-        rows = self._consume(table) if self._config.brokers else self._watch(table)
-        if self._config.arrival_as_event_time and table in STREAMS:
+        config = self._config
+        if table == TOPIC_MESSAGES and config.brokers:
+            topics = topic_names(config.topics).values()
+            return config.brokers.subscribe(self._spark, topics, config.consumer_group)
+        if table not in STREAMS:
+            return self._watch(table)
+        if self._decodes:
+            # Landed batches are taken whole, since the files within one are in no order.
+            landed = messages.records_folder(self.deployment.output)
+            rows = watch_table(self._spark, landed.path, table)
+        else:
+            rows = self._watch(table)
+        if config.arrival_as_event_time:
             return rows.withColumn("event_ms", F.col("received_ms"))
         return rows
 
-    def _consume(self, table: str) -> DataFrame:
-        """From the brokers: all raw messages, or one stream's decoded records."""
-        config = self._config
-        topics, group = topic_names(config.topics), f"{config.consumer_group}-{table}"
-        if table == TOPIC_MESSAGES:
-            return config.brokers.subscribe(self._spark, topics.values(), group)
-        raw = config.brokers.subscribe(self._spark, [topics[table]], group)
-        return as_records(decode_stream(raw, self.registry, table), table)
-
     def _watch(self, table: str) -> DataFrame:
         config = self._config
+        if not config.input_dir:
+            raise ValueError(f"reading {table} needs input_dir")
         return watch_table(self._spark, config.input_dir, table, config.max_bytes_per_trigger)
+
+    def _check_order(self, table: str) -> None:
+        """Refuse to take a backlog in portions if the first would make later ones come too late."""
+        config = self._config
+        if config.brokers or not config.max_bytes_per_trigger:
+            return
+        table = TOPIC_MESSAGES if self._decodes else table
+        behind_ms = arrival_disorder_ms(self._spark, config.input_dir, table)
+        if behind_ms > config.arrival_skew_ms:
+            raise ValueError(
+                f"the files of {table} are up to {behind_ms} ms out of arrival order; "
+                "raise arrival_skew_ms to that, or unset max_bytes_per_trigger"
+            )

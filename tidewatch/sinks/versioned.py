@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tidewatch.functions.millis import ARRIVAL_ORDER
 from tidewatch.sinks.writes import write_once
-from tidewatch.storage import Folder, OwnFolder, cached, no_rows
+from tidewatch.storage import Folder, cached, made_in, no_rows
 
 _VERSION = "version="
 _SCHEMA_FILE = "_schema.json"
@@ -26,7 +26,6 @@ class VersionedTable:
     def __init__(self, folder: Folder, split_by: Sequence[str] = ()):
         self.folder = folder
         self.split_by = tuple(split_by)
-        self._written: list[OwnFolder] = []
 
     def loads(self) -> list[str]:
         """The ids of the loads applied so far, oldest first."""
@@ -63,7 +62,8 @@ class VersionedTable:
 
         names = self.folder.names(_VERSION)
         number = int(names[-1].removeprefix(_VERSION).partition("-")[0]) + 1 if names else 0
-        self._written.append(write_once(self.folder / f"{_VERSION}{number:010d}-{load_id}", write))
+        version = self.folder / f"{_VERSION}{number:010d}-{load_id}"
+        made_in(self.folder)[number] = write_once(version, write)
 
     def merge(
         self, changes: DataFrame, load_id: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -102,16 +102,16 @@ class VersionedTable:
         self.merge(changes, load_id, combine)
 
     def remove_superseded(self, keep: int = 10) -> None:
-        """Free the versions written by this object that were out of use ``keep`` loads ago.
+        """Free the versions written by this process that were out of use ``keep`` loads ago.
 
         Their load ids are forgotten, so this is for streams, which repeat only their last batch.
         """
-        settled = self._written[:-keep]
-        in_use = {version.path for version in self._current_partitions(settled).values()}
-        for version in settled:
-            if version.path not in in_use:
-                version.remove()
-                self._written.remove(version)
+        written = made_in(self.folder)
+        settled = sorted(written)[:-keep]
+        in_use = self._current_partitions([written[number] for number in settled]).values()
+        for number in settled:
+            if written[number] not in in_use:
+                written.pop(number).remove()
 
     def _partition_name(self, partition: str) -> str:
         return f"{self.split_by[0]}={partition}"

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewatch.functions.millis import utc_day
-from tidewatch.functions.values import or_empty
 from tidewatch.storage import Folder, OwnFolder, cached, no_rows
 
 BATCH = "batch"
 DAY = "day"
 
+_SHELF = "topic_folder"
+# Topics are named by strangers; only such names serve as folder names, and others by their hash.
+_PLAIN_TOPIC = r"\A[A-Za-z][\w.-]{0,99}\z"
+_COUNTERS = ("offset_no", "record_id")
+_RUN_BITS = 18
+
 
 def write_once(target: Folder, write: Callable[[Folder], None]) -> OwnFolder | None:
     """Have ``write`` fill a hidden folder, then rename it to ``target``, unless that exists.
@@ -57,11 +62,22 @@ class MessageTable:
 
     def add(self, rows: DataFrame) -> None:
         """Append the rows whose keys the table doesn't have yet, each once."""
+        distinct = self.distinct(rows.select(*self._schema.names))
         if not self.folder.exists():
-            self._append(rows.dropDuplicates(self.keys))
+            self.append(distinct)
             return
-        with cached(rows.dropDuplicates(self.keys)) as distinct:
-            self._append(self.unseen(distinct))
+        with cached(distinct):
+            self.append(self.unseen(distinct))
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """One row for each key, from a shuffle that also lays the rows out for ``append``.
+
+        It keeps runs of consecutive offsets together, which are bounded and close in time.
+        """
+        counter = next(key for key in self.keys if key in _COUNTERS)
+        runs = rows.withColumn("_run", F.shiftright(counter, _RUN_BITS))
+        gathered = runs.repartition("_run", *(key for key in self.keys if key != counter))
+        return gathered.dropDuplicates(["_run", *self.keys]).drop("_run")
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose keys aren't stored.
@@ -80,21 +96,21 @@ class MessageTable:
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those that arrived on the given days (``yyyy-mm-dd``)."""
         spark = self.folder.spark
-        folders = [self.folder / name for name in self.folder.names("topic=")]
+        folders = [self.folder / name for name in self.folder.names(f"{_SHELF}=")]
         if days is not None:
             wanted = (topic / f"{DAY}={day}" for topic in folders for day in days)
             folders = [folder for folder in wanted if folder.exists()]
         if not folders:
             return no_rows(spark, self._schema)
-        reader = spark.read.schema(self._schema).option("basePath", self.folder.path)
-        stored = reader.parquet(*(folder.path for folder in folders))
-        # A folder name cannot tell an empty topic from a null one, which doesn't occur.
-        return stored.withColumn("topic", or_empty("topic")).select(*self._schema.names)
-
-    def _append(self, rows: DataFrame) -> None:
-        dated = rows.select(*self._schema.names, utc_day("received_ms").alias(DAY))
-        # Rebalancing gives a small day one file and spreads a large one over many tasks.
-        writer = dated.hint("rebalance", "topic", DAY).write.partitionBy("topic", DAY)
+        reader = spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def append(self, rows: DataFrame) -> None:
+        """Store rows that are known to be distinct and ``unseen``, without a shuffle."""
+        topic = F.col("topic")
+        shelf = F.when(topic.rlike(_PLAIN_TOPIC), topic).otherwise(F.md5(topic)).alias(_SHELF)
+        dated = rows.select(*self._schema.names, shelf, utc_day("received_ms").alias(DAY))
+        writer = dated.write.partitionBy(_SHELF, DAY)
         # Under the usual attempt id 0, this job would also commit what a killed one left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.folder.path)

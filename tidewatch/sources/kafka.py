@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Fully acknowledged, idempotent and compressed sends.
@@ -13,6 +13,8 @@ _PRODUCER_OPTIONS = {
     "kafka.compression.type": "snappy",
     "kafka.linger.ms": "5",
 }
+# The timestamp type of a record that the broker stamped on arrival, not its producer.
+_LOG_APPEND_TIME = 1
 
 
 @dataclass(frozen=True)
@@ -24,14 +26,20 @@ class Brokers:
     connector: str = "kafka"
 
     def subscribe(self, spark: SparkSession, topics: Iterable[str], group: str) -> DataFrame:
-        """The topics' messages as a stream: from the earliest offset, or from a checkpoint's."""
+        """The topics' messages as a stream: from the earliest offset, or from a checkpoint's.
+
+        A message has arrived when the broker stamped it, or else when its micro-batch is read. A
+        producer's stamp would hide all delay in delivery, and a wrong one would move the watermark.
+        """
         options = {**self._read_options(topics), "groupIdPrefix": group}
-        return _as_messages(spark.readStream.format(self.connector).options(**options).load())
+        records = spark.readStream.format(self.connector).options(**options).load()
+        appended = F.when(F.col("timestampType") == _LOG_APPEND_TIME, F.col("timestamp"))
+        return _as_messages(records, appended.otherwise(F.current_timestamp()))
 
     def read(self, spark: SparkSession, topics: Iterable[str]) -> DataFrame:
-        """All messages that the topics still retain, as a table."""
-        options = self._read_options(topics)
-        return _as_messages(spark.read.format(self.connector).options(**options).load())
+        """All messages that the topics still retain, as a table, dated by whoever stamped them."""
+        records = spark.read.format(self.connector).options(**self._read_options(topics)).load()
+        return _as_messages(records, F.col("timestamp"))
 
     def send(self, messages: DataFrame) -> None:
         """Publish ``topic``, ``record_key`` and ``payload``. A retried task sends again."""
@@ -52,13 +60,13 @@ class Brokers:
         }
 
 
-def _as_messages(records: DataFrame) -> DataFrame:
+def _as_messages(records: DataFrame, arrival: Column) -> DataFrame:
     """The connector's columns in the layout of the table ``topic_messages``."""
     return records.select(
         F.col("offset").alias("offset_no"),
         "topic",
         F.col("partition").cast("bigint").alias("partition_no"),
-        F.unix_millis("timestamp").alias("received_ms"),
+        F.unix_millis(arrival).alias("received_ms"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").alias("payload"),
     )

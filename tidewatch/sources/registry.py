@@ -13,6 +13,8 @@ from tidewatch.sources.tables import read_table
 from tidewatch.wire.avro import AvroCodec
 from tidewatch.wire.protobuf import ProtobufCodec
 
+Codec = AvroCodec | ProtobufCodec
+
 _CODECS = {"protobuf": ProtobufCodec, "avro": AvroCodec}
 # Every version becomes part of the query plan, so a larger table is taken to be a mistake.
 _MAX_VERSIONS = 1_000
@@ -29,9 +31,19 @@ class SchemaVersion:
     wire_format: str
     schema_text: str
 
-    def codec(self) -> AvroCodec | ProtobufCodec:
+    def codec(self) -> Codec:
+        if self.wire_format not in _CODECS:
+            raise ValueError(f"unsupported wire format: {self.wire_format}")
         return _CODECS[self.wire_format](self.schema_text)
 
+    def is_supported(self) -> bool:
+        """Whether a codec can convert every field of this version."""
+        try:
+            self.codec()
+        except ValueError:
+            return False
+        return True
+
 
 class SchemaRegistry:
     """The known versions. ``topics`` names the topic of each stream that has another name."""

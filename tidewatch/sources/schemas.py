@@ -20,6 +20,7 @@ TOPIC_MESSAGES = "topic_messages"
 SCHEMA_VERSIONS = "schema_versions"
 PUBLISH_LOG = "publish_log"
 METRIC_SAMPLES = "metric_samples"
+SERVICE_ROSTER = "service_roster"
 
 STREAMS = (STOCK_PRICES, USER_EVENTS, SENSOR_READINGS, WEATHER_REPORTS)
 
@@ -131,7 +132,13 @@ TABLES = {
         error_text=_TEXT,
     ),
     METRIC_SAMPLES: _record(instance_id=_TEXT, metric=_TEXT, scraped_ms=_LONG, counter_value=_LONG),
+    SERVICE_ROSTER: _record(period_id=_LONG, instance_id=_TEXT, from_ms=_LONG, until_ms=_LONG),
 }
 
 # The columns that name one raw message.
 POSITION = ("topic", "partition_no", "offset_no")
+
+
+def arrival_column(table: str) -> str:
+    """The column that tells when a row of a table that is read as a stream came in."""
+    return "scraped_ms" if table == METRIC_SAMPLES else "received_ms"

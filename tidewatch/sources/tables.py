@@ -1,8 +1,10 @@
 """Parquet tables named ``<table>.parquet`` in a data folder, read at once or as streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tidewatch.sources.schemas import STREAMS, TABLES
+from tidewatch.storage import Folder
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -28,3 +30,24 @@ def watch_table(
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     # The file source takes a plain path only if it is a folder; a pattern may also match a file.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))
+
+
+def arrival_disorder_ms(spark: SparkSession, data_dir: str, table: str) -> int:
+    """How far a file's first arrival lies, at most, behind the files that a stream reads before it.
+
+    Files of equal age may be read in any order, so each counts as coming after the others.
+    """
+    if not Folder(spark, table_path(data_dir, table)).exists():
+        return 0
+    reader = spark.read.schema(TABLES[table]).option("recursiveFileLookup", True)
+    written = F.unix_micros("_metadata.file_modification_time").alias("written")
+    files = (
+        reader.parquet(table_path(data_dir, table))
+        .groupBy("_metadata.file_path", written)
+        .agg(F.min("received_ms").alias("first_ms"), F.max("received_ms").alias("last_ms"))
+    )
+    # One row for each file, as many as the stream itself keeps track of.
+    as_read = Window.partitionBy(F.lit(0)).orderBy("written", F.desc("first_ms"), F.desc("last_ms"))
+    behind = F.max("last_ms").over(as_read.rowsBetween(Window.unboundedPreceding, -1))
+    lags = files.select(F.try_subtract(behind, "first_ms").alias("ms"))
+    return max(lags.agg(F.max("ms")).first()[0] or 0, 0)

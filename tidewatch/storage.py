@@ -15,6 +15,7 @@ from tidewatch.session import is_local, temporary_settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MADE: dict[str, dict[int, "OwnFolder"]] = {}
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,11 @@ class OwnFolder(Folder):
         self._files.delete(self._location, True)
 
 
+def made_in(table: Folder) -> dict[int, OwnFolder]:
+    """This process's record, by number, of the parts it has made in ``table`` and may remove."""
+    return _MADE.setdefault(table.path, {})
+
+
 def shared_root(spark: SparkSession) -> str:
     """This application's folder for intermediate results, which every executor can reach.
 

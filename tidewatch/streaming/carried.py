@@ -10,26 +10,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tidewatch.sinks.writes import BATCH, batch_folder, write_batch
-from tidewatch.storage import Folder, OwnFolder
+from tidewatch.storage import Folder, made_in
 
 
 class CarriedTable:
     """Each batch adds its own rows; every ``compact_every`` batches all rows are rewritten.
 
     ``compact(rows, horizon_ms)`` merges rows and drops those that only matter for event times
-    before the horizon. What a batch reads depends on its id alone, so it can be repeated.
+    before the horizon. Without it, each batch's rows take the place of all earlier ones. Files are
+    sorted by the column ``time``, if given, so that a filter on it skips most of them.
+
+    What a batch reads depends on its id alone, so it can be repeated.
     """
 
     def __init__(
         self,
         folder: Folder,
-        compact: Callable[[DataFrame, int], DataFrame],
+        compact: Callable[[DataFrame, int], DataFrame] | None = None,
+        time: str | None = None,
         compact_every: int = 10,
     ):
         self._folder = folder
         self._compact = compact
-        self._compact_every = compact_every
-        self._written: dict[int, OwnFolder] = {}
+        self._time = time
+        self._compact_every = compact_every if compact else 1
 
     def before(self, batch_id: int, like: DataFrame) -> DataFrame:
         """The rows of all earlier batches, which have the columns of ``like``."""
@@ -46,14 +50,14 @@ class CarriedTable:
         """The rows of all batches so far, of which there must be one."""
         return self._folder.spark.read.parquet(*self._paths_before(self.next_batch_id()))
 
-    def add(self, rows: DataFrame, batch_id: int, horizon_ms: int) -> None:
-        if batch_id > 0 and batch_id % self._compact_every == 0:
+    def add(self, rows: DataFrame, batch_id: int, horizon_ms: int = 0) -> None:
+        if self._compact and batch_id > 0 and batch_id % self._compact_every == 0:
             everything = self.before(batch_id, rows).unionByName(rows)
             rows = self._compact(everything, horizon_ms).select(*rows.columns)
-        if written := write_batch(rows, self._folder, batch_id):
-            self._written[batch_id] = written
-        for stale in [each for each in self._written if each < self._last_compaction(batch_id)]:
-            self._written.pop(stale).remove()
+        if self._time:
+            rows = rows.sortWithinPartitions(self._time)
+        write_own_batch(rows, self._folder, batch_id)
+        free_own_batches(self._folder, before=self._last_compaction(batch_id))
 
     def _paths_before(self, batch_id: int) -> list[str]:
         batches = range(self._last_compaction(batch_id), batch_id)
@@ -61,3 +65,16 @@ class CarriedTable:
 
     def _last_compaction(self, batch_id: int) -> int:
         return (batch_id - 1) // self._compact_every * self._compact_every
+
+
+def write_own_batch(rows: DataFrame, table: Folder, batch_id: int) -> None:
+    """``write_batch`` for state, which ``free_own_batches`` may remove later."""
+    if written := write_batch(rows, table, batch_id):
+        made_in(table)[batch_id] = written
+
+
+def free_own_batches(table: Folder, before: int) -> None:
+    """Remove the batches with lower ids that this process wrote, also if it restarted the job."""
+    written = made_in(table)
+    for stale in [batch_id for batch_id in written if batch_id < before]:
+        written.pop(stale).remove()

@@ -51,7 +51,7 @@ def record_checks(stream: str) -> Job:
                     lambda: write_batch(counts, results.counts_folder, batch_id),
                 )
 
-        return [Flow(f"check-{stream}", deployment.arrivals(stream), handle)]
+        return [Flow(f"check-{stream}", deployment.arrivals(stream, ordered=False), handle)]
 
     return job
 

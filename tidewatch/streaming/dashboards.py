@@ -5,39 +5,70 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators import sensors, stocks
-from tidewatch.operators.windows import WINDOW
+from tidewatch.operators import profiles, sensors, stocks
+from tidewatch.operators.windows import PANE, WINDOW, panes_near
+from tidewatch.session import concurrently
 from tidewatch.sinks import layouts
 from tidewatch.sinks.feeds import FolderFeeds
 from tidewatch.sinks.writes import BATCH
-from tidewatch.sources.schemas import SENSOR_READINGS, STOCK_PRICES
-from tidewatch.storage import Folder
-from tidewatch.streaming.deployment import Deployment, Flow
-from tidewatch.streaming.stocks import market_overview
-from tidewatch.streaming.users import segments
+from tidewatch.sources.schemas import SENSOR_READINGS, STOCK_PRICES, USER_EVENTS
+from tidewatch.storage import Folder, cached
+from tidewatch.streaming.carried import CarriedTable
+from tidewatch.streaming.deployment import Deployment, Extent, Flow
+from tidewatch.streaming.stocks import TICK_COLUMNS, market_overview
 
 # For each feed: the columns with the number of things summarised, and with the headline value.
 _HEADLINES = {
     layouts.LIVE_AVERAGES: ("tick_count", "current_average"),
     layouts.LIVE_SENSOR_STATISTICS: ("reading_count", "mean_value"),
-    layouts.SEGMENTS: ("event_count", "activity_score"),
+    layouts.LIVE_SEGMENTS: ("event_count", "activity_score"),
     layouts.MARKET_OVERVIEW: ("active_symbols", "average_price"),
 }
 
 
-def sliding_windows(deployment: Deployment) -> list[Flow]:
-    """Publish the moving averages and sensor statistics of the windows that a batch changes."""
-    rules = deployment.rules
-    ticks = stocks.valid_ticks(deployment.timely(STOCK_PRICES))
+def moving_averages(deployment: Deployment) -> list[Flow]:
+    """Publish the moving averages of the windows that a batch changes."""
+    rules, feed = deployment.rules, layouts.LIVE_AVERAGES
+    size_ms = rules.average_window_ms
+
+    def open_panes(panes: DataFrame, horizon_ms: int) -> DataFrame:
+        return panes.where(F.col(PANE) > horizon_ms - size_ms)
+
+    table = CarriedTable(deployment.state / "closing-panes", open_panes, PANE)
+
+    def handle(ticks: DataFrame, batch_id: int) -> None:
+        with cached(ticks), cached(stocks.closing_panes(ticks, rules)) as panes:
+            extent = Extent.of(ticks)
+            known = table.before(batch_id, like=panes).where(extent.reaches(PANE, size_ms))
+            both = panes.withColumn("is_new", F.lit(True)).unionByName(
+                panes_near(known, ticks, ["symbol"], size_ms), allowMissingColumns=True
+            )
+            windows = stocks.moving_averages(both, rules, F.max("is_new").alias("is_changed"))
+            concurrently(
+                ticks.sparkSession,
+                lambda: deployment.publish(feed, windows.where("is_changed"), batch_id),
+                lambda: table.add(panes, batch_id, deployment.horizon_ms(extent.newest_ms)),
+            )
+
+    ticks = stocks.valid_ticks(deployment.timely(STOCK_PRICES)).select(*TICK_COLUMNS)
+    return [Flow(feed.name, ticks, handle)]
+
+
+def sensor_statistics(deployment: Deployment) -> list[Flow]:
+    """Publish the sensor statistics of the windows that a batch changes."""
     measured = sensors.measurements(deployment.timely(SENSOR_READINGS))
-    statistics = sensors.sliding_statistics(measured, rules)
-    return [
-        deployment.feed_flow(layouts.LIVE_AVERAGES, stocks.moving_averages(ticks, rules), "update"),
-        deployment.feed_flow(layouts.LIVE_SENSOR_STATISTICS, statistics, "update"),
-    ]
+    statistics = sensors.sliding_statistics(measured, deployment.rules)
+    return [deployment.feed_flow(layouts.LIVE_SENSOR_STATISTICS, statistics, "update")]
+
+
+def segments(deployment: Deployment) -> list[Flow]:
+    """Publish a user's profile of an hour again whenever it gains events."""
+    events = profiles.user_events(deployment.timely(USER_EVENTS))
+    hours = profiles.hourly_profiles(events, deployment.rules)
+    return [deployment.feed_flow(layouts.LIVE_SEGMENTS, hours, "update")]
 
 
-JOBS = (sliding_windows, segments, market_overview)
+JOBS = (moving_averages, sensor_statistics, segments, market_overview)
 
 
 def published_updates(output: Folder) -> DataFrame:

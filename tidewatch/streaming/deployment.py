@@ -1,20 +1,26 @@
 """What a live job is, and the surroundings it runs in."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.millis import is_timed, on_time, utc_day
+from tidewatch.functions.millis import HOUR_MS, floor_to, is_timed, on_time, utc_day
+from tidewatch.operators.reach import overlapping
+from tidewatch.operators.temporal import FEWEST_LANES
 from tidewatch.operators.watermarks import with_arrival_watermark
 from tidewatch.operators.windows import WINDOW
 from tidewatch.rules import DEFAULT_RULES, Rules
 from tidewatch.sinks.feeds import Feed, FeedSink, FolderFeeds
 from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.sinks.writes import DAY
-from tidewatch.storage import Folder
+from tidewatch.storage import Folder, cached
+from tidewatch.streaming.carried import CarriedTable
+
+Handler = Callable[[DataFrame, int], object]
 
 
 @dataclass(frozen=True)
@@ -22,14 +28,14 @@ class Flow:
     """One streaming query: ``handle`` gets each micro-batch of ``stream`` with its id.
 
     After a failure the last batch is handled again, so ``handle`` must be safe to repeat.
-    ``emits_on_watermark`` marks streams whose rows are released by time passing, not by input.
+    ``is_upstream`` marks a flow whose output other flows read.
     """
 
     name: str
     stream: DataFrame
-    handle: Callable[[DataFrame, int], object]
+    handle: Handler
     output_mode: str = "append"
-    emits_on_watermark: bool = False
+    is_upstream: bool = False
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,9 @@ class Deployment:
     ``feed_sink`` takes the feeds; by default they are folders in ``output``.
     ``trigger_seconds`` is the pace of micro-batches; without it jobs stop when input runs out.
     ``arrival_skew_ms`` is how far out of arrival order micro-batches may be, as when one broker
-    partition is read behind another. State is kept that much longer.
+    partition is read behind another. State is kept that much longer, and the jobs that judge
+    records by their order wait that long for stragglers.
+    ``check_order`` is called with each table that a job needs in that order, and may refuse it.
     ``join_lanes`` is the number of tasks that share one key of a stream-to-stream join. It is part
     of the join's state, and cannot be changed without starting from an empty ``state`` folder.
     ``spark_settings`` override the session's for these jobs alone.
@@ -54,14 +62,17 @@ class Deployment:
     feed_sink: FeedSink | None = None
     trigger_seconds: float | None = None
     arrival_skew_ms: int = 0
-    join_lanes: int = 1
+    check_order: Callable[[str], None] = lambda table: None
+    join_lanes: int = FEWEST_LANES
     spark_settings: Mapping[str, str] = field(default_factory=dict)
 
-    def arrivals(self, table: str, watermark: bool = False) -> DataFrame:
+    def arrivals(self, table: str, watermark: bool = False, ordered: bool = True) -> DataFrame:
         """A table's stream, tapped for the progress reports.
 
         The ``watermark``, for Spark-managed state, trails the arrivals by the lateness limit.
         """
+        if ordered:
+            self.check_order(table)
         stream, lateness_ms = self.source(table), self.rules.lateness_ms
         if watermark:
             stream = with_arrival_watermark(stream, lateness_ms + self.arrival_skew_ms)
@@ -81,6 +92,27 @@ class Deployment:
         """The least event time that ``timely`` can deliver after an arrival at ``clock_ms``."""
         return 0 if clock_ms is None else clock_ms - self.rules.lateness_ms - self.arrival_skew_ms
 
+    def in_arrival_order(
+        self, name: str, handle: Handler, settle: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Handler:
+        """A handler that holds rows back until no earlier arrival can follow, for ``handle``.
+
+        ``settle`` may thin out the rows while they wait.
+        """
+        if not self.arrival_skew_ms:
+            return handle
+        table = CarriedTable(self.state / "held-back" / name)
+
+        def holding_back(rows: DataFrame, batch_id: int) -> None:
+            waiting = table.before(batch_id, like=rows).unionByName(rows)
+            with cached(settle(waiting) if settle else waiting) as waiting:
+                clock_ms = newest_arrival_ms(waiting) or 0
+                is_due = F.col("received_ms") < clock_ms - self.arrival_skew_ms
+                handle(waiting.where(is_due), batch_id)
+                table.add(waiting.where(~is_due), batch_id)
+
+        return holding_back
+
     def publish(self, feed: Feed, rows: DataFrame, batch_id: int) -> bool:
         """Publish a batch; false if it had been published before and was skipped."""
         return (self.feed_sink or FolderFeeds(self.output)).publish(feed, rows, batch_id)
@@ -94,7 +126,7 @@ class Deployment:
 Job = Callable[[Deployment], list[Flow]]
 
 
-def keeping_state(write: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+def keeping_state(write: Handler) -> Handler:
     """The handler for a stream with Spark-managed state, whose ``write`` may skip a batch.
 
     Spark saves such state as a side effect of computing the batch. If ``write`` returns a false
@@ -123,3 +155,25 @@ def window_table_flow(name: str, windows: DataFrame, table: VersionedTable, *key
 
 def newest_arrival_ms(rows: DataFrame, column: str = "received_ms") -> int | None:
     return rows.agg(F.max(column)).first()[0]
+
+
+@dataclass(frozen=True)
+class Extent:
+    """Where a micro-batch lies in time: its arrivals, and the hours of its timely events."""
+
+    oldest_ms: int | None
+    newest_ms: int | None
+    hours: list[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, is_timely: Column | bool = True) -> "Extent":
+        # A clock that runs ahead can name any hour, so such events count as of their arrival.
+        hour = floor_to(F.least("event_ms", "received_ms"), HOUR_MS)
+        hours = F.collect_set(F.when(F.lit(is_timely), hour))
+        return cls(*rows.agg(F.min("received_ms"), F.max("received_ms"), hours).first())
+
+    def reaches(self, time: str, margin_ms: int) -> Column:
+        """A filter that keeps every ``time`` within ``margin_ms`` of one of the timely events."""
+        ranges = [(hour - margin_ms, hour + HOUR_MS + margin_ms) for hour in self.hours]
+        ahead = [(self.oldest_ms - margin_ms, math.inf)] if self.hours else []
+        return overlapping(time, time, ranges + ahead)

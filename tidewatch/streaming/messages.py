@@ -4,24 +4,31 @@ A message can be delivered again at any later time, which no state with a waterm
 These jobs ask their own output instead, and only its days that a batch has messages of.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.folds import Fold
 from tidewatch.functions.millis import DAY_MS, floor_to
 from tidewatch.functions.values import or_zero
-from tidewatch.loads.messages import quarantine_table
+from tidewatch.loads.messages import Quarantine
+from tidewatch.loads.publishing import DEFAULT_MAX_MESSAGE_BYTES, Publisher
 from tidewatch.operators import checks
-from tidewatch.operators.messages import as_records, decode_messages, decode_stream, set_aside
+from tidewatch.operators.messages import decode_messages, set_aside
+from tidewatch.operators.series import Series, running
 from tidewatch.rules import Rules
 from tidewatch.session import concurrently
-from tidewatch.sinks.writes import MessageTable
+from tidewatch.sinks.writes import MessageTable, read_batches, write_batch
+from tidewatch.sources.kafka import Brokers
 from tidewatch.sources.registry import SchemaRegistry
 from tidewatch.sources.schemas import POSITION, STREAMS, TABLES, TOPIC_MESSAGES
+from tidewatch.sources.tables import watch_table
 from tidewatch.storage import Folder, cached
 from tidewatch.streaming.deployment import Deployment, Flow, Job
 
+_IDS_PER_BATCH = 1 << 40
 _MESSAGE = "topic string, partition_no bigint, offset_no bigint, received_ms bigint"
 
 
@@ -56,22 +63,48 @@ def archive_summary(output: Folder) -> DataFrame:
 def record_landing(registry: SchemaRegistry) -> Job:
     """The job that decodes each message once into the tables of ``records_folder``.
 
-    That folder can be the input of the jobs on records, and the data folder of the queries.
+    That folder can be the input of the jobs on records, and the data folder of the queries. A
+    record keeps its position, and its ``record_id`` grows with the batch, the partition and the
+    offset. Undecodable messages go to ``undecodable_messages`` and into the ``landing_counts``.
     """
 
     def job(deployment: Deployment) -> list[Flow]:
-        def land(messages: DataFrame, stream: str) -> None:
-            records = as_records(decode_stream(messages, registry, stream), stream)
-            records = records.withColumn("topic", F.lit(registry.topics[stream]))
-            folder = records_folder(deployment.output) / f"{stream}.parquet"
-            MessageTable(folder, records.schema, ["record_id"]).add(records)
+        output = deployment.output
+        landed = MessageTable(deployment.state / "landed-messages", _MESSAGE, POSITION)
+
+        def land(decoded: DataFrame, stream: str, batch_id: int) -> None:
+            records = decoded.where(F.isnotnull(stream)).select("*", f"{stream}.*")
+            records = records.select(*TABLES[stream].names, "partition_no", "offset_no")
+            write_batch(records, records_folder(output) / f"{stream}.parquet", batch_id)
 
         def handle(messages: DataFrame, batch_id: int) -> None:
-            with cached(messages):
-                landings = (partial(land, messages, stream) for stream in STREAMS)
-                concurrently(messages.sparkSession, *landings)
+            with cached(messages), cached(landed.distinct(landed.unseen(messages))) as new:
+                with cached(decode_messages(_numbered(new, batch_id), registry)) as decoded:
+                    counts = decoded.groupBy("topic").agg(
+                        F.count("*").alias("messages"), F.count("reason").alias("undecodable")
+                    )
+                    write_batch(counts, output / "landing-counts", batch_id)
+                    concurrently(
+                        messages.sparkSession,
+                        lambda: undecodable_messages(output).entries.add(set_aside(decoded)),
+                        *(partial(land, decoded, stream, batch_id) for stream in STREAMS),
+                    )
+                # This marks the messages as done, so it is written last.
+                landed.append(new)
+
+        return [Flow("record-landing", deployment.source(TOPIC_MESSAGES), handle, is_upstream=True)]
+
+    return job
 
-        return [Flow("record-landing", deployment.source(TOPIC_MESSAGES), handle)]
+
+def on_raw_messages(registry: SchemaRegistry, *jobs: Job) -> Job:
+    """``record_landing`` together with ``jobs``, which read the records that it lands."""
+
+    def job(deployment: Deployment) -> list[Flow]:
+        records = partial(watch_table, deployment.spark, records_folder(deployment.output).path)
+        downstream = replace(deployment, source=records)
+        flows = (flow for each in jobs for flow in each(downstream))
+        return [*record_landing(registry)(deployment), *flows]
 
     return job
 
@@ -80,24 +113,67 @@ def records_folder(output: Folder) -> Folder:
     return output / "records"
 
 
+def landed_records(output: Folder, stream: str) -> DataFrame:
+    return read_batches(records_folder(output) / f"{stream}.parquet")
+
+
+def undecodable_messages(output: Folder) -> Quarantine:
+    return Quarantine(output, "undecodable")
+
+
+def landing_counts(output: Folder) -> DataFrame:
+    """For each topic, the distinct ``messages`` so far and how many were ``undecodable``."""
+    counts = read_batches(output / "landing-counts").groupBy("topic")
+    return Fold(messages=F.sum, undecodable=F.sum).total(counts)
+
+
+def record_publishing(
+    registry: SchemaRegistry,
+    max_message_bytes: int = DEFAULT_MAX_MESSAGE_BYTES,
+    brokers: Brokers | None = None,
+) -> Job:
+    """The job that publishes all four streams, to ``brokers`` or else to topic folders.
+
+    Sends that cannot be encoded or written are listed and counted, and the streams go on.
+    """
+
+    def job(deployment: Deployment) -> list[Flow]:
+        publisher = Publisher(deployment.output, registry, max_message_bytes=max_message_bytes)
+
+        def handle(stream: str, records: DataFrame, batch_id: int) -> None:
+            if brokers:
+                publisher.send(stream, records, brokers, batch_id)
+            else:
+                publisher.publish(stream, records, batch_id)
+
+        return [
+            Flow(f"publish-{stream}", deployment.arrivals(stream), partial(handle, stream))
+            for stream in STREAMS
+        ]
+
+    return job
+
+
 def message_checks(registry: SchemaRegistry) -> Job:
     """The job that decodes all topics, stores findings and quarantines bad messages."""
 
     def job(deployment: Deployment) -> list[Flow]:
         output = deployment.output
-        outcomes = outcome_table(output)
+        outcomes, findings = outcome_table(output), finding_table(output)
+        quarantine = Quarantine(output).entries
 
         def handle(messages: DataFrame, batch_id: int) -> None:
-            unseen = outcomes.unseen(messages).dropDuplicates(POSITION)
-            with cached(_verdicts(unseen, registry, deployment.rules)) as verdicts:
+            # Copies are dropped after decoding, when few messages still carry their payload.
+            judged = _verdicts(outcomes.unseen(messages), registry, deployment.rules)
+            with cached(outcomes.distinct(judged)) as verdicts:
                 found = verdicts.select("*", F.inline("findings"))
                 concurrently(
                     messages.sparkSession,
-                    lambda: finding_table(output).add(found),
-                    lambda: quarantine_table(output).add(set_aside(verdicts)),
+                    lambda: findings.append(findings.unseen(found)),
+                    lambda: quarantine.append(quarantine.unseen(set_aside(verdicts))),
                 )
                 # An outcome marks its message as done, so it is written last.
-                outcomes.add(verdicts.withColumn("findings", or_zero(F.array_size("findings"))))
+                outcomes.append(verdicts.withColumn("findings", or_zero(F.array_size("findings"))))
 
         return [Flow("message-checks", deployment.source(TOPIC_MESSAGES), handle)]
 
@@ -129,6 +205,13 @@ def outcome_summary(output: Folder) -> DataFrame:
     )
 
 
+def _numbered(messages: DataFrame, batch_id: int) -> DataFrame:
+    ones = messages.withColumn("record_id", F.lit(1).cast("bigint"))
+    series = Series.balanced(ones, ["topic"], ["partition_no", "offset_no"])
+    counted = running(ones, series, Fold(record_id=F.sum))
+    return counted.withColumn("record_id", F.col("record_id") + batch_id * _IDS_PER_BATCH)
+
+
 def _verdicts(messages: DataFrame, registry: SchemaRegistry, rules: Rules) -> DataFrame:
     """Each message's outcome and findings; a message that is not accepted keeps its payload."""
     rejections, findings = [], []

@@ -35,7 +35,8 @@ class ProgressRecorder:
         self._recorded_batch = -1
         self._folder.create()
 
-    def record_new_reports(self) -> None:
+    def record_new_reports(self) -> int:
+        """Returns how many rows these triggers dropped because their state had expired."""
         reports = self._query.recentProgress()
         newest_first = (reports[index] for index in reversed(range(len(reports))))
         unrecorded = takewhile(lambda each: each.batchId() > self._recorded_batch, newest_first)
@@ -46,6 +47,8 @@ class ProgressRecorder:
             target = self._folder / f"{self._recorded_batch}.json"
             if not target.exists():
                 target.write_text(report.json())
+        states = (state for report in worked for state in report.stateOperators())
+        return sum(state.numRowsDroppedByWatermark() for state in states)
 
 
 def read_progress(output: Folder) -> DataFrame:

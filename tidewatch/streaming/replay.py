@@ -1,25 +1,30 @@
-"""Running the live jobs over stored history, as if it were arriving."""
+"""Running the live jobs over stored history, with their output and state in a new work folder."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewatch.operators.cuts import with_cuts_passed
-from tidewatch.rules import DEFAULT_RULES, Rules
+from tidewatch.functions.millis import DAY_MS
+from tidewatch.operators.temporal import default_lanes
 from tidewatch.session import SHUFFLE_PARTITIONS, concurrently, parallelism
+from tidewatch.sources.schemas import arrival_column
 from tidewatch.sources.tables import read_table, table_path, watch_table
 from tidewatch.storage import Folder, work_folder
 from tidewatch.streaming.deployment import Deployment, Job
 from tidewatch.streaming.runner import run_jobs
 
-# Session setting: the most stored bytes that one micro-batch of a replay should take in.
-DELIVERY_BYTES = "spark.tidewatch.replayDeliveryBytes"
+# Session setting: the longest stretch of arrival time that one micro-batch of a replay covers.
+DELIVERY_MS = "spark.tidewatch.replayDeliveryMs"
+# Session setting: the least number of stretches into which a replay cuts the history.
+MIN_DELIVERIES = "spark.tidewatch.replayMinDeliveries"
 
+_DEFAULT_DELIVERY_MS = 2 * DAY_MS
+_DEFAULT_MIN_DELIVERIES = 2
 _LEAST_BYTES_PER_TASK = 4 << 20
 _MOST_BYTES_PER_TASK = 256 << 20
-_QUANTILE_ERROR = 1e-4
 
 
 def replay(
@@ -27,64 +32,77 @@ def replay(
     data_dir: str,
     tables: Sequence[str],
     *jobs: Job,
-    min_deliveries: int = 1,
-    rules: Rules = DEFAULT_RULES,
-    spark_settings: Mapping[str, str] | None = None,
+    columns: Collection[str] | None = None,
+    **settings,
 ) -> Deployment:
-    """Run ``jobs`` over the stored ``tables``, with their output and state in a new work folder.
+    """Run ``jobs`` over the stored ``tables`` as if these were arriving.
 
-    History that is too large for one micro-batch is cut by arrival time into *deliveries*, which
-    keeps batches and state as small as in live operation. The jobs work off one delivery, stop,
-    and resume from their saved state when the next has been put in their inbox.
+    The time from the first to the last arrival is cut into equal *deliveries*, by default at least
+    two and none over two days long. The jobs work off one delivery, stop, and resume from their
+    saved state when the next is in their inbox. How the tables are stored has no say in that.
+
+    Only the ``columns`` that the jobs read, if given, are delivered. ``settings`` are fields of
+    ``Deployment``.
     """
     work = work_folder(spark, "replay")
-    stored_bytes = sum(Folder(spark, table_path(data_dir, table)).size_bytes() for table in tables)
-    deliveries = max(min_deliveries, _deliveries_needed(spark, stored_bytes))
-    partitions = _partitions_needed(spark, stored_bytes // deliveries)
-    inbox = data_dir if deliveries == 1 else (work / "inbox").path
-    deployment = Deployment(
-        spark,
-        partial(watch_table, spark, inbox),
-        work / "output",
-        work / "state",
-        rules,
-        spark_settings={SHUFFLE_PARTITIONS: str(partitions), **(spark_settings or {})},
-    )
-    if deliveries == 1:
-        run_jobs(deployment, *jobs)
-        return deployment
-
+    inbox, waiting = work / "inbox", work / "waiting"
     history = {table: read_table(spark, data_dir, table) for table in tables}
-    _cut_by_arrival(history, deliveries, work / "waiting")
-    for number in range(deliveries):
+    if columns is not None:
         for table, rows in history.items():
-            waiting = work / "waiting" / table / f"delivery={number}"
-            if not waiting.exists():
-                rows.limit(0).write.parquet(waiting.path)
-            waiting.move_to(Folder(spark, table_path(inbox, table)) / f"delivery-{number}")
+            history[table] = rows.select(*(name for name in rows.columns if name in columns))
+    numbers = _cut_by_arrival(history, waiting)
+    deployment = _deployment(work, data_dir, tables, len(numbers), **settings)
+    deployment = replace(deployment, source=partial(watch_table, spark, inbox.path))
+    for number in numbers:
+        for table, rows in history.items():
+            delivery = waiting / table / f"delivery={number}"
+            if not delivery.exists():
+                rows.limit(0).write.parquet(delivery.path)
+            delivery.move_to(Folder(spark, table_path(inbox.path, table)) / f"delivery-{number}")
         run_jobs(deployment, *jobs)
     return deployment
 
 
-def _deliveries_needed(spark: SparkSession, stored_bytes: int) -> int:
-    default = _MOST_BYTES_PER_TASK * parallelism(spark)
-    return math.ceil(stored_bytes / int(spark.conf.get(DELIVERY_BYTES, str(default))))
+def catch_up(spark: SparkSession, data_dir: str, tables: Sequence[str], *jobs: Job) -> Deployment:
+    """Run ``jobs``, whose results depend on no order, straight over the files of ``tables``."""
+    deployment = _deployment(work_folder(spark, "replay"), data_dir, tables, 1)
+    run_jobs(deployment, *jobs)
+    return deployment
 
 
-def _partitions_needed(spark: SparkSession, delivery_bytes: int) -> int:
-    """Spark cannot merge small partitions that hold state, so a short history gets few."""
-    busy = max(spark.sparkContext.defaultParallelism, delivery_bytes // _LEAST_BYTES_PER_TASK)
-    return min(parallelism(spark), busy)
+def _deployment(
+    work: Folder, data_dir: str, tables: Sequence[str], batches: int, **settings
+) -> Deployment:
+    spark = work.spark
+    stored_bytes = sum(Folder(spark, table_path(data_dir, table)).size_bytes() for table in tables)
+    # Spark cannot merge small partitions that hold state, so they are sized to the input.
+    busy = stored_bytes // batches // _LEAST_BYTES_PER_TASK
+    partitions = min(parallelism(spark), max(spark.sparkContext.defaultParallelism, busy))
+    spark_settings = {SHUFFLE_PARTITIONS: str(partitions), **settings.pop("spark_settings", {})}
+    settings.setdefault("join_lanes", default_lanes(spark))
+    most_bytes = _MOST_BYTES_PER_TASK * partitions
+    source = partial(watch_table, spark, data_dir, max_bytes_per_trigger=most_bytes)
+    return Deployment(
+        spark, source, work / "output", work / "state", spark_settings=spark_settings, **settings
+    )
 
 
-def _cut_by_arrival(history: dict[str, DataFrame], deliveries: int, waiting: Folder) -> None:
-    """Write each table split into deliveries of about equal size, at times common to all tables."""
-    arrivals = reduce(DataFrame.union, (rows.select("received_ms") for rows in history.values()))
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = [[int(ms)] for ms in arrivals.approxQuantile("received_ms", shares, _QUANTILE_ERROR)]
+def _cut_by_arrival(history: dict[str, DataFrame], waiting: Folder) -> list[int]:
+    """Write each table split into deliveries. Returns the numbers of those that have rows."""
+    spark = waiting.spark
+    times = (rows.select(F.col(arrival_column(name)).alias("ms")) for name, rows in history.items())
+    first_ms, last_ms = reduce(DataFrame.union, times).agg(F.min("ms"), F.max("ms")).first()
+    span_ms = 1 if first_ms is None else last_ms - first_ms + 1
+    longest_ms = int(spark.conf.get(DELIVERY_MS, str(_DEFAULT_DELIVERY_MS)))
+    fewest = int(spark.conf.get(MIN_DELIVERIES, str(_DEFAULT_MIN_DELIVERIES)))
+    length_ms = -(-span_ms // max(fewest, -(-span_ms // longest_ms)))
 
     def write(table: str) -> None:
-        numbered = with_cuts_passed(history[table], "delivery", ["received_ms"], cuts)
+        elapsed = F.col(arrival_column(table)).cast("decimal(20, 0)") - (first_ms or 0)
+        number = F.call_function("div", elapsed, F.lit(length_ms))
+        numbered = history[table].withColumn("delivery", number)
         numbered.write.partitionBy("delivery").parquet((waiting / table).path)
 
-    concurrently(waiting.spark, *(partial(write, table) for table in history))
+    concurrently(spark, *(partial(write, table) for table in history))
+    names = {name for table in history for name in (waiting / table).names("delivery=")}
+    return sorted(int(name.removeprefix("delivery=")) for name in names) or [0]

@@ -40,21 +40,38 @@ def run_jobs(
     """Run ``jobs`` from their saved positions until all have ended, or ``stop`` is set.
 
     ``on_running`` is called once all of them have started. If one fails, the others are stopped
-    and its error is raised.
+    and its error is raised. Without a trigger interval, upstream flows first work off their input.
     """
+    flows = list(_distinct_flows(deployment, jobs))
+    if deployment.trigger_seconds is None and any(flow.is_upstream for flow in flows):
+        _run_flows(deployment, [flow for flow in flows if flow.is_upstream], None, stop)
+        flows = [flow for flow in flows if not flow.is_upstream]
+    _run_flows(deployment, flows, on_running, stop)
+
+
+def _run_flows(
+    deployment: Deployment,
+    flows: list[Flow],
+    on_running: Callable[[list[StreamingQuery]], None] | None,
+    stop: threading.Event | None,
+) -> None:
     run_id = uuid.uuid4().hex
     running: dict[StreamingQuery, ProgressRecorder] = {}
     try:
-        for flow in _distinct_flows(deployment, jobs):
+        for flow in flows:
             query = _start(deployment, flow, run_id)
             running[query] = ProgressRecorder(deployment.output, flow.name, query)
-        _log.info("all %d jobs are running, as %d queries", len(jobs), len(running))
+        _log.info("all jobs are running, as %d queries", len(running))
         if on_running:
             on_running(list(running))
         while running and not (stop and stop.is_set()):
             for query, recorder in list(running.items()):
                 has_ended = query.awaitTermination(_POLL_SECONDS)
-                recorder.record_new_reports()
+                if dropped := recorder.record_new_reports():
+                    raise RuntimeError(
+                        f"{query.name} lost {dropped} rows that were on time, because its input "
+                        "came further out of arrival order than arrival_skew_ms allows"
+                    )
                 if has_ended:
                     del running[query]
     finally:
@@ -86,21 +103,19 @@ def _start(deployment: Deployment, flow: Flow, run_id: str) -> StreamingQuery:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{deployment.trigger_seconds} seconds")
-    with temporary_settings(deployment.spark, _settings_for(deployment, flow)):
+    with temporary_settings(deployment.spark, _settings_for(deployment)):
         return writer.start()
 
 
-def _settings_for(deployment: Deployment, flow: Flow) -> dict[str, str]:
+def _settings_for(deployment: Deployment) -> dict[str, str]:
     """The settings that a query copies from the session as it starts."""
     spark = deployment.spark
     defaults = {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB_DEFAULTS
     return {
         **{name: spark.conf.get(name, None) or value for name, value in defaults.items()},
         SHUFFLE_PARTITIONS: str(parallelism(spark)),
-        # Other flows can leave expired state to their next batch with input.
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(flow.emits_on_watermark).lower(),
-        # Without this, a session's events are shuffled one by one instead of summarised first.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # Expired state can wait for the next batch with input.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         # A cached micro-batch lives for seconds, which doesn't repay compressing it.
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
         **deployment.spark_settings,

@@ -57,14 +57,17 @@ class Cursors:
     def doubles_at(self, starts: np.ndarray) -> pa.Array:
         return pa.array(self._bytes[starts[:, None] + np.arange(8)].view("<f8").ravel())
 
-    def texts_at(self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        """The given byte ranges as text. Invalid UTF-8 rejects its message."""
+    def bytes_at(self, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
         # View the whole buffer as pieces that alternate between a gap and a wanted range.
         order = np.argsort(starts, kind="stable")
         edges = np.append(0, np.column_stack([starts, starts + sizes])[order])
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(self._bytes)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        ranges = pieces.take(2 * np.argsort(order, kind="stable") + 1)
+        return pieces.take(2 * np.argsort(order, kind="stable") + 1)
+
+    def texts_at(self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """The given byte ranges as text. Invalid UTF-8 rejects its message."""
+        ranges = self.bytes_at(starts, sizes)
         try:
             return ranges.cast(pa.string())
         except pa.ArrowInvalid:
@@ -101,6 +104,28 @@ def joined(*parts: pa.Array | bytes) -> pa.Array:
     return pc.binary_join_element_wise(*parts, b"")
 
 
+def joined_entries(maps: pa.MapArray, entries: pa.Array) -> pa.Array:
+    """For each map, the bytes of its own ``entries`` one after the other."""
+    return pc.binary_join(pa.ListArray.from_arrays(maps.offsets.to_numpy(), entries), b"")
+
+
+def with_gaps(values: pa.Array, present: np.ndarray) -> pa.Array:
+    """The values, in order, at the places that are ``present``, and null at the others."""
+    # Arrow cannot cast maps that come straight from ``take``, as Spark may have to.
+    return pa.concat_arrays([values.take(pa.array(np.cumsum(present) - 1, mask=~present))])
+
+
+def as_maps(entries: pa.Table, count: int) -> pa.MapArray:
+    """Gather rows of ``map`` number, ``key`` and ``value``. The last of a repeated key wins."""
+    numbered = entries.append_column("entry", pa.array(np.arange(len(entries))))
+    winners = numbered.group_by(["map", "key"], use_threads=False).aggregate([("entry", "max")])
+    kept = entries.take(winners.sort_by("entry_max").sort_by("map")["entry_max"])
+    offsets = np.searchsorted(kept["map"].to_numpy(), np.arange(count + 1))
+    return pa.MapArray.from_arrays(
+        offsets, kept["key"].combine_chunks(), kept["value"].combine_chunks()
+    )
+
+
 def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
     return pa.Array.from_buffers(
