@@ -8,6 +8,7 @@ hit is then extended to the whole windows that it stands for, and these are comp
 """
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from tidewatch.llm.columns import broadcast_if_few, document_key, with_findings
 from tidewatch.operators.lookups import look_up
 from tidewatch.storage import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+# Java tests a list of single characters by one lookup, but ranges one after the other.
+_WORD = "[^" + "".join(rf"\x{ord(separator):02x}" for separator in _SEPARATORS) + "]+"
 
 
 def find_contamination(
@@ -57,7 +59,7 @@ def find_contamination(
     )
     # Stored, so that Spark knows their size and need not shuffle the texts to join a few findings.
     return with_findings(docs, materialize(findings)).withColumns({
-        "n_words": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
+        "n_words": F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"),
         "hit_words": F.coalesce("hit_words", F.array()),
         "item_ids": F.coalesce("item_ids", F.array()),
         "contaminated": F.col("hit_words").isNotNull(),
@@ -141,8 +143,9 @@ def _extended(hits: DataFrame) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), _UPPER, _UPPER.lower())
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    plain = ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase + _SEPARATORS, plain)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _minima(words: Column, span: int) -> Column:
