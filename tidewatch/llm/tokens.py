@@ -9,8 +9,7 @@ sequence, so a position that has failed once is marked in a bitfield and never t
 
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 from math import inf
 from operator import add
 
@@ -24,9 +23,9 @@ from tidewatch.llm.arrays import each_value, unpack
 from tidewatch.llm.columns import utf8
 from tidewatch.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
-_REMEMBERED_WORDS = 1 << 18
-_REMEMBERED_PAIRS = 1 << 17
-_LONGEST_REMEMBERED_WORD = 64
+_REMEMBERED_WORDS = 600_000
+_REMEMBERED_PAIRS = 300_000
+_LONGEST_REMEMBERED = 64
 # Each byte that is not part of a character becomes one replacement character.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -70,67 +69,75 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
 
 class Encoder:
-    """Encodes texts inside one task, and remembers a bounded number of words and pairs."""
+    """Encodes texts inside one task, and remembers a bounded number of words and pairs.
+
+    Inside, a plain space stands for the space mark, which keeps most strings at a byte a character.
+    """
 
     def __init__(self, model: PieceModel):
         entries = list(enumerate(zip(model.pieces, model.kinds)))
-        self._ids = {piece: id_ for id_, (piece, kind) in entries if kind == NORMAL}
+        ids = {_unmarked(piece): id_ for id_, (piece, kind) in entries if kind == NORMAL}
         self._byte_ids = {_byte(piece): id_ for id_, (piece, kind) in entries if kind == BYTE}
-        self._scores = {piece: model.scores[id_] for piece, id_ in self._ids.items()}
-        self._prefix = SPACE_MARK * model.dummy_prefix
-        self._automaton = Automaton()
-        for piece in self._ids:
-            self._automaton.add_word(piece, (len(piece) - 1, piece))
+        self._ids = ids
+        self._scores = {piece: model.scores[id_] for piece, id_ in ids.items()}
+        self._prefix = " " * model.dummy_prefix
+
+        # Read backwards, the automaton reports matches by where they start, the longest first.
+        self._automaton, self._next_shorter = Automaton(), {}
+        for piece in (piece for piece in ids if len(piece) > 1):
+            self._automaton.add_word(piece[::-1], piece)
+            prefixes = (piece[:size] for size in range(len(piece) - 1, 1, -1))
+            self._next_shorter[piece] = next(filter(ids.__contains__, prefixes), piece[0])
         self._automaton.make_automaton()
+
         # Where no piece reaches from one word into the next, words are encoded one by one.
-        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._ids)
-        word = f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+"
-        self._words = re.compile("(?s).+" if spans_words else word).findall
-        self._known_word = lru_cache(_REMEMBERED_WORDS)(self._word_ids)
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
+        spans_words = any(" " in piece.lstrip(" ") for piece in ids)
+        self._words = re.compile("(?s).+" if spans_words else " +[^ ]*|[^ ]+").findall
+        self._joinable = {pair for piece in ids for pair in map(add, piece, piece[1:])}
+        self._known_tokens = _Memo(self._token_ids, _REMEMBERED_WORDS)
+        self._known_words = _Memo(self._word_ids, _REMEMBERED_WORDS)
+        self._compatible = _Memo(self._survive_merging, _REMEMBERED_PAIRS)
 
     def packed_ids(self, text: str) -> bytes:
         """The text's ids as 32-bit integers."""
-        words = self._words(self._prefix + text.replace(" ", SPACE_MARK)) if text else []
-        known, fresh, longest = self._known_word, self._word_ids, _LONGEST_REMEMBERED_WORD
-        return b"".join([known(word) if len(word) <= longest else fresh(word) for word in words])
+        words = self._words(self._prefix + _unmarked(text)) if text else []
+        return b"".join(map(self._known_words.__getitem__, words))
 
     def split(self, word: str) -> list[str]:
         """The tokens that merging would give, found by backtracking."""
-        # Matches arrive by their end, so each position's list runs from shortest to longest.
-        matches = [[character] for character in word]
-        for last, (reach, piece) in self._automaton.iter(word):
-            if reach:
-                matches[last - reach].append(piece)
-
-        compatible, size = self._compatible, len(word)
-        failed = bytearray(size // 8 + 1)
-        tokens, at = [""], 0
-        while at < size:
-            untried = matches[at]
-            while untried:
-                token = untried.pop()
-                end = at + len(token)
-                if not failed[end >> 3] >> (end & 7) & 1 and compatible(tokens[-1], token):
-                    tokens.append(token)
-                    at = end
-                    break
-            else:
+        last = len(word) - 1
+        longest = dict([*self._automaton.iter(word[::-1])][::-1]).get
+        compatible, next_shorter = self._compatible, self._next_shorter.get
+        failed = bytearray(last // 8 + 2)
+        tokens, before, at = [], "", 0
+        token = longest(last) or word[0]
+        while True:
+            end = at + len(token)
+            if compatible[before, token] and not failed[end >> 3] >> (end & 7) & 1:
+                tokens.append(token)
+                if end > last:
+                    return tokens
+                before, at, token = token, end, longest(last - end) or word[end]
+                continue
+            while not (token := next_shorter(token)):
                 failed[at >> 3] |= 1 << (at & 7)
-                at -= len(tokens.pop())
-        return tokens[1:]
+                token = tokens.pop()
+                before, at = tokens[-1] if tokens else "", at - len(token)
 
     def _word_ids(self, word: str) -> bytes:
-        ids = array("i")
-        for token in self.split(word):
-            if token in self._ids:
-                ids.append(self._ids[token])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in token.encode())
-        return ids.tobytes()
-
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the two tokens' characters gives them back. ``left`` may be empty."""
+        # No merge can take in most closing marks, so the word before one is often known already.
+        if 1 < len(word) <= _LONGEST_REMEMBERED and word[-2:] not in self._joinable:
+            return self._known_words[word[:-1]] + self._known_tokens[word[-1]]
+        return b"".join(map(self._known_tokens.__getitem__, self.split(word)))
+
+    def _token_ids(self, token: str) -> bytes:
+        """A piece's id, or for a character that is no piece, the ids of its bytes."""
+        as_bytes = map(self._byte_ids.get, token.replace(" ", SPACE_MARK).encode())
+        return array("i", [self._ids[token]] if token in self._ids else as_bytes).tobytes()
+
+    def _survive_merging(self, tokens: tuple[str, str]) -> bool:
+        """Whether merging two tokens' characters gives them back. The first may be empty."""
+        left, right = tokens
         parts, score = list(left + right), self._scores.get
         scores = [score(pair, -inf) for pair in map(add, parts, parts[1:])]
         while scores and (best := max(scores)) > -inf:
@@ -172,6 +179,25 @@ class Decoder:
         return text[1:] if self._model.dummy_prefix and first.startswith(SPACE_MARK) else text
 
 
+class _Memo(dict):
+    """A function's results for short arguments. It starts afresh when it holds ``size``."""
+
+    def __init__(self, compute: Callable, size: int):
+        self._compute, self._size = compute, size
+
+    def __missing__(self, argument):
+        result = self._compute(argument)
+        if len(self) >= self._size:
+            self.clear()
+        if len(argument) <= _LONGEST_REMEMBERED:
+            self[argument] = result
+        return result
+
+
+def _unmarked(text: str) -> str:
+    return text.replace(SPACE_MARK, " ")
+
+
 def _byte(piece: str) -> int:
     """The value of a piece such as ``<0x0A>``."""
     return int(piece[1:-1], 16)
