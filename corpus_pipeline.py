@@ -14,7 +14,7 @@ from tidewatch.llm.quality import fit_quality_rules, score_quality
 from tidewatch.llm.simhash import drop_near_duplicates
 from tidewatch.llm.suffix_dedup import remove_repeated_bytes
 from tidewatch.llm.tables import held_out, read_corpus_table
-from tidewatch.llm.tokens import encode
+from tidewatch.llm.tokens import decode, encode
 from tidewatch.storage import materialize
 
 
@@ -50,9 +50,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids`` and their number."""
-    encoded = docs.select("doc_id", encode("text", PieceModel.standard()).alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Each document's ``token_ids``, their number, and whether they decode to just its text."""
+    model, text = PieceModel.standard(), F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", "text", encode(text, model).alias("token_ids")).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (decode("token_ids", model) == text).alias("is_lossless"),
+    )
 
 
 STAGES = [

@@ -39,6 +39,7 @@ def corpus_dir(spark, tmp_path_factory) -> str:
 
 def test_every_stage_takes_effect_and_clean_documents_stay_whole(spark, corpus_dir):
     tokens = corpus_pipeline.run(spark, corpus_dir)
+    assert tokens.where("not is_lossless").isEmpty()
     texts = dict(tokens.select("doc_id", decode("token_ids", PieceModel.standard())).collect())
     assert texts == {n: TEXTS[n] for n in (*range(30), 61, 65)} | {62: f"\n{prose(62, 200)}"}
 
