@@ -40,13 +40,13 @@ def coders(model) -> tuple[Encoder, Decoder]:
 @given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3) | st.integers(259, 31_999)))
 def test_encoding_equals_the_library(model, library, coders, parts):
     text = "".join(model.pieces[part] if isinstance(part, int) else part for part in parts)
-    assert np.frombuffer(coders[0].packed_ids(text), np.int32).tolist() == library.encode(text)
+    assert coders[0].encode([text]).to_pylist() == [library.encode(text)]
 
 
 @pytest.mark.parametrize("unit", [" ", "=", "a", "ab", "* "])
 def test_runs_in_which_merges_tie(library, coders, unit):
-    for text in (unit * count + tail for count in range(70) for tail in ("", "x")):
-        assert np.frombuffer(coders[0].packed_ids(text), np.int32).tolist() == library.encode(text)
+    texts = [unit * count + tail for count in [*range(70), 20_001] for tail in ("", "x")]
+    assert coders[0].encode(texts).to_pylist() == library.encode(texts)
 
 
 @settings(deadline=None, max_examples=600)

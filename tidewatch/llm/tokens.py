@@ -5,27 +5,34 @@ encoding of its text exactly if every two neighbours are *compatible*, meaning t
 characters again gives just these two. So the encoder takes the longest token that matches and is
 compatible with the one before, and steps back where none is. Every prefix has only one such
 sequence, so a position that has failed once is marked in a bitfield and never tried again.
+
+Texts are first cut into *words* between any two characters that no piece holds side by side. The
+new words of a few megabytes of text are then encoded together, in step.
 """
 
-import re
-from array import array
-from collections.abc import Callable, Iterator
-from math import inf
-from operator import add
+import sys
+from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from ahocorasick import Automaton
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewatch.llm.arrays import each_value, unpack
+from tidewatch.llm.arrays import changes, each_value, pack, unpack
 from tidewatch.llm.columns import utf8
 from tidewatch.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_PAIRS = 300_000
-_LONGEST_REMEMBERED = 64
+_BYTES_AT_ONCE = 4 << 20
+_REMEMBERED_WORD_BYTES = 24 << 20
+_REMEMBERED_PAIRS = 1 << 20
+_NEIGHBOUR_BITS = 20
+_NO_TOKEN = -1
+_NEVER = 2**31 - 1
+# Ends each sorted array of pairs, so that every search has a place to land.
+_BEYOND_ALL_PAIRS = 2**63 - 1
 # Each byte that is not part of a character becomes one replacement character.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -41,11 +48,10 @@ def encode(text: Column | str, model: PieceModel) -> Column:
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model)
         for texts in batches:
-            ids, bounds = array("i"), [0]
-            for content in each_value(texts):
-                ids.frombytes(encoder.packed_ids(_repaired(content)))
-                bounds.append(len(ids))
-            yield pa.ListArray.from_arrays(bounds, np.frombuffer(ids, np.int32))
+            starts = unpack(texts)[1][:-1]
+            cuts = [*np.flatnonzero(changes(starts // _BYTES_AT_ONCE)), len(texts)]
+            for first, last in zip(cuts, cuts[1:]):
+                yield encoder.encode([_repaired(text) for text in each_value(texts[first:last])])
 
     # The mark only keeps Spark from encoding a text again for each further use of its ids.
     return F.arrow_udf(of_texts, "array<int>").asNondeterministic()(utf8(text))
@@ -68,87 +74,164 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return F.arrow_udf(of_ids, "string")(F.coalesce(ids, F.array()))
 
 
-class Encoder:
-    """Encodes texts inside one task, and remembers a bounded number of words and pairs.
-
-    Inside, a plain space stands for the space mark, which keeps most strings at a byte a character.
-    """
+class _Vocabulary:
+    """Numbers the tokens: a piece by its id, and any other character beyond all ids."""
 
     def __init__(self, model: PieceModel):
         entries = list(enumerate(zip(model.pieces, model.kinds)))
-        ids = {_unmarked(piece): id_ for id_, (piece, kind) in entries if kind == NORMAL}
+        self._pieces = model.pieces
         self._byte_ids = {_byte(piece): id_ for id_, (piece, kind) in entries if kind == BYTE}
-        self._ids = ids
-        self._scores = {piece: model.scores[id_] for piece, id_ in ids.items()}
+        self.ids = {piece: id_ for id_, (piece, kind) in entries if kind == NORMAL}
+        self.singles = len(entries) + np.arange(sys.maxunicode + 1, dtype=np.int32)
+        self.lengths = np.ones(self.singles[-1] + 1, np.int32)
+        self.lengths[: len(entries)] = list(map(len, model.pieces))
+        alphabet = set(chain.from_iterable(self.ids))
+        for character in alphabet:
+            token = self.ids.setdefault(character, len(entries) + ord(character))
+            self.singles[ord(character)] = token
+        self.divider = next(chr(code) for code in count() if chr(code) not in alphabet)
+
+    def text(self, token: int) -> str:
+        if token >= len(self._pieces):
+            return chr(token - len(self._pieces))
+        return "" if token == _NO_TOKEN else self._pieces[token]
+
+    def packed_ids(self, token: int) -> bytes:
+        """A piece's id, or for a character that is no piece, the ids of its bytes."""
+        as_bytes = map(self._byte_ids.get, self.text(token).encode())
+        return np.fromiter([token] if token < len(self._pieces) else as_bytes, np.int32).tobytes()
+
+
+class _Compatibility:
+    """Tells which tokens may stand side by side, and remembers a bounded number of verdicts."""
+
+    def __init__(self, vocabulary: _Vocabulary, scores: tuple[float, ...]):
+        self._vocabulary, ids = vocabulary, vocabulary.ids
+        merges = sorted(
+            (ids[piece[:cut]] << 32 | ids[piece[cut:]], id_)
+            for piece, id_ in ids.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in ids and piece[cut:] in ids
+        )
+        self._merges, self._merged = np.array([*merges, (_BEYOND_ALL_PAIRS, 0)]).T.copy()
+        self._ranks = np.unique(np.negative(scores), return_inverse=True)[1][self._merged]
+        self._pairs, self._verdicts = np.array([_BEYOND_ALL_PAIRS]), np.array([False])
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        if len(self._pairs) > _REMEMBERED_PAIRS:
+            self._pairs, self._verdicts = self._pairs[-1:], self._verdicts[-1:]
+        pairs, which = np.unique(_paired(left, right), return_inverse=True)
+        places = np.searchsorted(self._pairs, pairs)
+        verdicts, is_new = self._verdicts[places], self._pairs[places] != pairs
+        if is_new.any():
+            verdicts[is_new] = self._survive_merging(*np.divmod(pairs[is_new], 1 << 32))
+            self._pairs = np.insert(self._pairs, places[is_new], pairs[is_new])
+            self._verdicts = np.insert(self._verdicts, places[is_new], verdicts[is_new])
+        return verdicts[which]
+
+    def _survive_merging(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging each pair's characters gives its tokens back. The left may be none."""
+        text, divider = self._vocabulary.text, self._vocabulary.divider
+        rows = [text(a) + text(b) + divider for a, b in zip(left.tolist(), right.tolist())]
+        parts = self._vocabulary.singles[_code_points("".join(rows))]
+        sizes = np.array(list(map(len, rows)))
+        while True:
+            neighbours = _paired(parts, np.roll(parts, -1))
+            merge = np.searchsorted(self._merges, neighbours)
+            ranks = np.where(self._merges[merge] == neighbours, self._ranks[merge], _NEVER)
+            choices = _paired(ranks, np.arange(len(ranks)))
+            rank, at = np.divmod(np.minimum.reduceat(choices, sizes.cumsum() - sizes), 1 << 32)
+            if not len(at := at[rank < _NEVER]):
+                return (sizes - 2 == (left != _NO_TOKEN)) & (parts[sizes.cumsum() - 2] == right)
+            parts[at] = self._merged[merge[at]]
+            parts, sizes = np.delete(parts, at + 1), sizes - (rank < _NEVER)
+
+
+class Encoder:
+    """Encodes texts inside one task, and remembers a bounded number of words."""
+
+    def __init__(self, model: PieceModel):
+        self._vocabulary = _Vocabulary(model)
+        self._compatible = _Compatibility(self._vocabulary, model.scores)
         self._prefix = " " * model.dummy_prefix
+        ids = self._vocabulary.ids
 
         # Read backwards, the automaton reports matches by where they start, the longest first.
-        self._automaton, self._next_shorter = Automaton(), {}
+        self._automaton = Automaton()
+        self._next_shorter = np.full_like(self._vocabulary.lengths, _NO_TOKEN)
         for piece in (piece for piece in ids if len(piece) > 1):
-            self._automaton.add_word(piece[::-1], piece)
-            prefixes = (piece[:size] for size in range(len(piece) - 1, 1, -1))
-            self._next_shorter[piece] = next(filter(ids.__contains__, prefixes), piece[0])
+            self._automaton.add_word(piece[::-1], ids[piece])
+            prefixes = (piece[:size] for size in range(len(piece) - 1, 0, -1))
+            self._next_shorter[ids[piece]] = ids[next(filter(ids.__contains__, prefixes))]
         self._automaton.make_automaton()
 
-        # Where no piece reaches from one word into the next, words are encoded one by one.
-        spans_words = any(" " in piece.lstrip(" ") for piece in ids)
-        self._words = re.compile("(?s).+" if spans_words else " +[^ ]*|[^ ]+").findall
-        self._joinable = {pair for piece in ids for pair in map(add, piece, piece[1:])}
-        self._known_tokens = _Memo(self._token_ids, _REMEMBERED_WORDS)
-        self._known_words = _Memo(self._word_ids, _REMEMBERED_WORDS)
-        self._compatible = _Memo(self._survive_merging, _REMEMBERED_PAIRS)
-
-    def packed_ids(self, text: str) -> bytes:
-        """The text's ids as 32-bit integers."""
-        words = self._words(self._prefix + _unmarked(text)) if text else []
-        return b"".join(map(self._known_words.__getitem__, words))
-
-    def split(self, word: str) -> list[str]:
-        """The tokens that merging would give, found by backtracking."""
-        last = len(word) - 1
-        longest = dict([*self._automaton.iter(word[::-1])][::-1]).get
-        compatible, next_shorter = self._compatible, self._next_shorter.get
-        failed = bytearray(last // 8 + 2)
-        tokens, before, at = [], "", 0
-        token = longest(last) or word[0]
-        while True:
-            end = at + len(token)
-            if compatible[before, token] and not failed[end >> 3] >> (end & 7) & 1:
-                tokens.append(token)
-                if end > last:
-                    return tokens
-                before, at, token = token, end, longest(last - end) or word[end]
-                continue
-            while not (token := next_shorter(token)):
-                failed[at >> 3] |= 1 << (at & 7)
-                token = tokens.pop()
-                before, at = tokens[-1] if tokens else "", at - len(token)
-
-    def _word_ids(self, word: str) -> bytes:
-        # No merge can take in most closing marks, so the word before one is often known already.
-        if 1 < len(word) <= _LONGEST_REMEMBERED and word[-2:] not in self._joinable:
-            return self._known_words[word[:-1]] + self._known_tokens[word[-1]]
-        return b"".join(map(self._known_tokens.__getitem__, self.split(word)))
-
-    def _token_ids(self, token: str) -> bytes:
-        """A piece's id, or for a character that is no piece, the ids of its bytes."""
-        as_bytes = map(self._byte_ids.get, token.replace(" ", SPACE_MARK).encode())
-        return array("i", [self._ids[token]] if token in self._ids else as_bytes).tobytes()
-
-    def _survive_merging(self, tokens: tuple[str, str]) -> bool:
-        """Whether merging two tokens' characters gives them back. The first may be empty."""
-        left, right = tokens
-        parts, score = list(left + right), self._scores.get
-        scores = [score(pair, -inf) for pair in map(add, parts, parts[1:])]
-        while scores and (best := max(scores)) > -inf:
-            at = scores.index(best)
-            parts[at] += parts.pop(at + 1)
-            del scores[at]
-            if at > 0:
-                scores[at - 1] = score(parts[at - 1] + parts[at], -inf)
-            if at < len(scores):
-                scores[at] = score(parts[at] + parts[at + 1], -inf)
-        return parts == ([left, right] if left else [right])
+        self._may_join = np.zeros(1 << _NEIGHBOUR_BITS, bool)
+        self._may_join[_neighbour_hashes(_code_points(self._vocabulary.divider.join(ids)))] = True
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        texts = [text and self._prefix + text for text in texts]
+        text_bounds = np.cumsum([0, *map(len, texts)])
+        codes = _code_points("".join(texts).replace(" ", SPACE_MARK))
+        opens = np.ones(len(codes) + 1, bool)
+        opens[1:-1] = ~self._may_join[_neighbour_hashes(codes)]
+        opens[text_bounds] = True
+        word_bounds = np.flatnonzero(opens)
+        words = pack(codes, word_bounds).dictionary_encode()
+        ids, id_bounds = unpack(self._word_ids(words.dictionary).take(words.indices), np.int32)
+        return pa.ListArray.from_arrays(id_bounds[np.searchsorted(word_bounds, text_bounds)], ids)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        if self._known_words.nbytes > _REMEMBERED_WORD_BYTES:
+            self._known_words = self._known_ids = pa.array([], pa.binary())
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy()
+        is_new = places < 0
+        places = np.where(is_new, len(self._known_words) + is_new.cumsum() - 1, places)
+        new = words.filter(is_new)
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        return self._known_ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        codes, bounds = unpack(words, np.uint32)
+        line = np.insert(codes, bounds[1:], ord(self._vocabulary.divider))
+        bounds = bounds + np.arange(len(bounds))
+        ending_at = self._backtrack(self._longest_matches(line), bounds[:-1], bounds[1:] - 1)
+        ends = np.flatnonzero(ending_at != _NO_TOKEN)
+        tokens = pa.array(ending_at[ends]).dictionary_encode()
+        spelled = map(self._vocabulary.packed_ids, tokens.dictionary.to_pylist())
+        ids, id_bounds = unpack(pa.array(spelled, pa.binary()).take(tokens.indices), np.int32)
+        return pack(ids, id_bounds[np.searchsorted(ends, bounds)])
+
+    def _longest_matches(self, line: np.ndarray) -> np.ndarray:
+        """The longest token that starts at each position."""
+        found = self._automaton.iter(line[::-1].tobytes().decode("utf-32-le"))
+        from_end, pieces = np.fromiter(chain.from_iterable(found), np.int32).reshape(-1, 2).T
+        longest, is_first = self._vocabulary.singles[line], changes(from_end)
+        longest[::-1][from_end[is_first]] = pieces[is_first]
+        return longest
+
+    def _backtrack(self, longest: np.ndarray, at: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Encode the words from ``at`` to ``stops``. Returns the token that ends at each place."""
+        ending_at = np.full(len(longest), _NO_TOKEN, np.int32)
+        failed = np.zeros(len(longest) // 8 + 1, np.uint8)
+        token, lengths = longest[at], self._vocabulary.lengths
+        while len(at):
+            end = at + lengths[token]
+            fits = (failed[end >> 3] >> (end & 7) & 1 == 0) & self._compatible(ending_at[at], token)
+            ending_at[end[fits]] = token[fits]
+            at = np.where(fits, end, at)
+            token = np.where(fits, longest[end], self._next_shorter[token])
+            while len(stuck := np.flatnonzero(token == _NO_TOKEN)):
+                dead_ends = at[stuck]
+                np.bitwise_or.at(failed, dead_ends >> 3, (1 << (dead_ends & 7)).astype(np.uint8))
+                undone = ending_at[dead_ends]
+                ending_at[dead_ends] = _NO_TOKEN
+                at[stuck] -= lengths[undone]
+                token[stuck] = self._next_shorter[undone]
+            unfinished = np.flatnonzero(at < stops)
+            at, token, stops = at[unfinished], token[unfinished], stops[unfinished]
+        return ending_at
 
 
 class Decoder:
@@ -179,23 +262,21 @@ class Decoder:
         return text[1:] if self._model.dummy_prefix and first.startswith(SPACE_MARK) else text
 
 
-class _Memo(dict):
-    """A function's results for short arguments. It starts afresh when it holds ``size``."""
+def _paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
 
-    def __init__(self, compute: Callable, size: int):
-        self._compute, self._size = compute, size
 
-    def __missing__(self, argument):
-        result = self._compute(argument)
-        if len(self) >= self._size:
-            self.clear()
-        if len(argument) <= _LONGEST_REMEMBERED:
-            self[argument] = result
-        return result
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def _unmarked(text: str) -> str:
-    return text.replace(SPACE_MARK, " ")
+def _neighbour_hashes(codes: np.ndarray) -> np.ndarray:
+    """A short hash of every two characters in a row. A collision only leaves a word longer."""
+    hashes = codes[:-1] * np.uint32(0x85EBCA6B)
+    hashes += codes[1:]
+    hashes *= np.uint32(0x9E3779B1)
+    hashes >>= 32 - _NEIGHBOUR_BITS
+    return hashes
 
 
 def _byte(piece: str) -> int:
