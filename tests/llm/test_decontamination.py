@@ -45,6 +45,10 @@ def test_ten_words_are_always_found_and_nine_never(spark):
     assert_like_brute_force(spark, rows, [(1, " ".join(item))])
 
 
+def test_an_item_at_the_end_of_a_text_that_begins_a_longer_item(spark):
+    assert_like_brute_force(spark, [(1, "x a b c")], [(1, "a b c"), (2, "a b c d")])
+
+
 def test_a_passage_at_the_end_of_a_very_long_text(spark):
     long = prose(11, 150_000)
     assert_like_brute_force(spark, [(1, long)], [(5, long[-100:])])

@@ -31,12 +31,14 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     Every row of ``docs`` stays, with nulls if nothing was found for it.
     """
     names = [name for name in findings.columns if name not in ("doc_id", "text_hash")]
-    left, right = docs.drop(*names).alias("document"), findings.alias("finding")
-    doc_id, text_hash = document_key(left)
-    same = doc_id.eqNullSafe(right["doc_id"]) & (text_hash == right["text_hash"])
-    return left.join(right, same, "left").select(left["*"], *(right[name] for name in names))
+    # The key passes under one of the names known to be free. Having it as a column spares the
+    # shuffle the texts, unless they are used afterwards.
+    holder = names[0]
+    left = docs.drop(*names).withColumn(holder, F.struct(*document_key(docs)))
+    right = findings.select(F.struct("doc_id", "text_hash").alias("key"), *names)
+    return left.join(right, left[holder] == right["key"], "left").drop(left[holder], right["key"])
 
 
-def broadcast_if_few(rows: DataFrame, count: int, limit: int) -> DataFrame:
-    """Have ``rows`` broadcast if its ``count`` of fixed-size entries allows; else shuffled."""
-    return F.broadcast(rows) if count <= limit else rows.hint("merge")
+def broadcast_if_few(rows: DataFrame, size: int, limit: int) -> DataFrame:
+    """Have ``rows`` broadcast if their measured ``size`` is within ``limit``; else shuffled."""
+    return F.broadcast(rows) if size <= limit else rows.hint("merge")

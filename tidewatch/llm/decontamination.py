@@ -51,15 +51,16 @@ def find_contamination(
     wanted = windows.groupBy("span", "fingerprint").agg(F.collect_set("length").alias("lengths"))
     fingerprints = _document_fingerprints(docs, sorted(spans) or [window], window)
     hits = look_up(fingerprints, lookup(wanted), ["span", "fingerprint"])
-    matches = _extended(hits).join(lookup(windows.select("window", "item_ids")), "window")
+    whole = windows.select("window", "length", "item_ids")
+    matches = _extended(hits).join(lookup(whole), ["window", "length"])
 
     positions = F.sequence("start", F.col("start") + F.col("length") - 1)
     findings = matches.groupBy("doc_id", "text_hash").agg(
         _union(positions).alias("hit_words"), _union(F.col("item_ids")).alias("item_ids")
     )
+    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     # Stored, so that Spark knows their size and need not shuffle the texts to join a few findings.
-    return with_findings(docs, materialize(findings)).withColumns({
-        "n_words": F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"),
+    return with_findings(docs.withColumn("n_words", n_words), materialize(findings)).withColumns({
         "hit_words": F.coalesce("hit_words", F.array()),
         "item_ids": F.coalesce("item_ids", F.array()),
         "contaminated": F.col("hit_words").isNotNull(),
