@@ -45,6 +45,21 @@ def test_a_template_is_learned_from_the_pages_of_its_own_host(spark, max_broadca
     assert_extracted(spark, rows, max_broadcast_nodes=max_broadcast_nodes)
 
 
+def test_unmarked_blocks_that_rotate_through_a_few_texts_are_template(spark):
+    def page(n: int) -> str:
+        return f"<div>{prose(n % 5, 4)}</div><div><p>{prose(100 + n, 30)}</div>"
+
+    assert_extracted(spark, [("//a.example", page(n), prose(100 + n, 30)) for n in range(40)])
+
+
+def test_near_copies_keep_their_article_but_lose_its_fixed_extras(spark):
+    def page(n: int) -> str:
+        return f"<article><h1>Same</h1><p>Lead<p>{prose(n, 9)}<p class=plug>Follow us</article>"
+
+    rows = [("//a.example", page(n), f"Same Lead {prose(n, 9)}") for n in range(9)]
+    assert_extracted(spark, rows)
+
+
 def test_importance_is_the_entropy_of_content_and_presentation(spark):
     def page(n: int) -> str:
         shapes = f"<section>{'<hgroup></hgroup>' * (1 + n % 2)}</section>"
@@ -69,6 +84,7 @@ def test_markup_of_single_pages(spark):
         "<form><div class=has-sidebar><main><p>a <a href=x>link</a></main></div></form>": "a link",
         "<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul><div>story</div>": "story",
         "</div></p><svg/>a<div>b</span><a href='unclosed": "a b",
+        f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
         "a<script>never closed": "a",
         "<div>" * 20_000 + "deep": "deep",
         "<a " * 50_000: "",

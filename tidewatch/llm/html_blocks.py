@@ -33,6 +33,8 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block:
@@ -68,7 +70,7 @@ def parse_page(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
     parts = [*_MARKUP.split(html), None, None, None, None]
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
-            pending.append(unescape(text))
+            pending.append(_decoded(text))
             if in_link:
                 blocks[open_blocks[-1]].linked += len(pending[-1].strip())
         if tag is None:
@@ -94,3 +96,7 @@ def parse_page(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
                 open_tags[tag] += 1
     end_text()
     return blocks, texts
+
+
+def _decoded(text: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text

@@ -38,7 +38,7 @@ _FURNITURE_WORDS = frozenset(
     "subscribe".split()
 )
 _ARTICLE_TAGS = ("article", "main")
-_ARTICLE, _FURNITURE, _HEADER = "article", "furniture", "header"
+_ARTICLE, _FURNITURE, _HEADER, _PLAIN_TEXT = "article", "furniture", "header", "plain text"
 # Siblings of these kinds are one node, since their number depends on the text and not the layout.
 _RUNNING_TEXT = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
@@ -61,11 +61,12 @@ class Template:
 
     It must be on at least ``min_pages`` different pages and ``min_share`` of the host's pages,
     which also bounds the size of a host's tree, and no node of it may exceed ``max_importance``.
+    A block that rotates through 100 texts on 1,000 pages has the importance 2/3.
     """
 
     min_pages: int = 3
     min_share: float = 0.005
-    max_importance: float = 0.5
+    max_importance: float = 0.7
 
 
 def extract_main_text(
@@ -171,8 +172,10 @@ class _Page:
         for index in range(1, len(self._blocks)):
             parent, role = self._blocks[index].parent, self._roles[index]
             furniture = role == _FURNITURE or role == _HEADER and not in_article[parent]
-            cut = furniture and index not in wrappers or self._nodes[index] in noise
-            kept.append(kept[parent] and not cut)
+            # Near copies repeat an article's plain paragraphs without making them template.
+            protected = index in wrappers or role == _PLAIN_TEXT and in_article[parent]
+            unimportant = furniture or self._nodes[index] in noise
+            kept.append(kept[parent] and (protected or not unimportant))
             in_article.append(in_article[parent] or role == _ARTICLE)
 
         sizes = defaultdict(int)
@@ -223,6 +226,8 @@ def _describe(tag: str, attributes: str) -> tuple[bytes, str]:
         role = _FURNITURE
     elif tag in _ARTICLE_TAGS or values.get("role") in _ARTICLE_TAGS:
         role = _ARTICLE
+    elif tag in _RUNNING_TEXT and not names.strip():
+        role = _PLAIN_TEXT
     else:
         role = _HEADER if "header" in words else ""
     return " ".join([tag, *sorted(_NAME_WORD.findall(values.get("class", "")))]).encode(), role
