@@ -24,6 +24,8 @@ BLOCK_BYTES = 2 << 20
 QUESTIONS = "bucket long, block long, keys binary, counts binary, zones binary"
 _ANSWERS = "bucket long, block long, elsewhere binary, homes binary"
 _BUCKET_ENTRIES = 500_000
+# Counted for each row besides its text, which keeps a block of empty texts bounded too.
+_ROW_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Blocks:
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         rows = docs.select(*document_key(docs), utf8("text").alias("text"))
-        text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        text_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
         count = group_count(docs.sparkSession, text_bytes, block_bytes)
         block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count))
         return cls(rows.withColumn("block", block), text_bytes)
