@@ -8,13 +8,14 @@ treated as the operators in ``tidewatch.llm`` describe, and no documents give no
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm.columns import with_fields
 from tidewatch.llm.decontamination import find_contamination
 from tidewatch.llm.piece_model import PieceModel
 from tidewatch.llm.quality import fit_quality_rules, score_quality
 from tidewatch.llm.simhash import drop_near_duplicates
 from tidewatch.llm.suffix_dedup import remove_repeated_bytes
 from tidewatch.llm.tables import held_out, read_corpus_table
-from tidewatch.llm.tokens import decode, encode
+from tidewatch.llm.tokens import round_trip
 from tidewatch.storage import materialize
 
 
@@ -51,12 +52,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and whether they decode to just its text."""
-    model, text = PieceModel.standard(), F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "text", encode(text, model).alias("token_ids")).select(
+    return with_fields(docs, round_trip("text", PieceModel.standard())).select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (decode("token_ids", model) == text).alias("is_lossless"),
+        F.col("ids").alias("token_ids"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("is_lossless"),
     )
 
 

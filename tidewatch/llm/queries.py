@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm.columns import with_fields
 from tidewatch.llm.decontamination import find_contamination
 from tidewatch.llm.language import fit_language_model, identify_language
 from tidewatch.llm.licenses import BASE_NOTICES, scan_licenses
@@ -18,7 +19,7 @@ from tidewatch.llm.style_tree import extract_main_text
 from tidewatch.llm.substring_dedup import remove_repeated_windows
 from tidewatch.llm.suffix_dedup import remove_repeated_bytes
 from tidewatch.llm.tables import held_out, read_corpus_table
-from tidewatch.llm.tokens import decode, encode
+from tidewatch.llm.tokens import round_trip
 from tidewatch.llm.vector_search import quantized, top_inner_products
 
 
@@ -76,13 +77,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and the text that they decode to."""
-    model = PieceModel.standard()
-    encoded = _documents(spark, data_dir).select("doc_id", encode("text", model).alias("ids"))
-    return encoded.select(
+    tokens = round_trip("text", PieceModel.standard())
+    return with_fields(_documents(spark, data_dir), tokens).select(
         "doc_id",
         _long(F.size("ids")).alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256(decode("ids", model)).alias("decoded_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
     )
 
 

@@ -11,7 +11,7 @@ new words of a few megabytes of text are then encoded together, in step.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, count
 
 import numpy as np
@@ -44,17 +44,7 @@ def encode(text: Column | str, model: PieceModel) -> Column:
     between merges of equal score the leftmost wins. Rows are independent of each other, so other
     columns, repeated rows and empty tables need no care.
     """
-
-    def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model)
-        for texts in batches:
-            starts = unpack(texts)[1][:-1]
-            cuts = [*np.flatnonzero(changes(starts // _BYTES_AT_ONCE)), len(texts)]
-            for first, last in zip(cuts, cuts[1:]):
-                yield encoder.encode([_repaired(text) for text in each_value(texts[first:last])])
-
-    # The mark only keeps Spark from encoding a text again for each further use of its ids.
-    return F.arrow_udf(of_texts, "array<int>").asNondeterministic()(utf8(text))
+    return _once_per_row(lambda batches: _encoded(batches, model), "array<int>")(utf8(text))
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -63,15 +53,40 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     Null or no ids give the empty text. Control ids leave no trace; a null id, or one outside the
     vocabulary, reads as the unknown piece.
     """
+    texts = _once_per_row(lambda batches: map(Decoder(model).texts, batches), "string")
+    return texts(F.coalesce(ids, F.array()))
+
+
+def round_trip(text: Column | str, model: PieceModel) -> Column:
+    """A struct of a text's ``ids`` and their ``decoded`` text, as ``encode`` and ``decode`` give
+    them, but from one Python process for each task instead of two.
+    """
 
-    def of_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(model)
-        for rows in batches:
-            values, bounds = rows.values.fill_null(-1).to_numpy(), rows.offsets.to_pylist()
-            texts = (decoder.text(values[start:end]) for start, end in zip(bounds, bounds[1:]))
-            yield pa.array((text.encode() for text in texts), pa.string(), size=len(rows))
+        for ids in _encoded(batches, model):
+            yield pa.StructArray.from_arrays([ids, decoder.texts(ids)], ["ids", "decoded"])
+
+    return _once_per_row(both, "ids array<int>, decoded string")(utf8(text))
 
-    return F.arrow_udf(of_ids, "string")(F.coalesce(ids, F.array()))
+
+def _once_per_row(convert: Callable, result: str) -> Callable[[Column], Column]:
+    def in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from convert(batches)
+
+    # The mark only keeps Spark from converting a row again for each further use of the result.
+    return F.arrow_udf(in_task, result).asNondeterministic()
+
+
+def _encoded(batches: Iterator[pa.Array], model: PieceModel) -> Iterator[pa.ListArray]:
+    encoder = Encoder(model)
+    for texts in batches:
+        starts = unpack(texts)[1][:-1]
+        cuts = [*np.flatnonzero(changes(starts // _BYTES_AT_ONCE)), len(texts)]
+        for first, last in zip(cuts, cuts[1:]):
+            yield encoder.encode([_repaired(text) for text in each_value(texts[first:last])])
+            # The remembered words move as they grow, and Arrow would keep every place they left.
+            pa.default_memory_pool().release_unused()
 
 
 class _Vocabulary:
@@ -249,6 +264,11 @@ class Decoder:
         self._is_control = np.array(model.kinds) == CONTROL
         self._unknown = model.kinds.index(UNKNOWN)
 
+    def texts(self, rows: pa.ListArray) -> pa.Array:
+        ids, bounds = rows.values.fill_null(-1).to_numpy(), rows.offsets.to_pylist()
+        texts = (self.text(ids[start:end]).encode() for start, end in zip(bounds, bounds[1:]))
+        return pa.array(texts, pa.string(), size=len(rows))
+
     def text(self, ids: np.ndarray) -> str:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         is_control = self._is_control[ids]
