@@ -31,7 +31,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     documents(spark, TEXTS.items()).write.parquet(f"{folder}/documents.parquet")
     marks = [(n, int(n < 30)) for n in range(60)]
-    spark.createDataFrame(marks, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(marks, "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

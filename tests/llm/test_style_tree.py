@@ -77,7 +77,8 @@ def test_markup_of_single_pages(spark):
         "": "",
         "plain\n text, 1 < 2": "plain text, 1 < 2",
         "<title>T</title><script>x='</p><p>'</script><style>p{}</style><!-- <p>c -->a": "a",
-        "<p>in<b>line</b> &amp;lt; &#233;&euro;&nbsp;x<br>y<p title='a>b'>z": "inline &lt; é€ x y z",
+        "<p>in<b>line</b> x<br>y<p title='a>b'>z": "inline x y z",
+        "&amp;lt; &#233;&euro;&nbsp;x": "&lt; é€ x",
         "<header>site</header><article><header><h1>H</h1></header>a<div class='ad-slot'>buy</div>"
         "b<section id=comments><article>nice</article></section></article><p>loose": "H a b",
         "<nav>m</nav><aside>s</aside><form>f</form><div hidden>h</div><p>a<footer>c": "a",
