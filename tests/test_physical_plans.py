@@ -39,6 +39,26 @@ def test_one_shuffle_and_no_python_when_no_key_is_heavy(spark, data_dir, capsys,
     assert not re.search("SinglePartition|Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "exchanges"),
+    [
+        ("stock_moving_average_alerts", 2, 3),
+        ("stock_volatility", 2, 3),
+        ("sensor_anomalies", 2, 3),
+        ("sensor_weather_calibration", 4, 4),
+        ("user_sessions", 4, 8),
+        ("search_price_context", 8, 9),
+    ],
+)
+def test_cutting_keys_adds_a_bounded_number_of_passes(
+    spark, data_dir, capsys, tiny_slices, name, scans, exchanges
+):
+    plan = plan_of(QUERIES[name](spark, data_dir), capsys)
+    assert plan.count("FileScan") == scans
+    assert plan.count("Exchange hashpartitioning") <= exchanges
+    assert "SinglePartition" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir, capsys):
     plan = plan_of(QUERIES["search_symbols"](spark, data_dir), capsys)
     assert "EqualTo(event_type,SEARCH)" in plan

@@ -103,13 +103,15 @@ def running(rows: DataFrame, series: Series, fold: Fold, ahead: Fold | None = No
     for direction, each, last_row in sweeps:
         frame = direction.within_slice().rowsBetween(Window.unboundedPreceding, last_row)
         result = each.scan(result, frame)
-        if series.is_cut:
-            totals = each.total(parts.where(series.heavy).groupBy(*series.task_keys))
-            carried = carried_in(totals, direction, each).select(
-                *series.task_keys, F.struct(*each.aggregates).alias("_carried")
-            )
-            joined = result.join(carried, list(series.task_keys), "left")
-            result = each.add(joined, F.col("_carried")).drop("_carried")
+    if series.is_cut:
+        # One narrow, pre-aggregated pass over the heavy keys serves both directions.
+        both = fold.including(**ahead.aggregates) if ahead else fold
+        totals = both.total(parts.where(series.heavy).groupBy(*series.task_keys))
+        for direction, each, _ in sweeps:
+            other_slices = direction.across_slices().rowsBetween(Window.unboundedPreceding, -1)
+            totals = each.scan(totals, other_slices)
+        carried = totals.select(*series.task_keys, F.struct(*both.aggregates).alias("_carried"))
+        result = both.add(result.join(carried, list(series.task_keys), "left"), F.col("_carried"))
     return result.select(*rows.columns)
 
 
