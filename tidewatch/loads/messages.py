@@ -83,7 +83,7 @@ def load_decoded(
 def load_quarantine(messages: DataFrame, registry: SchemaRegistry, output: Folder) -> Quarantine:
     """Add the undecodable messages, with their bytes, to the quarantine, each once."""
     quarantine = Quarantine(output)
-    quarantine.entries.add(set_aside(decode_messages(messages, registry, streams=())))
+    quarantine.entries.add(set_aside(decode_messages(messages, registry)))
     return quarantine
 
 

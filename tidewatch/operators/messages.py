@@ -1,24 +1,25 @@
 """Between raw topic messages and typed records. Everything here also takes streams.
 
 A payload is the byte 0, the four bytes of a schema tag, the format's preamble, and the body.
-Framing, routing by version and schema evolution are Spark expressions; only bodies go to Python.
+Framing and the reasons for a refusal are Spark expressions. A payload goes to Python once.
 """
 
 import re
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
+from pyspark.sql.types import BinaryType, DataType, MapType, StructType
 
 from tidewatch.functions.values import ColumnLike, holds
-from tidewatch.sources.registry import Codec, SchemaRegistry, SchemaVersion
+from tidewatch.sources.registry import SchemaRegistry, SchemaVersion
 from tidewatch.sources.schemas import MESSAGE_KEYS, PAYLOADS, POSITION, STREAMS
 from tidewatch.wire.primitives import with_gaps
+from tidewatch.wire.versions import Codec, VersionReader, read_mixed
 
 # The reasons for which a message can be recovered by a change of the registry or the codecs.
 SCHEMA_REASONS = ("UNKNOWN_SCHEMA", "UNSUPPORTED_SCHEMA")
@@ -48,40 +49,31 @@ def decode_messages(
     payload, tag, topic = F.col("payload"), F.col("schema_tag"), F.col("topic")
     framed = (F.length(payload) >= _HEADER_BYTES) & (F.substring(payload, 1, len(_MAGIC)) == _MAGIC)
     tag_text = F.lower(F.hex(F.substring(payload, len(_MAGIC) + 1, _TAG_BYTES)))
-    supported = [version for version in registry.versions if version.is_supported()]
-    bodies = {version: f"_body_{version.schema_tag}" for version in supported}
+    versions = (version for stream in streams for version in registry.versions_of(stream))
+    supported = [version for version in versions if version.is_supported()]
     decoded = messages.withColumn("schema_tag", F.when(framed, tag_text)).withColumns(
-        {name: _decoded_body(version) for version, name in bodies.items()}
+        {stream: _record(supported, registry.topics[stream], stream) for stream in streams}
     )
 
-    nothing = F.lit(None)
     owners = (F.when(tag == version.schema_tag, version.topic) for version in registry.versions)
-    owner = F.coalesce(nothing, *owners)
-    has_record = F.coalesce(nothing, *(F.when(F.isnotnull(name), True) for name in bodies.values()))
+    owner = F.coalesce(F.lit(None), *owners)
     reason = (
         F.when(payload.isNull(), "NULL_PAYLOAD")
         .when(tag.isNull(), "BAD_FRAME")
         .when(owner.isNull(), "UNKNOWN_SCHEMA")
         .when(owner != topic, "WRONG_TOPIC")
         .when(~tag.isin([version.schema_tag for version in supported]), "UNSUPPORTED_SCHEMA")
-        .when(has_record.isNull(), "BAD_BODY")
+        .when(reduce(and_, map(F.isnull, streams)), "BAD_BODY")
     )
-
-    def record(stream: str) -> Column:
-        versions = (version for version in registry.versions_of(stream) if version in bodies)
-        records = (_as_payload(F.col(bodies[each]), each.codec(), stream) for each in versions)
-        return F.coalesce(*records, nothing.cast(PAYLOADS[stream])).alias(stream)
-
-    return decoded.select(*messages.columns, tag, reason.alias("reason"), *map(record, streams))
+    return decoded.withColumn("reason", reason)
 
 
 def decode_stream(messages: DataFrame, registry: SchemaRegistry, stream: str) -> DataFrame:
     """The decodable messages of one stream, with their position and their record's fields."""
-    own_versions = SchemaRegistry(registry.versions_of(stream), registry.topics)
     own_messages = messages.where(F.col("topic") == registry.topics[stream])
     return (
-        decode_messages(own_messages, own_versions, [stream])
-        .where(F.col("reason").isNull())
+        decode_messages(own_messages, registry, [stream])
+        .where(F.isnotnull(stream))
         .select(*POSITION, "record_key", "received_ms", f"{stream}.*")
     )
 
@@ -106,14 +98,13 @@ def encode_records(records: DataFrame, registry: SchemaRegistry, stream: str) ->
     """
     version = registry.latest(stream)
     codec = version.codec()
-    header = _MAGIC + bytes.fromhex(version.schema_tag) + codec.preamble
     record = wire_record(codec, stream)
     fits = holds(_fits(record, pa.field("record", codec.writable_type, nullable=False)))
     return records.withColumns(
         {
             "topic": F.lit(version.topic),
             "record_key": F.col(MESSAGE_KEYS[stream]),
-            "payload": F.concat(F.lit(header), encode_body(F.when(fits, record), codec)),
+            "payload": F.concat(F.lit(_header(version)), encode_body(F.when(fits, record), codec)),
         }
     )
 
@@ -127,7 +118,7 @@ def wire_record(codec: Codec, stream: str) -> Column:
             raise ValueError(f"{stream} has no column for the schema's field {field.name}")
         value = F.col(columns[field.name])
         if isinstance(field.dataType, MapType) and not codec.writable_type[field.name].nullable:
-            value = F.coalesce(value, _default(field.dataType))
+            value = F.coalesce(value, F.create_map().cast(field.dataType))
         values.append(value.cast(field.dataType).alias(field.name))
     return F.struct(*values)
 
@@ -142,13 +133,19 @@ def decode_body(body: ColumnLike, codec: Codec) -> Column:
     return _convert(body, codec.decode, _wire_type(codec))
 
 
-def _decoded_body(version: SchemaVersion) -> Column:
-    """The record, with its wire names, of the messages that were written with ``version``."""
-    codec, payload = version.codec(), F.col("payload")
-    header = _MAGIC + bytes.fromhex(version.schema_tag) + codec.preamble
-    addressed = (F.col("topic") == version.topic) & (F.substring(payload, 1, len(header)) == header)
-    body = F.when(addressed, F.substr(payload, F.lit(len(header) + 1)))
-    return decode_body(body, codec)
+def _header(version: SchemaVersion) -> bytes:
+    return _MAGIC + bytes.fromhex(version.schema_tag) + version.codec().preamble
+
+
+def _record(versions: Sequence[SchemaVersion], topic: str, stream: str) -> Column:
+    """The record of a message in the stream's topic, if one of ``versions`` can decode it."""
+    readers = []
+    for version in (version for version in versions if version.topic == topic):
+        codec = version.codec()
+        fields = {column: name for name, column in _columns_by_wire_name(codec, stream).items()}
+        readers.append(VersionReader(_header(version), codec, fields))
+    read = partial(read_mixed, readers=readers, layout=to_arrow_type(PAYLOADS[stream]))
+    return _convert(F.when(F.col("topic") == topic, F.col("payload")), read, PAYLOADS[stream])
 
 
 def _convert(
@@ -177,24 +174,6 @@ def _columns_by_wire_name(codec: Codec, stream: str) -> dict[str, str | None]:
     }
 
 
-def _as_payload(body: Column, codec: Codec, stream: str) -> Column:
-    """A decoded body in the stream's layout; what its version lacks gets its default."""
-    wire_names = {column: name for name, column in _columns_by_wire_name(codec, stream).items()}
-    values = (
-        body[wire_names[field.name]] if field.name in wire_names else _default(field.dataType)
-        for field in PAYLOADS[stream]
-    )
-    return F.when(body.isNotNull(), F.struct(*values).cast(PAYLOADS[stream]))
-
-
-def _default(kind: DataType) -> Column:
-    if isinstance(kind, MapType):
-        return F.create_map().cast(kind)
-    if isinstance(kind, StructType):
-        return F.lit(None).cast(kind)
-    return F.lit("" if isinstance(kind, StringType) else 0).cast(kind)
-
-
 def _fits(value: Column, field: pa.Field) -> Column:
     """Whether a value is null only where ``field`` allows it."""
     kind, filled = field.type, value.isNotNull()

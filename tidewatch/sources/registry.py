@@ -12,8 +12,7 @@ from tidewatch.sources.schemas import SCHEMA_VERSIONS, STREAMS
 from tidewatch.sources.tables import read_table
 from tidewatch.wire.avro import AvroCodec
 from tidewatch.wire.protobuf import ProtobufCodec
-
-Codec = AvroCodec | ProtobufCodec
+from tidewatch.wire.versions import Codec
 
 _CODECS = {"protobuf": ProtobufCodec, "avro": AvroCodec}
 # Every version becomes part of the query plan, so a larger table is taken to be a mistake.
