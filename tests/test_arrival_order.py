@@ -128,6 +128,20 @@ def test_an_endless_session_adds_the_same_state_in_every_trigger(spark, tmp_path
     assert sum(pq.read_metadata(file).num_rows for file in state.glob("pieces/*/*.parquet")) == 0
 
 
+def test_an_endless_session_keeps_no_other_sessions_steps_alive(spark, tmp_path):
+    run = LiveRun(spark, tmp_path, users.closed_journeys, users.user_activity)
+    state, times = tmp_path / "state" / "open-journeys", range(0, 8 * DAY, 20 * MINUTE)
+    for start in range(0, 8 * DAY, 2 * DAY):
+        crawler = [event(at, str(at)) for at in times if start <= at < start + 2 * DAY]
+        run.deliver(user_events=[*crawler, event(start, session_id="visitor")])
+    assert sorted(folder.name for folder in state.glob("pieces/*")) == ["batch=2", "batch=3"]
+    assert set(pq.read_table(state / "lasting-pieces")["session_id"].to_pylist()) == {"session_1"}
+
+    run.deliver(user_events=[event(99 * DAY, session_id=None)])
+    for journeys in (users.stored_journeys, users.published_journeys):
+        assert values(journeys(run.output), "conversion_path") == [list(map(str, times))]
+
+
 def test_the_user_job_reads_each_event_once(spark, tmp_path):
     run = LiveRun(spark, tmp_path, users.user_activity)
     run.deliver(user_events=[event(at, "PURCHASE") for at in range(3)])

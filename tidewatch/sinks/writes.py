@@ -2,7 +2,7 @@
 
 import secrets
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +42,21 @@ def batch_folder(table: Folder, batch_id: int) -> Folder:
     return table / f"{BATCH}={batch_id}"
 
 
-def write_batch(rows: DataFrame, table: Folder, batch_id: int) -> OwnFolder | None:
-    """Add one micro-batch to a Parquet table that is partitioned by ``batch``."""
-    return write_once(batch_folder(table, batch_id), lambda folder: rows.write.parquet(folder.path))
+def batch_ids(table: Folder) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in table.names(f"{BATCH}="))
+
+
+def write_batch(
+    rows: DataFrame, table: Folder, batch_id: int, notes: Mapping[str, str] | None = None
+) -> OwnFolder | None:
+    """Add one micro-batch, and any small files ``notes``, to a Parquet table split by ``batch``."""
+
+    def write(folder: Folder) -> None:
+        rows.write.parquet(folder.path)
+        for name, text in (notes or {}).items():
+            (folder / name).write_text(text)
+
+    return write_once(batch_folder(table, batch_id), write)
 
 
 def read_batches(table: Folder) -> DataFrame:

@@ -5,11 +5,11 @@ on the order of records, and Spark offers such logic only one key at a time, in
 jobs run the sliced batch operators on each micro-batch instead, and carry what these need here.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from tidewatch.sinks.writes import BATCH, batch_folder, write_batch
+from tidewatch.sinks.writes import batch_folder, batch_ids, write_batch
 from tidewatch.storage import Folder, made_in
 
 
@@ -43,8 +43,7 @@ class CarriedTable:
 
     def next_batch_id(self) -> int:
         """One more than the id of the last batch that has added its rows."""
-        prefix = f"{BATCH}="
-        return 1 + max(int(name.removeprefix(prefix)) for name in self._folder.names(prefix))
+        return 1 + batch_ids(self._folder)[-1]
 
     def read(self) -> DataFrame:
         """The rows of all batches so far, of which there must be one."""
@@ -67,9 +66,11 @@ class CarriedTable:
         return (batch_id - 1) // self._compact_every * self._compact_every
 
 
-def write_own_batch(rows: DataFrame, table: Folder, batch_id: int) -> None:
+def write_own_batch(
+    rows: DataFrame, table: Folder, batch_id: int, notes: Mapping[str, str] | None = None
+) -> None:
     """``write_batch`` for state, which ``free_own_batches`` may remove later."""
-    if written := write_batch(rows, table, batch_id):
+    if written := write_batch(rows, table, batch_id, notes):
         made_in(table)[batch_id] = written
 
 
