@@ -36,10 +36,13 @@ class Blocks:
     text_bytes: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        rows = docs.select(*document_key(docs), utf8("text").alias("text"))
+    def of(cls, docs: DataFrame, block_bytes: int) -> "Blocks":
+        return cls.dealt(docs.select(*document_key(docs), utf8("text").alias("text")), block_bytes)
+
+    @classmethod
+    def dealt(cls, rows: DataFrame, block_bytes: int) -> "Blocks":
         text_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-        count = group_count(docs.sparkSession, text_bytes, block_bytes)
+        count = group_count(rows.sparkSession, text_bytes, block_bytes)
         block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count))
         return cls(rows.withColumn("block", block), text_bytes)
 

@@ -8,8 +8,8 @@ shard, so a window is routed by its *anchor*, the least hash among its shorter s
    Along a copied passage the home stays the same, so the passage travels in a few long pieces.
 3. Each shard's pieces are sorted into a suffix array. Neighbours with a common prefix of
    ``min_length`` are equal windows, and all but those of the smallest document are repeats.
-4. A frequent anchor is salted over many shards. Only the windows that come first in their shard
-   are then compared across shards.
+4. A frequent anchor is salted over many shards. The windows that come first in theirs are counted
+   like anchors, and the few that several documents still hold are compared across shards.
 """
 
 from dataclasses import dataclass
@@ -71,14 +71,17 @@ def remove_repeated_bytes(
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    pieces = _shared_pieces(Blocks.of(docs, sharding.block_bytes), min_length, sharding)
+    # Long enough to be rare by chance, and short enough for many windows to share an anchor.
+    anchor_width = max(1, min_length * 3 // 5)
+    blocks = Blocks.of(docs, sharding.block_bytes)
+    pieces = _shared_pieces(blocks, min_length, anchor_width, sharding)
     with freeing_shuffles(docs.sparkSession), temporary_table(pieces) as pieces:
         total = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
         shard = F.pmod("route", F.lit(group_count(docs.sparkSession, total, sharding.shard_bytes)))
         shards = pieces.withColumn("shard", shard).drop("route")
         verdicts = per_group(shards, "shard", partial(_judge_shard, length=min_length), _VERDICTS)
         with temporary_table(verdicts) as verdicts:
-            spans = materialize(_merged(_repeats(verdicts, min_length)))
+            spans = materialize(_merged(_repeats(verdicts, min_length, sharding)))
 
     marked = with_findings(docs, spans)
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
@@ -93,9 +96,8 @@ def remove_repeated_bytes(
 class _AnchorRuns:
     """A block's windows, in runs that have one anchor and lie in one document and one zone."""
 
-    def __init__(self, docs: pa.Table, length: int, buckets: int):
+    def __init__(self, docs: pa.Table, length: int, width: int, buckets: int):
         self.data, self.bounds = unpack(docs["text"])
-        width = _anchor_width(length)
         codes = scramble(np.arange(256))
         hasher = WindowHasher(width, min(_HASHED_AT_ONCE + length, len(self.data)))
         starts, hashes = [np.zeros(0, np.intp)], [np.zeros(0, np.uint64)]
@@ -121,15 +123,13 @@ class _AnchorRuns:
         self.first_zones = self.anchors.fold(np.minimum, self.zones)
 
 
-def _anchor_width(length: int) -> int:
-    """Long enough to be rare by chance, and short enough for many windows to share an anchor."""
-    return max(1, length * 3 // 5)
+def _shared_pieces(blocks: Blocks, length: int, width: int, sharding: Sharding) -> DataFrame:
+    """The stretches of text that another row may share, each with the route to its shard.
 
-
-def _shared_pieces(blocks: Blocks, length: int, sharding: Sharding) -> DataFrame:
-    """The stretches of text that another document may share, each with the route to its shard."""
-    buckets = blocks.buckets((length - _anchor_width(length) + 2) / 2)
-    runs_of = partial(_AnchorRuns, length=length, buckets=buckets)
+    A row is a whole document, or the part of one from a given ``start``.
+    """
+    buckets = blocks.buckets((length - width + 2) / 2)
+    runs_of = partial(_AnchorRuns, length=length, width=width, buckets=buckets)
     copies_per_shard = sharding.copies_per_shard
 
     def ask(docs: pa.Table) -> pa.Table:
@@ -155,10 +155,11 @@ def _shared_pieces(blocks: Blocks, length: int, sharding: Sharding) -> DataFrame
         opens = changes(rows, zones, routes, salts > 1)
         opens[1:] |= starts[1:] != ends[:-1]
         starts, ends, rows = starts[opens], ends[np.roll(opens, -1)] + length - 1, rows[opens]
+        offsets = docs["start"].to_numpy()[rows] if "start" in docs.column_names else 0
         return pa.table({
             "doc_id": docs["doc_id"].take(rows),
             "text_hash": docs["text_hash"].take(rows),
-            "start": starts - runs.bounds[rows],
+            "start": starts - runs.bounds[rows] + offsets,
             "piece": _slices(runs.data, starts, ends),
             "route": routes[opens].view(np.int64),
             "salted": salts[opens] > 1,
@@ -202,14 +203,16 @@ def _judge_shard(pieces: pa.Table, length: int) -> pa.Table:
     return pa.concat_tables([stretches(later, False), stretches(salted & ~later, True)])
 
 
-def _repeats(verdicts: DataFrame, length: int) -> DataFrame:
+def _repeats(verdicts: DataFrame, length: int, sharding: Sharding) -> DataFrame:
     """The stretches that their shard found repeated, and the windows that lose across shards."""
-    content = F.col("undecided")
-    offsets = F.sequence(F.lit(1), F.octet_length(content) - length + 1)
-    each_window = F.posexplode(F.transform(offsets, lambda at: F.substring(content, at, length)))
-    windows = verdicts.where(content.isNotNull()).select(
-        "doc_id", "text_hash", "start", each_window.alias("offset", "window")
-    )
+    is_decided = F.col("undecided").isNull()
+    undecided = verdicts.where(~is_decided).withColumnRenamed("undecided", "text")
+    # Most of these only overlap a common passage, and prove unique as anchors of their own.
+    blocks = Blocks.dealt(undecided, sharding.block_bytes // 8)
+    pieces = materialize(_shared_pieces(blocks, length, length, sharding))
+    offsets = F.sequence(F.lit(1), F.octet_length("piece") - length + 1)
+    each_window = F.posexplode(F.transform(offsets, lambda at: F.substring("piece", at, length)))
+    windows = pieces.select("doc_id", "text_hash", "start", each_window.alias("offset", "window"))
     rank = F.coalesce("doc_id", F.lit(_LAST_ID))
     contested = (
         windows.groupBy("window")
@@ -218,7 +221,7 @@ def _repeats(verdicts: DataFrame, length: int) -> DataFrame:
     )
     start = F.col("start") + F.col("offset")
     losers = look_up(windows, contested, ["window"]).where(rank > F.col("first_id"))
-    return verdicts.where(content.isNull()).drop("undecided").unionByName(
+    return verdicts.where(is_decided).drop("undecided").unionByName(
         losers.select("doc_id", "text_hash", start.alias("start"), (start + length).alias("end"))
     )
 
