@@ -101,8 +101,14 @@ class Fingerprints:
         """From a value for each distinct fingerprint to one for each occurrence."""
         return _spread(values, self._order, self.counts)
 
-    def questions(self, zones: np.ndarray | None = None) -> pa.Table:
-        """The rows to send. With a 16-bit zone for each fingerprint, the answers name its home."""
+    def questions(
+        self, weights: np.ndarray | None = None, zones: np.ndarray | None = None
+    ) -> pa.Table:
+        """The rows to send, with ``weights``, if given, in place of the counts.
+
+        With a 16-bit zone for each fingerprint, the answers name its home.
+        """
+        counts = self.counts if weights is None else weights
         starts = np.flatnonzero(changes(self._buckets))
         bounds = np.append(starts, len(self._keys))
         no_zones = pa.nulls(len(starts), pa.binary())
@@ -110,7 +116,7 @@ class Fingerprints:
             "bucket": self._buckets[starts].astype(np.int64),
             "block": np.full(len(starts), self._block),
             "keys": pack(self._keys, bounds),
-            "counts": pack(self.counts.astype(np.uint32), bounds),
+            "counts": pack(counts.astype(np.uint32), bounds),
             "zones": no_zones if zones is None else pack(zones.astype(np.uint16), bounds),
         })
 

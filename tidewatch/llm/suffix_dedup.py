@@ -8,10 +8,12 @@ shard, so a window is routed by its *anchor*, the least hash among its shorter s
    Along a copied passage the home stays the same, so the passage travels in a few long pieces.
 3. Each shard's pieces are sorted into a suffix array. Neighbours with a common prefix of
    ``min_length`` are equal windows, and all but those of the smallest document are repeats.
-4. A frequent anchor is salted over many shards. The windows that come first in theirs are counted
-   like anchors, and the few that several documents still hold are compared across shards.
+4. A frequent anchor is salted over many shards, which leaves the windows that come first in theirs
+   undecided. These take the same steps again, each as its own anchor. Only a window with tens of
+   thousands of copies can then still be undecided, and is settled by a plain grouping.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -71,17 +73,15 @@ def remove_repeated_bytes(
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    # Long enough to be rare by chance, and short enough for many windows to share an anchor.
-    anchor_width = max(1, min_length * 3 // 5)
-    blocks = Blocks.of(docs, sharding.block_bytes)
-    pieces = _shared_pieces(blocks, min_length, anchor_width, sharding)
-    with freeing_shuffles(docs.sparkSession), temporary_table(pieces) as pieces:
-        total = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-        shard = F.pmod("route", F.lit(group_count(docs.sparkSession, total, sharding.shard_bytes)))
-        shards = pieces.withColumn("shard", shard).drop("route")
-        verdicts = per_group(shards, "shard", partial(_judge_shard, length=min_length), _VERDICTS)
-        with temporary_table(verdicts) as verdicts:
-            spans = materialize(_merged(_repeats(verdicts, min_length, sharding)))
+    with freeing_shuffles(docs.sparkSession), ExitStack() as tables:
+        # Long enough to be rare by chance, and short enough for many windows to share an anchor.
+        anchor_width = max(1, min_length * 3 // 5)
+        blocks = Blocks.of(docs, sharding.block_bytes)
+        repeated, undecided = _judged(blocks, min_length, anchor_width, sharding, tables)
+        blocks = Blocks.dealt(undecided, sharding.block_bytes // 8)
+        also_repeated, undecided = _judged(blocks, min_length, min_length, sharding, tables)
+        stretches = repeated.union(also_repeated).union(_later_windows(undecided, min_length))
+        spans = materialize(_merged(stretches))
 
     marked = with_findings(docs, spans)
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
@@ -121,6 +121,23 @@ class _AnchorRuns:
         self.zones = self.starts // _ZONE_BYTES
         self.anchors = Fingerprints.short(docs, np.concatenate(hashes)[whole], buckets)
         self.first_zones = self.anchors.fold(np.minimum, self.zones)
+        # An anchor burdens its shard by the zones that it is in, however often it recurs in one.
+        last_zones = self.anchors.fold(np.maximum, self.zones)
+        self.weights = np.minimum(self.anchors.counts, last_zones - self.first_zones + 1)
+
+
+def _judged(
+    blocks: Blocks, length: int, width: int, sharding: Sharding, tables: ExitStack
+) -> tuple[DataFrame, DataFrame]:
+    """The repeated and the undecided stretches, in a table that lasts as long as ``tables``."""
+    with temporary_table(_shared_pieces(blocks, length, width, sharding)) as pieces:
+        total = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+        count = group_count(pieces.sparkSession, total, sharding.shard_bytes)
+        shards = pieces.withColumn("shard", F.pmod("route", F.lit(count))).drop("route")
+        verdicts = per_group(shards, "shard", partial(_judge_shard, length=length), _VERDICTS)
+        verdicts = tables.enter_context(temporary_table(verdicts))
+    undecided = verdicts.where(F.isnotnull("undecided")).withColumnRenamed("undecided", "text")
+    return verdicts.where(F.isnull("undecided")).drop("undecided"), undecided
 
 
 def _shared_pieces(blocks: Blocks, length: int, width: int, sharding: Sharding) -> DataFrame:
@@ -134,7 +151,7 @@ def _shared_pieces(blocks: Blocks, length: int, width: int, sharding: Sharding)
 
     def ask(docs: pa.Table) -> pa.Table:
         runs = runs_of(docs)
-        return runs.anchors.questions(runs.first_zones)
+        return runs.anchors.questions(runs.weights, runs.first_zones)
 
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
         runs = runs_of(docs)
@@ -146,7 +163,7 @@ def _shared_pieces(blocks: Blocks, length: int, width: int, sharding: Sharding)
         rows, zones = runs.rows[shared], runs.zones[shared]
 
         # Powers of two, so that the anchors of one passage mostly agree on the number of salts.
-        shares = anchors.spread(anchors.counts + elsewhere)[shared] / copies_per_shard
+        shares = anchors.spread(runs.weights + elsewhere)[shared] / copies_per_shard
         salts = (2 ** np.ceil(np.log2(np.maximum(shares, 1)))).astype(np.uint64)
         salt = scramble(docs["block"][0].as_py() << 32 | zones) % salts
         homes = anchors.spread(anchors.homes(answers, runs.first_zones))[shared]
@@ -203,16 +220,11 @@ def _judge_shard(pieces: pa.Table, length: int) -> pa.Table:
     return pa.concat_tables([stretches(later, False), stretches(salted & ~later, True)])
 
 
-def _repeats(verdicts: DataFrame, length: int, sharding: Sharding) -> DataFrame:
-    """The stretches that their shard found repeated, and the windows that lose across shards."""
-    is_decided = F.col("undecided").isNull()
-    undecided = verdicts.where(~is_decided).withColumnRenamed("undecided", "text")
-    # Most of these only overlap a common passage, and prove unique as anchors of their own.
-    blocks = Blocks.dealt(undecided, sharding.block_bytes // 8)
-    pieces = materialize(_shared_pieces(blocks, length, length, sharding))
-    offsets = F.sequence(F.lit(1), F.octet_length("piece") - length + 1)
-    each_window = F.posexplode(F.transform(offsets, lambda at: F.substring("piece", at, length)))
-    windows = pieces.select("doc_id", "text_hash", "start", each_window.alias("offset", "window"))
+def _later_windows(stretches: DataFrame, length: int) -> DataFrame:
+    """The windows in ``stretches`` that a smaller document holds among them too."""
+    offsets = F.sequence(F.lit(1), F.octet_length("text") - length + 1)
+    each_window = F.posexplode(F.transform(offsets, lambda at: F.substring("text", at, length)))
+    windows = stretches.select("*", each_window.alias("offset", "window")).drop("text")
     rank = F.coalesce("doc_id", F.lit(_LAST_ID))
     contested = (
         windows.groupBy("window")
@@ -221,9 +233,7 @@ def _repeats(verdicts: DataFrame, length: int, sharding: Sharding) -> DataFrame:
     )
     start = F.col("start") + F.col("offset")
     losers = look_up(windows, contested, ["window"]).where(rank > F.col("first_id"))
-    return verdicts.where(is_decided).drop("undecided").unionByName(
-        losers.select("doc_id", "text_hash", start.alias("start"), (start + length).alias("end"))
-    )
+    return losers.select("doc_id", "text_hash", start.alias("start"), (start + length).alias("end"))
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
