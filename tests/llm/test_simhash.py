@@ -8,6 +8,7 @@ from tests.support.compare import assert_same_rows
 from tidewatch.llm import queries
 from tidewatch.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
 from tidewatch.operators.components import connected_components
+from tidewatch.session import temporary_settings
 
 
 def signed(bits: int) -> int:
@@ -62,6 +63,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept["doc_id", "text"], documents(spark, [rows[1], *rows[4:], (8, None)]))
 
 
+def test_the_texts_are_shuffled_once(spark, capsys):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(documents(spark, [(1, "text")])).explain()
+    # One exchange for each side of the join, and none after it.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(key") == 2
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

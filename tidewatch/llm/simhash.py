@@ -88,10 +88,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int =
         groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("doc_id", unnamed)
         .agg(F.min("text_hash").alias("text_hash"))
-        .select(F.struct("doc_id", "text_hash").alias("key"))
+        .select(F.concat_ws(":", "doc_id", "text_hash").alias("key"))
     )
-    keyed = docs.select(F.struct(*document_key(docs)).alias("key"), F.struct("*").alias("row"))
-    return keyed.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    # With a plain key and an inner join, one shuffle of the texts also serves to drop repeats.
+    key = F.concat_ws(":", *document_key(docs)).alias("key")
+    keyed = docs.select(key, F.struct("*").alias("row"))
+    return keyed.join(keepers, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def hamming_links(distinct: DataFrame, max_distance: int, max_cell: int = 2048) -> DataFrame:
