@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.odd_tables import write_odd_tables
+from tests.support.rows import event, reading, report, tick, write_table
 from tidewatch import build_session
 from tidewatch.operators.cuts import MIN_HEAVY_ROWS
 from tidewatch.session import temporary_settings
@@ -50,6 +51,17 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def one_cell_dir(tmp_path_factory) -> str:
+    """Tables whose rows all have one key and lie within one second."""
+    folder = tmp_path_factory.mktemp("one-cell")
+    write_table(folder, "stock_prices", [tick(at) for at in range(400)])
+    write_table(folder, "user_events", [event(at, "SEARCH", page="aapl") for at in range(5)])
+    write_table(folder, "sensor_readings", [reading(at, at % 40) for at in range(400)])
+    write_table(folder, "weather_reports", [report(at, 3.0 * at) for at in range(5)])
+    return str(folder)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql
 from tests.support.inspection import rows_made_by
-from tests.support.rows import event, frame, reading, report, tick, values, write_table
+from tests.support.rows import frame, report, values, write_table
 from tidewatch.operators import baselines, sensors
 from tidewatch.operators.components import connected_components
 from tidewatch.operators.neighbours import neighbour_check
@@ -77,17 +77,6 @@ def test_twice_the_stations_make_far_fewer_than_four_times_the_pairs(spark):
     assert joined_rows(4_000) < 3.4 * joined_rows(2_000)
 
 
-@pytest.fixture(scope="module")
-def one_cell_dir(tmp_path_factory) -> str:
-    """Tables whose rows all have one key and lie within one second."""
-    folder = tmp_path_factory.mktemp("one-cell")
-    write_table(folder, "stock_prices", [tick(at) for at in range(400)])
-    write_table(folder, "user_events", [event(at, "SEARCH", page="aapl") for at in range(5)])
-    write_table(folder, "sensor_readings", [reading(at, at % 40) for at in range(400)])
-    write_table(folder, "weather_reports", [report(at, 3.0 * at) for at in range(5)])
-    return str(folder)
-
-
 @pytest.mark.parametrize(
     "name", ["stock_interest_job", "sensor_monitoring_job", "sensor_weather_deviations"]
 )

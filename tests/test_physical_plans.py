@@ -51,9 +51,9 @@ def test_one_shuffle_and_no_python_when_no_key_is_heavy(spark, data_dir, capsys,
     ],
 )
 def test_cutting_keys_adds_a_bounded_number_of_passes(
-    spark, data_dir, capsys, tiny_slices, name, scans, exchanges
+    spark, one_cell_dir, capsys, tiny_slices, name, scans, exchanges
 ):
-    plan = plan_of(QUERIES[name](spark, data_dir), capsys)
+    plan = plan_of(QUERIES[name](spark, one_cell_dir), capsys)
     assert plan.count("FileScan") == scans
     assert plan.count("Exchange hashpartitioning") <= exchanges
     assert "SinglePartition" not in plan
