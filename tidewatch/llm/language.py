@@ -28,6 +28,8 @@ _EXHAUSTIVE_CODE_LANGUAGES = 5
 # The share of every language's n-grams that is taken to be foreign words, names and noise.
 _BORROWED = 0.02
 _NOISE = 0.001
+# Weights are whole numbers of 64ths. They add up exactly, however the texts are batched.
+_WEIGHT_STEPS = 64
 # Turns all ASCII but the letters into spaces.
 _LETTERS = np.array([b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256)], np.uint8)
 _DECODED = "choice int, score double, ambiguous boolean"
@@ -49,7 +51,8 @@ class LanguageModel:
             starts = np.flatnonzero(changes(rows))
             sizes[rows[starts]] += np.diff(starts, append=len(rows))
             for total, weights in zip(sums, self.weights):
-                total[rows[starts]] += np.add.reduceat(weights.take(buckets).sum(axis=0), starts)
+                by_place = weights.take(buckets).sum(axis=0, dtype=np.int32)
+                total[rows[starts]] += np.add.reduceat(by_place, starts) / _WEIGHT_STEPS
         # Overlapping n-grams are far from independent, so evidence grows slower than their number.
         return (sums / np.sqrt(np.maximum(sizes, 1) * len(_ORDERS))).T
 
@@ -203,8 +206,8 @@ def _bit_weights(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
     def chances(side: np.ndarray) -> np.ndarray:
         return (side / np.maximum(side.sum(axis=0), 1)).T @ shares + _NOISE / _BUCKETS
 
-    # Whole 64ths add up exactly, so a score does not depend on how the texts were batched.
-    return np.round(64 * np.log(chances(code > 0) / chances(code < 0))) / 64
+    ratios = np.log(chances(code > 0) / chances(code < 0))
+    return np.round(_WEIGHT_STEPS * ratios).astype(np.int16)
 
 
 def _reliability(model: LanguageModel, sample: DataFrame) -> np.ndarray:
