@@ -6,6 +6,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, records
 from tests.support.inspection import unreadable_rows
@@ -27,7 +28,7 @@ from tidewatch.plans.catalog import queries
 from tidewatch.session import temporary_settings
 from tidewatch.sources.schemas import STREAMS
 from tidewatch.sources.tables import read_table
-from tidewatch.streaming import analytics, carts, dashboards, sensors, stocks, users
+from tidewatch.streaming import analytics, carts, checks, dashboards, sensors, stocks, users
 from tidewatch.streaming.progress import read_progress
 
 QUERIES = queries()
@@ -52,6 +53,11 @@ def test_progress_shows_a_replay_catching_up(spark, odd_dir):
     assert all(row.state_rows > 0 and row.dropped_by_watermark == 0 for row in triggers)
 
 
+def final_updates(output):
+    windows = dashboards.published_updates(output).groupBy("feed", "entity_id", "window_start_ms")
+    return windows.agg(F.max_by("headline_value", "batch_id").alias("value"))
+
+
 def test_batches_out_of_order_within_the_skew_change_no_result(spark, tmp_path):
     dice = Random(6)
     times = range(0, 20 * MINUTE, 20 * SECOND)
@@ -74,8 +80,9 @@ def test_batches_out_of_order_within_the_skew_change_no_result(spark, tmp_path):
     }
 
     def results(name: str, order: list) -> list[list[dict]]:
-        others = users.unique_events, users.closed_journeys, sensors.sensor_silences
-        jobs = *analytics.JOBS.values(), carts.abandoned_carts, users.active_users, *others
+        jobs = [*analytics.JOBS.values(), *dashboards.JOBS, carts.abandoned_carts]
+        jobs += [users.unique_events, users.closed_journeys, users.active_users]
+        jobs += [sensors.sensor_silences, checks.ingest_metrics]
         run = LiveRun(spark, tmp_path / name, *jobs, arrival_skew_ms=SKEW)
         for parts in order:
             run.deliver(**{
@@ -94,6 +101,8 @@ def test_batches_out_of_order_within_the_skew_change_no_result(spark, tmp_path):
             sensors.published_sensor_alerts,
             carts.published_carts,
             lambda output: users.active_user_table(output).read(),
+            lambda output: checks.metrics_table(output).read(),
+            final_updates,
         )
         return [records(read(run.output)) for read in readers]
 

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql
 from tests.support.inspection import rows_made_by
-from tests.support.rows import frame, report, values, write_table
+from tests.support.rows import frame, reading, report, values, write_table
 from tidewatch.operators import baselines, sensors
 from tidewatch.operators.components import connected_components
 from tidewatch.operators.neighbours import neighbour_check
@@ -90,3 +91,12 @@ def test_the_pairs_of_one_key_and_moment_are_made_by_several_tasks(spark, one_ce
             files = (Path(urlparse(file).path) for file in rows.inputFiles() if "correlat" in file)
             tasks = {file.name.split("-")[1] for file in files if file.stat().st_size}
     assert len(tasks) > 1
+
+
+def test_readings_that_agree_with_all_reports_are_not_paired(spark):
+    rows = [reading(at, 20.0) for at in range(99)] + [reading(99, 25.5)]
+    reports = frame(spark, "weather_reports", [report(at, 15.0 + at) for at in range(10)])
+    with patch.object(sensors, "interval_join", wraps=sensors.interval_join) as join:
+        deviations = sensors.weather_deviations(frame(spark, "sensor_readings", rows), reports)
+    assert values(join.call_args.args[0], "sensor_temperature") == [25.5]
+    assert values(deviations, "deviation") == [10.5]

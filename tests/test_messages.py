@@ -12,6 +12,7 @@ import pytest
 
 from tests.support import plain_wire
 from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.inspection import unreadable_rows
 from tests.support.odd_tables import READING_V2, REPORT_V1, TICK_V2, VERSIONS
 from tests.support.rows import HOUR, START, frame, reading, stored_rows, tick, values, write_table
 from tidewatch.loads.conversions import SENSOR_PROTO, NullableTopic
@@ -162,6 +163,14 @@ def test_publishing_in_several_runs_keeps_keys_together_and_in_order(spark, fold
     assert all(offsets == list(range(len(offsets))) for offsets in by_partition.values())
 
 
+def test_publishing_later_records_reads_no_earlier_segment(spark, folder, tmp_path):
+    publisher = Publisher(folder, REGISTRY)
+    publisher.publish("stock_prices", frame(spark, "stock_prices", [tick(0), tick(1)]))
+    with unreadable_rows(list(tmp_path.glob("topics/*/*/*/*.parquet"))):
+        publisher.publish("stock_prices", frame(spark, "stock_prices", [tick(2)]))
+    assert values(publisher.messages("stock_prices"), "offset_no") == [0, 1, 2]
+
+
 def test_publisher_counts_records_that_break_the_schema_once(spark, folder):
     whole = {"place": "", "unit": ""}
     rows = [reading(**whole), reading(), reading(**whole, metadata={"firmware_version": None})]

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from tidewatch.loads.messages import decoded_table
 from tidewatch.operators.lookups import look_up
+from tidewatch.operators.messages import decode_stream
 from tidewatch.plans.catalog import queries
 from tidewatch.session import temporary_settings
+from tidewatch.sources.registry import stored_registry
+from tidewatch.sources.tables import read_table
 
 QUERIES = queries()
 
@@ -59,6 +63,13 @@ def test_cutting_keys_adds_a_bounded_number_of_passes(
     assert "SinglePartition" not in plan
 
 
+def test_decoding_a_topic_takes_one_python_step_and_one_shuffle(spark, data_dir, folder, capsys):
+    messages = read_table(spark, data_dir, "topic_messages")
+    records = decode_stream(messages, stored_registry(spark, data_dir), "stock_prices")
+    plan = plan_of(decoded_table(folder, "stock_prices").distinct(records), capsys)
+    assert plan.count("ArrowEvalPython") == plan.count("Exchange hashpartitioning") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir, capsys):
     plan = plan_of(QUERIES["search_symbols"](spark, data_dir), capsys)
     assert "EqualTo(event_type,SEARCH)" in plan

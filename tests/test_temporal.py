@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import values
 from tidewatch.functions.folds import Fold
+from tidewatch.operators.reach import overlapping
 from tidewatch.operators.temporal import interval_join, with_latest, with_nearest, with_range_totals
 
 _DICE = Random(11)
@@ -67,3 +68,11 @@ def test_range_totals(any_slicing, probes, facts, first, last):
     totals = with_range_totals(probes, facts, "key", Fold(fact_id=F.sum), first, last)
     sums = [(probe_id, expected(key, ms)) for probe_id, key, ms in PROBES]
     assert values(totals, "record_id", "fact_id") == sums
+
+
+@pytest.mark.parametrize("count", [0, 3, 60])
+def test_a_filter_on_many_ranges_keeps_all_that_they_meet(spark, count):
+    ranges = [(n * n, n * n + 2) for n in range(count)]
+    kept = set(values(spark.range(-5, 4_000).where(overlapping("id", "id", ranges)), "id"))
+    wanted = {at for first, last in ranges for at in range(first, last + 1)}
+    assert kept == wanted if count < 16 else wanted < kept and len(kept) < 2_500
