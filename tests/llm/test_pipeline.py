@@ -45,6 +45,14 @@ def test_every_stage_takes_effect_and_clean_documents_stay_whole(spark, corpus_d
     assert texts == {n: TEXTS[n] for n in (*range(30), 61, 65)} | {62: f"\n{prose(62, 200)}"}
 
 
+def test_labels_that_are_mere_noise_still_give_a_filter(spark, data_dir, tmp_path):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
+    noise = docs.selectExpr("doc_id", "pmod(hash(doc_id), 2) AS quality")
+    noise.write.parquet(f"{tmp_path}/labels.parquet")
+    assert 0 < corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() < docs.count()
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES[:-1]))
 def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, corpus_dir, name):
     stage = dict(corpus_pipeline.STAGES)[name]

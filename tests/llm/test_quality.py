@@ -7,7 +7,7 @@ from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
 from tidewatch.llm import queries
 from tidewatch.llm.quality import fit_quality_rules, score_quality
-from tidewatch.llm.rule_ensemble import fit_rule_ensemble, lasso_logistic
+from tidewatch.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble, lasso_logistic
 from tidewatch.llm.tables import held_out
 
 LABELS = "doc_id long, quality int"
@@ -36,6 +36,12 @@ def test_a_conjunction_is_learned_as_few_rules_and_compiled_to_spark(spark):
     assert spark.createDataFrame(points[1500:]).where(right).count() >= 495
 
 
+def test_an_ensemble_of_as_many_rules_as_the_trees_can_give_compiles(spark):
+    weights = {(Condition("id", True, float(n)),): 0.01 for n in range(560)}
+    scores = spark.range(100, 101).select(RuleEnsemble(-1.0, weights).probability(F.struct("id")))
+    assert scores.first()[0] == pytest.approx(0.5)
+
+
 def test_odd_rows_and_whole_long_texts(spark):
     # The junk is made up for the test: ordinary words with symbols stuck to them.
     junk = [prose(seed, 30 + seed).replace(" ", "### ") for seed in range(30)]

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.samples import ODD_TEXTS, digest, documents, prose, stored, with_clashing_columns
 from tests.support.compare import assert_same_rows
-from tidewatch.llm import queries
+from tidewatch.llm import queries, tokens
 from tidewatch.llm.piece_model import PieceModel
 from tidewatch.llm.tokens import Decoder, Encoder, decode, encode
 
@@ -78,7 +78,12 @@ def test_a_model_of_another_type_is_refused(model_file, tmp_path):
         PieceModel.load(str(tmp_path / "unigram.model"))
 
 
-def test_query_on_stored_documents(spark, data_dir, library):
+@pytest.mark.parametrize("forgetful", [False, True])
+def test_query_on_stored_documents(spark, data_dir, library, monkeypatch, forgetful):
+    monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 200_000)
+    if forgetful:
+        monkeypatch.setattr(tokens, "_REMEMBERED_WORD_BYTES", 700_000)
+        monkeypatch.setattr(tokens, "_REMEMBERED_PAIRS", 20_000)
     encoded = {row["doc_id"]: library.encode(row["text"]) for row in stored(data_dir, "documents")}
     expected = [
         {

@@ -8,7 +8,7 @@ Learning via Rule Ensembles", 2008).
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column
@@ -54,7 +54,7 @@ class RuleEnsemble:
             F.when(_applies(rule, features), weight).otherwise(0.0)
             for rule, weight in self.weights.items()
         )
-        return 1 / (1 + F.exp(-reduce(add, terms, F.lit(self.intercept))))
+        return 1 / (1 + F.exp(-_sum([F.lit(self.intercept), *terms])))
 
     def __str__(self) -> str:
         rules = (f"{w:+.2f} if {' and '.join(map(str, r))}" for r, w in self.weights.items())
@@ -115,6 +115,12 @@ def lasso_logistic(
     return float(weights[0]), weights[1:]
 
 
+def _sum(terms: list[Column]) -> Column:
+    """Added up by halves, since a chain of hundreds of additions overflows Spark's stack."""
+    half = len(terms) // 2
+    return _sum(terms[:half]) + _sum(terms[half:]) if half else terms[0]
+
+
 def _applies(rule: Rule, features):
     return reduce(and_, (condition.holds(features) for condition in rule))
 
