@@ -44,7 +44,8 @@ def decode_messages(
     """Add ``schema_tag``, a struct column for each stream, and the ``reason`` if there's no record.
 
     A message's record stands in the column of its stream, whichever version it was written with.
-    A version that the codecs do not support holds back only its own messages.
+    A version that the codecs do not support holds back only its own messages. If ``streams`` are
+    not all four, the messages must be of their topics.
     """
     payload, tag, topic = F.col("payload"), F.col("schema_tag"), F.col("topic")
     framed = (F.length(payload) >= _HEADER_BYTES) & (F.substring(payload, 1, len(_MAGIC)) == _MAGIC)
