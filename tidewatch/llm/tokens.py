@@ -25,7 +25,7 @@ from tidewatch.llm.arrays import changes, each_value, pack, unpack
 from tidewatch.llm.columns import utf8
 from tidewatch.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
 _REMEMBERED_WORD_BYTES = 24 << 20
 _REMEMBERED_PAIRS = 1 << 20
 _NEIGHBOUR_BITS = 20
@@ -199,9 +199,13 @@ class Encoder:
     def _word_ids(self, words: pa.Array) -> pa.Array:
         if self._known_words.nbytes > _REMEMBERED_WORD_BYTES:
             self._known_words = self._known_ids = pa.array([], pa.binary())
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy()
+        # The hash table is built of the fewer words, those of this portion.
+        among_words = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(among_words >= 0)
+        places = np.full(len(words), -1)
+        places[among_words[known]] = known
         is_new = places < 0
-        places = np.where(is_new, len(self._known_words) + is_new.cumsum() - 1, places)
+        places[is_new] = len(self._known_words) + np.arange(is_new.sum())
         new = words.filter(is_new)
         self._known_words = pa.concat_arrays([self._known_words, new])
         self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
