@@ -10,8 +10,9 @@ from tests.llm.samples import (
     with_clashing_columns,
 )
 from tests.support.compare import assert_same_rows
-from tidewatch.llm import queries
+from tidewatch.llm import decontamination, queries
 from tidewatch.llm.decontamination import find_contamination
+from tidewatch.llm.sieve import sieved
 
 
 def assert_like_brute_force(spark, rows, items, window=10, **options):
@@ -45,6 +46,27 @@ def test_ten_words_are_always_found_and_nine_never(spark):
     assert_like_brute_force(spark, rows, [(1, " ".join(item))])
 
 
+def test_clean_text_is_not_shuffled_to_meet_a_large_benchmark(spark, monkeypatch):
+    shuffled, look_up = [], decontamination.look_up
+
+    def counting(fingerprints, *others):
+        shuffled.append(fingerprints.count())
+        return look_up(fingerprints, *others)
+
+    monkeypatch.setattr(decontamination, "look_up", counting)
+    items = [(seed, prose(seed, 40)) for seed in range(20)]
+    rows = [(seed, prose(seed, 1000)) for seed in range(100, 120)] + [(7, items[7][1])]
+    assert_like_brute_force(spark, rows, items, max_broadcast_bytes=0)
+    assert 0 < shuffled[0] < 40
+
+
+@pytest.mark.parametrize(("slots", "most_others"), [(1, 95_000), (1000, 1900)])
+def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, slots, most_others):
+    passed = sieved(spark.range(100_000), spark.range(5000), ["id"], slots)
+    wanted, others = passed.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
+    assert wanted == 5000 and others <= most_others
+
+
 def test_an_item_at_the_end_of_a_text_that_begins_a_longer_item(spark):
     assert_like_brute_force(spark, [(1, "x a b c")], [(1, "a b c"), (2, "a b c d")])
 

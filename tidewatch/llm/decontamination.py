@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import broadcast_if_few, document_key, with_findings
+from tidewatch.llm.sieve import SLOTS, sieved
 from tidewatch.operators.lookups import look_up
 from tidewatch.storage import materialize
 
@@ -23,13 +24,18 @@ _WORD = "[^" + "".join(rf"\x{ord(separator):02x}" for separator in _SEPARATORS)
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_broadcast_bytes: int = 32 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    max_broadcast_bytes: int = 32 << 20,
+    sieve_slots: int = SLOTS,
 ) -> DataFrame:
     """Mark the words of ``docs`` that lie in a window of an item (``item_id``, ``text``).
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. An
     item's windows are its runs of ``window`` words; a shorter item is one window. The benchmark is
-    broadcast if its windows take at most ``max_broadcast_bytes``, and shuffled otherwise.
+    broadcast if its windows take at most ``max_broadcast_bytes``. A larger one is shuffled, but of
+    the documents only what gets through a sieve of ``sieve_slots``; one slot serves 15 windows.
 
     Returns every row of ``docs`` with these columns added, in place of any of the same name:
     ``n_words``, ``hit_words`` (the marked words' positions from 0), ``item_ids`` (of the items
@@ -50,6 +56,8 @@ def find_contamination(
 
     wanted = windows.groupBy("span", "fingerprint").agg(F.collect_set("length").alias("lengths"))
     fingerprints = _document_fingerprints(docs, sorted(spans) or [window], window)
+    if size > max_broadcast_bytes:
+        fingerprints = sieved(fingerprints, windows, ["span", "fingerprint"], sieve_slots)
     hits = look_up(fingerprints, lookup(wanted), ["span", "fingerprint"])
     whole = windows.select("window", "length", "item_ids")
     matches = _extended(hits).join(lookup(whole), ["window", "length"])
