@@ -1,4 +1,5 @@
 import os
+import random
 from pathlib import Path
 
 import numpy as np
@@ -49,6 +50,33 @@ def test_runs_in_which_merges_tie(library, coders, unit):
     assert coders[0].encode(texts).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("stretch", [1, 5, 64])
+def test_words_that_are_cut_into_stretches_equal_the_library(model, library, monkeypatch, stretch):
+    monkeypatch.setattr(tokens, "_STRETCH_CHARACTERS", stretch)
+    monkeypatch.setattr(tokens, "_FIRST_MARGIN", 1)
+    chance = random.Random(stretch)
+    syllables = [piece for piece in model.pieces if piece.isascii() and piece.isalpha()]
+    texts = [
+        "".join(chance.choices(units, k=chance.randrange(300)))
+        for units in (syllables, TRICKY, "acgt", "aaaaaaab", "=-", " ")
+        for _ in range(40)
+    ]
+    assert Encoder(model).encode(texts).to_pylist() == library.encode(texts)
+
+
+def test_a_very_long_word_takes_few_steps(model, library, monkeypatch):
+    steps, judge = [], tokens._Compatibility.__call__
+
+    def counting(self, left, right):
+        steps.append(len(left))
+        return judge(self, left, right)
+
+    monkeypatch.setattr(tokens._Compatibility, "__call__", counting)
+    word = "".join(random.Random(0).choices("acgt", k=200_000))
+    assert Encoder(model).encode([word]).to_pylist() == [library.encode(word)]
+    assert len(steps) < 5000
+
+
 @settings(deadline=None, max_examples=600)
 @given(st.lists(st.integers(0, 3) | st.integers(120, 280) | st.sampled_from([35, 28_705, 31_999])))
 def test_decoding_any_ids_equals_the_library(library, coders, ids):

@@ -7,7 +7,8 @@ compatible with the one before, and steps back where none is. Every prefix has o
 sequence, so a position that has failed once is marked in a bitfield and never tried again.
 
 Texts are first cut into *words* between any two characters that no piece holds side by side. The
-new words of a few megabytes of text are then encoded together, in step.
+new words of a few megabytes of text are then encoded together, in step. A very long word would keep
+all others waiting, so it is encoded in stretches, which are redone around each incompatible seam.
 """
 
 import sys
@@ -21,7 +22,7 @@ from ahocorasick import Automaton
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewatch.llm.arrays import changes, each_value, pack, unpack
+from tidewatch.llm.arrays import changes, covered, each_value, pack, true_runs, unpack
 from tidewatch.llm.columns import utf8
 from tidewatch.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
@@ -29,6 +30,8 @@ _BYTES_AT_ONCE = 1 << 20
 _REMEMBERED_WORD_BYTES = 24 << 20
 _REMEMBERED_PAIRS = 1 << 20
 _NEIGHBOUR_BITS = 20
+_STRETCH_CHARACTERS = 256
+_FIRST_MARGIN = 8
 _NO_TOKEN = -1
 _NEVER = 2**31 - 1
 # Ends each sorted array of pairs, so that every search has a place to land.
@@ -213,15 +216,45 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         codes, bounds = unpack(words, np.uint32)
-        line = np.insert(codes, bounds[1:], ord(self._vocabulary.divider))
-        bounds = bounds + np.arange(len(bounds))
-        ending_at = self._backtrack(self._longest_matches(line), bounds[:-1], bounds[1:] - 1)
-        ends = np.flatnonzero(ending_at != _NO_TOKEN)
-        tokens = pa.array(ending_at[ends]).dictionary_encode()
+        seams = np.arange(_STRETCH_CHARACTERS, len(codes), _STRETCH_CHARACTERS)
+        after = np.searchsorted(bounds, seams)
+        is_cut = (seams < bounds[after]) & (bounds[after] - bounds[after - 1] > _STRETCH_CHARACTERS)
+        closing = self._closing_tokens(codes, np.insert(bounds, after[is_cut], seams[is_cut]))
+        self._mend(closing, codes, bounds, seams[is_cut])
+        ends = np.flatnonzero(closing != _NO_TOKEN)
+        tokens = pa.array(closing[ends]).dictionary_encode()
         spelled = map(self._vocabulary.packed_ids, tokens.dictionary.to_pylist())
         ids, id_bounds = unpack(pa.array(spelled, pa.binary()).take(tokens.indices), np.int32)
         return pack(ids, id_bounds[np.searchsorted(ends, bounds)])
 
+    def _closing_tokens(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Encode each stretch by itself. Returns the token that ends with each character."""
+        line = np.insert(codes, bounds[1:], ord(self._vocabulary.divider))
+        bounds = bounds + np.arange(len(bounds))
+        ending_at = self._backtrack(self._longest_matches(line), bounds[:-1], bounds[1:] - 1)
+        return np.delete(ending_at, bounds[:-1])
+
+    def _mend(
+        self, closing: np.ndarray, codes: np.ndarray, bounds: np.ndarray, seams: np.ndarray
+    ) -> None:
+        """Encode ever more tokens around the ``seams`` again, until all neighbours are compatible.
+
+        That is so at the latest when a whole word, from one of ``bounds`` to the next, is redone.
+        """
+        margin = _FIRST_MARGIN
+        while len(seams):
+            edges = np.append(0, np.flatnonzero(closing != _NO_TOKEN) + 1)
+            following = edges[np.searchsorted(edges, seams, "right")]
+            seams = seams[~self._compatible(closing[seams - 1], closing[following - 1])]
+            after = np.searchsorted(bounds, seams)
+            first = np.searchsorted(edges, np.maximum(seams - margin, bounds[after - 1]), "right")
+            last = np.searchsorted(edges, np.minimum(seams + margin, bounds[after]))
+            redone = covered(edges[first - 1], edges[last], len(codes))
+            places, rims = np.flatnonzero(redone), np.concatenate(true_runs(redone))
+            cuts = np.unique(np.searchsorted(places, np.append(bounds, rims)))
+            closing[places] = self._closing_tokens(codes[places], cuts)
+            seams, margin = np.setdiff1d(rims, bounds), 4 * margin
+
     def _longest_matches(self, line: np.ndarray) -> np.ndarray:
         """The longest token that starts at each position."""
         found = self._automaton.iter(line[::-1].tobytes().decode("utf-32-le"))
