@@ -4,6 +4,7 @@ from tests.llm import brute_force
 from tests.llm.samples import documents, patchwork, prose, sql_result, with_clashing_columns
 from tests.support.compare import assert_same_rows
 from tidewatch.llm import queries
+from tidewatch.llm.blocks import Blocks
 from tidewatch.llm.substring_dedup import difference_cover, remove_repeated_windows
 
 
@@ -36,6 +37,15 @@ def test_a_match_of_just_the_window_is_found_at_every_alignment(spark):
     assert sorted(map(tuple, removed.collect())) == [(34, 0), (35, 35)]
 
 
+def test_a_row_that_makes_up_most_of_the_table_overfills_no_block(spark):
+    rows = patchwork(seed=5, count=40) + [(9001, prose(50, 70))] * 600 + [(None, None)] * 600
+    docs = with_clashing_columns(documents(spark, rows))
+    sizes = Blocks.of(docs, block_bytes=8000).rows.groupBy("block").count().collect()
+    assert max(size for _, size in sizes) < 60
+    result = remove_repeated_windows(docs, block_bytes=8000)
+    assert_same_rows(result, brute_force.repeated_windows(rows, 35))
+
+
 @pytest.mark.parametrize("case", ["no rows", "no words", "very long"])
 def test_extreme_tables(spark, case):
     long = prose(8, 120_000)

@@ -51,6 +51,12 @@ def test_quotes_copies_and_odd_rows_are_cut_as_by_brute_force(spark, length, sha
     assert_like_brute_force(with_clashing_columns(documents(spark, rows)), rows, length, sharding)
 
 
+def test_a_row_that_makes_up_most_of_the_table(spark):
+    passage = prose(51, 70)
+    rows = [(1, passage[:100]), *[(2, passage)] * 600, (3, passage[200:]), (4, None)]
+    assert_like_brute_force(documents(spark, rows), rows, 50, TINY_SHARDS)
+
+
 def test_a_very_long_text_is_judged_to_its_end(spark):
     long = prose(2, 60_000)
     rows = [(1, long[-200:]), (2, long), (3, long[1000:250_000] + " own ending")]

@@ -7,13 +7,13 @@ with them. A fingerprint that is in every document costs its bucket just one ent
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.arrays import changes, pack, scramble, unpack
@@ -30,18 +30,34 @@ _ROW_BYTES = 16
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents (``doc_id``, ``text_hash``, binary ``text``) with the ``block`` that holds them."""
+    """Documents (``doc_id``, ``text_hash``, binary ``text``) with the ``block`` that holds them.
+
+    The repeats of a row share its block. Where they would overfill it, the rows are *thinned*
+    before their shuffle to at most two of each, which still shows that their text recurs.
+    """
 
     rows: DataFrame
     text_bytes: int
+    is_thinned: bool = False
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int) -> "Blocks":
-        return cls.dealt(docs.select(*document_key(docs), utf8("text").alias("text")), block_bytes)
+        rows = docs.select(*document_key(docs), utf8("text").alias("text"))
+        copies, size = F.col("count"), F.col("size")
+        sizes = rows.groupBy("doc_id", "text_hash", _row_size().alias("size")).count()
+        total, most_repeated = sizes.agg(F.sum(copies * size), F.max((copies - 1) * size)).first()
+        if (most_repeated or 0) <= block_bytes:
+            return cls._holding(rows, total or 0, block_bytes)
+        each_kept = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(2))))
+        thinned = rows.groupBy(*rows.columns).count().withColumn("count", each_kept).drop("count")
+        return replace(cls.dealt(thinned, block_bytes), is_thinned=True)
 
     @classmethod
     def dealt(cls, rows: DataFrame, block_bytes: int) -> "Blocks":
-        text_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+        return cls._holding(rows, rows.agg(F.sum(_row_size())).first()[0] or 0, block_bytes)
+
+    @classmethod
+    def _holding(cls, rows: DataFrame, text_bytes: int, block_bytes: int) -> "Blocks":
         count = group_count(rows.sparkSession, text_bytes, block_bytes)
         block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count))
         return cls(rows.withColumn("block", block), text_bytes)
@@ -135,6 +151,10 @@ class Fingerprints:
         return np.where(self.elsewhere(answers) > 0, told, own)
 
 
+def _row_size() -> Column:
+    return F.octet_length("text") + _ROW_BYTES
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     counts, bounds = unpack(questions["counts"], np.uint32)
     key_bytes, _ = unpack(questions["keys"])

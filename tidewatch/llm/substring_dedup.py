@@ -21,11 +21,12 @@ from xxhash import xxh3_128_digest
 
 from tidewatch.llm.arrays import WindowHasher, covered, scramble
 from tidewatch.llm.blocks import BLOCK_BYTES, QUESTIONS, Blocks, Fingerprints, answers_to
+from tidewatch.llm.columns import with_findings
 
 _TYPICAL_WORD_BYTES = 6
 # Periods with a perfect cover, which is the sparsest possible.
 _PERIODS = (1, 3, 7, 13, 21, 31)
-_RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
+_RESULT = "doc_id long, text_hash long, n_words long, n_removed long, kept_text string"
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -81,7 +82,11 @@ def remove_repeated_windows(
 
     on_anchors = answers_to(blocks.apply(ask_anchors, QUESTIONS))
     on_windows = answers_to(blocks.apply(ask_windows, QUESTIONS, on_anchors))
-    return blocks.apply(cut, _RESULT, on_anchors, on_windows)
+    results = blocks.apply(cut, _RESULT, on_anchors, on_windows)
+    if not blocks.is_thinned:
+        return results.drop("text_hash")
+    every_row = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
+    return with_findings(every_row, results.distinct()).drop("text")
 
 
 class _Words:
@@ -139,6 +144,7 @@ class _Words:
         space = pa.scalar(" ", pa.large_string())
         return pa.table({
             "doc_id": self._block["doc_id"],
+            "text_hash": self._block["text_hash"],
             "n_words": np.diff(self._bounds),
             "n_removed": np.diff(self._bounds - kept_bounds),
             "kept_text": pc.binary_join(remaining, space),
