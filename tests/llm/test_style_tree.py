@@ -70,6 +70,45 @@ def test_importance_is_the_entropy_of_content_and_presentation(spark):
     assert found == pytest.approx([0, (1 - 0.9**2) * 0.5, 0.5, 1])
 
 
+def class_name(number: int) -> str:
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:04}")
+
+
+def page_of_kind(kind: int, story: str) -> str:
+    return f"<div>Daily Paper</div><div class=content><div class={class_name(kind)}>{story}"
+
+
+@pytest.mark.parametrize("max_broadcast_nodes", [0, 1000])
+def test_a_small_section_of_a_large_host_has_its_own_template(spark, max_broadcast_nodes):
+    def page(n: int, story: str) -> str:
+        in_section = f"<section>Chess corner</section><section>{story}</section>"
+        return in_section if n < 4 else unmarked_page(story)
+
+    rows = [("//a.example", page(n, prose(n, 20)), prose(n, 20)) for n in range(1000)]
+    assert_extracted(spark, rows, max_broadcast_nodes=max_broadcast_nodes)
+
+
+@pytest.mark.parametrize(("kinds", "count"), [(210, 2520), (4, 4), (3, 6)])
+def test_articles_in_rare_blocks_are_not_cut_with_their_common_parent(spark, kinds, count):
+    stories = [prose(seed, 20) for seed in range(count)]
+    rows = [("//a.example", page_of_kind(n % kinds, s), s) for n, s in enumerate(stories)]
+    assert_extracted(spark, rows)
+
+
+@pytest.mark.parametrize("max_task_nodes", [2, 12])
+def test_a_tree_is_the_same_however_many_tasks_weigh_it(spark, max_task_nodes):
+    htmls = [unmarked_page(prose(n, 20)) + page_of_kind(n % 9, f"{n % 2}") for n in range(36)]
+    table = pages(spark, [(f"//{host}.example", html, "") for host in "ab" for html in htmls])
+    tree = site_style_trees(table, max_task_nodes=max_task_nodes)
+    assert_same_rows(tree, site_style_trees(table))
+
+
+def test_a_template_may_be_thousands_of_levels_deep(spark):
+    stories = [prose(seed, 20) for seed in range(3)]
+    rows = [("//a.example", "<div>" * 5000 + unmarked_page(story), story) for story in stories]
+    assert_extracted(spark, rows)
+
+
 def test_markup_of_single_pages(spark):
     long = prose(22, 100_000)
     expected = {

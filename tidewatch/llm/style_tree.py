@@ -13,21 +13,21 @@ with. So a node also has no importance if the page itself declares it to be such
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from statistics import fmean
+from functools import lru_cache, partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from tidewatch.llm.arrays import each_value
-from tidewatch.llm.columns import broadcast_if_few, utf8
+from tidewatch.llm.columns import utf8
 from tidewatch.llm.groups import arrow_layout, per_group
 from tidewatch.llm.html_blocks import parse_page
-from tidewatch.storage import materialize
+from tidewatch.storage import materialize, no_rows
 
 # Elements, and words in a class, id or role, that declare a block to be no part of the article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
@@ -48,24 +48,27 @@ _ATTENUATION = 0.9
 _MOSTLY_LINKS = 0.8
 _REMEMBERED_ELEMENTS = 4096
 _PAGES_AT_ONCE = 256
+_NODES_AT_ONCE = 50_000
 _OUTLINES = (
-    "site long, story long, "
+    "site long, html_hash long, story long, "
     "uses array<struct<node: long, parent: long, depth: int, is_text: boolean, feature: long>>"
 )
-_TREES = "site long, node long, depth int, importance double, is_template boolean"
+_WEIGHED = (
+    "site long, node long, parent long, depth int, pages long, "
+    "importance double, is_template boolean"
+)
 
 
 @dataclass(frozen=True)
 class Template:
     """When a branch counts as a site's template.
 
-    It must be on at least ``min_pages`` different pages and ``min_share`` of the host's pages,
-    which also bounds the size of a host's tree, and no node of it may exceed ``max_importance``.
+    It must be on at least ``min_pages`` different pages, however many its host has, and no node of
+    it may exceed ``max_importance``.
     A block that rotates through 100 texts on 1,000 pages has the importance 2/3.
     """
 
     min_pages: int = 3
-    min_share: float = 0.005
     max_importance: float = 0.7
 
 
@@ -76,39 +79,64 @@ def extract_main_text(
 
     Character references are decoded, white space becomes single spaces, and the blocks that remain
     are joined in page order. The sites' template nodes are broadcast if there are at most
-    ``max_broadcast_nodes``, and joined by a shuffle otherwise.
+    ``max_broadcast_nodes``. Otherwise a shuffle gives each page just those that it has.
 
     Null or empty HTML gives the empty text, and broken markup is read as far as it goes. A page
     whose URL is null or has no host is judged by its own markup alone. Pages of one host with the
     same longest text count as one, so repeated rows and mirrored articles do not turn an article
     into template. Every row of ``pages`` is returned, and an empty table gives no rows.
     """
-    tree = site_style_trees(pages, template)
-    noise = materialize(
-        tree.where("is_template").groupBy("site").agg(F.collect_list("node").alias("noise"))
-    )
-    count = noise.agg(F.sum(F.size("noise"))).first()[0] or 0
-
-    def main_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    outlines = _outline_pages(pages)
+    noise = _style_trees(outlines, template).where("is_template").select("site", "node")
+    keyed, by_site = pages.select(*_page_key(), F.struct("*").alias("page")), defaultdict(set)
+    if noise.count() <= max_broadcast_nodes:
+        for site, node in zip(*map(each_value, noise.toArrow().columns)):
+            by_site[site].add(node)
+        keyed = keyed.withColumn("noise", F.lit(None).cast("array<long>"))
+    else:
+        uses = outlines.select("site", "html_hash", F.inline("uses")).where(~F.col("is_text"))
+        by_page = uses.join(noise.hint("merge"), ["site", "node"]).groupBy("site", "html_hash")
+        found = by_page.agg(F.collect_set("node").alias("noise"))
+        # Spark can split the join for a much repeated page only if no aggregate feeds it directly.
+        keyed = keyed.join(materialize(found).hint("merge"), ["site", "html_hash"], "left")
+    shared = pages.sparkSession.sparkContext.broadcast(by_site)
+
+    def main_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         describe = lru_cache(_REMEMBERED_ELEMENTS)(_describe)
-        for htmls, noises in batches:
-            pairs = zip(each_value(htmls), each_value(noises))
-            texts = (_Page(html, describe).text_without(set(nodes or ())) for html, nodes in pairs)
-            yield pa.array((text.encode() for text in texts), pa.string(), size=len(htmls))
 
-    sited = pages.select(_site("url").alias("site"), F.struct("*").alias("page"))
-    joined = sited.join(broadcast_if_few(noise, count, max_broadcast_nodes), "site", "left")
-    text = F.arrow_udf(main_texts, "string")(utf8("page.html"), "noise")
-    return joined.select(F.col("page").withField("text", text).alias("page")).select("page.*")
+        def main_text(html: bytes, site: int | None, joined: list[int] | None) -> bytes:
+            nodes = set(joined) if joined else shared.value.get(site, ())
+            return _Page(html, describe).text_without(nodes).encode()
+
+        for columns in batches:
+            texts = map(main_text, *map(each_value, columns))
+            yield pa.array(texts, pa.string(), size=len(columns[0]))
+
+    text = F.arrow_udf(main_texts, "string")(utf8("page.html"), "site", "noise")
+    return keyed.select(F.col("page").withField("text", text).alias("page")).select("page.*")
 
 
-def site_style_trees(pages: DataFrame, template: Template = Template()) -> DataFrame:
+def site_style_trees(
+    pages: DataFrame, template: Template = Template(), max_task_nodes: int = _NODES_AT_ONCE
+) -> DataFrame:
     """The merged trees: each ``node`` of each ``site`` with its ``importance`` from 0 to 1, and
-    whether it ``is_template``. Nodes on too few pages are left out.
+    whether it ``is_template``. Nodes on under ``min_pages`` pages are not judged, so left out.
+
+    A tree is weighed in portions of about ``max_task_nodes``, which does not affect the result.
     """
-    sited = pages.select(_site("url").alias("site"), utf8("html").alias("html"))
+    return _style_trees(_outline_pages(pages), template, max_task_nodes)
+
+
+def _outline_pages(pages: DataFrame) -> DataFrame:
+    """The stored outline of each page that has a host."""
+    sited = pages.select(*_page_key(), utf8("html").alias("html"))
     outline = partial(_outlines, layout=arrow_layout(pages.sparkSession, _OUTLINES))
-    outlines = sited.where(F.col("site").isNotNull()).mapInArrow(outline, _OUTLINES)
+    return materialize(sited.where(F.col("site").isNotNull()).mapInArrow(outline, _OUTLINES))
+
+
+def _style_trees(
+    outlines: DataFrame, template: Template, max_task_nodes: int = _NODES_AT_ONCE
+) -> DataFrame:
     distinct = outlines.groupBy("site", "story").agg(F.min("uses").alias("uses"))
     uses = distinct.select("site", F.inline("uses"))
     uses = uses.groupBy("site", "node", "parent", "depth", "is_text", "feature").count()
@@ -120,19 +148,48 @@ def site_style_trees(pages: DataFrame, template: Template = Template()) -> DataF
         _mean_log_count(~is_text).alias("style_repeats"),
         _mean_log_count(is_text).alias("text_repeats"),
     )
-    nodes = materialize(nodes.where(F.col("pages") >= max(template.min_pages, 2)))
-    roots = nodes.where(F.col("depth") == 0).select("site", F.col("pages").alias("site_pages"))
-    common = nodes.join(roots, "site").where(
-        F.col("pages") >= template.min_share * F.col("site_pages")
-    )
+    common = nodes.where(F.col("pages") >= max(template.min_pages, 2))
     # With logarithms to the base of a node's pages, the first is the entropy of its presentations
     # and the second is one minus the mean entropy of its texts' spread over those pages.
     measured = common.withColumns({
         "presentation": 1 - F.col("style_repeats") / F.log("pages"),
         "content": 1 - F.col("text_repeats") / F.log("pages"),
     })
-    weigh = partial(_weigh_tree, max_importance=template.max_importance)
-    return per_group(measured, "site", weigh, _TREES)
+    portions = _in_portions(materialize(measured), max_task_nodes)
+    return _weigh_trees(materialize(portions), template.max_importance)
+
+
+def _in_portions(nodes: DataFrame, size: int) -> DataFrame:
+    """Add the ``step``, counted from the leaves, and the ``portion`` in which a node is weighed.
+
+    A wide level is a step of its own, dealt over portions of about ``size`` nodes. Narrow levels
+    share a step and a portion, so that deeply nested markup does not cost a shuffle for each level.
+    """
+    upwards = Window.partitionBy("site").orderBy(F.desc("depth"))
+    width, so_far = F.col("count"), F.sum("count").over(upwards)
+    stretch = F.struct(F.floor((so_far - width) / size), F.ceil(so_far / size))
+    levels = nodes.groupBy("site", "depth").count().withColumn("stretch", stretch)
+    step = F.dense_rank().over(Window.partitionBy("site").orderBy("stretch"))
+    levels = levels.select("site", "depth", step.alias("step"), F.ceil(width / size).alias("parts"))
+    portion = F.xxhash64("site", F.pmod("node", "parts"))
+    return nodes.join(materialize(levels), ["site", "depth"]).withColumn("portion", portion)
+
+
+def _weigh_trees(nodes: DataFrame, max_importance: float) -> DataFrame:
+    """Weigh the nodes step by step, handing each parent the totals of its children."""
+    schema = StructType.fromDDL(_WEIGHED)
+    weigh = partial(_weigh_portion, max_importance=max_importance, columns=schema.names)
+    weighed = [no_rows(nodes.sparkSession, schema)]
+    for step in range(1, (nodes.agg(F.max("step")).first()[0] or 0) + 1):
+        children = weighed[-1].groupBy("site", F.col("parent").alias("node")).agg(
+            F.sum(F.col("importance") * F.col("pages")).alias("child_weight"),
+            F.sum("pages").alias("child_pages"),
+            F.bool_or(~F.col("is_template")).alias("holds_content"),
+        )
+        due = nodes.where(F.col("step") == step).join(children, ["site", "node"], "left")
+        due = due.fillna({"child_weight": 0.0, "child_pages": 0, "holds_content": False})
+        weighed.append(materialize(per_group(due, "portion", weigh, _WEIGHED)))
+    return reduce(DataFrame.union, weighed).drop("parent", "pages")
 
 
 class _Page:
@@ -165,17 +222,21 @@ class _Page:
             (*place, True, text) for place, text in texts
         ]
 
-    def text_without(self, noise: set[int]) -> str:
-        """The page's text without the branches at the ``noise`` nodes and without furniture."""
+    def text_without(self, noise: Container[int]) -> str:
+        """The page's text without the blocks at the ``noise`` nodes and without furniture.
+
+        A block that is too rare to be judged stays, even if it lies inside the template.
+        """
         wrappers = self._wrappers()
-        kept, in_article = [True], [False]
+        kept, in_article, in_furniture = [True], [False], [False]
         for index in range(1, len(self._blocks)):
             parent, role = self._blocks[index].parent, self._roles[index]
             furniture = role == _FURNITURE or role == _HEADER and not in_article[parent]
             # Near copies repeat an article's plain paragraphs without making them template.
             protected = index in wrappers or role == _PLAIN_TEXT and in_article[parent]
-            unimportant = furniture or self._nodes[index] in noise
-            kept.append(kept[parent] and (protected or not unimportant))
+            in_furniture.append(in_furniture[parent] or furniture and not protected)
+            is_template = self._nodes[index] in noise and not (protected and kept[parent])
+            kept.append(not in_furniture[index] and not is_template)
             in_article.append(in_article[parent] or role == _ARTICLE)
 
         sizes = defaultdict(int)
@@ -212,6 +273,10 @@ def _site(url: str) -> Column:
     return F.when(host != "", F.xxhash64(host))
 
 
+def _page_key() -> list[Column]:
+    return [_site("url").alias("site"), F.xxhash64(utf8("html")).alias("html_hash")]
+
+
 def _hash(content: bytes, seed: int = 0) -> int:
     return xxh3_64_intdigest(content, seed) >> 1
 
@@ -239,8 +304,8 @@ def _outlines(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[
         for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
             part = batch.slice(start, _PAGES_AT_ONCE)
             pages = [_Page(html, describe) for html in each_value(part["html"])]
-            columns = [part["site"], [p.story() for p in pages], [p.uses() for p in pages]]
-            yield pa.record_batch(columns, layout)
+            columns = [[p.story() for p in pages], [p.uses() for p in pages]]
+            yield pa.record_batch([part["site"], part["html_hash"], *columns], layout)
 
 
 def _mean_log_count(chosen: Column) -> Column:
@@ -249,22 +314,24 @@ def _mean_log_count(chosen: Column) -> Column:
     return F.sum(count * F.log(count)) / F.sum(count)
 
 
-def _weigh_tree(nodes: pa.Table, max_importance: float) -> pa.Table:
-    """Combine one site's importances from the leaves up."""
+def _weigh_portion(nodes: pa.Table, max_importance: float, columns: list[str]) -> pa.Table:
+    """Combine importances up from the deepest level, which comes with its children's totals."""
     rows = nodes.sort_by([("depth", "descending"), ("node", "ascending")]).to_pylist()
-    parts, holds_content = defaultdict(list), set()
+    waiting = {(row["site"], row["node"]): row for row in rows}
     for row in rows:
-        below = parts.pop(row["node"], [])
+        del waiting[row["site"], row["node"]]
+        weight, pages = row["child_weight"], row["child_pages"]
         if row["content"] is not None:
-            below.append((row["content"], row["pages"]))
-        inherited = fmean(*zip(*below)) if below else 0.0
+            weight, pages = weight + row["content"] * row["pages"], pages + row["pages"]
+        inherited = weight / pages if pages else 0.0
         # A node that only ever holds text is as important as that text.
-        is_leaf = row["styles"] == 1 and len(below) == (row["content"] is not None)
+        is_leaf = row["styles"] == 1 and not row["child_pages"]
         share = 1.0 if is_leaf else _ATTENUATION ** row["styles"]
         row["importance"] = (1 - share) * row["presentation"] + share * inherited
         important = max(row["importance"], row["content"] or 0.0) > max_importance
-        row["is_template"] = not important and row["node"] not in holds_content
-        parts[row["parent"]].append((row["importance"], row["pages"]))
-        if not row["is_template"]:
-            holds_content.add(row["parent"])
-    return pa.Table.from_pylist(rows).select(["site", "node", "depth", "importance", "is_template"])
+        row["is_template"] = not important and not row["holds_content"]
+        if parent := waiting.get((row["site"], row["parent"])):
+            parent["child_weight"] += row["importance"] * row["pages"]
+            parent["child_pages"] += row["pages"]
+            parent["holds_content"] |= not row["is_template"]
+    return pa.Table.from_pylist(rows).select(columns)
