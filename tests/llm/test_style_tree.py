@@ -109,6 +109,25 @@ def test_a_template_may_be_thousands_of_levels_deep(spark):
     assert_extracted(spark, rows)
 
 
+@pytest.mark.parametrize("tag", ["footer", "section"])
+def test_pages_that_share_a_long_disclaimer_are_different_pages(spark, tag):
+    disclaimer = f"<{tag}>{prose(99, 200)}</{tag}>"
+    stories = [prose(seed, 20) for seed in range(6)]
+    rows = [("//a.example", unmarked_page(story) + disclaimer, story) for story in stories]
+    assert_extracted(spark, rows)
+
+
+def test_copies_that_differ_in_an_advert_or_a_counter_keep_their_article(spark):
+    stories = [prose(seed, 30) for seed in range(4)]
+    rows = [("//a.example", unmarked_page(story), story) for story in stories]
+    for n in range(40):
+        counted = unmarked_page(f"{stories[0]}<p>Visit {n}")
+        rows.append(("//a.example", counted, f"{stories[0]} Visit {n}"))
+        sponsored = f"{unmarked_page(stories[0])}<div class=ad>{prose(50 + n, 90)}</div>"
+        rows.append(("//mirror.example", sponsored, whole_text(stories[0])))
+    assert_extracted(spark, rows)
+
+
 def test_markup_of_single_pages(spark):
     long = prose(22, 100_000)
     expected = {

@@ -50,11 +50,11 @@ _REMEMBERED_ELEMENTS = 4096
 _PAGES_AT_ONCE = 256
 _NODES_AT_ONCE = 50_000
 _OUTLINES = (
-    "site long, html_hash long, story long, "
+    "site long, html_hash long, wording long, longest long, longest_at long, "
     "uses array<struct<node: long, parent: long, depth: int, is_text: boolean, feature: long>>"
 )
 _WEIGHED = (
-    "site long, node long, parent long, depth int, pages long, "
+    "site long, node long, parent long, depth int, stories long, "
     "importance double, is_template boolean"
 )
 
@@ -82,9 +82,10 @@ def extract_main_text(
     ``max_broadcast_nodes``. Otherwise a shuffle gives each page just those that it has.
 
     Null or empty HTML gives the empty text, and broken markup is read as far as it goes. A page
-    whose URL is null or has no host is judged by its own markup alone. Pages of one host with the
-    same longest text count as one, so repeated rows and mirrored articles do not turn an article
-    into template. Every row of ``pages`` is returned, and an empty table gives no rows.
+    whose URL is null or has no host is judged by its own markup alone. Pages of one host count as
+    one if all their texts outside declared furniture are equal, and the copies of an article count
+    once for each text they share, so neither turns an article into template. Every row of ``pages``
+    is returned, and an empty table gives no rows.
     """
     outlines = _outline_pages(pages)
     noise = _style_trees(outlines, template).where("is_template").select("site", "node")
@@ -134,26 +135,42 @@ def _outline_pages(pages: DataFrame) -> DataFrame:
     return materialize(sited.where(F.col("site").isNotNull()).mapInArrow(outline, _OUTLINES))
 
 
+def _distinct_pages(outlines: DataFrame) -> DataFrame:
+    """The ``uses`` of each distinct page, and the ``story`` that it shares with its near copies.
+
+    A page's longest text names its story if other pages have other longest texts in that place.
+    Otherwise it is a fixed block, such as a disclaimer, and the page is a story of its own.
+    """
+    outline = F.min(F.struct("longest_at", "longest", "uses")).alias("outline")
+    pages = outlines.groupBy("site", "wording").agg(outline).select("site", "wording", "outline.*")
+    varies = (F.min("longest") != F.max("longest")).alias("varies")
+    places = materialize(outlines.groupBy("site", "longest_at").agg(varies))
+    story = F.when(F.col("varies"), F.col("longest")).otherwise(F.col("wording"))
+    return pages.join(places, ["site", "longest_at"]).select("site", story.alias("story"), "uses")
+
+
 def _style_trees(
     outlines: DataFrame, template: Template, max_task_nodes: int = _NODES_AT_ONCE
 ) -> DataFrame:
-    distinct = outlines.groupBy("site", "story").agg(F.min("uses").alias("uses"))
-    uses = distinct.select("site", F.inline("uses"))
-    uses = uses.groupBy("site", "node", "parent", "depth", "is_text", "feature").count()
+    uses = _distinct_pages(outlines).select("site", "story", F.inline("uses"))
+    place, is_text = ["site", "node", "parent", "depth"], F.col("is_text")
+    stories = F.count_distinct("story")
+    spread = uses.where(~is_text).groupBy(place).agg(
+        F.count("*").alias("pages"), stories.alias("stories")
+    )
+    common = spread.where((F.col("pages") >= template.min_pages) & (F.col("stories") >= 2))
 
-    count, is_text = F.col("count"), F.col("is_text")
-    nodes = uses.groupBy("site", "node", "parent", "depth").agg(
-        F.sum(F.when(~is_text, count)).alias("pages"),
+    features = uses.groupBy(*place, "is_text", "feature").agg(stories.alias("count"))
+    nodes = features.groupBy(place).agg(
         F.count_if(~is_text).alias("styles"),
         _mean_log_count(~is_text).alias("style_repeats"),
         _mean_log_count(is_text).alias("text_repeats"),
     )
-    common = nodes.where(F.col("pages") >= max(template.min_pages, 2))
-    # With logarithms to the base of a node's pages, the first is the entropy of its presentations
-    # and the second is one minus the mean entropy of its texts' spread over those pages.
-    measured = common.withColumns({
-        "presentation": 1 - F.col("style_repeats") / F.log("pages"),
-        "content": 1 - F.col("text_repeats") / F.log("pages"),
+    # With logarithms to the base of a node's stories, the first is the entropy of its presentations
+    # and the second is one minus the mean entropy of its texts' spread over those stories.
+    measured = nodes.join(common.drop("pages"), place).withColumns({
+        "presentation": 1 - F.col("style_repeats") / F.log("stories"),
+        "content": 1 - F.col("text_repeats") / F.log("stories"),
     })
     portions = _in_portions(materialize(measured), max_task_nodes)
     return _weigh_trees(materialize(portions), template.max_importance)
@@ -182,14 +199,14 @@ def _weigh_trees(nodes: DataFrame, max_importance: float) -> DataFrame:
     weighed = [no_rows(nodes.sparkSession, schema)]
     for step in range(1, (nodes.agg(F.max("step")).first()[0] or 0) + 1):
         children = weighed[-1].groupBy("site", F.col("parent").alias("node")).agg(
-            F.sum(F.col("importance") * F.col("pages")).alias("child_weight"),
-            F.sum("pages").alias("child_pages"),
+            F.sum(F.col("importance") * F.col("stories")).alias("child_weight"),
+            F.sum("stories").alias("child_stories"),
             F.bool_or(~F.col("is_template")).alias("holds_content"),
         )
         due = nodes.where(F.col("step") == step).join(children, ["site", "node"], "left")
-        due = due.fillna({"child_weight": 0.0, "child_pages": 0, "holds_content": False})
+        due = due.fillna({"child_weight": 0.0, "child_stories": 0, "holds_content": False})
         weighed.append(materialize(per_group(due, "portion", weigh, _WEIGHED)))
-    return reduce(DataFrame.union, weighed).drop("parent", "pages")
+    return reduce(DataFrame.union, weighed).drop("parent", "stories")
 
 
 class _Page:
@@ -205,9 +222,13 @@ class _Page:
             seed = self._nodes[block.parent] + seen[block.parent, look]
             self._nodes.append(_hash(look, seed))
 
-    def story(self) -> int:
-        """A hash of the longest text."""
-        return _hash(max((text for _, text in self._texts), key=len, default="").encode())
+    def identity(self) -> tuple[int, int, int]:
+        """Of the texts outside declared furniture: their hash, the longest's hash, and its node."""
+        _, in_furniture = self._surroundings(self._wrappers())
+        texts = [(block, text) for block, text in self._texts if not in_furniture[block]]
+        block, longest = max(texts, key=lambda each: len(each[1]), default=(0, ""))
+        wording = "\n".join(text for _, text in texts)
+        return _hash(wording.encode()), _hash(longest.encode()), self._nodes[block]
 
     def uses(self) -> list[tuple[int, int, int, bool, int]]:
         """Node, parent, depth, whether it is a text, and hash of each presentation and text."""
@@ -228,16 +249,14 @@ class _Page:
         A block that is too rare to be judged stays, even if it lies inside the template.
         """
         wrappers = self._wrappers()
-        kept, in_article, in_furniture = [True], [False], [False]
+        in_article, in_furniture = self._surroundings(wrappers)
+        kept = [True]
         for index in range(1, len(self._blocks)):
             parent, role = self._blocks[index].parent, self._roles[index]
-            furniture = role == _FURNITURE or role == _HEADER and not in_article[parent]
             # Near copies repeat an article's plain paragraphs without making them template.
             protected = index in wrappers or role == _PLAIN_TEXT and in_article[parent]
-            in_furniture.append(in_furniture[parent] or furniture and not protected)
             is_template = self._nodes[index] in noise and not (protected and kept[parent])
             kept.append(not in_furniture[index] and not is_template)
-            in_article.append(in_article[parent] or role == _ARTICLE)
 
         sizes = defaultdict(int)
         for block, text in self._texts:
@@ -253,6 +272,16 @@ class _Page:
             declared |= loose
         return " ".join(text for block, text in self._texts if block in declared)
 
+    def _surroundings(self, wrappers: set[int]) -> tuple[list[bool], list[bool]]:
+        """For each block, whether it is part of a declared article, and of declared furniture."""
+        in_article, in_furniture = [False], [False]
+        for index in range(1, len(self._blocks)):
+            parent, role = self._blocks[index].parent, self._roles[index]
+            furniture = role == _FURNITURE or role == _HEADER and not in_article[parent]
+            in_furniture.append(in_furniture[parent] or furniture and index not in wrappers)
+            in_article.append(in_article[parent] or role == _ARTICLE)
+        return in_article, in_furniture
+
     def _wrappers(self) -> set[int]:
         """A ``main`` element, or an article with the headline, and the blocks around it. These are
         no furniture, whatever they are called.
@@ -304,12 +333,12 @@ def _outlines(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[
         for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
             part = batch.slice(start, _PAGES_AT_ONCE)
             pages = [_Page(html, describe) for html in each_value(part["html"])]
-            columns = [[p.story() for p in pages], [p.uses() for p in pages]]
+            columns = [*zip(*(p.identity() for p in pages)), [p.uses() for p in pages]]
             yield pa.record_batch([part["site"], part["html_hash"], *columns], layout)
 
 
 def _mean_log_count(chosen: Column) -> Column:
-    """Over all uses of the chosen features, the mean logarithm of the pages that share one."""
+    """Over all uses of the chosen features, the mean logarithm of the stories that share one."""
     count = F.when(chosen, F.col("count"))
     return F.sum(count * F.log(count)) / F.sum(count)
 
@@ -320,18 +349,18 @@ def _weigh_portion(nodes: pa.Table, max_importance: float, columns: list[str]) -
     waiting = {(row["site"], row["node"]): row for row in rows}
     for row in rows:
         del waiting[row["site"], row["node"]]
-        weight, pages = row["child_weight"], row["child_pages"]
+        weight, stories = row["child_weight"], row["child_stories"]
         if row["content"] is not None:
-            weight, pages = weight + row["content"] * row["pages"], pages + row["pages"]
-        inherited = weight / pages if pages else 0.0
+            weight, stories = weight + row["content"] * row["stories"], stories + row["stories"]
+        inherited = weight / stories if stories else 0.0
         # A node that only ever holds text is as important as that text.
-        is_leaf = row["styles"] == 1 and not row["child_pages"]
+        is_leaf = row["styles"] == 1 and not row["child_stories"]
         share = 1.0 if is_leaf else _ATTENUATION ** row["styles"]
         row["importance"] = (1 - share) * row["presentation"] + share * inherited
         important = max(row["importance"], row["content"] or 0.0) > max_importance
         row["is_template"] = not important and not row["holds_content"]
         if parent := waiting.get((row["site"], row["parent"])):
-            parent["child_weight"] += row["importance"] * row["pages"]
-            parent["child_pages"] += row["pages"]
+            parent["child_weight"] += row["importance"] * row["stories"]
+            parent["child_stories"] += row["stories"]
             parent["holds_content"] |= not row["is_template"]
     return pa.Table.from_pylist(rows).select(columns)
