@@ -9,6 +9,7 @@ from types import SimpleNamespace
 from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plain_wire
 from tests.support.compare import assert_same_rows, sql_rows
@@ -102,6 +103,34 @@ def test_decoding_with_large_arrow_types(spark, odd_dir):
     assert_same_rows(readings, queries.decode_sensor_readings(spark, odd_dir))
 
 
+def test_python_returns_only_the_wire_fields_of_each_version(spark, odd_dir):
+    messages = read_table(spark, odd_dir, "topic_messages")
+    with patch.object(F, "arrow_udf", wraps=F.arrow_udf) as udf:
+        decode_stream(messages, REGISTRY, "stock_prices")
+    udf.assert_called_once()
+    old, new = (field.dataType for field in udf.call_args.args[1])
+    assert old.names == ["symbol", "price", "volume", "timestamp", "exchange", "bid", "ask"]
+    assert new.names == [*old.names, "market_cap"]
+
+
+def test_a_version_with_other_types_and_field_order_fills_the_same_columns(spark):
+    def record(name: str, **fields) -> dict:
+        listed = [{"name": field, "type": kind} for field, kind in fields.items()]
+        return {"type": "record", "name": name, "fields": listed}
+
+    place = record("Place", longitude="double", latitude="double")
+    schema = json.dumps(record("Report", location=place, timestamp="int"))
+    registry = SchemaRegistry([SchemaVersion(**{**REPORT_V1, "schema_text": schema})])
+    body = struct.pack("<2d", 10.0, 50.0) + plain_wire.zigzag(7)
+    payload = b"\x00" + bytes.fromhex(REPORT_V1["schema_tag"]) + body
+    messages = frame(spark, "topic_messages", [{"topic": "weather_reports", "payload": payload}])
+    reports = decode_stream(messages, registry, "weather_reports")
+    [row] = reports.collect()
+    assert (row.geo.latitude, row.geo.longitude, row.event_ms) == (50.0, 10.0, 7)
+    assert (row.station_id, row.humidity) == ("", 0.0)
+    assert reports.select(PAYLOADS["weather_reports"].names).schema == PAYLOADS["weather_reports"]
+
+
 def test_quarantine(spark, tables):
     unframed = ("NULL_PAYLOAD", "BAD_FRAME")
     expected = [

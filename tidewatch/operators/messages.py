@@ -1,7 +1,8 @@
 """Between raw topic messages and typed records. Everything here also takes streams.
 
 A payload is the byte 0, the four bytes of a schema tag, the format's preamble, and the body.
-Framing and the reasons for a refusal are Spark expressions. A payload goes to Python once.
+Framing, schema evolution and the reasons for a refusal are Spark expressions. A payload goes to
+Python once, only to be parsed.
 """
 
 import re
@@ -12,14 +13,14 @@ from operator import and_
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
-from pyspark.sql.types import BinaryType, DataType, MapType, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import BinaryType, DataType, MapType, StringType, StructField, StructType
 
 from tidewatch.functions.values import ColumnLike, holds
 from tidewatch.sources.registry import SchemaRegistry, SchemaVersion
 from tidewatch.sources.schemas import MESSAGE_KEYS, PAYLOADS, POSITION, STREAMS
 from tidewatch.wire.primitives import with_gaps
-from tidewatch.wire.versions import Codec, VersionReader, read_mixed
+from tidewatch.wire.versions import Codec, read_mixed
 
 # The reasons for which a message can be recovered by a change of the registry or the codecs.
 SCHEMA_REASONS = ("UNKNOWN_SCHEMA", "UNSUPPORTED_SCHEMA")
@@ -52,9 +53,13 @@ def decode_messages(
     tag_text = F.lower(F.hex(F.substring(payload, len(_MAGIC) + 1, _TAG_BYTES)))
     versions = (version for stream in streams for version in registry.versions_of(stream))
     supported = [version for version in versions if version.is_supported()]
-    decoded = messages.withColumn("schema_tag", F.when(framed, tag_text)).withColumns(
-        {stream: _record(supported, registry.topics[stream], stream) for stream in streams}
-    )
+    decoded = messages.withColumn("schema_tag", F.when(framed, tag_text))
+    own = {
+        stream: [version for version in supported if version.topic == registry.topics[stream]]
+        for stream in streams
+    }
+    decoded = decoded.withColumns({stream: _parsed(own[stream]) for stream in streams})
+    decoded = decoded.withColumns({stream: _record(own[stream], stream) for stream in streams})
 
     owners = (F.when(tag == version.schema_tag, version.topic) for version in registry.versions)
     owner = F.coalesce(F.lit(None), *owners)
@@ -138,15 +143,59 @@ def _header(version: SchemaVersion) -> bytes:
     return _MAGIC + bytes.fromhex(version.schema_tag) + version.codec().preamble
 
 
-def _record(versions: Sequence[SchemaVersion], topic: str, stream: str) -> Column:
-    """The record of a message in the stream's topic, if one of ``versions`` can decode it."""
-    readers = []
-    for version in (version for version in versions if version.topic == topic):
-        codec = version.codec()
-        fields = {column: name for name, column in _columns_by_wire_name(codec, stream).items()}
-        readers.append(VersionReader(_header(version), codec, fields))
-    read = partial(read_mixed, readers=readers, layout=to_arrow_type(PAYLOADS[stream]))
-    return _convert(F.when(F.col("topic") == topic, F.col("payload")), read, PAYLOADS[stream])
+def _parsed(versions: Sequence[SchemaVersion]) -> Column:
+    """A message's wire fields, in a struct with one member for each of a topic's ``versions``."""
+    if not versions:
+        return F.lit(None)
+    codecs = {_header(version): version.codec() for version in versions}
+    layout = StructType()
+    for header, codec in codecs.items():
+        layout.add(header.hex(), _wire_type(codec))
+    payload = F.when(F.col("topic") == versions[0].topic, F.col("payload"))
+    return _convert(payload, partial(read_mixed, codecs=codecs), layout)
+
+
+def _record(versions: Sequence[SchemaVersion], stream: str) -> Column:
+    """The record for the ``_parsed`` fields in the stream's column; null if there are none."""
+    tag = F.col("schema_tag")
+    records = (F.when(tag == each.schema_tag, _as_payload(each, stream)) for each in versions)
+    return F.coalesce(*records, F.lit(None).cast(PAYLOADS[stream]))
+
+
+def _as_payload(version: SchemaVersion, stream: str) -> Column:
+    """One version's wire fields in the stream's layout; what the version lacks gets its default."""
+    body, codec = F.col(stream)[_header(version).hex()], version.codec()
+    columns = _columns_by_wire_name(codec, stream)
+    sources = {columns[field.name]: field for field in _wire_type(codec)}
+    values = (
+        _cast_member(body, sources[field.name], field.dataType)
+        if field.name in sources
+        else _default(field.dataType)
+        for field in PAYLOADS[stream]
+    )
+    return F.when(body.isNotNull(), F.struct(*values).cast(PAYLOADS[stream]))
+
+
+def _cast_member(record: Column, member: StructField, kind: DataType) -> Column:
+    """A member as ``kind``. Inner fields are matched by name, where a cast would go by position."""
+    value, given = record[member.name], member.dataType
+    if not (isinstance(kind, StructType) and isinstance(given, StructType)):
+        return value.cast(kind)
+    inner = (
+        _cast_member(value, given[field.name], field.dataType)
+        if field.name in given.names
+        else F.lit(None)
+        for field in kind
+    )
+    return F.when(value.isNotNull(), F.struct(*inner).cast(kind))
+
+
+def _default(kind: DataType) -> Column:
+    if isinstance(kind, MapType):
+        return F.create_map().cast(kind)
+    if isinstance(kind, StructType):
+        return F.lit(None).cast(kind)
+    return F.lit("" if isinstance(kind, StringType) else 0).cast(kind)
 
 
 def _convert(

@@ -1,52 +1,25 @@
 """Decoding a batch of messages whose schema versions are mixed."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from tidewatch.wire.avro import AvroCodec
+from tidewatch.wire.primitives import with_gaps
 from tidewatch.wire.protobuf import ProtobufCodec
 
 Codec = AvroCodec | ProtobufCodec
 
 
-@dataclass(frozen=True)
-class VersionReader:
-    """Reads the messages that begin with ``header``. ``fields`` names each column's wire field."""
-
-    header: bytes
-    codec: Codec
-    fields: Mapping[str, str]
-
-    def read(self, messages: pa.Array, layout: pa.StructType) -> pa.StructArray:
-        """Records in ``layout``, null where malformed. What the version lacks gets its default."""
-        records = self.codec.decode(pc.binary_replace_slice(messages, 0, len(self.header), b""))
-        columns = [
-            records.field(self.fields[field.name]).cast(field.type)
-            if field.name in self.fields
-            else pa.repeat(_default(field.type), len(records))
-            for field in layout
-        ]
-        return pa.StructArray.from_arrays(columns, fields=list(layout), mask=records.is_null())
-
-
-def read_mixed(
-    messages: pa.Array, readers: Sequence[VersionReader], layout: pa.StructType
-) -> pa.StructArray:
-    """Each message's record by the reader that its header names; null if there is none."""
-    records, places = [pa.nulls(1, layout)], np.zeros(len(messages), np.int64)
-    for reader in readers:
-        own = np.flatnonzero(pc.starts_with(messages, reader.header))
-        places[own] = sum(map(len, records)) + np.arange(len(own))
-        if len(own):
-            records.append(reader.read(messages.take(own), layout))
-    return pa.concat_arrays(records).take(places)
-
-
-def _default(kind: pa.DataType) -> pa.Scalar:
-    if pa.types.is_nested(kind):
-        return pa.scalar([] if pa.types.is_map(kind) else None, kind)
-    return pa.scalar("" if kind == pa.string() else 0, kind)
+def read_mixed(messages: pa.Array, codecs: Mapping[bytes, Codec]) -> pa.StructArray:
+    """A field for each header in ``codecs``, named by its hex digits, with the records as they are
+    on the wire. It is null where a message begins otherwise or is malformed.
+    """
+    fields = []
+    for header, codec in codecs.items():
+        own = pc.starts_with(messages, header)
+        bodies = pc.binary_replace_slice(messages.filter(own), 0, len(header), b"")
+        records = codec.decode(bodies) if len(bodies) else pa.nulls(0, codec.record_type)
+        fields.append(with_gaps(records, own.to_numpy(zero_copy_only=False)))
+    return pa.StructArray.from_arrays(fields, [header.hex() for header in codecs])
