@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.inspection import rows_made_by
 from tests.support.rows import values
 from tidewatch.functions.folds import Fold
 from tidewatch.operators.reach import overlapping
@@ -42,6 +43,19 @@ def test_interval_join_finds_each_pair_once(probes, facts, tolerance, lanes):
     ]
 
 
+def test_more_lanes_make_no_more_copies_where_rows_are_sparse(spark):
+    left = spark.range(200).selectExpr("id AS key", "id AS left_ms")
+    right = spark.range(200).selectExpr("id AS key", "id + 1 AS right_ms")
+
+    def rows_made(lanes: int, operator: str) -> int:
+        pairs = interval_join(left, right, "key", "left_ms", "right_ms", 5, lanes)
+        assert pairs.count() == 200
+        return rows_made_by(pairs, operator)
+
+    for operator in ("Generate", "Join"):
+        assert rows_made(64, operator) == rows_made(4, operator) <= 400
+
+
 def test_latest_fact(any_slicing, probes, facts):
     found = values(with_latest(probes, facts, "key", "fact_id"), "record_id", "latest.fact_id")
     assert found == [

@@ -39,19 +39,18 @@ def interval_join(
 
     Takes two tables or two watermarked streams that share no column but ``key``. The join is on
     the key and a time bucket, which spreads a busy key over time. One bucket is spread as well,
-    over ``lanes``: a left row takes one lane and a right row is copied to all of them,
-    so the denser side belongs on the left.
+    over ``lanes``: a left row takes one lane and a right row is copied to all that are taken (in a
+    stream, to all of them), so the denser side belongs on the left.
     """
     lanes = lanes or default_lanes(left.sparkSession)
     width = max(2 * tolerance_ms, 1)
     first_bucket = period_no(F.col(right_ms) - tolerance_ms, width)
     lane = F.pmod(F.xxhash64(*left.columns), F.lit(lanes))
     left = left.withColumn("_cell", period_no(left_ms, width) * lanes + lane)
-    right = right.withColumn(
-        "_cell", F.explode(F.sequence(first_bucket * lanes, (first_bucket + 2) * lanes - 1))
-    )
     close = F.abs(F.col(left_ms) - F.col(right_ms)) <= tolerance_ms
     if left.isStreaming:
+        cells = F.sequence(first_bucket * lanes, (first_bucket + 2) * lanes - 1)
+        right = right.withColumn("_cell", F.explode(cells))
         left = with_event_time(left, left_ms, "_left_time")
         right = with_event_time(right, right_ms, "_right_time")
         # The same bound between timestamps tells Spark when a stored row can match no more.
@@ -59,6 +58,9 @@ def interval_join(
         right_time = F.col("_right_time")
         close &= F.col("_left_time").between(right_time - reach, right_time + reach)
     else:
+        taken = left.select(period_no(left_ms, width).alias("_bucket"), key, "_cell").distinct()
+        right = right.withColumn("_bucket", F.explode(F.array(first_bucket, first_bucket + 1)))
+        right = look_up(right, taken, ["_bucket", key]).drop("_bucket")
         # Left to itself, Spark would merge lanes by their bytes, however many pairs they make.
         tasks = parallelism(left.sparkSession)
         left, right = (side.repartition(tasks, "_cell", key) for side in (left, right))
